@@ -1,0 +1,2 @@
+-- uses: dim_sync, routed
+SELECT c.*, arrived_at < TIMESTAMPTZ '2024-03-18 00:00:00+00' AS first_run FROM dim_sync c JOIN routed USING (seq)

@@ -1,0 +1,3 @@
+-- uses: judged_rules
+SELECT origin, seq, op, source_table, sink_table, sink_family, sink_columns, sink_row_key
+FROM judged_rules WHERE status NOT IN ('malformed', 'foreign')

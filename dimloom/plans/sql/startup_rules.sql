@@ -1,0 +1,3 @@
+-- uses: judged_rules
+SELECT op, source_table, sink_table, sink_family, sink_columns, sink_row_key, status
+FROM judged_rules WHERE origin = 'snapshot'

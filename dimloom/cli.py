@@ -1,0 +1,173 @@
+"""The command line: `python -m dimloom <command> --help` describes each job's arguments."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dimloom.config import DEFAULT_CONFIG, SyncConfig
+from dimloom.jobs.daily import DailyMerge
+from dimloom.jobs.sync import backfill, rebuild, sync
+from dimloom.jobs.warehouse import Warehouse
+from dimloom.operators.skew import DEFAULT_SALTS, salted_count
+from dimloom.plans.index import all_plans
+from dimloom.session import build_session
+from dimloom.sources import schemas
+from dimloom.sources.parquet import read_stream, with_row_id
+from dimloom.sources.positions import START_MODES, StartPosition
+from dimloom.streaming.dimensions import start_sync
+from dimloom.streaming.runner import RunningJob, StreamOptions, run_with_restarts
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    config = SyncConfig(**{field.name: getattr(args, field.name) for field in fields(SyncConfig)})
+    return Warehouse(spark, args.output, config)
+
+
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        spark.read.schema(schemas.CHANGE_MESSAGES).parquet(args.changes),
+        spark.read.parquet(args.rule_snapshot),
+        spark.read.schema(schemas.RULE_MESSAGES).parquet(args.rule_messages),
+    )
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=60)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the topic to the dimension tables, each change under the rule of its own position."""
+    sync(_warehouse(spark, args), *_feeds(spark, args))
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build new dimension tables from the whole topic under today's rules."""
+    rebuild(_warehouse(spark, args), *_feeds(spark, args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build new dimension tables from a source dump and the changes after it."""
+    backfill(_warehouse(spark, args), spark.read.schema(schemas.SOURCE_ROWS).parquet(args.dump), *_feeds(spark, args))
+
+
+def _merge_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one day's arrivals and show the table sizes after it."""
+    messages, *rule_feeds = _feeds(spark, args)
+    daily = DailyMerge(_warehouse(spark, args), *rule_feeds)
+    daily.merge_day(messages, args.day)
+    sizes = daily.sizes()
+    _deliver(sizes.where(sizes.arrival_day == args.day), args.result)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the dimension tables in step with feeds that arrive as files, restarting after failures."""
+
+    def start() -> RunningJob:
+        return start_sync(
+            _warehouse(spark, args),
+            read_stream(spark, args.changes, schemas.CHANGE_MESSAGES),
+            spark.read.parquet(args.rule_snapshot),
+            read_stream(spark, args.rule_messages, schemas.RULE_MESSAGES),
+            StreamOptions(args.checkpoint, None if args.once else args.interval),
+            start=StartPosition(args.start, args.group),
+            offsets=spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(args.offsets) if args.offsets else None,
+            shared_order=args.shared_order,
+        )
+
+    run_with_restarts(start, args.restarts)
+
+
+def _get(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the cells of one dimension row."""
+    _deliver(Warehouse(spark, args.warehouse).store.get(args.table, args.row_key), args.result)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the dimension store for fast reads, and print the paths that it no longer needs."""
+    store = Warehouse(spark, args.warehouse).store
+    store.compact()
+    print(*store.table.obsolete_paths(), sep="\n")
+
+
+def _count(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the rows per value of a badly skewed column."""
+    _deliver(salted_count(with_row_id(spark.read.parquet(args.input)), args.column, args.salts, "row_id"), args.result)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the ready-made plans on a dataset folder."""
+    _deliver(all_plans()[args.plan](spark, args.data_dir), args.result)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
+def _feed_arguments() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--changes", required=True, help="Parquet files of the change topic")
+    parser.add_argument("--rule-snapshot", required=True, help="Parquet copy of the rule table")
+    parser.add_argument("--rule-messages", required=True, help="Parquet files of the rule feed")
+    parser.add_argument("--output", required=True, help="the warehouse: a folder for the tables and the quarantine")
+    for field in fields(SyncConfig):
+        action = argparse.BooleanOptionalAction if field.type is bool else "store"
+        default = getattr(DEFAULT_CONFIG, field.name)
+        parser.add_argument(f"--{field.name.replace('_', '-')}", action=action, default=default, help=f"({default})")
+    return parser
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="dimloom", description="Keep dimension tables in step with change streams.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    feeds = _feed_arguments()
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--result", help="write the whole result to this new folder instead of showing its start")
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, parents=shared, help=_summary(action), description=_summary(action))
+        sub.set_defaults(action=action)
+        return sub
+
+    command("sync", _sync, feeds)
+    command("rebuild", _rebuild, feeds)
+    command("backfill", _backfill, feeds).add_argument("--dump", required=True, help="Parquet files of the dump")
+    command("merge-day", _merge_day, feeds, result).add_argument("--day", required=True, type=date.fromisoformat)
+
+    stream = command("stream", _stream, feeds)
+    stream.add_argument("--checkpoint", required=True, help="where progress is saved; reuse it to resume")
+    stream.add_argument("--interval", default=StreamOptions.interval, help="time between batches")
+    stream.add_argument("--once", action="store_true", help="stop when all files present are processed")
+    stream.add_argument("--start", choices=START_MODES, default="earliest")
+    stream.add_argument("--group", help="consumer group, for the committed start modes")
+    stream.add_argument("--offsets", help="Parquet files of committed offsets, for the committed start modes")
+    stream.add_argument("--shared-order", action=argparse.BooleanOptionalAction, default=True)
+    stream.add_argument("--restarts", type=int, default=3)
+
+    get = command("get", _get, result)
+    for name in ("warehouse", "table", "row_key"):
+        get.add_argument(name)
+    command("compact", _compact).add_argument("warehouse")
+
+    count = command("count", _count, result)
+    count.add_argument("input", help="Parquet files")
+    count.add_argument("column")
+    count.add_argument("--salts", type=int, default=DEFAULT_SALTS)
+
+    run = command("run", _run, result)
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    run.epilog = "plans:\n" + "\n".join(f"  {name}\n      {_summary(plan)}" for name, plan in all_plans().items())
+    run.add_argument("plan", choices=all_plans(), metavar="plan")
+    run.add_argument("data_dir")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    args.action(SparkSession.getActiveSession() or build_session(), args)

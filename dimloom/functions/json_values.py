@@ -1,8 +1,11 @@
 """Strict, lossless access to JSON whose shape is only known at run time.
 
-An object is represented as `map<string,variant>`, so that a member is converted to text only when
-something asks for it. Two habits of Spark's parser are corrected here: it ignores whatever follows
-the first value, and it respells some numbers (`19.90` as `19.9`, forty digits as a rounded double).
+`with_document` parses a text once, and the other functions read from the result by a path of member
+names. The *text* of a value is a string's content, a number's digits, `true`, `false` or compact
+JSON; null stays null.
+
+Two habits of Spark's variant parser are corrected here. It ignores whatever follows the first value,
+and it respells some numbers: `19.90` as `19.9`, forty digits as a rounded double.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,58 +20,72 @@ _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?(?=\s*[,\]}])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE})[-\d.]++)*+)({_NUMBER})'
 
-
-def _protect_numbers(document: Column) -> Column:
-    """Turn fragile numbers into marked strings, which `text` and `kind` see through."""
-    quoted = F.regexp_replace(document, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    return F.when(document.rlike(rf"[:,\[]\s*{_FRAGILE}"), quoted).otherwise(document)
+_TEXTS = "map<string,string>"
+_KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters cannot inline and repeat it."""
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that later filters cannot inline and repeat it."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_object(rows: DataFrame, name: str, document: Column) -> DataFrame:
-    """Add the members of `document` as column `name`; null unless it is exactly one JSON object."""
-    # The document is parsed as the first element of a list. If the second element is the one
-    # appended here, nothing followed the document's first value.
-    listed = F.concat(F.lit("["), _protect_numbers(document), F.lit(f',{{"{_MARK}":0}}]'))
-    elements = F.try_variant_get(F.try_parse_json(listed), "$", "array<map<string,variant>>")
-    whole = F.get(name, 1)[_MARK].isNotNull()
-    return _evaluate_once(_evaluate_once(rows, name, elements), name, F.when(whole, F.get(name, 0)))
+def with_document(rows: DataFrame, name: str, source: Column) -> DataFrame:
+    """Add the parsed `source` as column `name`, which is null unless it is exactly one JSON value."""
+    # The source is parsed as the first element of a list. If the second element is the one appended
+    # here, nothing followed the source's first value.
+    document = F.col(name)
+    tree = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_MARK}"]')))
+    whole = F.try_variant_get(document["tree"], "$[1]", "string") == _MARK
+    for step in (source, F.struct(document.alias("source"), tree.alias("tree")), F.when(whole, document)):
+        rows = evaluate_once(rows, name, step)
+    return rows
+
+
+def _get(tree: Column, path: tuple[str, ...], target: str) -> Column:
+    return F.try_variant_get(tree, ".".join(["$[0]", *path]), target)
+
+
+def text(document: Column, *path: str) -> Column:
+    """The text of a name, a code or a similar value in which no digits are at stake."""
+    return _get(document["tree"], path, "string")
+
 
+def integer(document: Column, *path: str) -> Column:
+    """The value of a 64-bit JSON integer; null for anything else, `1.0` and quoted digits included."""
+    value = _get(document["tree"], path, "variant")
+    return F.when(F.schema_of_variant(value) == "BIGINT", _get(document["tree"], path, "bigint"))
 
-def members(value: Column) -> Column:
-    """The members of a nested object; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
 
+def member_count(document: Column, *path: str) -> Column:
+    """The number of an object's members; null for any other value."""
+    # Asking for each member as an empty struct lists the names without converting a value.
+    return F.array_size(F.map_keys(_get(document["tree"], path, "map<string,struct<>>")))
 
-def text(value: Column) -> Column:
-    """A string's content, a number's exact digits, `true`, `false` or compact JSON; null stays null."""
-    result = F.try_variant_get(value, "$", "string")
-    for marker in (f'"{_MARK}', f'{_MARK}"', _MARK):
-        result = F.replace(result, F.lit(marker))
-    return result
 
+def members(document: Column, *path: str) -> Column:
+    """An object as a map from member name to `text`; null for any other value."""
+    return _get(document["tree"], path, _TEXTS)
 
-def texts(obj: Column) -> Column:
-    """An object as a map from member name to `text`."""
-    return F.transform_values(obj, lambda _, value: text(value))
 
+def exact_members(document: Column, *path: str) -> Column:
+    """As `members`, but every number, at any depth, is spelled as it was sent.
 
-def integer(value: Column) -> Column:
-    """The value of a 64-bit JSON integer; null for anything else, quoted digits included."""
-    return F.to_json(value).try_cast("bigint")
+    Only a document with a fragile number is parsed again, with such numbers turned into marked strings.
+    """
+    source = document["source"]
+    quoted = F.regexp_replace(source, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    marked = _get(F.try_parse_json(F.concat(F.lit("["), quoted, F.lit("]"))), path, _TEXTS)
+    exact = F.transform_values(marked, lambda _, value: F.regexp_replace(value, f'"?{_MARK}"?', ""))
+    return F.when(source.rlike(rf"[:,\[]\s*{_FRAGILE}"), exact).otherwise(members(document, *path))
 
 
-def kind(value: Column) -> Column:
-    """One of the words string, number, boolean, object, array and null."""
-    opening = F.substring(F.replace(F.to_json(value), F.lit(f'"{_MARK}')), 1, 1)
-    kinds = F.create_map(
-        *map(F.lit, ['"', "string", "{", "object", "[", "array", "t", "boolean", "f", "boolean", "n", "null"])
+def member_kinds(document: Column, *path: str) -> Column:
+    """An object as a map from member name to string, number, boolean, object, array or null."""
+    by_opening = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.transform_values(
+        _get(document["tree"], path, "map<string,variant>"),
+        lambda _, value: F.coalesce(by_opening[F.substring(F.to_json(value), 1, 1)], F.lit("number")),
     )
-    return F.coalesce(kinds[opening], F.lit("number"))
 
 
 def sorted_names(fields: Column) -> Column:

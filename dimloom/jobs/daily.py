@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.times import midnight, utc_day
 from dimloom.jobs.warehouse import Warehouse
-from dimloom.operators.cells import latest, to_entries
 from dimloom.operators.history import sizes_by_step
 from dimloom.operators.rules import LOG_START, RuleSet
 from dimloom.sinks.tables import keyed_table
@@ -58,10 +57,10 @@ class DailyMerge:
         days = list(highest)
         marks = list(accumulate(highest.values(), max, initial=max(merged.values(), default=LOG_START)))[1:]
         rules = self._warehouse.screen_rules(*self._rule_feeds)
-        with self._warehouse.screened(due, rules, days[0].isoformat()) as routed:
-            numbered = routed.withColumn("part", F.array_position(F.lit(days), day) - 1)
-            entries = to_entries(numbered, self._warehouse.config.empty_overwrites, carry=["part"])
-            folders = self._store.table.stage_parts(self._store.as_stored(latest(entries, by=["part"])))
+        numbered = due.withColumn("part", F.array_position(F.lit(days), day) - 1)
+        # A reset takes effect only on its own day, when the catalog follows it.
+        with self._warehouse.screened(numbered, rules.without_resets(), days[0].isoformat(), by=["part"]) as entries:
+            folders = self._store.table.stage_parts(self._store.as_stored(entries))
         self._record_sizes(days, marks, folders, rules)
         states = rules.table_states(marks).collect()
         for number, mark in enumerate(marks):

@@ -25,8 +25,8 @@ def apply_lifecycle(store: DimensionStore, rules: RuleSet) -> None:
 def create_missing_tables(store: DimensionStore, rules: RuleSet) -> None:
     """Give every current rule its target table, leaving existing tables as they are."""
     with store.altering() as catalog:
-        for target in rules.frozen().table_states().collect():
-            catalog.create_table(target.sink_table, target.families, target.created_seq)
+        for rule in sorted(rules.current().select("position", "source_table", "sink_table", "families", "seq").collect()):
+            catalog.create_table(rule.sink_table, rule.families, rule.seq)
 
 
 def drop_unruled_tables(store: DimensionStore, rules: RuleSet) -> None:

@@ -42,7 +42,7 @@ def backfill(
         .withColumn("reason", reason)
         .where(has_rule | rejected)
         .withColumn("row_json", F.when(rejected, F.col("row_json")))
-        .drop("data")
+        .drop("fields")
     )
     with cached(judged) as rows:
         warehouse.quarantine.dump_rows.append(rows.where(rejected), "dump")
@@ -63,6 +63,5 @@ def _require_new(warehouse: Warehouse) -> None:
 def _apply(warehouse: Warehouse, messages: DataFrame, rules: RuleSet, earlier: DataFrame | None = None) -> None:
     with warehouse.store.altering() as catalog:
         catalog.follow(rules.table_states().collect())
-    with warehouse.screened(messages, rules, "topic") as routed:
-        entries = latest(to_entries(rules.surviving(routed), warehouse.config.empty_overwrites))
+    with warehouse.screened(messages, rules, "topic") as entries:
         warehouse.store.compact(entries if earlier is None else entries.unionByName(earlier))

@@ -1,14 +1,15 @@
 """The output location of the dimension jobs, and the screening that all their input goes through."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.config import DEFAULT_CONFIG, SyncConfig
+from dimloom.operators.cells import latest, to_entries
 from dimloom.operators.envelopes import parse_envelopes
-from dimloom.operators.routing import APPLIED, REJECTED, classify, rejects
+from dimloom.operators.routing import APPLIED, classify, reject
 from dimloom.operators.rules import RuleSet, rule_log
 from dimloom.sinks.quarantine import Quarantine
 from dimloom.sinks.store import DimensionStore
@@ -32,15 +33,21 @@ class Warehouse:
         return RuleSet.from_log(log, self.config)
 
     @contextmanager
-    def screened(self, messages: DataFrame, rules: RuleSet, batch: str) -> Iterator[DataFrame]:
-        """Quarantine the unusable messages and hand over the routed changes, parsing each message once."""
-        outcome = F.col("outcome")
+    def screened(self, messages: DataFrame, rules: RuleSet, batch: str, by: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """Quarantine the unusable messages, and hand over the others reduced by `cells.latest`.
+
+        Rejects travel through the reduction as entries without an address. So each message is parsed
+        once, and only the reduced result has to be kept for its two writers.
+        """
+        applied = F.col("outcome") == APPLIED
+        blanked = {name: F.when(applied, F.col(name)) for name in ("sink_table", "row_key", "data")}
         relevant = (
             classify(parse_envelopes(messages, self.config.database), rules)
-            .where(outcome.isin(APPLIED, *REJECTED))
-            .withColumns({name: F.when(outcome != APPLIED, F.col(name)) for name in ("msg_key", "value")})
-            .select(*messages.columns, "outcome", "source_table", "op", "sink_table", "family", "row_key", "fields")
+            .where(applied | reject().isNotNull())
+            .withColumns({"reject": reject(), **blanked})
         )
-        with cached(relevant) as classified:
-            self.quarantine.messages.append(rejects(classified), batch)
-            yield classified.where(outcome == APPLIED)
+        kept_apart = ["reject", *by]
+        entries = to_entries(rules.surviving(relevant), self.config.empty_overwrites, carry=kept_apart)
+        with cached(latest(entries, by=kept_apart)) as reduced:
+            self.quarantine.messages.append(reduced.select("reject").dropna().select("reject.*"), batch)
+            yield reduced.where(F.col("reject").isNull()).drop("reject")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.functions import json_values as J
 from dimloom.functions.text import ascii_lower, is_filled
 from dimloom.operators.cells import ADDRESS, ROW, differences, explode_fields, is_tombstone, replay, to_entries
-from dimloom.operators.envelopes import DELETE, once
+from dimloom.operators.envelopes import DELETE, once, payload
 from dimloom.operators.ordered import Timeline
+from dimloom.operators.routing import ROUTED
 from dimloom.operators.rules import LOG_START, RuleSet
 from dimloom.operators.skew import lookup, top_per_group
 from dimloom.workspace import materialize
@@ -46,7 +46,7 @@ def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
 
 def stale_cells(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataFrame:
     """The cells that still show a value although the source has since cleared the field."""
-    routed = materialize(rules.surviving(routed).select(*ROW, "family", "op", "fields", "seq"), "routed")
+    routed = materialize(rules.surviving(routed).select(*ROUTED), "routed")
     clearings = explode_fields(routed).where(~is_tombstone() & ~is_filled(F.col("value")))
     clearings = materialize(clearings.select(*ADDRESS, "seq", F.isnull("value").alias("to_null")).distinct(), "clearings")
     shown = (
@@ -133,7 +133,7 @@ def column_coverage(changes: DataFrame, rules: RuleSet) -> DataFrame:
     """Compare each current rule's column list with the fields that its table really sends."""
     current = rules.current()
     ruled = changes.join(rules.for_join(current), "source_table", "left_semi")
-    filled = F.transform_values("data", lambda _, value: J.text(value) != "")
+    filled = F.transform_values(payload(), lambda _, value: value != "")
     sent = (
         once(ruled.select("seq", "source_table", filled.alias("filled")))
         .select("source_table", F.explode("filled").alias("field", "is_filled"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
-from dimloom.operators.cells import ADDRESS, ROW, explode_fields, latest, live_cells, settle
-from dimloom.operators.envelopes import BOOTSTRAP_INSERT, DELETE, INSERT, UPDATE, once
+from dimloom.operators.cells import ROW, latest, live_cells, settle
+from dimloom.operators.envelopes import BOOTSTRAP_INSERT, DELETE, INSERT, UPDATE, once, payload, with_payload
 from dimloom.operators.links import follow_links
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.rules import LOG_START
@@ -26,9 +26,9 @@ def _translate(value: Column, mapping: Mapping[str, str]) -> Column:
     return F.create_map(*map(F.lit, chain(*mapping.items()))).cast("map<string,string>")[value]
 
 
-def _key_text(image: str, key_fields: Mapping[str, str] | None = None) -> Column:
-    """The primary key in `data` or `old`. `key_fields` names it for tables that don't call it `id`."""
-    return J.text(F.col(image)[F.coalesce(_translate(F.col("source_table"), key_fields or {}), F.lit(DEFAULT_KEY))])
+def _key_field(key_fields: Mapping[str, str]) -> Column:
+    """The name of a change's primary key; `key_fields` has it for the tables that don't call it `id`."""
+    return F.coalesce(_translate(F.col("source_table"), key_fields), F.lit(DEFAULT_KEY))
 
 
 def dump_position(dump: DataFrame) -> int:
@@ -38,7 +38,8 @@ def dump_position(dump: DataFrame) -> int:
 
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Present dump rows as inserts that are ordered by row number; `data` is null if unreadable."""
-    return J.with_object(dump, "data", F.col("row_json")).withColumns({"seq": F.col("row_no"), "op": F.lit(INSERT)})
+    parsed = J.with_document(dump, "data", F.col("row_json"))
+    return J.evaluate_once(parsed, "data", J.exact_members(F.col("data"))).withColumns({"seq": F.col("row_no"), "op": F.lit(INSERT)})
 
 
 def snapshot_then_tail(dump: DataFrame, changes: DataFrame, table: str) -> DataFrame:
@@ -48,13 +49,13 @@ def snapshot_then_tail(dump: DataFrame, changes: DataFrame, table: str) -> DataF
     snapshot = (
         parse_dump(dump.where(in_table).dropDuplicates(["row_no"]))
         .where(F.col("data").isNotNull())
-        .select(F.lit(position).cast("bigint").alias("seq"), "row_no", F.lit("r").alias("op"), J.texts("data").alias("image"))
+        .select(F.lit(position).cast("bigint").alias("seq"), "row_no", F.lit("r").alias("op"), F.col("data").alias("image"))
     )
     tail = changes.where(in_table & (F.col("seq") > position)).select(
         "seq",
         _translate(F.col("op"), _FEED_OPS).alias("op"),
-        J.texts("data").alias("image"),
-        F.when(F.col("op") == UPDATE, J.texts("old")).alias("old"),
+        payload().alias("image"),
+        F.when(F.col("op") == UPDATE, payload("old")).alias("old"),
     )
     image, old = F.col("image"), F.col("old")
     before = F.transform(
@@ -77,23 +78,24 @@ def mirror_tables(changes: DataFrame, key_fields: Mapping[str, str]) -> DataFram
     This is the cell fold with more tombstones. An insert leaves one at its own position, which removes
     all older fields and spares its own, and a key change leaves one under the former key.
     """
-    keyed = changes.select(
+    op, key, former = F.col("op"), F.col("row_key"), F.col("former_key")
+    keyed = with_payload(changes.where(F.col("source_table").isNotNull())).select(
         F.col("source_table").alias("sink_table"),
-        _key_text("data", key_fields).alias("row_key"),
-        _key_text("old", key_fields).alias("former_key"),
-        F.lit("").alias("family"),
-        J.texts("data").alias("fields"),
+        F.col("data")[_key_field(key_fields)].alias("row_key"),
+        F.when(op == UPDATE, payload("old"))[_key_field(key_fields)].alias("former_key"),
+        "data",
         "seq",
         "op",
-    ).where(F.col("sink_table").isNotNull() & (F.col("row_key") != ""))
-    op, key, former = F.col("op"), F.col("row_key"), F.col("former_key")
-    cleared = F.when(op != UPDATE, key).when(former != key, former)
-    effects = F.array(
-        F.struct(cleared.alias("row_key"), F.lit(DELETE).alias("op")),
-        F.struct(F.when(op != DELETE, key).alias("row_key"), F.lit(UPDATE).alias("op")),
     )
-    steps = keyed.select("sink_table", "family", "fields", "seq", F.inline(effects)).where(key.isNotNull())
-    cells = live_cells(settle(latest(explode_fields(steps).select(*ADDRESS, "value", "seq"))))
+    cleared_and_written = F.array(F.when(op != UPDATE, key).when(former != key, former), F.when(op != DELETE, key))
+    writes = F.col("writes") == 1
+    entries = (
+        keyed.where(key != "")
+        .select("sink_table", "data", "seq", F.posexplode(cleared_and_written).alias("writes", "row_key"))
+        .where(key.isNotNull())
+        .select(*ROW, F.when(writes, "").alias("family"), F.explode_outer(F.when(writes, F.col("data"))).alias("qualifier", "value"), "seq")
+    )
+    cells = live_cells(settle(latest(entries)))
     return (
         cells.groupBy(*ROW)
         .agg(F.sort_array(F.collect_list(F.struct("qualifier", "value"))).alias("fields"), F.max("seq").alias("seq"))
@@ -112,19 +114,19 @@ def gap_audit(changes: DataFrame) -> DataFrame:
 
     Each points to a lost or replayed message. Updates that change the key are not checked.
     """
-    checked = (F.col("op") == UPDATE) & ~F.map_contains_key("old", DEFAULT_KEY)
-    events = changes.select(
+    events = with_payload(changes).select(
         "seq",
         "source_table",
-        _key_text("data").alias("row_key"),
-        F.when(F.col("op") != DELETE, J.texts("data")).alias("fields"),
-        F.when(checked, J.texts("old")).alias("claims"),
+        F.col("data")[DEFAULT_KEY].alias("row_key"),
+        F.when(F.col("op") != DELETE, F.col("data")).alias("fields"),
+        F.when(F.col("op") == UPDATE, payload("old")).alias("claims"),
     ).where(F.col("source_table").isNotNull() & (F.col("row_key") != ""))
     timeline = Timeline.of(materialize(once(events), "row_changes"), ["row_key", "source_table"], F.col("seq"))
     known, field = F.col("before.fields"), F.col("field")
     return (
         timeline.previous(before=F.struct("seq", "fields"))
-        .rows.select("seq", "source_table", "row_key", "before", F.explode("claims").alias("field", "claimed_value"))
+        .rows.where(~F.map_contains_key("claims", DEFAULT_KEY))
+        .select("seq", "source_table", "row_key", "before", F.explode("claims").alias("field", "claimed_value"))
         .where(F.map_contains_key(known, field) & ~F.col("claimed_value").eqNullSafe(known[field]))
         .select(
             "seq",
@@ -146,7 +148,7 @@ def bulk_loads(envelopes: DataFrame, database: str, key_fields: Mapping[str, str
         (F.col("database_name") == database)
         & F.col("source_table").isNotNull()
         & (is_marker | (is_row & F.col("is_valid")))
-    ).select("seq", "source_table", "op", F.when(is_row, _key_text("data", key_fields)).alias("row_key"))
+    ).select("seq", "source_table", "op", F.when(is_row, payload()[_key_field(key_fields)]).alias("row_key"))
     timeline = Timeline.of(materialize(once(events), "bulk_load_events"), ["source_table"], F.col("seq"))
     # A start belongs to two loads: its own, and the unfinished one that it supersedes.
     loads = F.array(
@@ -171,9 +173,11 @@ def bulk_loads(envelopes: DataFrame, database: str, key_fields: Mapping[str, str
 def key_chains(changes: DataFrame) -> DataFrame:
     """Each update that changed a primary key, with the key its row ended up under and the moves to there."""
     old_key, new_key = F.col("old_key"), F.col("new_key")
+    updates = changes.where((F.col("op") == UPDATE) & F.col("source_table").isNotNull())
+    rekeyed = updates.where(J.text(F.col("envelope"), "old", DEFAULT_KEY).isNotNull())
     moves = (
-        changes.where((F.col("op") == UPDATE) & F.col("source_table").isNotNull())
-        .select("seq", "source_table", _key_text("old").alias("old_key"), _key_text("data").alias("new_key"))
+        with_payload(with_payload(rekeyed), "old")
+        .select("seq", "source_table", F.col("old")[DEFAULT_KEY].alias("old_key"), F.col("data")[DEFAULT_KEY].alias("new_key"))
         .where((old_key != "") & (new_key != "") & (old_key != new_key))
     )
     moves = materialize(once(moves), "key_moves")

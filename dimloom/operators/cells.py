@@ -27,14 +27,14 @@ def is_tombstone() -> Column:
 
 
 def explode_fields(routed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One entry per field, even a null or empty one, and one tombstone per delete."""
+    """One entry per kept field, even a null or empty one, and one tombstone per delete."""
+    # Pruning after the explosion, rather than reading `fields`, keeps this inside generated code.
     writes = F.col("op") != DELETE
-    return routed.select(
-        *ROW,
-        F.when(writes, F.col("family")).alias("family"),
-        F.explode_outer(F.when(writes, F.col("fields"))).alias("qualifier", "value"),
-        "seq",
-        *carry,
+    return (
+        routed.drop("value")
+        .select("*", F.explode_outer(F.when(writes, F.col("data"))).alias("qualifier", "value"))
+        .where(is_tombstone() | F.array_contains("kept_columns", F.col("qualifier")))
+        .select(*ROW, F.when(writes, F.col("family")).alias("family"), "qualifier", "value", "seq", *carry)
     )
 
 

@@ -10,11 +10,12 @@ from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
 from dimloom.functions.text import decode_utf8
+from dimloom.workspace import spread_if_small
 
 INSERT, UPDATE, DELETE, BOOTSTRAP_INSERT = "insert", "update", "delete", "bootstrap-insert"
 CHANGE_TYPES = (INSERT, UPDATE, DELETE, BOOTSTRAP_INSERT)
@@ -48,26 +49,30 @@ def parse_envelopes(messages: DataFrame, database: str) -> DataFrame:
     """Add the envelope's parts to every message, leaving them null where they cannot be read.
 
     `is_object` tells whether the message is one JSON object, and `is_valid` whether it is a row
-    change of `database` with a payload. `data` and `old` are objects as in `json_values`.
+    change of `database` with a payload. The payload stays in `envelope` until `with_payload` is called.
     """
     envelope = F.col("envelope")
     parts = {
-        "is_object": envelope.isNotNull(),
-        "database_name": J.text(envelope["database"]),
-        "source_table": J.text(envelope["table"]),
-        "op": J.text(envelope["type"]),
-        "commit_s": J.integer(envelope["ts"]),
-        "data": J.members(envelope["data"]),
-        "old": J.members(envelope["old"]),
+        "is_object": J.member_count(envelope).isNotNull(),
+        "database_name": J.text(envelope, "database"),
+        "source_table": J.text(envelope, "table"),
+        "op": J.text(envelope, "type"),
+        "commit_s": J.integer(envelope, "ts"),
+        "field_count": J.member_count(envelope, "data"),
     }
-    valid = (F.col("database_name") == database) & F.col("op").isin(*CHANGE_TYPES) & (F.col("field_count") > 0)
-    return (
-        J.with_object(messages, "envelope", decode_utf8(F.col("value")))
-        .withColumns(parts)
-        .withColumn("field_count", F.array_size(F.map_keys("data")))
-        .withColumn("is_valid", F.coalesce(valid, F.lit(False)))
-        .drop("envelope")
-    )
+    valid = (parts["database_name"] == database) & parts["op"].isin(*CHANGE_TYPES) & (parts["field_count"] > 0)
+    parsed = J.with_document(spread_if_small(messages, "seq"), "envelope", decode_utf8(F.col("value")))
+    return parsed.withColumns({**parts, "is_valid": valid.eqNullSafe(True)})
+
+
+def payload(image: str = "data") -> Column:
+    """A parsed message's `data` or `old` as a map from field name to exact text; null unless an object."""
+    return J.exact_members(F.col("envelope"), image)
+
+
+def with_payload(envelopes: DataFrame, image: str = "data") -> DataFrame:
+    """Add a `payload` as a column. It costs more than all the rest, so filter first."""
+    return J.evaluate_once(envelopes, image, payload(image))
 
 
 def valid_changes(messages: DataFrame, database: str, tables: Collection[str] | None = None) -> DataFrame:
@@ -79,6 +84,10 @@ def valid_changes(messages: DataFrame, database: str, tables: Collection[str] |
 
 def unpivot_fields(messages: DataFrame, database: str) -> DataFrame:
     """One row per distinct valid change and payload field; `field_no` counts its fields from 0."""
-    changes = valid_changes(once(messages.select("seq", "value")), database)
-    fields = changes.select("seq", "source_table", "op", F.posexplode("data").alias("field_no", "field", "json"))
-    return fields.withColumns({"json_kind": J.kind(F.col("json")), "value": J.text(F.col("json"))}).drop("json")
+    changes = valid_changes(once(spread_if_small(messages.select("seq", "value"), "seq")), database)
+    return (
+        changes.select("seq", "source_table", "op", payload().alias("data"), J.member_kinds(F.col("envelope"), "data").alias("kinds"))
+        .select("*", F.posexplode("data").alias("field_no", "field", "value"))
+        .withColumn("json_kind", F.col("kinds")[F.col("field")])
+        .drop("data", "kinds")
+    )

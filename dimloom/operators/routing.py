@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
 from dimloom.functions.text import is_filled
+from dimloom.operators.envelopes import payload
 from dimloom.operators.rules import RuleSet
 
 APPLIED = "applied"
 REJECTED = ("malformed", "missing_key")
 
-
-def prune_fields(data: Column, kept_columns: Column) -> Column:
-    """The listed fields of a payload as text. Names match exactly, and absent fields stay absent."""
-    return J.texts(F.map_filter(data, lambda name, _: F.array_contains(kept_columns, name)))
+# What folding needs to know of a routed change.
+ROUTED = ("seq", "op", "sink_table", "family", "row_key", "kept_columns", "data")
 
 
 def _join_rules(changes: DataFrame, rules: RuleSet, how: str) -> DataFrame:
@@ -34,16 +33,17 @@ def _join_rules(changes: DataFrame, rules: RuleSet, how: str) -> DataFrame:
 
 
 def apply_rules(changes: DataFrame, rules: RuleSet, how: str = "inner") -> DataFrame:
-    """Add `rule_origin`, `sink_table`, `family`, `row_key` and the pruned `fields`, checking nothing.
+    """Add the rule's `sink_table`, `family`, `kept_columns` and `rule_origin`, checking nothing.
 
-    The operation stays in its own column `op`, so a payload field named `type` is an ordinary field.
+    Changes that have a rule also get their payload `data`, their `row_key`, and `fields`: the payload
+    cut down to the listed names, matched exactly. The operation stays in its own column `op`, so a
+    payload field named `type` is an ordinary field.
     """
-    data = F.col("data")
-    routed = {
-        "row_key": J.text(data[F.col("sink_row_key")]),
-        "fields": prune_fields(data, F.col("kept_columns")),
-    }
-    return _join_rules(changes, rules, how).withColumns(routed).drop("sink_row_key", "kept_columns")
+    ruled = _join_rules(changes, rules, how)
+    if "data" not in changes.columns:
+        ruled = J.evaluate_once(ruled, "data", F.when(F.col("sink_table").isNotNull(), payload()))
+    fields = F.map_filter("data", lambda name, _: F.array_contains("kept_columns", name))
+    return ruled.withColumns({"row_key": F.col("data")[F.col("sink_row_key")], "fields": fields})
 
 
 def route(changes: DataFrame, rules: RuleSet) -> DataFrame:
@@ -66,22 +66,19 @@ def classify(envelopes: DataFrame, rules: RuleSet) -> DataFrame:
         .when(~is_filled(F.col("row_key")), "missing_key")
         .otherwise(APPLIED)
     )
-    return apply_rules(envelopes, rules, "left").withColumn("outcome", outcome)
+    return J.evaluate_once(apply_rules(envelopes, rules, "left"), "outcome", outcome)
+
+
+def reject() -> Column:
+    """For a classified message that needs repair, the reason and all it takes to publish it again; else null."""
+    original = ("seq", "partition_no", "msg_offset", "arrived_at", "msg_key", "value")
+    details = F.struct(*original, F.col("outcome").alias("reason"), "source_table", "sink_table")
+    return F.when(F.col("outcome").isin(*REJECTED), details)
 
 
 def rejects(classified: DataFrame) -> DataFrame:
-    """The messages that need repair, with the reason and all it takes to publish them again."""
-    return classified.where(F.col("outcome").isin(*REJECTED)).select(
-        "seq",
-        "partition_no",
-        "msg_offset",
-        "arrived_at",
-        "msg_key",
-        "value",
-        F.col("outcome").alias("reason"),
-        "source_table",
-        "sink_table",
-    )
+    """The `reject` of each message that has one."""
+    return classified.select(reject().alias("reject")).dropna().select("reject.*")
 
 
 def outcome_counts(classified: DataFrame) -> DataFrame:

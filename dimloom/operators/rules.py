@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimloom.config import DEFAULT_CONFIG, SyncConfig
 from dimloom.functions import json_values as J
 from dimloom.functions.text import ascii_lower, comma_list, decode_utf8, is_filled
-from dimloom.workspace import join_side, pin
+from dimloom.workspace import gather_if_tiny, join_side, pin
 
 RULE_FIELDS = ("source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key")
 RULE_LOG = (
@@ -40,9 +40,14 @@ def bind_rule_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def _image_field(image: Column, field: str) -> Column:
-    matching = F.map_filter(image, lambda name, _: ascii_lower(F.replace(name, F.lit("_"))) == _plain(field))
-    return J.text(F.get(F.map_values(matching), 0))
+def _loosely_named(image: Column) -> Column:
+    """An image's member `names`, without case and underscores, and their `texts`."""
+    names = F.transform(F.map_keys(image), lambda name: ascii_lower(F.replace(name, F.lit("_"))))
+    return F.struct(names.alias("names"), F.map_values(image).alias("texts"))
+
+
+def _image_field(image: str, field: str) -> Column:
+    return F.expr(f"get({image}.texts, int(array_position({image}.names, '{_plain(field)}')) - 1)")
 
 
 def decode_rule_messages(messages: DataFrame) -> DataFrame:
@@ -51,23 +56,25 @@ def decode_rule_messages(messages: DataFrame) -> DataFrame:
     The image is `before` for a delete and `after` otherwise. `former_source` is the source table
     named by `before`, which differs from `source_table` when an edit renames it.
     """
-    distinct = messages.select("seq", "value").where(F.col("value").isNotNull()).distinct()
+    distinct = gather_if_tiny(messages.select("seq", "value").where("value IS NOT NULL")).distinct()
     message = F.col("message")
-    op, origin, before = J.text(message["op"]), J.members(message["source"]), J.members(message["before"])
-    return (
-        J.with_object(distinct, "message", decode_utf8(F.col("value")))
-        .withColumn("image", F.when(op == "d", before).otherwise(J.members(message["after"])))
-        .select(
-            "seq",
-            op.alias("op"),
-            J.text(origin["db"]).alias("config_db"),
-            J.text(origin["table"]).alias("config_table"),
-            *[_image_field(F.col("image"), field).alias(field) for field in RULE_FIELDS],
-            _image_field(before, "source_table").alias("former_source"),
-            message.isNotNull().alias("is_object"),
-            F.col("image").isNotNull().alias("has_image"),
-        )
+    op, before = J.text(message, "op"), J.members(message, "before")
+    decoded = J.with_document(distinct, "message", decode_utf8(F.col("value"))).select(
+        "seq",
+        op.alias("op"),
+        J.text(message, "source", "db").alias("config_db"),
+        J.text(message, "source", "table").alias("config_table"),
+        J.member_count(message).isNotNull().alias("is_object"),
+        _loosely_named(F.when(op == "d", before).otherwise(J.members(message, "after"))).alias("image"),
+        _loosely_named(before).alias("before"),
     )
+    return decoded.withColumns(
+        {
+            **{field: _image_field("image", field) for field in RULE_FIELDS},
+            "former_source": _image_field("before", "source_table"),
+            "has_image": F.col("image.names").isNotNull(),
+        }
+    ).drop("image", "before")
 
 
 def _content_status(is_delete: Column) -> Column:
@@ -159,7 +166,7 @@ class RuleSet:
 
     @classmethod
     def from_log(cls, log: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> "RuleSet":
-        events = pin(_timeline(log, config.reset_on_rule_update), "rules")
+        events = pin(_timeline(gather_if_tiny(log), config.reset_on_rule_update), "rules")
         return cls(events, events)
 
     def for_join(self, rules: DataFrame) -> DataFrame:
@@ -181,9 +188,12 @@ class RuleSet:
         known = self.events.where(F.col("position") <= seq)
         return RuleSet(known.withColumn("valid_to", F.when(known.valid_to <= seq, known.valid_to)), self._pinned)
 
+    def without_resets(self) -> "RuleSet":
+        return RuleSet(self.events.withColumn("resets", F.lit(False)), self._pinned)
+
     def frozen(self) -> "RuleSet":
         """The current rules, as if they had always been in force and nothing had been reset."""
-        return RuleSet(self.current().withColumns({"position": F.lit(LOG_START), "resets": F.lit(False)}), self._pinned)
+        return RuleSet(self.current().withColumn("position", F.lit(LOG_START)), self._pinned).without_resets()
 
     def for_targets(self, tables: Collection[str], columns: Collection[str] | None = None) -> "RuleSet":
         """Only the rules that feed the given tables, optionally keeping only the key and `columns`."""
@@ -228,7 +238,7 @@ class RuleSet:
         an older rule of another source that is still in force asks for it too, so that deleting one
         of two rules with a shared target leaves the other a table to write to.
         """
-        known = self.events.withColumn("as_of", F.explode(F.lit(sorted(set(positions))).cast("array<bigint>")))
+        known = gather_if_tiny(self.events).withColumn("as_of", F.explode(F.lit(sorted(set(positions))).cast("array<bigint>")))
         last_reset = F.max(F.when(F.col("resets"), F.col("position")))
         known = known.where(F.col("position") <= F.col("as_of")).withColumn(
             "reset_seq", last_reset.over(Window.partitionBy("as_of", "sink_table"))

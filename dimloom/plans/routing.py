@@ -7,7 +7,7 @@ from dimloom.functions import json_values as J
 from dimloom.functions.text import decode_utf8
 from dimloom.operators.cells import to_entries
 from dimloom.operators.envelopes import once
-from dimloom.operators.routing import apply_rules, classify, outcome_counts, rejects
+from dimloom.operators.routing import ROUTED, apply_rules, classify, outcome_counts, rejects
 from dimloom.plans.inputs import Inputs
 
 _RECORD = ("seq", "source_table", "op", "sink_table", "family", "row_key")
@@ -55,7 +55,7 @@ def row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that any routed change writes, before later changes have their say."""
-    entries = to_entries(once(Inputs(spark, data_dir).routed().select(*_RECORD, "fields")))
+    entries = to_entries(once(Inputs(spark, data_dir).routed().select(*ROUTED)))
     return entries.where(F.col("qualifier").isNotNull())
 
 

@@ -87,8 +87,8 @@ def dim_sync_restart(
     feeds = _recorded_feeds(inputs, [*_arrival_cuts(early, 2), round(stopped_at.timestamp() * 1_000_000)])
     armed = Event()
 
-    def crash_if_armed(routed: DataFrame | None) -> None:
-        if routed is not None and armed.is_set():
+    def crash_if_armed(entries: DataFrame | None) -> None:
+        if entries is not None and armed.is_set():
             raise InterruptedError("recovery drill: stopping before the batch is committed")
 
     with start_sync(inputs.warehouse(output), *_sources(inputs, feeds), options, after_write=crash_if_armed) as job:

@@ -13,10 +13,10 @@ from dimloom.workspace import materialize
 
 
 def _paths(rows: DataFrame) -> DataFrame:
-    categories = dimension(rows, CATEGORY, node="row_key", parent="parent_id")
+    categories = dimension(rows, CATEGORY, node="row_key", parent="parent_id").replace("", None, "parent")
     known = categories.select(F.col("node").alias("parent"), F.col("node").alias("link"))
     # A chain ends where there is no known parent: at a root if none is named, else at an orphan.
-    ending = F.when(F.col("parent") != "", "orphan").otherwise("rooted")
+    ending = F.when(F.col("parent").isNull(), "rooted").otherwise("orphan")
     walks = follow_links(lookup(categories, known, ["parent"]).withColumn("label", ending), with_paths=True)
     rooted = F.col("end") == "rooted"
     return walks.select(

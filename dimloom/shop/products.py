@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dimloom.functions import json_values as J
 from dimloom.functions.text import to_decimal, to_flag, to_long, to_utc_time
 from dimloom.operators.cells import pivot
-from dimloom.operators.envelopes import INSERT, once
+from dimloom.operators.envelopes import INSERT, once, with_payload
 from dimloom.operators.history import lookup_as_of
 from dimloom.operators.rules import RuleSet
 from dimloom.operators.skew import lookup
@@ -40,14 +40,14 @@ def typed_products(cells: DataFrame) -> DataFrame:
     present = F.array_size(F.array_compact(F.array(*_CONVERSIONS)))
     converted = sum(F.col(name).isNotNull().cast("int") for name in _CONVERSIONS)
     return (
-        J.with_object(products, "attributes", F.col("attrs"))
+        J.with_document(products, "attributes", F.col("attrs"))
         .withColumns({"present": present, **{name: convert(F.col(name)) for name, convert in _CONVERSIONS.items()}})
         .select(
             "row_key",
             "name",
             "type",
             *_CONVERSIONS,
-            J.text(F.col("attributes")["color"]).alias("color"),
+            J.exact_members(F.col("attributes"))["color"].alias("color"),
             (F.col("present") - converted).alias("bad_cells"),
         )
     )
@@ -68,8 +68,8 @@ def flattened_products(cells: DataFrame) -> DataFrame:
 def order_lines_as_sold(changes: DataFrame, routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataFrame:
     """Each inserted order line with its product and brand as the dimensions held them at that position."""
     data = F.col("data")
-    lines = changes.where((F.col("source_table") == "order_line") & (F.col("op") == INSERT)).select(
-        "seq", J.text(data["id"]).alias("line_key"), J.text(data["sku_id"]).alias("sku_key")
+    lines = with_payload(changes.where((F.col("source_table") == "order_line") & (F.col("op") == INSERT))).select(
+        "seq", data["id"].alias("line_key"), data["sku_id"].alias("sku_key")
     )
     routed = materialize(routed.select("seq", "op", "sink_table", "family", "row_key", "fields"), "routed")
     history = {"routed": routed, "rules": rules, "stored": stored}

@@ -7,10 +7,9 @@ Wherever every sale must come back, hot keys are spread by `operators.skew` or `
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.functions import json_values as J
 from dimloom.functions.times import epoch_seconds, utc_day
 from dimloom.operators.cells import pivot
-from dimloom.operators.envelopes import DELETE
+from dimloom.operators.envelopes import DELETE, with_payload
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.skew import lookup, top_per_group
 from dimloom.shop import BRAND, CATEGORY, INFO, SKU, USER
@@ -82,10 +81,11 @@ def with_list_price(sales: DataFrame, product_changes: DataFrame) -> DataFrame:
     Sales are sorted in among their product's price changes, so the work is linear in both.
     """
     data, is_delete = F.col("data"), F.col("op") == DELETE
-    price = F.struct(F.col("seq").alias("price_seq"), F.when(~is_delete, J.text(data["price"])).alias("list_price"))
+    price = F.struct(F.col("seq").alias("price_seq"), F.when(~is_delete, data["price"]).alias("list_price"))
     prices = (
-        product_changes.withColumn("product", J.text(data["id"]))
-        .where((F.col("product") != "") & F.col("commit_s").isNotNull() & (is_delete | (J.text(data["price"]) != "")))
+        with_payload(product_changes)
+        .withColumn("product", data["id"])
+        .where((F.col("product") != "") & F.col("commit_s").isNotNull() & (is_delete | (data["price"] != "")))
         .groupBy("product", F.col("commit_s").alias("second"))
         .agg(F.max(price).alias("price"))
     )

@@ -1,7 +1,8 @@
 """The dimension store: keyed tables of sparse cells, and their catalog.
 
-Each table has its own Parquet folders, sorted by row key. They hold the entries described in
-`operators.cells`, tombstones included, because only those keep a late change from reviving a row.
+Each table has its own Parquet folder, sorted by row key; recent merges wait beside those until they
+are compacted. The files hold the entries described in `operators.cells`, tombstones included, because
+only those keep a late change from reviving a row.
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dimloom.config import DEFAULT_CONFIG
-from dimloom.operators.cells import ADDRESS, ROW, live_cells, settle
+from dimloom.operators.cells import ROW, live_cells, settle
 from dimloom.operators.rules import LOG_START
 from dimloom.sinks.folders import as_struct
 from dimloom.sinks.tables import VERSION, VersionedTable
@@ -87,7 +88,7 @@ class DimensionStore:
     def __init__(self, spark: SparkSession, path: str, namespace: str = DEFAULT_CONFIG.namespace):
         self._spark = spark
         self.namespace = namespace
-        self.table = VersionedTable(spark, path, _ENTRIES, self._settle, ADDRESS[1:], folder_by="sink_table")
+        self.table = VersionedTable(spark, path, _ENTRIES, self._settle, ROW, folder_by="sink_table")
 
     def catalog(self) -> Catalog:
         """A copy of the catalog; `altering` changes it."""

@@ -23,6 +23,8 @@ from dimloom.sinks.folders import FOLDER, as_struct, no_rows
 VERSION = "_version"
 MAX_FOLDERS = 12
 
+_UNSPLIT = "-all-"
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -36,7 +38,8 @@ class VersionedTable:
     """Rows in immutable folders; `settle` says how rows of different writes combine.
 
     `settle` must give the same result however its input is grouped, as a maximum or a sum does.
-    Files are sorted by `sort_by`, and `folder_by` gives each value of a column its own subfolder.
+    Files are sorted by `keys`. `folder_by` gives each value of the first key its own subfolder, except in
+    appended rows, which are too few to be split further until they are compacted.
     """
 
     def __init__(
@@ -45,17 +48,17 @@ class VersionedTable:
         path: str,
         schema: str | StructType,
         settle: Callable[[DataFrame], DataFrame],
-        sort_by: Sequence[str],
+        keys: Sequence[str],
         folder_by: str | None = None,
     ):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = as_struct(schema)
         self._settle = settle
-        self._sort_by = sort_by
+        self._keys = keys
         self._folder_by = folder_by
         self._own_paths: set[str] = set()
-        self.version = max((int(name.removesuffix(".json")) for name in self._root.names("versions/*.json")), default=0)
+        self.version = self._latest_version()
         stored = json.loads((self._root / self._manifest_name()).read_text()) if self.version else {}
         self._manifest = _Manifest(**stored)
 
@@ -73,7 +76,7 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", f"{self._root.path}/data")
         rows = reader.parquet(*paths) if paths else no_rows(self._spark, schema)
         if only is not None:
-            in_folders = F.col(FOLDER).isin(*[folder_name(F.lit(value)) for value in only])
+            in_folders = F.col(FOLDER).isin(_UNSPLIT, *[folder_name(F.lit(value)) for value in only])
             rows = rows.where(in_folders & F.col(self._folder_by).isin(*only))
         return rows.select(*self._schema.names, VERSION, *(["part"] if with_part else []))
 
@@ -88,7 +91,7 @@ class VersionedTable:
         """Add rows. A stream redelivers only its last batch, which is recognised by its label and skipped."""
         if batch is not None and batch == self._manifest.batch:
             return
-        self._commit(folders=[*self._manifest.folders, self._write(rows)], settled=False, batch=batch)
+        self._commit(folders=[*self._manifest.folders, self._write(rows, split=False)], settled=False, batch=batch)
         self.compact_if_needed()
 
     def replace(self, rows: DataFrame) -> None:
@@ -98,7 +101,7 @@ class VersionedTable:
     def stage_parts(self, rows: DataFrame) -> dict[int, str]:
         """Write one unpublished folder for each number in column `part`, all in one job."""
         commit = self._new_commit()
-        self._save(rows, commit, ["part"])
+        self._save(rows, commit, ["part"], split=False)
         return {int(name.removeprefix("part=")): f"{commit}/{name}" for name in self._root.names(f"{commit}/part=*")}
 
     def publish(self, staged: str | None = None, **properties: object) -> None:
@@ -119,7 +122,11 @@ class VersionedTable:
                 break
             merged.append(kept.pop())
             merged_bytes += size
-        self._commit(folders=[*kept, self._write(self._settle(self.scan(folders=merged)))], settled=not kept)
+        self._commit(folders=[*kept, self._write(self.in_key_ranges(self.scan(folders=merged)))], settled=not kept)
+
+    def in_key_ranges(self, scanned: DataFrame) -> DataFrame:
+        """Combine scanned rows so that each task, and hence each file, holds one range of keys."""
+        return self._settle(scanned.repartitionByRange(*self._keys))
 
     def vacuum(self) -> None:
         """Remove what this handle wrote and the table no longer lists; see also `obsolete_paths`."""
@@ -136,6 +143,9 @@ class VersionedTable:
     def _paths_in_use(self) -> set[str]:
         return {self._manifest_name(), *(folder.rpartition("/")[0] for folder in self._manifest.folders)}
 
+    def _latest_version(self) -> int:
+        return max((int(name.removesuffix(".json")) for name in self._root.names("versions/*.json")), default=0)
+
     def _manifest_name(self, ahead: int = 0) -> str:
         return f"versions/{self.version + ahead:012d}.json"
 
@@ -144,19 +154,20 @@ class VersionedTable:
         self._own_paths.add(commit)
         return commit
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, split: bool = True) -> str:
         folder = f"{self._new_commit()}/part=0"
-        self._save(rows, folder, [])
+        self._save(rows, folder, [], split)
         return folder
 
-    def _save(self, rows: DataFrame, folder: str, partitions: list[str]) -> None:
-        rows = rows.select(*self._schema.names, *partitions, F.lit(self.version + 1).cast("bigint").alias(VERSION))
-        if self._folder_by:
-            rows, partitions = rows.withColumn(FOLDER, folder_name(F.col(self._folder_by))), [*partitions, FOLDER]
-        ordered = rows.sortWithinPartitions(*partitions, *self._sort_by)
-        ordered.write.parquet(f"{self._root.path}/{folder}", partitionBy=partitions or None)
+    def _save(self, rows: DataFrame, folder: str, parts: list[str], split: bool) -> None:
+        rows = rows.select(*self._schema.names, *parts, F.lit(self.version + 1).cast("bigint").alias(VERSION))
+        label = folder_name(F.col(self._folder_by)) if split and self._folder_by else F.lit(_UNSPLIT)
+        ordered = rows.withColumn(FOLDER, label).sortWithinPartitions(*parts, FOLDER, *self._keys)
+        ordered.write.partitionBy(*parts, FOLDER).parquet(f"{self._root.path}/{folder}")
 
     def _commit(self, **changes: object) -> None:
+        if self._latest_version() != self.version:
+            raise RuntimeError(f"another writer has changed {self._root.path}")
         manifest, name = replace(self._manifest, **changes), self._manifest_name(ahead=1)
         (self._root / name).create_text(json.dumps(asdict(manifest)))
         self._own_paths.add(name)

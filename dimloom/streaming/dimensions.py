@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dimloom.jobs.warehouse import Warehouse
-from dimloom.operators.cells import latest, to_entries
 from dimloom.operators.rules import RuleSet
 from dimloom.sources.positions import StartPosition, from_position
 from dimloom.streaming.rule_feed import RuleFeed
@@ -22,7 +21,7 @@ def start_sync(
     start: StartPosition | None = None,
     offsets: DataFrame | None = None,
     shared_order: bool = True,
-    after_write: Callable[[DataFrame | None], None] = lambda routed: None,
+    after_write: Callable[[DataFrame | None], None] = lambda entries: None,
 ) -> RunningJob:
     """Start syncing a warehouse from a stream of changes and a stream of rule messages.
 
@@ -35,7 +34,7 @@ def start_sync(
         shared_order: whether `seq` orders rules and changes on one axis. If so, each change meets the
             rule of its own position, and the result equals that of the batch job. If not, a batch is
             routed by whichever rules have arrived, and a reset empties a table of what it holds by then.
-        after_write: called after the store has changed, with the routed changes of the batch, or with
+        after_write: called after the store has changed, with the entries of the batch, or with
             None after a rule edit. The batch counts as done only when it returns.
     """
     store = warehouse.store
@@ -46,10 +45,9 @@ def start_sync(
         after_write(None)
 
     def write(messages: DataFrame, rules: RuleSet, batch: str) -> None:
-        rules = rules if shared_order else rules.frozen()
-        with warehouse.screened(messages, rules, batch) as routed:
-            store.merge(latest(to_entries(rules.surviving(routed), warehouse.config.empty_overwrites)), batch)
-            after_write(routed)
+        with warehouse.screened(messages, rules if shared_order else rules.frozen(), batch) as entries:
+            store.merge(entries, batch)
+            after_write(entries)
 
     if start:
         changes = from_position(changes, start.anchored(warehouse.spark, options.checkpoint), offsets)

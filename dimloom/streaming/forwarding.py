@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dimloom.files import Location
 from dimloom.functions import json_values as J
 from dimloom.functions.times import utc_day
-from dimloom.operators.envelopes import decode_messages, parse_envelopes, valid_changes
+from dimloom.operators.envelopes import decode_messages, parse_envelopes, valid_changes, with_payload
 from dimloom.operators.routing import apply_rules, unclaimed
 from dimloom.operators.rules import RuleSet
 from dimloom.sinks.folders import BatchFolders, as_struct, no_rows
@@ -57,8 +57,8 @@ class RoutedRecords(BatchFolders):
                 # The join below would not read the batch, and Spark saves state only for a batch that is read.
                 messages.count()
                 return
-            with_payload = parse_envelopes(messages, feed.config.database).where(F.col("data").isNotNull())
-            self.append(apply_rules(with_payload, rules).select("*", *J.field_arrays(F.col("fields"))), batch)
+            with_data = parse_envelopes(messages, feed.config.database).where(F.col("field_count").isNotNull())
+            self.append(apply_rules(with_data, rules).select("*", *J.field_arrays(F.col("fields"))), batch)
 
         return feed.govern(_distinct_values(changes, options), write, options)
 
@@ -71,7 +71,7 @@ class FactChanges(BatchFolders):
 
     def start(self, changes: DataFrame, feed: RuleFeed, options: StreamOptions) -> RunningJob:
         def write(messages: DataFrame, rules: RuleSet, batch: str) -> None:
-            facts = unclaimed(valid_changes(messages, feed.config.database), rules).withColumn("fields", J.texts("data"))
-            self.append(facts.select("*", *J.field_arrays(F.col("fields"))), batch)
+            facts = with_payload(unclaimed(valid_changes(messages, feed.config.database), rules))
+            self.append(facts.select("*", *J.field_arrays(F.col("data"))), batch)
 
         return feed.govern(_distinct_values(changes, options), write, options)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.functions import json_values as J
 from dimloom.operators.cells import pivot
-from dimloom.operators.envelopes import INSERT, valid_changes
+from dimloom.operators.envelopes import INSERT, valid_changes, with_payload
 from dimloom.operators.skew import lookup
 from dimloom.shop import BRAND, INFO, SKU
 from dimloom.shop.products import PRICED_COLUMNS, dimension
@@ -32,11 +31,12 @@ class OrderLines:
         self._lines = keyed_table(spark, f"{path}/lines", _LINES, ["line_key"], [F.asc("line_seq"), earliest_header])
 
     def start(self, changes: DataFrame, database: str, options: StreamOptions) -> RunningJob:
-        fields = [J.text(F.col("data")[name]).alias(name) for name in ("order_id", "sku_id", "user_id", "store_id")]
+        fields = [F.col("data")[name].alias(name) for name in ("order_id", "sku_id", "user_id", "store_id")]
         inserts = (
             valid_changes(changes, database, ["order", "order_line"])
             .where(F.col("op") == INSERT)
-            .select("source_table", J.text(F.col("data")["id"]).alias("id"), F.struct("seq", *fields).alias("row"))
+            .transform(with_payload)
+            .select("source_table", F.col("data")["id"].alias("id"), F.struct("seq", *fields).alias("row"))
             .where(F.col("id") != "")
         )
         return start_batches(inserts, self._write, options)
@@ -68,16 +68,16 @@ class ProductBrands:
         self._store = store
         self._table = keyed_table(spark, path, _PRODUCTS, ["sku_key"])
 
-    def refresh(self, routed: DataFrame | None) -> None:
+    def refresh(self, entries: DataFrame | None) -> None:
         """Redo the products that changed or whose brand did; after a reset of either table, redo all."""
         resets = {table: seq for table, seq in self._store.catalog().resets.items() if table in (SKU, BRAND)}
         if resets != self._table.properties.get("resets", {}):
             self._write(self._products(), whole=True)
             self._table.publish(resets=resets)
-        elif routed is not None:
-            brands = dimension(routed, BRAND, brand_key="row_key").distinct()
+        elif entries is not None:
+            brands = dimension(entries, BRAND, brand_key="row_key").distinct()
             rebranded = self._table.scan().join(brands, "brand_key", "left_semi").select("sku_key")
-            with cached(dimension(routed, SKU, sku_key="row_key").unionByName(rebranded).distinct()) as affected:
+            with cached(dimension(entries, SKU, sku_key="row_key").unionByName(rebranded).distinct()) as affected:
                 self._write(affected.join(self._products(affected.toDF("row_key")), "sku_key", "left"))
 
     def read(self) -> DataFrame:

@@ -11,6 +11,10 @@ from dimloom.config import BROADCAST_BYTES, PINNED_ROWS
 from dimloom.files import Location, unique_name
 
 _FIELD_OVERHEAD_BYTES = 16
+_PINNED_BYTES = 32 * 1024 * 1024
+_TINY_BYTES = 256 * 1024
+# Spark gives a task at least this much of a file, however many cores are idle.
+_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +58,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def gather_if_tiny(rows: DataFrame) -> DataFrame:
+    """Put an input of a few kilobytes into one partition, which spares it every shuffle."""
+    return rows.coalesce(1) if _estimated_bytes(rows) <= _TINY_BYTES else rows
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out an input with too few file splits for the cores. A large one is never shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, key)
+
+
 def pin(rows: DataFrame, label: str) -> DataFrame:
     """Compute a result that is expected to be tiny, such as the rules, exactly once.
 
@@ -63,7 +84,7 @@ def pin(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     limit = PINNED_ROWS.get(spark)
     head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > BROADCAST_BYTES.get(spark):
+    if head.num_rows > limit or head.nbytes > _PINNED_BYTES:
         return materialize(rows, label)
     return spark.createDataFrame(head, rows.schema)
 

@@ -21,7 +21,6 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE})[-\d.]++)*+)({_NUMBER})'
 
 _TEXTS = "map<string,string>"
-_KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -79,12 +78,28 @@ def exact_members(document: Column, *path: str) -> Column:
     return F.when(source.rlike(rf"[:,\[]\s*{_FRAGILE}"), exact).otherwise(members(document, *path))
 
 
-def member_kinds(document: Column, *path: str) -> Column:
-    """An object as a map from member name to string, number, boolean, object, array or null."""
-    by_opening = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return F.transform_values(
-        _get(document["tree"], path, "map<string,variant>"),
-        lambda _, value: F.coalesce(by_opening[F.substring(F.to_json(value), 1, 1)], F.lit("number")),
+def exact_member(document: Column, parent: str, name: Column) -> Column:
+    """One entry of `exact_members`. A string or integer with a plain name is read without the others."""
+    path = F.when(name.rlike(r"\A\w+\z"), F.concat(F.lit(f"$[0].{parent}."), name))
+    is_safe = F.schema_of_variant(F.try_variant_get(document["tree"], path, "variant")).isin("STRING", "BIGINT")
+    alone = F.try_variant_get(document["tree"], path, "string")
+    return F.when(is_safe, alone).otherwise(exact_members(document, parent)[name])
+
+
+def string_members(document: Column, *path: str) -> Column:
+    """An object as a map in which only the members that are strings have a value."""
+    return _get(document["tree"], path, "map<string,binary>")
+
+
+def kind(value: Column, is_string: Column) -> Column:
+    """The word string, number, boolean, object, array or null for a value's text."""
+    return (
+        F.when(is_string, "string")
+        .when(value.isNull(), "null")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .otherwise("number")
     )
 
 

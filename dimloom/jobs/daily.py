@@ -26,7 +26,8 @@ class DailyMerge:
         self._warehouse = warehouse
         self._store = warehouse.store
         self._rule_feeds = (rule_snapshot, rule_messages)
-        self._sizes = keyed_table(warehouse.spark, f"{warehouse.path}/daily_sizes", _SIZES, ["arrival_day", "sink_table"])
+        sizes_path = f"{warehouse.path}/daily_sizes"
+        self._sizes = keyed_table(warehouse.spark, sizes_path, _SIZES, ["arrival_day", "sink_table"])
 
     def merged_days(self) -> dict[date, int]:
         """The days merged so far, each with the highest position that had arrived by then."""

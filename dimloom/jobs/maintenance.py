@@ -23,9 +23,10 @@ def apply_lifecycle(store: DimensionStore, rules: RuleSet) -> None:
 
 
 def create_missing_tables(store: DimensionStore, rules: RuleSet) -> None:
-    """Give every current rule its target table, leaving existing tables as they are."""
+    """Give every current rule its target table, oldest rule first, leaving existing tables as they are."""
+    current = rules.current().select("position", "source_table", "sink_table", "families", "seq")
     with store.altering() as catalog:
-        for rule in sorted(rules.current().select("position", "source_table", "sink_table", "families", "seq").collect()):
+        for rule in sorted(current.collect()):
             catalog.create_table(rule.sink_table, rule.families, rule.seq)
 
 
@@ -39,16 +40,15 @@ def drop_unruled_tables(store: DimensionStore, rules: RuleSet) -> None:
 
 def _with_action(cells: DataFrame, rules: RuleSet) -> DataFrame:
     """Add `action`: keep, or the reason why no current rule asks for the cell."""
-    wanted = rules.current().groupBy("sink_table").agg(
-        F.flatten(F.collect_set("families")).alias("_families"), F.flatten(F.collect_set("kept_columns")).alias("_columns")
-    )
+    lists = ("families", "kept_columns")
+    wanted = rules.current().groupBy("sink_table").agg(*[F.flatten(F.collect_set(name)).alias(name) for name in lists])
     action = (
-        F.when(F.col("_families").isNull(), "drop_table")
-        .when(~F.array_contains("_families", F.col("family")), "drop_family")
-        .when(~F.array_contains("_columns", F.col("qualifier")), "drop_column")
+        F.when(F.col("families").isNull(), "drop_table")
+        .when(~F.array_contains("families", F.col("family")), "drop_family")
+        .when(~F.array_contains("kept_columns", F.col("qualifier")), "drop_column")
         .otherwise("keep")
     )
-    return cells.join(rules.for_join(wanted), "sink_table", "left").withColumn("action", action).drop("_families", "_columns")
+    return cells.join(rules.for_join(wanted), "sink_table", "left").withColumn("action", action).drop(*lists)
 
 
 def prune_to_rules(store: DimensionStore, rules: RuleSet) -> DataFrame:

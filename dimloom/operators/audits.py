@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.text import ascii_lower, is_filled
-from dimloom.operators.cells import ADDRESS, ROW, differences, explode_fields, is_tombstone, replay, to_entries
+from dimloom.operators.cells import ADDRESS, BY_ROW, ROW, differences, explode_fields, is_tombstone, replay, to_entries
 from dimloom.operators.envelopes import DELETE, once, payload
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.routing import ROUTED
@@ -21,8 +21,8 @@ def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     change = F.when(F.count(was) == 0, "inserted").when(F.count(now) == 0, "deleted").otherwise("updated")
     return (
-        sides.repartition("row_key", "sink_table")
-        .groupBy("row_key", "sink_table", "qualifier", "family")
+        sides.repartition(*BY_ROW)
+        .groupBy(*BY_ROW, "qualifier", "family")
         .agg(F.max(was).alias("was"), F.max(now).alias("now"))
         .groupBy(*ROW)
         .agg(
@@ -47,23 +47,24 @@ def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
 def stale_cells(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataFrame:
     """The cells that still show a value although the source has since cleared the field."""
     routed = materialize(rules.surviving(routed).select(*ROUTED), "routed")
-    clearings = explode_fields(routed).where(~is_tombstone() & ~is_filled(F.col("value")))
-    clearings = materialize(clearings.select(*ADDRESS, "seq", F.isnull("value").alias("to_null")).distinct(), "clearings")
+    cleared = explode_fields(routed).where(~is_tombstone() & ~is_filled(F.col("value")))
+    clearings = materialize(cleared.select(*ADDRESS, "seq", "value").distinct(), "clearings")
     shown = (
         replay(routed, rules, stored)
         .where(F.col("value") != "")
         .join(clearings.select(*ADDRESS).distinct(), list(ADDRESS), "left_semi")
-        .select(*ADDRESS, "value", F.coalesce("seq", F.lit(LOG_START)).alias("written_seq"))
+        .select(*ADDRESS, F.col("value").alias("shown"), F.coalesce("seq", F.lit(LOG_START)).alias("written_seq"))
     )
     return (
         lookup(clearings, materialize(shown, "cleared_cells"), ADDRESS)
         .where(F.col("seq") > F.col("written_seq"))
-        .groupBy(*ADDRESS, "value")
+        .groupBy(*ADDRESS, "shown")
         .agg(
             F.min("seq").alias("cleared_seq"),
-            F.when(F.min_by("to_null", "seq"), "null").otherwise("empty").alias("cleared_to"),
+            F.when(F.min_by(F.isnull("value"), "seq"), "null").otherwise("empty").alias("cleared_to"),
             F.count("*").alias("clearings"),
         )
+        .withColumnRenamed("shown", "value")
     )
 
 
@@ -75,7 +76,7 @@ def arrival_order_divergence(routed: DataFrame, rules: RuleSet) -> DataFrame:
     orders = {"log": F.col("seq"), "arrival": F.struct("arrived_at", "seq")}
 
     def final_value(name: str) -> Column:
-        deleted_at = F.max(F.when(is_tombstone(), F.col(name))).over(Window.partitionBy("row_key", "sink_table"))
+        deleted_at = F.max(F.when(is_tombstone(), F.col(name))).over(Window.partitionBy(*BY_ROW))
         return F.when(deleted_at.isNull() | (F.col(name) > deleted_at), F.col(f"{name}_value")).alias(f"{name}_value")
 
     return (
@@ -92,11 +93,9 @@ def arrival_order_divergence(routed: DataFrame, rules: RuleSet) -> DataFrame:
 
 def shared_target_conflicts(routed: DataFrame, rules: RuleSet) -> DataFrame:
     """The rows that several source tables write or delete, and how often they changed hands."""
-    shared = rules.versions().groupBy("sink_table").agg(F.count_distinct("source_table").alias("sources"))
-    contested = rules.surviving(routed).join(rules.for_join(shared.where("sources > 1")), "sink_table", "left_semi")
-    events = materialize(once(contested.select(*ROW, "seq", "source_table", "op")), "shared_target_changes")
+    events = materialize(once(rules.surviving(routed).select(*ROW, "seq", "source_table", "op")), "row_changes")
     return (
-        Timeline.of(events, ["row_key", "sink_table"], F.col("seq"))
+        Timeline.of(events, BY_ROW, F.col("seq"))
         .previous(source_before=F.col("source_table"))
         .rows.groupBy(*ROW)
         .agg(

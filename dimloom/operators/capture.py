@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
 from dimloom.operators.cells import ROW, latest, live_cells, settle
-from dimloom.operators.envelopes import BOOTSTRAP_INSERT, DELETE, INSERT, UPDATE, once, payload, with_payload
+from dimloom.operators.envelopes import (
+    BOOTSTRAP_INSERT,
+    DELETE,
+    INSERT,
+    UPDATE,
+    once,
+    payload,
+    payload_field,
+    with_payload,
+)
 from dimloom.operators.links import follow_links
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.rules import LOG_START
@@ -39,7 +48,8 @@ def dump_position(dump: DataFrame) -> int:
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Present dump rows as inserts that are ordered by row number; `data` is null if unreadable."""
     parsed = J.with_document(dump, "data", F.col("row_json"))
-    return J.evaluate_once(parsed, "data", J.exact_members(F.col("data"))).withColumns({"seq": F.col("row_no"), "op": F.lit(INSERT)})
+    rows = J.evaluate_once(parsed, "data", J.exact_members(F.col("data")))
+    return rows.withColumns({"seq": F.col("row_no"), "op": F.lit(INSERT)})
 
 
 def snapshot_then_tail(dump: DataFrame, changes: DataFrame, table: str) -> DataFrame:
@@ -49,7 +59,8 @@ def snapshot_then_tail(dump: DataFrame, changes: DataFrame, table: str) -> DataF
     snapshot = (
         parse_dump(dump.where(in_table).dropDuplicates(["row_no"]))
         .where(F.col("data").isNotNull())
-        .select(F.lit(position).cast("bigint").alias("seq"), "row_no", F.lit("r").alias("op"), F.col("data").alias("image"))
+        .withColumns({"seq": F.lit(position).cast("bigint"), "op": F.lit("r")})
+        .select("seq", "row_no", "op", F.col("data").alias("image"))
     )
     tail = changes.where(in_table & (F.col("seq") > position)).select(
         "seq",
@@ -93,7 +104,8 @@ def mirror_tables(changes: DataFrame, key_fields: Mapping[str, str]) -> DataFram
         keyed.where(key != "")
         .select("sink_table", "data", "seq", F.posexplode(cleared_and_written).alias("writes", "row_key"))
         .where(key.isNotNull())
-        .select(*ROW, F.when(writes, "").alias("family"), F.explode_outer(F.when(writes, F.col("data"))).alias("qualifier", "value"), "seq")
+        .withColumn("family", F.when(writes, ""))
+        .select(*ROW, "family", "seq", F.explode_outer(F.when(writes, F.col("data"))).alias("qualifier", "value"))
     )
     cells = live_cells(settle(latest(entries)))
     return (
@@ -148,7 +160,7 @@ def bulk_loads(envelopes: DataFrame, database: str, key_fields: Mapping[str, str
         (F.col("database_name") == database)
         & F.col("source_table").isNotNull()
         & (is_marker | (is_row & F.col("is_valid")))
-    ).select("seq", "source_table", "op", F.when(is_row, payload()[_key_field(key_fields)]).alias("row_key"))
+    ).select("seq", "source_table", "op", F.when(is_row, payload_field(_key_field(key_fields))).alias("row_key"))
     timeline = Timeline.of(materialize(once(events), "bulk_load_events"), ["source_table"], F.col("seq"))
     # A start belongs to two loads: its own, and the unfinished one that it supersedes.
     loads = F.array(
@@ -177,7 +189,8 @@ def key_chains(changes: DataFrame) -> DataFrame:
     rekeyed = updates.where(J.text(F.col("envelope"), "old", DEFAULT_KEY).isNotNull())
     moves = (
         with_payload(with_payload(rekeyed), "old")
-        .select("seq", "source_table", F.col("old")[DEFAULT_KEY].alias("old_key"), F.col("data")[DEFAULT_KEY].alias("new_key"))
+        .withColumns({"old_key": F.col("old")[DEFAULT_KEY], "new_key": F.col("data")[DEFAULT_KEY]})
+        .select("seq", "source_table", old_key, new_key)
         .where((old_key != "") & (new_key != "") & (old_key != new_key))
     )
     moves = materialize(once(moves), "key_moves")

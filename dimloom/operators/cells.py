@@ -20,6 +20,8 @@ from dimloom.operators.rules import LOG_START, RuleSet
 
 ROW = ("sink_table", "row_key")
 ADDRESS = (*ROW, "family", "qualifier")
+# `ROW` in the order for grouping and windows: Spark's sort is fast only if its first key tells rows apart.
+BY_ROW = ROW[::-1]
 
 
 def is_tombstone() -> Column:
@@ -51,7 +53,7 @@ def stored_entries(cells: DataFrame) -> DataFrame:
 
 def latest(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The latest entry per address, separately for each value of the `by` columns."""
-    # Aggregating text sorts, and Spark's sort is fast only if the first key tells rows apart.
+    # Aggregating text sorts; the hash gives that sort a first key that tells addresses apart.
     return (
         entries.groupBy(F.xxhash64(*ADDRESS).alias("_sort_prefix"), *by, *ADDRESS)
         .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
@@ -64,7 +66,7 @@ def settle(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A row's entries meet in one task here, so pass no raw entries: `latest` bounds their number.
     """
-    newest_first = Window.partitionBy(*by, "row_key", "sink_table").orderBy(
+    newest_first = Window.partitionBy(*by, *BY_ROW).orderBy(
         F.asc_nulls_first("family"), "qualifier", F.desc("seq")
     )
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -89,10 +91,21 @@ def replay(
     return live_cells(settle(entries))
 
 
+def cell_value(family: str, qualifier: str) -> Column:
+    """An aggregate that picks one cell out of a row's cells, named after its qualifier."""
+    is_wanted = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    return F.max(F.when(is_wanted, F.col("value"))).alias(qualifier)
+
+
 def pivot(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:
     """One row per dimension row with a cell in `family`, and one text column per qualifier."""
-    columns = [F.max(F.when(F.col("qualifier") == name, F.col("value"))).alias(name) for name in qualifiers]
-    return cells.where(F.col("family") == family).groupBy("row_key", "sink_table").agg(*columns)
+    columns = [cell_value(family, qualifier) for qualifier in qualifiers]
+    return cells.where(F.col("family") == family).groupBy(*BY_ROW).agg(*columns)
+
+
+def dimension(rows: DataFrame, table: str, **columns: str) -> DataFrame:
+    """One table's share of some rows; each keyword names a result column and the column it is taken from."""
+    return rows.where(F.col("sink_table") == table).select(*[F.col(old).alias(new) for new, old in columns.items()])
 
 
 def differences(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def payload(image: str = "data") -> Column:
     return J.exact_members(F.col("envelope"), image)
 
 
+def payload_field(name: Column) -> Column:
+    """One field of a parsed message's `data`, such as its key."""
+    return J.exact_member(F.col("envelope"), "data", name)
+
+
 def with_payload(envelopes: DataFrame, image: str = "data") -> DataFrame:
     """Add a `payload` as a column. It costs more than all the rest, so filter first."""
     return J.evaluate_once(envelopes, image, payload(image))
@@ -85,9 +90,10 @@ def valid_changes(messages: DataFrame, database: str, tables: Collection[str] |
 def unpivot_fields(messages: DataFrame, database: str) -> DataFrame:
     """One row per distinct valid change and payload field; `field_no` counts its fields from 0."""
     changes = valid_changes(once(spread_if_small(messages.select("seq", "value"), "seq")), database)
+    strings = F.map_values(J.string_members(F.col("envelope"), "data"))
     return (
-        changes.select("seq", "source_table", "op", payload().alias("data"), J.member_kinds(F.col("envelope"), "data").alias("kinds"))
+        changes.select("seq", "source_table", "op", payload().alias("data"), strings.alias("strings"))
         .select("*", F.posexplode("data").alias("field_no", "field", "value"))
-        .withColumn("json_kind", F.col("kinds")[F.col("field")])
-        .drop("data", "kinds")
+        .withColumn("json_kind", J.kind(F.col("value"), F.get("strings", "field_no").isNotNull()))
+        .drop("data", "strings")
     )

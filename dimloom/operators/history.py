@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dimloom.functions.times import utc_day
 from dimloom.operators.cells import (
     ADDRESS,
+    BY_ROW,
     ROW,
     is_tombstone,
     latest,
@@ -43,7 +44,7 @@ def _stored_events(stored: DataFrame) -> DataFrame:
 
 def _row_timeline(events: DataFrame, rules: RuleSet, position: Column | None = None) -> Timeline:
     events = materialize(rules.with_next_reset(events), "row_events")
-    return Timeline.of(events, ("row_key", "sink_table"), F.col("seq") if position is None else position)
+    return Timeline.of(events, BY_ROW, F.col("seq") if position is None else position)
 
 
 def _stamped(value: Column) -> Column:
@@ -222,7 +223,7 @@ def reset_losses(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataFr
         live_cells(settle(entries, by=era))
         .groupBy(*era, *ROW)
         .agg(F.count("*").alias("cells"))
-        .withColumn("came_back", F.max("next_reset").over(Window.partitionBy("row_key", "sink_table")) == LOG_END)
+        .withColumn("came_back", F.max("next_reset").over(Window.partitionBy(*BY_ROW)) == LOG_END)
         .groupBy(F.col("next_reset").alias("seq"), "sink_table")
         .agg(
             F.count("*").alias("rows_lost"),
@@ -242,8 +243,8 @@ def sizes_by_step(entries: DataFrame, rules: RuleSet, marks: Sequence[int]) -> D
     first one that brings a newer write, a newer tombstone or a reset. Only the totals per such span are
     repeated for each step.
     """
-    by_row = Window.partitionBy("row_key", "sink_table")
-    by_cell = Window.partitionBy("row_key", "sink_table", "qualifier", "family")
+    by_row = Window.partitionBy(*BY_ROW)
+    by_cell = Window.partitionBy(*BY_ROW, "qualifier", "family")
 
     def ahead(window: Window, order: Column) -> Window:
         return window.orderBy(order, "step").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
 from dimloom.functions.text import is_filled
-from dimloom.operators.envelopes import payload
+from dimloom.operators.envelopes import payload, payload_field
 from dimloom.operators.rules import RuleSet
 
 APPLIED = "applied"
@@ -32,23 +32,26 @@ def _join_rules(changes: DataFrame, rules: RuleSet, how: str) -> DataFrame:
     return changes.join(rules.for_join(versions), matches, how).drop("_source", "_from", "_to")
 
 
-def apply_rules(changes: DataFrame, rules: RuleSet, how: str = "inner") -> DataFrame:
+def apply_rules(changes: DataFrame, rules: RuleSet, how: str = "inner", keys_only: bool = False) -> DataFrame:
     """Add the rule's `sink_table`, `family`, `kept_columns` and `rule_origin`, checking nothing.
 
-    Changes that have a rule also get their payload `data`, their `row_key`, and `fields`: the payload
-    cut down to the listed names, matched exactly. The operation stays in its own column `op`, so a
-    payload field named `type` is an ordinary field.
+    Changes that have a rule also get their `row_key` and, unless `keys_only`, which halves the cost,
+    their payload `data` and `fields`: the payload cut down to the listed names, matched exactly. The
+    operation stays in its own column `op`, so a payload field named `type` is an ordinary field.
     """
     ruled = _join_rules(changes, rules, how)
+    has_rule, key = F.col("sink_table").isNotNull(), F.col("sink_row_key")
+    if keys_only:
+        return J.evaluate_once(ruled, "row_key", F.when(has_rule, payload_field(key)))
     if "data" not in changes.columns:
-        ruled = J.evaluate_once(ruled, "data", F.when(F.col("sink_table").isNotNull(), payload()))
+        ruled = J.evaluate_once(ruled, "data", F.when(has_rule, payload()))
     fields = F.map_filter("data", lambda name, _: F.array_contains("kept_columns", name))
-    return ruled.withColumns({"row_key": F.col("data")[F.col("sink_row_key")], "fields": fields})
+    return ruled.withColumns({"row_key": F.col("data")[key], "fields": fields})
 
 
-def route(changes: DataFrame, rules: RuleSet) -> DataFrame:
+def route(changes: DataFrame, rules: RuleSet, keys_only: bool = False) -> DataFrame:
     """The valid changes that have a rule and a row key."""
-    return apply_rules(changes, rules).where(F.col("row_key") != "")
+    return apply_rules(changes, rules, keys_only=keys_only).where(F.col("row_key") != "")
 
 
 def unclaimed(changes: DataFrame, rules: RuleSet) -> DataFrame:
@@ -56,7 +59,7 @@ def unclaimed(changes: DataFrame, rules: RuleSet) -> DataFrame:
     return _join_rules(changes.where(F.col("source_table") != ""), rules, "left_anti")
 
 
-def classify(envelopes: DataFrame, rules: RuleSet) -> DataFrame:
+def classify(envelopes: DataFrame, rules: RuleSet, keys_only: bool = False) -> DataFrame:
     """Route parsed messages without dropping any; `outcome` tells what becomes of each."""
     outcome = (
         F.when(F.col("value").isNull(), "skipped")
@@ -66,7 +69,7 @@ def classify(envelopes: DataFrame, rules: RuleSet) -> DataFrame:
         .when(~is_filled(F.col("row_key")), "missing_key")
         .otherwise(APPLIED)
     )
-    return J.evaluate_once(apply_rules(envelopes, rules, "left"), "outcome", outcome)
+    return J.evaluate_once(apply_rules(envelopes, rules, "left", keys_only), "outcome", outcome)
 
 
 def reject() -> Column:

@@ -203,7 +203,14 @@ class RuleSet:
             events = events.withColumn("kept_columns", F.array_intersect("kept_columns", wanted))
         return RuleSet(events, self._pinned)
 
-    def few_sources(self, at_most: int = 4) -> set[str] | None:
+    def sharing_targets(self) -> "RuleSet":
+        """Only the rules of the targets that have been fed by more than one source."""
+        target = Window.partitionBy("sink_table")
+        shared = F.min("source_table").over(target) != F.max("source_table").over(target)
+        events = pin(gather_if_tiny(self.events).withColumn("shared", shared).where("shared").drop("shared"), "rules")
+        return RuleSet(events, events)
+
+    def few_sources(self, at_most: int = 6) -> set[str] | None:
         """The source tables that ever had a rule, or None if there are more than `at_most`."""
         if not self._pinned.isLocal():
             return None
@@ -238,7 +245,8 @@ class RuleSet:
         an older rule of another source that is still in force asks for it too, so that deleting one
         of two rules with a shared target leaves the other a table to write to.
         """
-        known = gather_if_tiny(self.events).withColumn("as_of", F.explode(F.lit(sorted(set(positions))).cast("array<bigint>")))
+        marks = F.lit(sorted(set(positions))).cast("array<bigint>")
+        known = gather_if_tiny(self.events).withColumn("as_of", F.explode(marks))
         last_reset = F.max(F.when(F.col("resets"), F.col("position")))
         known = known.where(F.col("position") <= F.col("as_of")).withColumn(
             "reset_seq", last_reset.over(Window.partitionBy("as_of", "sink_table"))

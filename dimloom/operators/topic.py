@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.times import midnight
-from dimloom.workspace import join_side, pin
+from dimloom.operators.envelopes import once
+from dimloom.workspace import fits_broadcast, join_side, pin
 
 
 def positions_at(messages: DataFrame, days: Sequence[date]) -> dict[date, int]:
@@ -16,6 +17,14 @@ def positions_at(messages: DataFrame, days: Sequence[date]) -> dict[date, int]:
     return {day: seq for day, seq in zip(days, highest.first(), strict=True) if seq is not None}
 
 
+def messages_at(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """One copy of each message whose `seq` is in a written table of positions."""
+    if fits_broadcast(positions):
+        return once(messages.join(F.broadcast(positions), "seq", "left_semi"))
+    # Copies collapse on the way into the shuffle, which the join then reuses.
+    return once(messages).join(positions, "seq", "left_semi")
+
+
 def consumer_backlog(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """What each consumer group has yet to read in each partition; everything where it has no commit."""
     offsets = pin(offsets.select("group_id", "partition_no", "next_offset"), "consumer_offsets")

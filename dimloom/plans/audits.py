@@ -42,12 +42,13 @@ def dim_arrival_order_divergence(spark: SparkSession, data_dir: str) -> DataFram
 def dim_shared_target_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that several source tables write, where one can silently overwrite another."""
     inputs = Inputs(spark, data_dir)
-    return audits.shared_target_conflicts(inputs.routed(), inputs.rules)
+    rules = inputs.rules.sharing_targets()
+    return audits.shared_target_conflicts(inputs.routed(rules, keys_only=True), rules)
 
 
 def dim_hot_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most often written rows of each dimension table, which become hot spots in the store."""
-    return audits.hot_rows(Inputs(spark, data_dir).routed(), count)
+    return audits.hot_rows(Inputs(spark, data_dir).routed(keys_only=True), count)
 
 
 def rule_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from dimloom.config import DEFAULT_CONFIG, SyncConfig
 from dimloom.jobs.daily import DailyMerge
 from dimloom.jobs.sync import backfill, rebuild, sync
 from dimloom.operators.cells import latest, replay, still_needed, to_entries
-from dimloom.operators.envelopes import DELETE, once
+from dimloom.operators.envelopes import DELETE
+from dimloom.operators.topic import messages_at
 from dimloom.plans.inputs import CELL_COLUMNS, Inputs, destination
 from dimloom.sinks.wide import export_wide, fold_wide
 from dimloom.workspace import materialize, save
@@ -85,7 +86,7 @@ def change_log_compact(spark: SparkSession, data_dir: str, output: str | None =
     """Write just the messages still needed to rebuild the dimension tables, unchanged, and list them."""
     inputs = Inputs(spark, data_dir)
     kept = materialize(still_needed(inputs.routed(), inputs.rules), "kept_changes")
-    save(once(inputs.messages).join(kept.select("seq"), "seq"), destination(spark, output))
+    save(messages_at(inputs.messages, kept.select("seq")), destination(spark, output))
     return kept
 
 

@@ -13,7 +13,7 @@ from dimloom.shop.segments import segment_buyers
 
 def change_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different rows of each dimension table are touched per day and overall."""
-    return estimates.touched_rows(Inputs(spark, data_dir).routed())
+    return estimates.touched_rows(Inputs(spark, data_dir).routed(keys_only=True))
 
 
 def change_hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:

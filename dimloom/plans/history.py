@@ -25,7 +25,8 @@ def dim_point_in_time(spark: SparkSession, data_dir: str, days: Sequence[date] =
 def dim_cell_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every value that each cell ever had, the stretch of the log in which it held, and what ended it."""
     inputs = Inputs(spark, data_dir)
-    return save_by_folder(history.cell_versions(inputs.routed(), inputs.rules), destination(spark, output), "sink_table")
+    versions = history.cell_versions(inputs.routed(), inputs.rules)
+    return save_by_folder(versions, destination(spark, output), "sink_table")
 
 
 def dim_user_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

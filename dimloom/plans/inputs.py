@@ -61,9 +61,9 @@ class Inputs:
     def changes(self, tables: Collection[str] | None = None) -> DataFrame:
         return valid_changes(self.messages, self.config.database, tables)
 
-    def routed(self, rules: RuleSet | None = None) -> DataFrame:
+    def routed(self, rules: RuleSet | None = None, keys_only: bool = False) -> DataFrame:
         rules = rules or self.rules
-        return route(self.changes(rules.few_sources()), rules)
+        return route(self.changes(rules.few_sources()), rules, keys_only)
 
     def merged_cells(self, tables: Collection[str] | None = None, columns: Collection[str] | None = None) -> DataFrame:
         """The stored cells after the whole topic is applied to them.

@@ -30,7 +30,8 @@ def route_by_current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each routed change, whether the live feed supplied its rule or the start-up snapshot stood in."""
-    return Inputs(spark, data_dir).routed().select("seq", "source_table", "sink_table", "rule_origin").distinct()
+    routed = Inputs(spark, data_dir).routed(keys_only=True)
+    return routed.select("seq", "source_table", "sink_table", "rule_origin").distinct()
 
 
 def pruned_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def tagged_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row key of each valid change that has a rule; null or empty where the change lacks one."""
     inputs = Inputs(spark, data_dir)
-    return apply_rules(inputs.changes(), inputs.rules).select("seq", "sink_table", "row_key").distinct()
+    return apply_rules(inputs.changes(), inputs.rules, keys_only=True).select("seq", "sink_table", "row_key").distinct()
 
 
 def cell_writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +63,14 @@ def cell_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every message: how many per table were applied, filtered, unrouted or rejected."""
     inputs = Inputs(spark, data_dir)
-    return outcome_counts(classify(inputs.envelopes(), inputs.rules))
+    return outcome_counts(classify(inputs.envelopes(), inputs.rules, keys_only=True))
 
 
 def change_rejects_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the malformed and keyless messages, with their bytes and topic positions, and list them."""
     inputs = Inputs(spark, data_dir)
     quarantine = inputs.warehouse(output).quarantine.messages
-    quarantine.append(rejects(classify(inputs.envelopes(), inputs.rules)), "topic")
+    quarantine.append(rejects(classify(inputs.envelopes(), inputs.rules, keys_only=True)), "topic")
     return quarantine.read().select(
         "seq",
         "reason",

@@ -80,10 +80,12 @@ def region_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of every category, including everything below it in the hierarchy."""
     inputs = Inputs(spark, data_dir)
-    return categories.sales_by_subtree(inputs.merged_cells([SKU, CATEGORY], ["category_id", "parent_id"]), inputs.sales())
+    cells = inputs.merged_cells([SKU, CATEGORY], ["category_id", "parent_id"])
+    return categories.sales_by_subtree(inputs.sales(), cells)
 
 
 def dim_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that sales and dimensions refer to but the merged store doesn't hold."""
     inputs = Inputs(spark, data_dir)
-    return sales.orphan_references(inputs.sales(), inputs.merged_cells([SKU, BRAND, CATEGORY, USER], sales.REFERRING_COLUMNS))
+    cells = inputs.merged_cells([SKU, BRAND, CATEGORY, USER], sales.REFERRING_COLUMNS)
+    return sales.orphan_references(inputs.sales(), cells)

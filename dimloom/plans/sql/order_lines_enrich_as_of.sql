@@ -7,7 +7,8 @@ WITH info AS (
 ), answers AS (
     SELECT p.*, CASE WHEN gone_at IS NULL OR gone_at > p.seq THEN value END AS held
     FROM probes p
-    ASOF LEFT JOIN (FROM info WHERE sink_table = 'dim_sku') ON row_key = sku_key AND qualifier = wanted AND p.seq >= rank
+    ASOF LEFT JOIN (FROM info WHERE sink_table = 'dim_sku')
+        ON row_key = sku_key AND qualifier = wanted AND p.seq >= rank
 ), lines AS (
     SELECT seq, line_key, sku_key, max(held) FILTER (wanted = 'name') AS sku_name,
         max(held) FILTER (wanted = 'price') AS list_price, max(held) FILTER (wanted = 'brand_id') AS brand_key
@@ -15,4 +16,5 @@ WITH info AS (
 )
 SELECT l.*, CASE WHEN gone_at IS NULL OR gone_at > l.seq THEN value END AS brand_name
 FROM lines l
-ASOF LEFT JOIN (FROM info WHERE sink_table = 'dim_brand' AND qualifier = 'name') ON row_key = brand_key AND l.seq >= rank
+ASOF LEFT JOIN (FROM info WHERE sink_table = 'dim_brand' AND qualifier = 'name')
+    ON row_key = brand_key AND l.seq >= rank

@@ -46,7 +46,7 @@ def store_delete_by_key(spark: SparkSession, data_dir: str, output: str | None =
     inputs = Inputs(spark, data_dir)
     changes = valid_changes(mentioning(inputs.messages, [DELETE]), inputs.config.database)
     store = _loaded_store(inputs, output)
-    store.delete_rows(route(changes.where(F.col("op") == DELETE), inputs.rules))
+    store.delete_rows(route(changes.where(F.col("op") == DELETE), inputs.rules, keys_only=True))
     return store.cells().select(*ADDRESS, "value", "written_at")
 
 

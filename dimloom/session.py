@@ -28,14 +28,14 @@ def build_session(
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    explicit = spark.conf.getAll
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in settings:
-            if key in explicit:
-                spark.conf.set(key, explicit[key])
-            else:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

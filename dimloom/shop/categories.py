@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.operators.cells import pivot
+from dimloom.operators.cells import dimension, pivot
 from dimloom.operators.links import CYCLE, follow_links
 from dimloom.operators.skew import lookup
 from dimloom.shop import CATEGORY, INFO, SKU
-from dimloom.shop.products import dimension
 from dimloom.shop.sales import add_totals, totals
 from dimloom.workspace import materialize
 
@@ -33,7 +32,7 @@ def paths(cells: DataFrame) -> DataFrame:
     return _paths(materialize(pivot(cells, INFO, ["parent_id"]), "dimension_rows"))
 
 
-def sales_by_subtree(cells: DataFrame, sales: DataFrame) -> DataFrame:
+def sales_by_subtree(sales: DataFrame, cells: DataFrame) -> DataFrame:
     """Each rooted category's own sales, and those of everything below it.
 
     Sales are totalled per product and then per category before they are passed up the paths.

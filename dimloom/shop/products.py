@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
 from dimloom.functions.text import to_decimal, to_flag, to_long, to_utc_time
-from dimloom.operators.cells import pivot
+from dimloom.operators.cells import dimension, pivot
 from dimloom.operators.envelopes import INSERT, once, with_payload
 from dimloom.operators.history import lookup_as_of
 from dimloom.operators.rules import RuleSet
@@ -29,11 +29,6 @@ FLATTENED_COLUMNS = ("name", "brand_id", "category_id", "parent_id")
 PRICED_COLUMNS = ("name", "price", "brand_id")
 
 
-def dimension(rows: DataFrame, table: str, **columns: str) -> DataFrame:
-    """One table of pivoted rows; each keyword names a result column and the column it is taken from."""
-    return rows.where(F.col("sink_table") == table).select(*[F.col(old).alias(new) for new, old in columns.items()])
-
-
 def typed_products(cells: DataFrame) -> DataFrame:
     """Products with typed columns. A cell that doesn't convert becomes null and counts in `bad_cells`."""
     products = pivot(cells.where(F.col("sink_table") == SKU), INFO, TYPED_COLUMNS)
@@ -56,7 +51,9 @@ def typed_products(cells: DataFrame) -> DataFrame:
 def flattened_products(cells: DataFrame) -> DataFrame:
     """Each product with its brand, its category and that category's parent; missing links give nulls."""
     rows = materialize(pivot(cells, INFO, FLATTENED_COLUMNS), "dimension_rows")
-    products = dimension(rows, SKU, sku_key="row_key", sku_name="name", brand_key="brand_id", category_key="category_id")
+    products = dimension(
+        rows, SKU, sku_key="row_key", sku_name="name", brand_key="brand_id", category_key="category_id"
+    )
     brands = dimension(rows, BRAND, brand_key="row_key", brand_name="name")
     categories = dimension(rows, CATEGORY, category_key="row_key", category_name="name", parent_key="parent_id")
     categories = lookup(categories, dimension(rows, CATEGORY, parent_key="row_key", parent_name="name"), ["parent_key"])

@@ -4,16 +4,15 @@ Wherever a total is asked for, sales are added up before any join or ranking, wh
 Wherever every sale must come back, hot keys are spread by `operators.skew` or `operators.ordered`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.times import epoch_seconds, utc_day
-from dimloom.operators.cells import pivot
+from dimloom.operators.cells import BY_ROW, cell_value, dimension, pivot
 from dimloom.operators.envelopes import DELETE, with_payload
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.skew import lookup, top_per_group
 from dimloom.shop import BRAND, CATEGORY, INFO, SKU, USER
-from dimloom.shop.products import dimension
 from dimloom.workspace import materialize
 
 # Name, referring table, referring qualifier and referred table of the links between dimensions.
@@ -41,7 +40,8 @@ def add_totals(finer: DataFrame, *keys: str) -> DataFrame:
 
 def summary(sales: DataFrame) -> DataFrame:
     """Rows, amount and exact distinct orders and buyers per region and day, per region and overall."""
-    level = F.when(F.grouping("region") == 1, "total").when(F.grouping("sale_day") == 1, "region").otherwise("region_day")
+    over_regions, over_days = F.grouping("region") == 1, F.grouping("sale_day") == 1
+    level = F.when(over_regions, "total").when(over_days, "region").otherwise("region_day")
     measures = {
         "row_count": F.count("*"),
         "amount": F.sum("sale_amount"),
@@ -59,7 +59,8 @@ def summary(sales: DataFrame) -> DataFrame:
 def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
     """Each region's best-selling products by amount."""
     sold = sales.where((F.col("product_no") != "") & F.col("sale_amount").isNotNull())
-    ranked = top_per_group(totals(sold, "region", "product_no"), "region", [F.desc("amount"), F.asc("product_no")], count)
+    best_first = [F.desc("amount"), F.asc("product_no")]
+    ranked = top_per_group(totals(sold, "region", "product_no"), "region", best_first, count)
     return ranked.select("region", "position", "product_no", "amount", "row_count")
 
 
@@ -115,25 +116,25 @@ def brand_revenue(sales: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def _reference(name: str, target: str, key: Column) -> Column:
+    return F.struct(F.lit(name).alias("reference_name"), F.lit(target).alias("sink_table"), key.alias("row_key"))
+
+
 def orphan_references(sales: DataFrame, cells: DataFrame) -> DataFrame:
     """The keys that sales and dimensions refer to but no dimension row has, with their `referrers`."""
-    in_info = F.col("family") == INFO
-    rows = cells.groupBy("row_key", "sink_table").agg(
-        *[F.max(F.when(in_info & (F.col("qualifier") == name), F.col("value"))).alias(name) for name in REFERRING_COLUMNS]
-    )
-    rows = materialize(rows, "dimension_rows")
+    referring = [cell_value(INFO, qualifier) for qualifier in REFERRING_COLUMNS]
+    rows = materialize(cells.groupBy(*BY_ROW).agg(*referring), "dimension_rows")
     from_rows = [
-        F.array(F.lit(name), F.lit(target), F.when(F.col("sink_table") == table, F.col(qualifier)))
+        _reference(name, target, F.when(F.col("sink_table") == table, F.col(qualifier)))
         for name, table, qualifier, target in _DIMENSION_REFERENCES
     ]
-    from_sales = [F.array(F.lit(name), F.lit(target), F.col(column).cast("string")) for name, column, target in _SALES_REFERENCES]
-    link = F.col("link")
+    from_sales = [_reference(name, target, F.col(key).cast("string")) for name, key, target in _SALES_REFERENCES]
     return (
-        rows.select(F.explode(F.array(*from_rows)).alias("link"))
-        .unionByName(sales.select(F.explode(F.array(*from_sales)).alias("link")))
-        .where(link[2] != "")
-        .groupBy(link[0].alias("reference_name"), link[1].alias("sink_table"), link[2].alias("row_key"))
+        rows.select(F.inline(F.array(*from_rows)))
+        .unionByName(sales.select(F.inline(F.array(*from_sales))))
+        .where(F.col("row_key") != "")
+        .groupBy("reference_name", *BY_ROW)
         .agg(F.count("*").alias("referrers"))
-        .join(rows, ["row_key", "sink_table"], "left_anti")
+        .join(rows, list(BY_ROW), "left_anti")
         .select("reference_name", F.col("row_key").alias("missing_key"), "referrers")
     )

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dimloom.config import DEFAULT_CONFIG
-from dimloom.operators.cells import ROW, live_cells, settle
+from dimloom.operators.cells import ROW, is_tombstone, live_cells, settle
 from dimloom.operators.rules import LOG_START
 from dimloom.sinks.folders import as_struct
 from dimloom.sinks.tables import VERSION, VersionedTable
+from dimloom.workspace import broadcast_if_small, materialize
 
 _ENTRIES = (
     "sink_table string, row_key string, family string, qualifier string, value string, seq bigint, "
@@ -143,9 +144,9 @@ class DimensionStore:
         if self.table.version:
             raise ValueError("cells can only be loaded into a new store")
         if tables is None:
-            tables = cells.select("sink_table", "family").distinct().groupBy("sink_table")
-            tables = tables.agg(F.sort_array(F.collect_set("family")).alias("families"))
-            tables = tables.select(F.col("sink_table").alias("table_name"), F.lit(self.namespace).alias("name_space"), "families")
+            families = F.sort_array(F.collect_set("family")).alias("families")
+            tables = cells.groupBy(F.col("sink_table").alias("table_name")).agg(families)
+            tables = tables.withColumn("name_space", F.lit(self.namespace))
         else:
             listed = tables.where(F.col("name_space") == self.namespace)
             cells = cells.join(listed, cells.sink_table == listed.table_name, "left_semi")
@@ -177,10 +178,9 @@ class DimensionStore:
     def delete_rows(self, keys: DataFrame) -> None:
         """Remove whole rows by `sink_table` and `row_key`. Unknown and repeated keys are no error."""
         doomed = keys.select(F.col("sink_table").alias("_table"), F.col("row_key").alias("_key")).distinct()
-        is_cell_of_row = (
-            (F.col("row_key") == F.col("_key")) & (F.col("sink_table") == F.col("_table")) & F.col("qualifier").isNotNull()
-        )
-        self.retain(lambda entries: entries.join(doomed, is_cell_of_row, "left_anti"))
+        doomed = broadcast_if_small(materialize(doomed, "deleted_rows"))
+        in_row = (F.col("row_key") == F.col("_key")) & (F.col("sink_table") == F.col("_table"))
+        self.retain(lambda entries: entries.join(doomed, in_row & ~is_tombstone(), "left_anti"))
 
     @staticmethod
     def as_stored(entries: DataFrame) -> DataFrame:

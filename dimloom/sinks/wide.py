@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.text import folder_name
+from dimloom.operators.cells import BY_ROW
 from dimloom.sinks.folders import as_struct, no_rows
 from dimloom.workspace import materialize
 
@@ -41,7 +42,7 @@ def _wide_columns(layout: Sequence[Row]) -> list[Column]:
 def export_wide(cells: DataFrame, path: str) -> dict[str, DataFrame]:
     """Write one wide table per dimension below `path`, and return them, as read back, by name."""
     spark = cells.sparkSession
-    rows = cells.groupBy("row_key", "sink_table").agg(
+    rows = cells.groupBy(*BY_ROW).agg(
         F.map_from_entries(F.collect_list(F.struct(F.struct("family", "qualifier"), "value"))).alias("cells"),
         F.max("seq").alias("last_seq"),
     )

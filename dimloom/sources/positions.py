@@ -60,8 +60,8 @@ class StartPosition:
 
 def with_commits(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     """Add `committed_offset`, the group's position in the message's partition, null if it has none."""
-    own = offsets.where(F.col("group_id") == group).select("partition_no", F.col("next_offset").alias("committed_offset"))
-    commits = pin(own, "commits")
+    own = offsets.where(F.col("group_id") == group)
+    commits = pin(own.select("partition_no", F.col("next_offset").alias("committed_offset")), "commits")
     return messages.join(join_side(commits, commits), "partition_no", "left")
 
 

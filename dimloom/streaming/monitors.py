@@ -87,7 +87,8 @@ class Consumption:
         subscribed_at: datetime | None = None,
     ) -> RunningJob:
         """Read the topic once, however many modes are compared."""
-        starts = [StartPosition(mode, group, subscribed_at).anchored(changes.sparkSession, options.checkpoint) for mode in modes]
+        spark = changes.sparkSession
+        starts = [StartPosition(mode, group, subscribed_at).anchored(spark, options.checkpoint) for mode in modes]
         reading = F.array_compact(F.array(*[F.when(start.admits(), start.mode) for start in starts]))
         places = with_commits(changes.select("seq", "partition_no", "msg_offset", "arrived_at"), offsets, group)
         consumed = (

@@ -2,9 +2,11 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -77,7 +79,7 @@ class RunningJob:
 
 def start_writer(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> RunningJob:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = {} if _STATE_STORE in spark.conf.getAll else dict(_STATE_ON_DISK)
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     # A query copies the session's settings when it starts, so they need to hold no longer than that.
@@ -108,10 +110,20 @@ def start_upserts(aggregates: DataFrame, table: VersionedTable, options: StreamO
 
 
 def first_deliveries(messages: DataFrame, options: StreamOptions) -> DataFrame:
-    """Let each `seq` of a stream through once."""
+    """Let each `seq` of a stream through once.
+
+    Unlike its batch counterpart, Spark's streaming deduplication shuffles every copy to the one task
+    that owns the key. So a flood of copies is first thinned out where it is read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["seq"].to_numpy(), return_index=True)[1])
+
+    thinned = messages.mapInArrow(thin_out, messages.schema)
     if options.copy_horizon is None:
-        return messages.dropDuplicates(["seq"])
-    return messages.withWatermark("arrived_at", options.copy_horizon).dropDuplicatesWithinWatermark(["seq"])
+        return thinned.dropDuplicates(["seq"])
+    return thinned.withWatermark("arrived_at", options.copy_horizon).dropDuplicatesWithinWatermark(["seq"])
 
 
 def run_with_restarts(

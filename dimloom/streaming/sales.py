@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.times import utc_hour
+from dimloom.operators.cells import dimension
 from dimloom.operators.skew import lookup
 from dimloom.shop import INFO, USER
-from dimloom.shop.products import dimension
 from dimloom.shop.sales import add_totals, totals
 from dimloom.sinks.tables import keyed_table, totals_table
 from dimloom.streaming.runner import RunningJob, StreamOptions, start_batches, start_upserts
-from dimloom.workspace import cached
+from dimloom.workspace import cached, materialize
 
 _HOURLY = "hour_start timestamp, region string, user_level string, row_count bigint, amount decimal(26,2)"
 _HOURLY_KEYS = ("hour_start", "region", "user_level")
@@ -41,10 +41,14 @@ class HourlySales:
         self._table = totals_table(spark, path, _HOURLY, _HOURLY_KEYS)
 
     def start(self, sales: DataFrame, cells: DataFrame, options: StreamOptions) -> RunningJob:
+        """Start counting, with the buyers' levels as `cells` holds them now."""
         level_cells = cells.where((F.col("family") == INFO) & (F.col("qualifier") == "level"))
-        levels = dimension(level_cells, USER, user_key="row_key", user_level="value")
+        levels = materialize(dimension(level_cells, USER, user_key="row_key", user_level="value"), "user_levels")
         timed = sales.where(F.col("ts").isNotNull()).select(
-            utc_hour(F.col("ts")).alias("hour_start"), "region", F.col("userid").cast("string").alias("user_key"), "sale_amount"
+            utc_hour(F.col("ts")).alias("hour_start"),
+            "region",
+            F.col("userid").cast("string").alias("user_key"),
+            "sale_amount",
         )
 
         def write(rows: DataFrame, batch: str) -> None:

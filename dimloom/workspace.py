@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimloom.config import BROADCAST_BYTES, PINNED_ROWS
 from dimloom.files import Location, unique_name
+from dimloom.session import overridden
 
 _FIELD_OVERHEAD_BYTES = 16
 _PINNED_BYTES = 32 * 1024 * 1024
@@ -51,7 +52,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation between the writes of a block. Lost partitions are recomputed."""
-    rows.persist()
+    # Without this setting, Spark would not merge the small partitions of a cached result.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -68,9 +71,9 @@ def gather_if_tiny(rows: DataFrame) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out an input with too few file splits for the cores. A large one is never shuffled."""
+    """Deal out an input whose file splits would leave half the cores idle. A large one is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < cores * _SPLIT_BYTES:
+    if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < cores * _SPLIT_BYTES / 2:
         return rows
     return rows.repartition(cores, key)
 
@@ -100,3 +103,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     width = sum(widths, F.lit(_FIELD_OVERHEAD_BYTES * len(widths)).cast("long"))
     total = rows.agg(F.sum(width)).first()[0] or 0
     return total <= BROADCAST_BYTES.get(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a written or cached table for broadcast if it fits, which spares the other side its shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

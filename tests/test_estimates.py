@@ -59,7 +59,8 @@ def test_delay_quantiles(spark, data_dir):
         slack = len(exact) / 500 + 1
         for share, estimate in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
             assert estimate in exact
-            assert bisect_left(exact, estimate) + 1 - slack <= share * len(exact) <= bisect_right(exact, estimate) + slack
+            first, last = bisect_left(exact, estimate) + 1, bisect_right(exact, estimate)
+            assert first - slack <= share * len(exact) <= last + slack
 
 
 def test_rolling_buyers(spark, data_dir):
@@ -124,7 +125,8 @@ def test_segments_explain_most_of_the_variance(spark, data_root, scale):
     today = max(max(own)[0] for own in purchases.values())
     result = estimates.buyer_segments(spark, str(data_root / scale)).collect()
     assert Counter(row[:4] for row in result) == Counter(
-        (user, len(own), sum(amount for _, amount in own), (today - max(own)[0]).days) for user, own in purchases.items()
+        (user, len(own), sum(amount for _, amount in own), (today - max(own)[0]).days)
+        for user, own in purchases.items()
     )
     logs, segments = np.log1p(np.array([row[1:4] for row in result], float)), np.array([row.segment for row in result])
     features = (logs - logs.mean(0)) / logs.std(0)

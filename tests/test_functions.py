@@ -46,6 +46,13 @@ def test_numbers_keep_their_spelling(spark):
     assert read_json(spark, J.exact_members, sources) == wanted
 
 
+def test_single_members_are_read_like_all_members(spark):
+    source = '{"data": {"id": 7, "code": "007", "price": 100.00, "a.b": 1, "a": {"b": 2}, "": 3, "none": null}}'
+    names = [*parse_object(source)["data"], "absent"]
+    singly = read_json(spark, lambda doc: F.array(*[J.exact_member(doc, "data", F.lit(n)) for n in names]), [source])
+    assert singly == [["7", "007", "100.00", "1", '{"b":2}', "3", None, None]]
+
+
 def test_long_texts_survive_beside_fragile_numbers(spark):
     story = 'line "one"\n' * 20_000
     assert read_json(spark, J.exact_members, [f'{{"a":{json.dumps(story)},"b":1.50}}']) == [{"a": story, "b": "1.50"}]
@@ -65,7 +72,11 @@ def test_kinds_and_integers(spark):
     values = ["17", '"17"', "1.0", "1e2", str(2**63), "-5", "true", "null", "[1]", '{"a":1}', '"null"']
     sources = [f'{{"v":{value}}}' for value in values]
     kinds = "number string number number number number boolean null array object string".split()
-    assert read_json(spark, lambda document: J.member_kinds(document)["v"], sources) == kinds
+
+    def kind(document):
+        return J.kind(J.text(document, "v"), J.string_members(document)["v"].isNotNull())
+
+    assert read_json(spark, kind, sources) == kinds
     assert read_json(spark, lambda document: J.integer(document, "v"), sources) == [17, *[None] * 4, -5, *[None] * 5]
 
 
@@ -99,5 +110,6 @@ def test_conversions_give_null_instead_of_failing(spark):
 def test_days_and_hours_are_utc_and_round_down(spark):
     moments = [datetime(2024, 3, 4, 23, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)]
     assert evaluate(spark, times.utc_day, moments, "timestamp") == [date(2024, 3, 4), date(1969, 12, 31)]
-    assert [hour.time().isoformat() for hour in evaluate(spark, times.utc_hour, moments, "timestamp")] == ["23:00:00"] * 2
+    hours = evaluate(spark, times.utc_hour, moments, "timestamp")
+    assert hours == [datetime(2024, 3, 4, 23, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC)]
     assert evaluate(spark, times.epoch_seconds, moments, "timestamp") == [1_709_596_799, -1]

@@ -12,6 +12,8 @@ _OPEN_ANSWER = {"dim_sync_live_feeds", "sales_salt_spread", "salted_sales", "cou
 EXACT = [name for name, plan in PLANS.items() if name not in _OPEN_ANSWER and plan.__module__ != estimates.__name__]
 BATCH = [name for name in EXACT if PLANS[name].__module__ != streams.__name__]
 SIZE_DEPENDENT = [
+    "change_log_compact",
+    "store_delete_by_key",
     "dim_cell_history",
     "dim_user_versions",
     "dim_write_effects",

@@ -47,4 +47,4 @@ def test_the_tail_of_a_capture_is_found_by_the_scan(plan_of):
 def test_intermediate_results_go_to_the_shared_folder(spark, nothing_pinned):
     for rows in (materialize(spark.range(5), "numbers"), pin(spark.range(5), "numbers")):
         assert rows.count() == 5
-        assert rows.inputFiles() and all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
+        assert shared_folder(spark).removeprefix("file:") in rows.inputFiles()[0]

@@ -4,7 +4,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from dimloom.sinks.folders import BatchFolders, save_by_folder
 from dimloom.sinks.store import DimensionStore
@@ -123,7 +122,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = keyed_table(spark, str(tmp_path), COUNTS, ["name"])
     table.append(frame(spark, COUNTS, [("a", 1), (None, 1)]))
     with pytest.raises(Exception, match="executor lost"):
-        table.append(spark.range(3).select(F.lit("a").alias("name"), F.raise_error("executor lost").cast("bigint").alias("total")))
+        table.append(spark.range(3).selectExpr("'a' AS name", "bigint(raise_error('executor lost')) AS total"))
     table.append(frame(spark, COUNTS, [(None, 2)]))
     assert dict(keyed_table(spark, str(tmp_path), COUNTS, ["name"]).read().collect()) == {"a": 1, None: 2}
 
@@ -155,7 +154,8 @@ def test_folders_keep_odd_values_apart_and_never_replace_anything(spark, tmp_pat
 
 
 def test_wide_tables_have_a_column_for_each_kind_of_cell(spark, tmp_path):
-    cells = [put("1", "a", 1, "City"), put("1", "b", 2, "city"), put("2", "", 3, "area.m2"), put("1", "c", 4, table="u")]
+    cells = [put("1", "a", 1, "City"), put("1", "b", 2, "city"), put("2", "", 3, "area.m2")]
+    cells.append(put("1", "c", 4, table="u"))
     tables = export_wide(frame(spark, ENTRIES, cells), str(tmp_path))
     assert tables["t"].columns == ["row_key", "info:City", "info:area.m2", "info:city~", "last_seq"]
     assert bag(tables["t"]) == Counter([("1", "a", None, "b", 2), ("2", None, "", None, 3)])

@@ -102,5 +102,6 @@ def test_links_are_followed_as_a_plain_walk_would(spark, request, large):
             return node, "cycle", None, None, None
         return node, "ended", -path[-1], len(path) - 1, tuple(reversed(path))
 
-    nodes = frame(spark, "node bigint, link bigint, label bigint", [(node, link, -node) for node, link in links.items()])
+    rows = [(node, link, -node) for node, link in links.items()]
+    nodes = frame(spark, "node bigint, link bigint, label bigint", rows)
     assert bag(follow_links(nodes, with_paths=True)) == Counter(map(walk, links))

@@ -188,7 +188,8 @@ def test_unfiltered_routing_prints_rules_and_can_start_without_any(spark, topic,
     feed = RuleFeed(frame(spark, "rule_snapshot", []), edits.stream(), output, echo=printed.append)
     routed, odd = RoutedRecords(spark, f"{output}/routed"), change(6, "user", "ALTER", {}, database="other")
     with routed.start(topic.stream(), feed, live) as job:
-        for inbox, row in ((topic, change(1, "user", "insert", {"id": 1})), (edits, first_rule), (topic, odd), (topic, odd)):
+        early = change(1, "user", "insert", {"id": 1})
+        for inbox, row in ((topic, early), (edits, first_rule), (topic, odd), (topic, odd)):
             inbox.deliver(row)
             job.drain()
     assert printed == [first_rule[1]]
@@ -237,14 +238,16 @@ def test_the_next_start_resumes_at_the_offsets_reached(spark, rough_dir, tmp_pat
     offsets = dataset.read("consumer_offsets")
 
     def start():
-        return Consumption(spark, output).start(topic.stream(), offsets, "dim_sync", START_MODES, options, subscribed_at)
+        job = Consumption(spark, output)
+        return job.start(topic.stream(), offsets, "dim_sync", START_MODES, options, subscribed_at)
 
     run_interrupted(tmp_path, topic, read_rows(rough_dir, "change_messages"), start)
     consumption = Consumption(spark, output)
     assert bag(consumption.read()) == bag(expected(rough_dir, "change_start_positions"))
     grown = dataset.read("change_messages").union(frame(spark, "change_messages", [message(10**7, None)]))
     resumed = StartPosition("committed_or_earliest", "dim_sync")
-    assert [row.seq for row in from_position(grown, resumed, consumption.reached_offsets("earliest", offsets)).collect()] == [10**7]
+    unread = from_position(grown, resumed, consumption.reached_offsets("earliest", offsets))
+    assert [row.seq for row in unread.collect()] == [10**7]
 
 
 def test_a_copy_horizon_bounds_the_state(spark, topic, output, live):
@@ -253,6 +256,6 @@ def test_a_copy_horizon_bounds_the_state(spark, topic, output, live):
         for day in range(3):
             topic.deliver(*[message(day, "x", START + timedelta(days=day))] * 2)
             job.drain()
-        remembered = [batch.stateOperators[0].numRowsTotal for batch in job.query.recentProgress if batch.stateOperators]
+        remembered = [state.numRowsTotal for batch in job.query.recentProgress for state in batch.stateOperators]
     assert remembered[-1] == 1
     assert sorted(row.seq for row in archive.read().collect()) == [0, 1, 2]

@@ -85,8 +85,8 @@ def test_database_names_are_configurable(spark, tmp_path):
 def test_a_renamed_source_stops_routing_and_a_shared_target_lives_on(spark, tmp_path):
     snapshot = [rule("old", "id", "dim_a"), rule("tag", "id, name", "dim_b"), rule("label", "id", "dim_b")]
     edits = [rule_edit(5, "u", rule("new", "id", "dim_a"), snapshot[0]), rule_edit(6, "d", before=snapshot[2])]
-    log = [change(seq, table, "insert", {"id": seq, "name": "x"}) for seq, table in enumerate(["old", "tag"], 1)]
-    log += [change(seq, table, "insert", {"id": seq, "name": "x"}) for seq, table in enumerate(["new", "tag", "old", "label"], 5)]
+    sources = {1: "old", 2: "tag", 5: "new", 6: "tag", 7: "old", 8: "label"}
+    log = [change(seq, table, "insert", {"id": seq, "name": "x"}) for seq, table in sources.items()]
     warehouse = Warehouse(spark, str(tmp_path))
     sync(warehouse, *feeds(spark, log, snapshot, edits))
     assert as_rows(warehouse.store.cells()) == {("dim_a", "5"): {"id": "5"}, ("dim_b", "6"): {"id": "6"}}

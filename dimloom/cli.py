@@ -19,7 +19,7 @@ from dimloom.sources import schemas
 from dimloom.sources.parquet import read_stream, with_row_id
 from dimloom.sources.positions import START_MODES, StartPosition
 from dimloom.streaming.dimensions import start_sync
-from dimloom.streaming.runner import RunningJob, StreamOptions, run_with_restarts
+from dimloom.streaming.runner import StreamOptions, run_with_restarts
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -69,8 +69,8 @@ def _merge_day(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the dimension tables in step with feeds that arrive as files, restarting after failures."""
 
-    def start() -> RunningJob:
-        return start_sync(
+    def run() -> None:
+        start_sync(
             _warehouse(spark, args),
             read_stream(spark, args.changes, schemas.CHANGE_MESSAGES),
             spark.read.parquet(args.rule_snapshot),
@@ -79,9 +79,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             start=StartPosition(args.start, args.group),
             offsets=spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(args.offsets) if args.offsets else None,
             shared_order=args.shared_order,
-        )
+        ).wait()
 
-    run_with_restarts(start, args.restarts)
+    run_with_restarts(run, args.restarts)
 
 
 def _get(spark: SparkSession, args: argparse.Namespace) -> None:

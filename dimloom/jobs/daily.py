@@ -44,7 +44,7 @@ class DailyMerge:
         self.catch_up(messages.where((arrival >= midnight(day)) & (arrival < midnight(day + timedelta(days=1)))))
 
     def catch_up(self, messages: DataFrame) -> None:
-        """Merge every day of `messages` that is not merged yet, oldest first.
+        """Merge every day of `messages` that is not merged yet, oldest first. Pass only days that are over.
 
         However many days are due, the messages are parsed once and the store is scanned once. Each day
         still gets its own folder, which is published in one step with the record of its merge.

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.text import ascii_lower, is_filled
+from dimloom.functions.times import floor_div
 from dimloom.operators.cells import ADDRESS, BY_ROW, ROW, differences, explode_fields, is_tombstone, replay, to_entries
 from dimloom.operators.envelopes import DELETE, once, payload
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.routing import ROUTED
 from dimloom.operators.rules import LOG_START, RuleSet
 from dimloom.operators.skew import lookup, top_per_group
-from dimloom.workspace import materialize
+from dimloom.workspace import join_side, materialize, pin
 
 
 def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -128,6 +129,21 @@ def hot_rows(routed: DataFrame, count: int = 10) -> DataFrame:
     ).where(F.col("position") > 0)
 
 
+def split_points(cells: DataFrame, ranges: int = 8) -> DataFrame:
+    """The row keys that cut each table into `ranges` ranges with equally many rows, as near as can be."""
+    if ranges < 2:
+        raise ValueError(f"ranges must be at least 2, not {ranges}")
+    keys = materialize(cells.select(*ROW).distinct(), "row_keys")
+    sizes = pin(keys.groupBy("sink_table").agg(F.count("*").alias("row_count")), "table_sizes")
+    splits = sizes.withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(ranges - 1)))).withColumn(
+        "rank", floor_div(F.col("split_no") * F.col("row_count") + ranges - 1, ranges)
+    )
+    ranked = Timeline.of(keys, ["sink_table"], F.col("row_key")).numbered("rank").rows
+    return ranked.join(join_side(splits, sizes), ["sink_table", "rank"]).select(
+        "sink_table", "split_no", F.col("row_key").alias("split_key"), "row_count"
+    )
+
+
 def column_coverage(changes: DataFrame, rules: RuleSet) -> DataFrame:
     """Compare each current rule's column list with the fields that its table really sends."""
     current = rules.current()

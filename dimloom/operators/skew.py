@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.config import SLICE_ROWS
+from dimloom.config import BROADCAST_BYTES, SLICE_ROWS
 from dimloom.functions.times import floor_div
-from dimloom.workspace import fits_broadcast, join_side, pin
+from dimloom.workspace import decoded_bytes, fits_broadcast, join_side, pin
 
 DEFAULT_SALTS = 16
 
@@ -109,6 +109,20 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataF
     return None if hot.isEmpty() else hot
 
 
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of the keys in a cached DataFrame of a single column.
+
+    The keys' range lets the scan skip files, and few enough keys are broadcast, so that picking a
+    micro-batch's rows doesn't shuffle the table.
+    """
+    (column,) = keys.columns
+    distinct = keys.dropna().distinct()
+    low, high, size = distinct.agg(F.min(column), F.max(column), decoded_bytes(distinct)).first()
+    if size <= BROADCAST_BYTES.get(keys.sparkSession):
+        distinct = F.broadcast(distinct)
+    return table.where(F.col(column).between(low, high)).join(distinct, column, "left_semi")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], key_source: DataFrame | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimloom.functions.times import midnight
 from dimloom.operators import estimates
+from dimloom.operators.audits import split_points
 from dimloom.operators.forecast import forecast_volume
 from dimloom.plans.inputs import Inputs
 from dimloom.shop.segments import segment_buyers
@@ -34,7 +35,7 @@ def region_rolling_buyers_approx(spark: SparkSession, data_dir: str, days: int =
 
 def store_split_points_approx(spark: SparkSession, data_dir: str, ranges: int = 8) -> DataFrame:
     """Row keys at which to split each stored table into ranges of about equal size."""
-    return estimates.split_points(Inputs(spark, data_dir).stored(), ranges)
+    return split_points(Inputs(spark, data_dir).stored(), ranges)
 
 
 def change_volume_forecast(

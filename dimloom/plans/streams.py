@@ -5,13 +5,9 @@ its files directly.
 """
 
 from collections.abc import Iterable
-from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
-from threading import Event
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +20,7 @@ from dimloom.streaming.forwarding import Archive, FactChanges, RoutedRecords
 from dimloom.streaming.joined_tables import OrderLines, ProductBrands
 from dimloom.streaming.monitors import ChangeRates, Consumption, Resends
 from dimloom.streaming.rule_feed import CURRENT_RULES, RuleFeed, start_rule_state
-from dimloom.streaming.runner import RunningJob, StreamOptions
+from dimloom.streaming.runner import RunningJob, StreamOptions, run_with_restarts
 from dimloom.streaming.sales import HourlySales, RegionCounts
 from dimloom.workspace import scratch_path
 
@@ -63,6 +59,7 @@ def _play(job: RunningJob, recording: RecordedFeeds | Recording, parts: Iterable
         for part in parts:
             recording.deliver(part)
             job.drain()
+        job.drain()
 
 
 def dim_sync_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,23 +82,20 @@ def dim_sync_restart(
     inputs, output, options = Inputs(spark, data_dir), destination(spark, output), _on_delivery(spark)
     early = inputs.messages.where(F.col("arrived_at") < stopped_at)
     feeds = _recorded_feeds(inputs, [*_arrival_cuts(early, 2), round(stopped_at.timestamp() * 1_000_000)])
-    armed = Event()
+    undelivered = iter(feeds.parts)
 
-    def crash_if_armed(entries: DataFrame | None) -> None:
-        if entries is not None and armed.is_set():
+    def crash_at_the_stop(entries: DataFrame | None) -> None:
+        if entries is not None and feeds.last_delivered == 1:
             raise InterruptedError("recovery drill: stopping before the batch is committed")
 
-    with start_sync(inputs.warehouse(output), *_sources(inputs, feeds), options, after_write=crash_if_armed) as job:
-        feeds.deliver(0)
-        job.drain()
-        armed.set()
-        feeds.deliver(1)
-        with suppress(StreamingQueryException):
-            job.drain()
-    resumed = inputs.warehouse(output)
-    _play(start_sync(resumed, *_sources(inputs, feeds), options), feeds, [2])
+    def run() -> None:
+        hooks = {"after_write": crash_at_the_stop} if feeds.last_delivered is None else {}
+        _play(start_sync(inputs.warehouse(output), *_sources(inputs, feeds), options, **hooks), feeds, undelivered)
+
+    run_with_restarts(run)
     first_run = early.select("seq").distinct().withColumn("first_run", F.lit(True))
-    return resumed.store.cells().join(first_run, "seq", "left").fillna(False).select(*CELL_COLUMNS, "first_run")
+    cells = inputs.warehouse(output).store.cells()
+    return cells.join(first_run, "seq", "left").fillna(False).select(*CELL_COLUMNS, "first_run")
 
 
 def dim_sync_live_feeds(
@@ -138,7 +132,7 @@ def dim_sku_denormalized_stream(spark: SparkSession, data_dir: str, output: str
 def _forward(inputs: Inputs, sink: RoutedRecords | FactChanges, output: str, echo: bool = False) -> DataFrame:
     feeds = _recorded_feeds(inputs)
     changes, *rule_sources = _sources(inputs, feeds)
-    feed = RuleFeed(*rule_sources, output, inputs.config, partial(print, "rule>") if echo else None)
+    feed = RuleFeed(*rule_sources, output, inputs.config, echo)
     _play(sink.start(changes, feed, _on_delivery(inputs.spark)), feeds, feeds.parts)
     return sink.read()
 

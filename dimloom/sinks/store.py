@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from dimloom.config import DEFAULT_CONFIG
 from dimloom.operators.cells import ROW, is_tombstone, live_cells, settle
 from dimloom.operators.rules import LOG_START
+from dimloom.operators.skew import matching
 from dimloom.sinks.folders import as_struct
 from dimloom.sinks.tables import VERSION, VersionedTable
 from dimloom.workspace import broadcast_if_small, materialize
@@ -122,13 +123,13 @@ class DimensionStore:
         return self._without_dropped(self.table.scan(tables))
 
     def cells(self, tables: Collection[str] | None = None, row_keys: DataFrame | None = None) -> DataFrame:
-        """The live cells, optionally of some tables and of the rows in a DataFrame with column `row_key`.
+        """The live cells, optionally of some tables and of the keys in a DataFrame of one column.
 
         A synced cell has the `seq` of its last write, a loaded one its `written_at`.
         """
         entries = self.entries(tables)
         if row_keys is not None:
-            entries = entries.join(row_keys, "row_key", "left_semi")
+            entries = matching(entries, row_keys.toDF("row_key"))
         return live_cells(self.table.settled(entries))
 
     def get(self, table: str, row_key: str) -> DataFrame:

@@ -21,14 +21,17 @@ from dimloom.sinks.folders import FOLDER, as_struct, no_rows
 
 # The number of the table version that a row was written for.
 VERSION = "_version"
-MAX_FOLDERS = 12
+# The fewest folders that are worth a compaction.
+MERGE_WIDTH = 8
 
 _UNSPLIT = "-all-"
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    folders: list[str] = field(default_factory=list)
+    """One version of a table: its folders, oldest first, with their bytes, and the last batch appended."""
+
+    folders: dict[str, int] = field(default_factory=dict)
     settled: bool = True
     batch: str | None = None
     properties: dict = field(default_factory=dict)
@@ -91,12 +94,13 @@ class VersionedTable:
         """Add rows. A stream redelivers only its last batch, which is recognised by its label and skipped."""
         if batch is not None and batch == self._manifest.batch:
             return
-        self._commit(folders=[*self._manifest.folders, self._write(rows, split=False)], settled=False, batch=batch)
+        folders = self._manifest.folders | self._write(rows, split=False)
+        self._commit(folders=folders, settled=False, batch=batch or self._manifest.batch)
         self.compact_if_needed()
 
     def replace(self, rows: DataFrame) -> None:
         """Make settled rows, which may be derived from this table, its whole content."""
-        self._commit(folders=[self._write(rows)], settled=True)
+        self._commit(folders=self._write(rows), settled=True)
 
     def stage_parts(self, rows: DataFrame) -> dict[int, str]:
         """Write one unpublished folder for each number in column `part`, all in one job."""
@@ -106,27 +110,24 @@ class VersionedTable:
 
     def publish(self, staged: str | None = None, **properties: object) -> None:
         """Add a staged folder and change properties in one step."""
-        added = {"folders": [*self._manifest.folders, staged], "settled": False} if staged else {}
+        added = {"folders": self._manifest.folders | self._sized(staged), "settled": False} if staged else {}
         self._commit(properties={**self.properties, **properties}, **added)
 
     def compact_if_needed(self) -> None:
-        """Merge the newest folders once there are too many, leaving much larger older ones alone."""
-        if len(self._manifest.folders) <= MAX_FOLDERS:
+        """Merge a folder with all newer ones once those are many and together at least as large.
+
+        Sizes then halve from old to new, so the number of folders, and the number of times that a row
+        is rewritten, grow only with the logarithm of the table's size.
+        """
+        names, sizes = list(self._manifest.folders), list(self._manifest.folders.values())
+        outgrown = (at for at in range(len(sizes) - MERGE_WIDTH + 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(outgrown, None)
+        if first is None:
             return
         # Readers have had the whole time since the last compaction to leave the folders it replaced.
         self.vacuum()
-        kept, merged, merged_bytes = list(self._manifest.folders), [], 0
-        while kept:
-            size = (self._root / kept[-1]).size()
-            if len(kept) <= MAX_FOLDERS // 2 and size > 2 * merged_bytes:
-                break
-            merged.append(kept.pop())
-            merged_bytes += size
-        self._commit(folders=[*kept, self._write(self.in_key_ranges(self.scan(folders=merged)))], settled=not kept)
-
-    def in_key_ranges(self, scanned: DataFrame) -> DataFrame:
-        """Combine scanned rows so that each task, and hence each file, holds one range of keys."""
-        return self._settle(scanned.repartitionByRange(*self._keys))
+        merged = self._write(self._settle(self.scan(folders=names[first:]).repartitionByRange(*self._keys)))
+        self._commit(folders=dict(zip(names[:first], sizes[:first], strict=True)) | merged, settled=first == 0)
 
     def vacuum(self) -> None:
         """Remove what this handle wrote and the table no longer lists; see also `obsolete_paths`."""
@@ -154,10 +155,13 @@ class VersionedTable:
         self._own_paths.add(commit)
         return commit
 
-    def _write(self, rows: DataFrame, split: bool = True) -> str:
+    def _sized(self, folder: str) -> dict[str, int]:
+        return {folder: (self._root / folder).size()}
+
+    def _write(self, rows: DataFrame, split: bool = True) -> dict[str, int]:
         folder = f"{self._new_commit()}/part=0"
         self._save(rows, folder, [], split)
-        return folder
+        return self._sized(folder)
 
     def _save(self, rows: DataFrame, folder: str, parts: list[str], split: bool) -> None:
         rows = rows.select(*self._schema.names, *parts, F.lit(self.version + 1).cast("bigint").alias(VERSION))

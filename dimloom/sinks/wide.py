@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.text import folder_name
 from dimloom.operators.cells import BY_ROW
-from dimloom.sinks.folders import as_struct, no_rows
-from dimloom.workspace import materialize
+from dimloom.sinks.folders import FOLDER, as_struct, no_rows, save_by_folder
+from dimloom.workspace import scratch_path
 
 MAX_COLUMNS = 50_000
 
@@ -46,8 +46,8 @@ def export_wide(cells: DataFrame, path: str) -> dict[str, DataFrame]:
         F.map_from_entries(F.collect_list(F.struct(F.struct("family", "qualifier"), "value"))).alias("cells"),
         F.max("seq").alias("last_seq"),
     )
-    # Sorted by table, so that each table's export skips the pages of the others.
-    rows = materialize(rows.sortWithinPartitions("sink_table", "row_key"), "dimension_rows")
+    staging = scratch_path(spark, "dimension_rows")
+    rows = save_by_folder(rows, staging, "sink_table")
     kinds = rows.select("sink_table", F.inline(F.map_keys("cells"))).distinct()
     layout = sorted(kinds.withColumn("folder", folder_name(F.col("sink_table"))).take(MAX_COLUMNS + 1))
     if len(layout) > MAX_COLUMNS:
@@ -55,7 +55,7 @@ def export_wide(cells: DataFrame, path: str) -> dict[str, DataFrame]:
 
     def export(table: list[Row]) -> tuple[str, DataFrame]:
         name, target = table[0].sink_table, f"{path}/{table[0].folder}"
-        own_rows = rows.where(F.col("sink_table") == name)
+        own_rows = spark.read.schema(rows.schema).parquet(f"{staging}/{FOLDER}={table[0].folder}")
         own_rows.select("row_key", *_wide_columns(table), "last_seq").write.parquet(target)
         return name, spark.read.parquet(target)
 

@@ -54,6 +54,7 @@ class RecordedFeeds:
         self, messages: DataFrame, rule_messages: DataFrame, cuts: Sequence[int], rule_time: Column | None = None
     ):
         self.parts = range(len(cuts) + 1)
+        self.last_delivered: int | None = None
         by_arrival = part_number(F.unix_micros("arrived_at"), cuts)
         if rule_time is None:
             highest = dict(messages.groupBy(by_arrival.alias("part")).agg(F.max("seq")).collect())
@@ -65,5 +66,6 @@ class RecordedFeeds:
         self.rules = Recording(rule_messages, rule_part)
 
     def deliver(self, part: int) -> None:
+        self.last_delivered = part
         self.rules.deliver(part)
         self.changes.deliver(part)

@@ -5,24 +5,19 @@ from pyspark.sql import functions as F
 
 from dimloom.operators.cells import dimension, pivot
 from dimloom.operators.envelopes import INSERT, valid_changes, with_payload
-from dimloom.operators.skew import lookup
+from dimloom.operators.skew import lookup, matching
 from dimloom.shop import BRAND, INFO, SKU
 from dimloom.shop.products import PRICED_COLUMNS
 from dimloom.sinks.store import DimensionStore
 from dimloom.sinks.tables import keyed_table
 from dimloom.streaming.runner import RunningJob, StreamOptions, start_batches
-from dimloom.workspace import broadcast_if_small, cached
+from dimloom.workspace import cached
 
 _HEADERS = "order_key string, header_seq bigint, user_key string, store_key string"
 _LINES = f"line_key string, line_seq bigint, sku_key string, {_HEADERS}"
 _PRODUCTS = "sku_key string, sku_name string, price string, brand_key string, brand_name string, present boolean"
 
 
-def _keys(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """The distinct values of a cached column, ready to pick rows from a stored table without shuffling it."""
-    return broadcast_if_small(rows.select(F.col(column).alias(name)).distinct())
-
-
 class OrderLines:
     """Order lines with their order's header, whichever arrives first and however far apart they come.
 
@@ -59,10 +54,9 @@ class OrderLines:
                 "id AS line_key", "row.seq AS line_seq", "row.sku_id AS sku_key", "row.order_id AS order_key"
             )
             self._headers.append(new_headers, batch)
-            arrived = _keys(new_headers, "order_key", "order_key")
-            waiting = self._lines.scan().select(*new_lines.columns).join(arrived, "order_key", "left_semi")
+            waiting = matching(self._lines.scan().select(*new_lines.columns), new_headers.select("order_key"))
             with cached(new_lines.unionByName(waiting)) as lines:
-                needed = self._headers.scan().join(_keys(lines, "order_key", "order_key"), "order_key", "left_semi")
+                needed = matching(self._headers.scan(), lines.select("order_key"))
                 with cached(self._headers.settled(needed)) as headers:
                     self._lines.append(lookup(lines, headers, ["order_key"]), batch)
 
@@ -81,11 +75,9 @@ class ProductBrands:
             self._write(self._products(), whole=True)
             self._table.publish(resets=resets)
         elif entries is not None:
-            brands = _keys(entries.where(F.col("sink_table") == BRAND), "row_key", "brand_key")
-            rebranded = self._table.scan().join(brands, "brand_key", "left_semi").select("sku_key")
+            rebranded = matching(self._table.scan(), dimension(entries, BRAND, brand_key="row_key")).select("sku_key")
             with cached(dimension(entries, SKU, sku_key="row_key").unionByName(rebranded).distinct()) as affected:
-                products = self._products(broadcast_if_small(affected.toDF("row_key")))
-                self._write(affected.join(products, "sku_key", "left"))
+                self._write(affected.join(self._products(affected), "sku_key", "left"))
 
     def read(self) -> DataFrame:
         return self._table.read().where("present").drop("present")
@@ -97,7 +89,7 @@ class ProductBrands:
 
     def _write(self, products: DataFrame, whole: bool = False) -> None:
         with cached(products):
-            rows = pivot(self._store.cells([BRAND], _keys(products, "brand_key", "row_key")), INFO, ["name"])
+            rows = pivot(self._store.cells([BRAND], products.select("brand_key")), INFO, ["name"])
             with cached(dimension(rows, BRAND, brand_key="row_key", brand_name="name")) as brands:
                 write = self._table.replace if whole else self._table.append
                 write(lookup(products, brands, ["brand_key"]))

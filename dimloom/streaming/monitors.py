@@ -30,7 +30,7 @@ class ChangeRates:
         self._table = keyed_table(spark, path, _RATES, ["hour_start", "source_table"])
 
     def start(self, changes: DataFrame, database: str, options: StreamOptions, late_after_s: int = 60) -> RunningJob:
-        op, delay = F.col("op"), epoch_seconds(F.col("arrived_at")) - F.col("commit_s")
+        op, delay = F.col("op"), F.try_subtract(epoch_seconds(F.col("arrived_at")), "commit_s")
         valid = valid_changes(changes, database).select("seq", "arrived_at", "source_table", "op", "commit_s")
         rates = (
             first_deliveries(valid, options)

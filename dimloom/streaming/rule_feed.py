@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.config import DEFAULT_CONFIG, SyncConfig
-from dimloom.functions.text import decode_utf8
 from dimloom.operators.rules import ACCEPTED, RULE_LOG, RuleSet, feed_log, snapshot_log
 from dimloom.sinks.quarantine import Quarantine
 from dimloom.sinks.tables import VersionedTable, keyed_table
 from dimloom.sources.schemas import RULE_SNAPSHOT
-from dimloom.streaming.runner import RunningJob, StreamOptions, start_batches
+from dimloom.streaming.runner import RunningJob, StreamOptions, print_values, start_batches
 from dimloom.workspace import pin
 
 CURRENT_RULES = f"{RULE_SNAPSHOT}, seq bigint, origin string"
@@ -30,7 +29,7 @@ class RuleFeed:
     position. A restart therefore restores the log and doesn't read the snapshot again.
 
     Args:
-        echo: if given, called with the text of each rule message as it arrives.
+        echo: whether to print each rule message as it arrives.
     """
 
     def __init__(
@@ -39,7 +38,7 @@ class RuleFeed:
         messages: DataFrame,
         output: str,
         config: SyncConfig = DEFAULT_CONFIG,
-        echo: Callable[[str], None] | None = None,
+        echo: bool = False,
     ):
         spark = snapshot.sparkSession
         self.config = config
@@ -63,8 +62,7 @@ class RuleFeed:
 
         def take(messages: DataFrame, batch: str) -> None:
             if self._echo:
-                for (text,) in messages.select(decode_utf8(F.col("value")).alias("text")).dropna().toLocalIterator():
-                    self._echo(text)
+                print_values(messages, "rule")
             self._record(feed_log(messages, self.config), batch)
             reload()
 

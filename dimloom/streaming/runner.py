@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dimloom.functions.text import decode_utf8
 from dimloom.session import overridden
 from dimloom.sinks.tables import VersionedTable
 
@@ -109,6 +111,18 @@ def start_upserts(aggregates: DataFrame, table: VersionedTable, options: StreamO
     return start_batches(aggregates, lambda changed, _: table.append(changed), options, "update")
 
 
+def start_console(stream: DataFrame, options: StreamOptions, rows_per_batch: int = 20) -> RunningJob:
+    """Show the first rows of each batch of any stream, to watch a job while developing it."""
+    writer = stream.writeStream.format("console").options(numRows=rows_per_batch, truncate=False)
+    return start_writer(stream.sparkSession, writer, options)
+
+
+def print_values(messages: DataFrame, label: str) -> None:
+    """Print each non-null `value` of a batch on a line of its own. Meant for feeds as quiet as the rules."""
+    for (text,) in messages.select(decode_utf8(F.col("value")).alias("text")).dropna().toLocalIterator():
+        print(f"{label}> {text}")
+
+
 def first_deliveries(messages: DataFrame, options: StreamOptions) -> DataFrame:
     """Let each `seq` of a stream through once.
 
@@ -127,17 +141,16 @@ def first_deliveries(messages: DataFrame, options: StreamOptions) -> DataFrame:
 
 
 def run_with_restarts(
-    start: Callable[[], RunningJob], restarts: int = 3, delay_seconds: float = 3.0, period_seconds: float | None = None
+    run: Callable[[], None], restarts: int = 3, delay_seconds: float = 3.0, period_seconds: float | None = None
 ) -> None:
-    """Run a job to its end, starting it again from its checkpoint when it fails.
+    """Call `run`, which starts a job and waits for its end, and call it again whenever the job fails.
 
     Gives up after `restarts` restarts in all or, given `period_seconds`, within any such period.
     """
     failures: list[float] = []
     while True:
         try:
-            start().wait()
-            return
+            return run()
         except StreamingQueryException:
             now = time.monotonic()
             failures = [at for at in failures if period_seconds is None or now - at < period_seconds] + [now]

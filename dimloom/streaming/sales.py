@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.times import utc_hour
 from dimloom.operators.cells import dimension
-from dimloom.operators.skew import lookup
+from dimloom.operators.skew import lookup, matching
 from dimloom.shop import INFO, USER
 from dimloom.shop.sales import add_totals, totals
 from dimloom.sinks.tables import keyed_table, totals_table
@@ -53,7 +53,8 @@ class HourlySales:
 
         def write(rows: DataFrame, batch: str) -> None:
             with cached(totals(rows, "hour_start", "region", "user_key")) as per_buyer:
-                self._table.append(add_totals(lookup(per_buyer, levels, ["user_key"]), *_HOURLY_KEYS), batch)
+                with cached(matching(levels, per_buyer.select("user_key"))) as needed:
+                    self._table.append(add_totals(lookup(per_buyer, needed, ["user_key"]), *_HOURLY_KEYS), batch)
 
         return start_batches(timed, write, options)
 

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.config import BROADCAST_BYTES, PINNED_ROWS
@@ -97,12 +97,14 @@ def join_side(rows: DataFrame, pinned: DataFrame) -> DataFrame:
     return F.broadcast(rows) if pinned.isLocal() else rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the decoded size of a table; compressed file sizes understate it many times."""
+def decoded_bytes(rows: DataFrame) -> Column:
+    """An aggregate for a table's size in memory, which its compressed files understate many times."""
     widths = [F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in rows.columns]
-    width = sum(widths, F.lit(_FIELD_OVERHEAD_BYTES * len(widths)).cast("long"))
-    total = rows.agg(F.sum(width)).first()[0] or 0
-    return total <= BROADCAST_BYTES.get(rows.sparkSession)
+    return F.coalesce(F.sum(sum(widths, F.lit(_FIELD_OVERHEAD_BYTES * len(widths)).cast("long"))), F.lit(0))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return rows.agg(decoded_bytes(rows)).first()[0] <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from dimloom.operators.estimates import split_points
+from dimloom.operators.audits import split_points
 from dimloom.plans import estimates
 from dimloom.session import overridden
 from tests.support import START, bag, expected, read_rows, write_dataset
@@ -90,7 +90,7 @@ def test_split_points(spark, data_dir):
     check_splits(estimates.store_split_points_approx(spark, data_dir).collect(), keys)
 
 
-def test_split_points_of_a_table_too_large_to_rank_whole(spark):
+def test_split_points_of_a_table_too_large_for_one_task(spark):
     cells = spark.range(400_000).selectExpr("'t' AS sink_table", "string(id) AS row_key")
     check_splits(split_points(cells).collect(), {"t": [str(key) for key in range(400_000)]})
 

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from dimloom.sinks.folders import BatchFolders, save_by_folder
 from dimloom.sinks.store import DimensionStore
-from dimloom.sinks.tables import MAX_FOLDERS, keyed_table, totals_table
+from dimloom.sinks.tables import MERGE_WIDTH, keyed_table, totals_table
 from dimloom.sinks.wide import export_wide
 from tests.support import START, as_rows, bag, frame, physical_plan
 
@@ -97,14 +97,14 @@ def test_cells_cannot_be_loaded_over_a_store(spark, loaded):
 def test_totals_stay_exact_through_redelivery_and_compaction(spark, tmp_path):
     table = totals_table(spark, str(tmp_path), COUNTS, ["name"])
     table.replace(frame(spark, COUNTS, [(f"old {number}", 1) for number in range(20_000)]))
-    batches = 2 * MAX_FOLDERS
+    batches = 2 * MERGE_WIDTH
     for number in sorted([*range(batches)] * 2):
         table.append(frame(spark, COUNTS, [("old 0", 1), (None, 2)]).coalesce(1), f"batch-{number}")
     totals = dict(totals_table(spark, str(tmp_path), COUNTS, ["name"]).read().collect())
     assert (totals["old 0"], totals["old 1"], totals[None]) == (batches + 1, 1, 2 * batches)
     table.vacuum()
     commits = [folder.name for folder in (tmp_path / "data").iterdir()]
-    assert len(commits) <= MAX_FOLDERS
+    assert len(commits) <= MERGE_WIDTH
     assert any(name.startswith("commit=1-") for name in commits), "the large first folder was rewritten needlessly"
 
 

@@ -16,7 +16,7 @@ from dimloom.streaming.forwarding import Archive, FactChanges, RoutedRecords
 from dimloom.streaming.joined_tables import OrderLines, ProductBrands
 from dimloom.streaming.monitors import ChangeRates, Consumption, Resends
 from dimloom.streaming.rule_feed import CURRENT_RULES, RuleFeed, start_rule_state
-from dimloom.streaming.runner import start_batches
+from dimloom.streaming.runner import start_batches, start_console
 from dimloom.streaming.sales import HourlySales, RegionCounts
 from tests.support import START, Inbox, as_rows, bag, change, expected, frame, message, read_rows, rule, rule_edit
 
@@ -99,7 +99,7 @@ def test_a_failed_sync_restarts_with_its_rules_and_without_duplicates(spark, top
         sources = topic.stream(), frame(spark, "rule_snapshot", snapshots.pop()), edits.stream()
         return start_sync(Warehouse(spark, output), *sources, options, after_write=fail_in_first_run)
 
-    run_with_restarts(start, delay_seconds=0)
+    run_with_restarts(lambda: start().wait(), delay_seconds=0)
     store = Warehouse(spark, output).store
     assert not snapshots
     assert as_rows(store.cells()) == {("dim_user", "2"): {"id": "2", "level": "3"}, ("dim_sku", "1"): {"id": "1"}}
@@ -118,7 +118,7 @@ def test_restarts_are_limited_in_all_or_per_period(topic, options, period_second
             raise OSError("storage unreachable")
 
     def run():
-        run_with_restarts(lambda: start_batches(topic.stream(), fail_five_times, options), 3, 0, period_seconds)
+        run_with_restarts(lambda: start_batches(topic.stream(), fail_five_times, options).wait(), 3, 0, period_seconds)
 
     if period_seconds is None:
         with pytest.raises(StreamingQueryException):
@@ -183,19 +183,34 @@ def test_rule_state_takes_edits_in_any_order(spark, rough_dir, tmp_path, edits,
     assert bag(table().read()) == bag(expected(rough_dir, "current_rules"))
 
 
-def test_unfiltered_routing_prints_rules_and_can_start_without_any(spark, topic, edits, output, live):
-    printed, first_rule = [], rule_edit(5, "c", rule("user", "id"))
-    feed = RuleFeed(frame(spark, "rule_snapshot", []), edits.stream(), output, echo=printed.append)
+def test_unfiltered_routing_prints_rules_and_can_start_without_any(spark, topic, edits, output, live, capsys):
+    first_rule = rule_edit(5, "c", rule("user", "id"))
+    feed = RuleFeed(frame(spark, "rule_snapshot", []), edits.stream(), output, echo=True)
     routed, odd = RoutedRecords(spark, f"{output}/routed"), change(6, "user", "ALTER", {}, database="other")
     with routed.start(topic.stream(), feed, live) as job:
         early = change(1, "user", "insert", {"id": 1})
         for inbox, row in ((topic, early), (edits, first_rule), (topic, odd), (topic, odd)):
             inbox.deliver(row)
             job.drain()
-    assert printed == [first_rule[1]]
+    assert capsys.readouterr().out == f"rule> {first_rule[1]}\n"
     assert bag(routed.read()) == Counter([(6, "other", "user", "ALTER", "dim_user", (), ())])
 
 
+def test_any_stream_can_be_shown_on_the_console(topic, options):
+    topic.deliver(message(1, "x"), message(2, None))
+    job = start_console(topic.stream(), options)
+    job.wait()
+    assert sum(batch.sink.numOutputRows for batch in job.query.recentProgress) == 2
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, topic, output, options):
+    topic.deliver(*[message(1, "x")] * 30_000, message(2, "y"))
+    job = Archive(spark, output).start(topic.stream(), options)
+    job.wait()
+    assert job.query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert Archive(spark, output).read().count() == 2
+
+
 def test_facts_are_split_once_across_a_crash(spark, rough_dir, tmp_path, topic, edits, output, options):
     facts, snapshot = FactChanges(spark, f"{output}/facts"), Dataset(spark, rough_dir).read("rule_snapshot")
     edits.deliver(*read_rows(rough_dir, "rule_messages"))

@@ -44,7 +44,7 @@ def _deliver(result: DataFrame, path: str | None) -> None:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the topic to the dimension tables, each change under the rule of its own position."""
-    sync(_warehouse(spark, args), *_feeds(spark, args))
+    sync(_warehouse(spark, args), *_feeds(spark, args), compact=not args.append)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +72,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     def run() -> None:
         start_sync(
             _warehouse(spark, args),
-            read_stream(spark, args.changes, schemas.CHANGE_MESSAGES),
+            read_stream(spark, args.changes, schemas.CHANGE_MESSAGES, args.batch_bytes),
             spark.read.parquet(args.rule_snapshot),
             read_stream(spark, args.rule_messages, schemas.RULE_MESSAGES),
             StreamOptions(args.checkpoint, None if args.once else args.interval),
@@ -135,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         return sub
 
-    command("sync", _sync, feeds)
+    command("sync", _sync, feeds).add_argument("--append", action="store_true", help="don't rewrite the store")
     command("rebuild", _rebuild, feeds)
     command("backfill", _backfill, feeds).add_argument("--dump", required=True, help="Parquet files of the dump")
     command("merge-day", _merge_day, feeds, result).add_argument("--day", required=True, type=date.fromisoformat)
@@ -143,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, feeds)
     stream.add_argument("--checkpoint", required=True, help="where progress is saved; reuse it to resume")
     stream.add_argument("--interval", default=StreamOptions.interval, help="time between batches")
+    stream.add_argument("--batch-bytes", type=int, help="most bytes of change files per batch (256 MiB per core)")
     stream.add_argument("--once", action="store_true", help="stop when all files present are processed")
     stream.add_argument("--start", choices=START_MODES, default="earliest")
     stream.add_argument("--group", help="consumer group, for the committed start modes")

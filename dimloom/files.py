@@ -24,10 +24,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def names(self, pattern: str) -> list[str]:
-        """Last path components of whatever matches a glob pattern below this folder, sorted."""
+    def paths(self, pattern: str) -> list[str]:
+        """Whatever matches a glob pattern below this folder, sorted."""
         matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return sorted(status.getPath().toString() for status in matches)
+
+    def names(self, pattern: str) -> list[str]:
+        """The last components of `paths`."""
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def size(self) -> int:
         return self._fs.getContentSummary(self._hadoop_path).getLength()

@@ -11,6 +11,8 @@ and it respells some numbers: `19.90` as `19.9`, forty digits as a rounded doubl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.functions.evaluation import evaluate_once
+
 # Two of the code points that Unicode reserves for a program's internal use.
 _MARK = "\ufdd0\ufdef"
 
@@ -23,11 +25,6 @@ _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE})[-\d.]++)*+)(
 _TEXTS = "map<string,string>"
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters cannot inline and repeat it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_document(rows: DataFrame, name: str, source: Column) -> DataFrame:
     """Add the parsed `source` as column `name`, which is null unless it is exactly one JSON value."""
     # The source is parsed as the first element of a list. If the second element is the one appended

@@ -19,7 +19,7 @@ def apply_lifecycle(store: DimensionStore, rules: RuleSet) -> None:
     """
     with store.altering() as catalog:
         catalog.follow(rules.table_states(keep_fed=False).collect())
-    store.retain(lambda entries: entries)
+    store.purge_dropped()
 
 
 def create_missing_tables(store: DimensionStore, rules: RuleSet) -> None:

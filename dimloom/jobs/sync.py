@@ -12,13 +12,16 @@ from dimloom.operators.rules import RuleSet
 from dimloom.workspace import cached
 
 
-def sync(warehouse: Warehouse, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame) -> None:
+def sync(
+    warehouse: Warehouse, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame, compact: bool = True
+) -> None:
     """Apply the topic to the warehouse, each change under the rule in force at its own position.
 
     Tables are created, dropped and recreated as the rules demand, and unusable input is quarantined.
-    The store may be new or filled; applying the same feeds again changes nothing.
+    The store may be new or filled; applying the same feeds again changes nothing. With `compact`, it is
+    rewritten for fast reads; without, the changes are appended, which suits a few changes to a large store.
     """
-    _apply(warehouse, messages, warehouse.screen_rules(rule_snapshot, rule_messages))
+    _apply(warehouse, messages, warehouse.screen_rules(rule_snapshot, rule_messages), compact=compact)
 
 
 def rebuild(warehouse: Warehouse, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame) -> None:
@@ -60,8 +63,11 @@ def _require_new(warehouse: Warehouse) -> None:
         raise ValueError(f"{warehouse.path} already holds dimension tables; choose a new location")
 
 
-def _apply(warehouse: Warehouse, messages: DataFrame, rules: RuleSet, earlier: DataFrame | None = None) -> None:
+def _apply(
+    warehouse: Warehouse, messages: DataFrame, rules: RuleSet, earlier: DataFrame | None = None, compact: bool = True
+) -> None:
     with warehouse.store.altering() as catalog:
         catalog.follow(rules.table_states().collect())
+    write = warehouse.store.compact if compact else warehouse.store.merge
     with warehouse.screened(messages, rules, "topic") as entries:
-        warehouse.store.compact(entries if earlier is None else entries.unionByName(earlier))
+        write(entries if earlier is None else entries.unionByName(earlier))

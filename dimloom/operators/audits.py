@@ -11,7 +11,7 @@ from dimloom.operators.ordered import Timeline
 from dimloom.operators.routing import ROUTED
 from dimloom.operators.rules import LOG_START, RuleSet
 from dimloom.operators.skew import lookup, top_per_group
-from dimloom.workspace import join_side, materialize, pin
+from dimloom.workspace import broadcast_pinned, materialize, pin
 
 
 def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def split_points(cells: DataFrame, ranges: int = 8) -> DataFrame:
         "rank", floor_div(F.col("split_no") * F.col("row_count") + ranges - 1, ranges)
     )
     ranked = Timeline.of(keys, ["sink_table"], F.col("row_key")).numbered("rank").rows
-    return ranked.join(join_side(splits, sizes), ["sink_table", "rank"]).select(
+    return ranked.join(broadcast_pinned(splits, sizes), ["sink_table", "rank"]).select(
         "sink_table", "split_no", F.col("row_key").alias("split_key"), "row_count"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
+from dimloom.functions.evaluation import evaluate_once
 from dimloom.operators.cells import ROW, latest, live_cells, settle
 from dimloom.operators.envelopes import (
     BOOTSTRAP_INSERT,
@@ -48,7 +49,7 @@ def dump_position(dump: DataFrame) -> int:
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Present dump rows as inserts that are ordered by row number; `data` is null if unreadable."""
     parsed = J.with_document(dump, "data", F.col("row_json"))
-    rows = J.evaluate_once(parsed, "data", J.exact_members(F.col("data")))
+    rows = evaluate_once(parsed, "data", J.exact_members(F.col("data")))
     return rows.withColumns({"seq": F.col("row_no"), "op": F.lit(INSERT)})
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dimloom.functions.evaluation import evaluate_once
 from dimloom.functions.times import utc_day
 from dimloom.operators.cells import (
     ADDRESS,
@@ -71,15 +72,29 @@ def _with_row_before(timeline: Timeline, family: str = "", qualifiers: Sequence[
     ).apply(lambda rows: rows.withColumns(before).drop("_last_write", *cells))
 
 
+def _by_cell(timeline: Timeline) -> Timeline:
+    """Turn row events into cell writes; an event that has none stays as one row without a qualifier.
+
+    Most fields of a change only repeat the change before it. They alter nothing and are left out.
+    """
+    before = F.col("_before")
+    continues = (before["family"] == F.col("family")) & (before["next_reset"] == F.col("next_reset"))
+    news = F.map_filter("fields", lambda name, value: ~value.eqNullSafe(F.when(continues, before["fields"][name])))
+    return timeline.apply(
+        lambda rows: rows.withColumn("_before", timeline.just_before(F.struct("family", "next_reset", "fields")))
+        .select("*", F.explode_outer(news).alias("qualifier", "value"))
+        .drop("fields", "_before")
+    ).split_by("qualifier", "family")
+
+
 def cell_versions(routed: DataFrame, rules: RuleSet) -> DataFrame:
     """Every value each cell ever had, the stretch of the log in which it held, and what ended it."""
     # Two writes belong to the same life of a row exactly if the same delete and reset lie ahead of them.
     state = F.struct("value", "next_delete", "next_reset")
+    changes = _row_timeline(_change_events(routed), rules).following(next_delete=F.when(_is_delete(), F.col("seq")))
     starts = (
-        _row_timeline(_change_events(routed), rules)
-        .following(next_delete=F.when(_is_delete(), F.col("seq")))
-        .apply(lambda rows: rows.select("*", F.explode("fields").alias("qualifier", "value")).drop("fields"))
-        .split_by("qualifier", "family")
+        _by_cell(changes)
+        .apply(lambda writes: writes.where(F.col("qualifier").isNotNull()))
         .previous(state_before=state)
         .apply(lambda writes: writes.where(~F.col("state_before").eqNullSafe(state)))
         .following(next_start=F.col("seq"))
@@ -118,7 +133,7 @@ def row_versions(
     is_boundary = _is_delete() | ~F.col("existed") | (F.col("after") != F.col("held"))
     versions = (
         _with_row_before(_row_timeline(events, rules), family, tracked)
-        .apply(lambda rows: rows.withColumn("after", after).where(is_boundary))
+        .apply(lambda rows: evaluate_once(rows, "held", F.col("held")).withColumn("after", after).where(is_boundary))
         .following(next_boundary=F.col("seq"))
         .apply(lambda rows: rows.where(~_is_delete()))
         .numbered("version_no")
@@ -165,13 +180,8 @@ def write_effects(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataF
     """Per table and day of arrival, how many changes created, changed or removed a row, or did nothing."""
     changes = _change_events(routed, utc_day(F.col("arrived_at")).alias("arrival_day"))
     events = changes.unionByName(_stored_events(stored), allowMissingColumns=True)
-    writes = (
-        _with_row_before(_row_timeline(events, rules))
-        .apply(lambda rows: rows.select("*", F.explode_outer("fields").alias("qualifier", "value")).drop("fields"))
-        .split_by("qualifier", "family")
-        .previous(write_before=_stamped(F.col("value")))
-        .rows
-    )
+    timeline = _with_row_before(_row_timeline(events, rules))
+    writes = _by_cell(timeline).previous(write_before=_stamped(F.col("value"))).rows
     judged = (
         writes.where(F.col("seq") > LOG_START)
         .groupBy(*ROW, SLICE, "seq", "arrival_day", "existed", _is_delete().alias("deletes"))
@@ -246,7 +256,7 @@ def sizes_by_step(entries: DataFrame, rules: RuleSet, marks: Sequence[int]) -> D
     by_row = Window.partitionBy(*BY_ROW)
     by_cell = Window.partitionBy(*BY_ROW, "qualifier", "family")
 
-    def ahead(window: Window, order: Column) -> Window:
+    def ahead(window: WindowSpec, order: Column) -> WindowSpec:
         return window.orderBy(order, "step").rowsBetween(Window.unboundedPreceding, -1)
 
     spans = (

@@ -8,11 +8,11 @@ summary row each, computed by a pre-aggregation and joined back. Keys that are n
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimloom.operators.skew import plan_slices
-from dimloom.workspace import join_side, pin
+from dimloom.workspace import broadcast_pinned, pin
 
 # Zero for a key that is not cut; the slices of a hot key count from 1 in the order of their positions.
 SLICE = "_slice"
@@ -37,7 +37,7 @@ class Timeline:
         if hot is None:
             return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), position, False)
         most_cuts = max(row[0] for row in hot.select(F.size("_cuts")).collect())
-        sliced = rows.join(join_side(hot, hot), F.struct(*keys) == F.col("_key"), "left")
+        sliced = rows.join(broadcast_pinned(hot), F.struct(*keys) == F.col("_key"), "left")
         sliced = sliced.withColumn(SLICE, F.col("_cuts").isNotNull().cast("int"))
         # A binary search among the cuts, unrolled so that it stays in generated code.
         for power in reversed(range(most_cuts.bit_length())):
@@ -62,20 +62,25 @@ class Timeline:
         """Add, for each named expression, its first non-null value among the key's later rows."""
         return self._nearest(values, F.desc, F.min_by)
 
+    def just_before(self, value: Column) -> Column:
+        """The previous row's value, but null at the start of each slice: free, and enough for shortcuts."""
+        return F.lag(value).over(self._in_slice(F.asc))
+
     def numbered(self, name: str) -> "Timeline":
         """Add each row's number within its key, from 1."""
-        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(self.position)
-        rows = self.rows.withColumn(name, F.row_number().over(in_slice).cast("bigint"))
+        rows = self.rows.withColumn(name, F.row_number().over(self._in_slice(F.asc)).cast("bigint"))
         return self._across_slices(
             rows, {name: F.count("*")}, F.asc, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0))
         )
 
+    def _in_slice(self, direction: Callable) -> WindowSpec:
+        return Window.partitionBy(*self.keys, SLICE).orderBy(direction(self.position))
+
     def _nearest(self, values: dict[str, Column], direction: Callable, at_edge: Callable) -> "Timeline":
         def last_known(value: Column | str) -> Column:
             return F.last(value, ignorenulls=True)
 
-        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(direction(self.position))
-        passed = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        passed = self._in_slice(direction).rowsBetween(Window.unboundedPreceding, -1)
         rows = self.rows.withColumns({name: last_known(value).over(passed) for name, value in values.items()})
         edges = {name: at_edge(value, F.when(value.isNotNull(), self.position)) for name, value in values.items()}
         return self._across_slices(rows, edges, direction, last_known, F.coalesce)
@@ -103,6 +108,7 @@ class Timeline:
             ),
             "slice_summaries",
         )
-        joined = rows.join(join_side(carried, carried), slice_id == F.col("_slice_id"), "left")
+        is_own = F.when(F.col(SLICE) > 0, slice_id) == F.col("_slice_id")
+        joined = rows.join(broadcast_pinned(carried), is_own, "left")
         combined = {name: combine(F.col(name), F.col("_carried")[name]) for name in summaries}
         return replace(self, rows=joined.withColumns(combined).drop("_slice_id", "_carried"))

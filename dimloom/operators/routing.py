@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.functions import json_values as J
+from dimloom.functions.evaluation import evaluate_once
 from dimloom.functions.text import is_filled
 from dimloom.operators.envelopes import payload, payload_field
-from dimloom.operators.rules import RuleSet
+from dimloom.operators.rules import RULE_FIELDS, RuleSet
 
 APPLIED = "applied"
 REJECTED = ("malformed", "missing_key")
@@ -22,6 +22,7 @@ def _join_rules(changes: DataFrame, rules: RuleSet, how: str) -> DataFrame:
         F.col("position").alias("_from"),
         F.col("valid_to").alias("_to"),
         F.col("origin").alias("rule_origin"),
+        F.col("seq").alias("rule_seq"),
         "sink_table",
         F.get("families", 0).alias("family"),
         "sink_row_key",
@@ -33,7 +34,7 @@ def _join_rules(changes: DataFrame, rules: RuleSet, how: str) -> DataFrame:
 
 
 def apply_rules(changes: DataFrame, rules: RuleSet, how: str = "inner", keys_only: bool = False) -> DataFrame:
-    """Add the rule's `sink_table`, `family`, `kept_columns` and `rule_origin`, checking nothing.
+    """Add the rule's `sink_table`, `family`, `kept_columns`, `rule_origin` and `rule_seq`, checking nothing.
 
     Changes that have a rule also get their `row_key` and, unless `keys_only`, which halves the cost,
     their payload `data` and `fields`: the payload cut down to the listed names, matched exactly. The
@@ -42,9 +43,9 @@ def apply_rules(changes: DataFrame, rules: RuleSet, how: str = "inner", keys_onl
     ruled = _join_rules(changes, rules, how)
     has_rule, key = F.col("sink_table").isNotNull(), F.col("sink_row_key")
     if keys_only:
-        return J.evaluate_once(ruled, "row_key", F.when(has_rule, payload_field(key)))
+        return evaluate_once(ruled, "row_key", F.when(has_rule, payload_field(key)))
     if "data" not in changes.columns:
-        ruled = J.evaluate_once(ruled, "data", F.when(has_rule, payload()))
+        ruled = evaluate_once(ruled, "data", F.when(has_rule, payload()))
     fields = F.map_filter("data", lambda name, _: F.array_contains("kept_columns", name))
     return ruled.withColumns({"row_key": F.col("data")[key], "fields": fields})
 
@@ -69,7 +70,7 @@ def classify(envelopes: DataFrame, rules: RuleSet, keys_only: bool = False) -> D
         .when(~is_filled(F.col("row_key")), "missing_key")
         .otherwise(APPLIED)
     )
-    return J.evaluate_once(apply_rules(envelopes, rules, "left", keys_only), "outcome", outcome)
+    return evaluate_once(apply_rules(envelopes, rules, "left", keys_only), "outcome", outcome)
 
 
 def reject() -> Column:
@@ -92,3 +93,18 @@ def outcome_counts(classified: DataFrame) -> DataFrame:
         .groupBy("source_table", "outcome")
         .agg(F.count("*").alias("messages"), F.sum(F.col("copies") - 1).alias("extra_copies"))
     )
+
+
+def rule_traffic(changes: DataFrame, rules: RuleSet) -> DataFrame:
+    """Each rule with the valid `changes` that meet it, and how many of them are `keyless` under it."""
+    rule_id = ["source_table", "origin", "seq"]
+    counts = (
+        apply_rules(changes, rules, keys_only=True)
+        .select("seq", "source_table", "rule_origin", "rule_seq", is_filled(F.col("row_key")).alias("has_key"))
+        .distinct()
+        .groupBy("source_table", "rule_origin", "rule_seq")
+        .agg(F.count("*"), F.count_if(~F.col("has_key")))
+        .toDF(*rule_id, "changes", "keyless")
+    )
+    listed = rules.versions().select(*rule_id, "op", *RULE_FIELDS[1:])
+    return listed.join(counts, rule_id, "left").fillna(0, ["changes", "keyless"])

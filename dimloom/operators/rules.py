@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimloom.config import DEFAULT_CONFIG, SyncConfig
 from dimloom.functions import json_values as J
 from dimloom.functions.text import ascii_lower, comma_list, decode_utf8, is_filled
-from dimloom.workspace import gather_if_tiny, join_side, pin
+from dimloom.workspace import gather_if_tiny, pin
 
 RULE_FIELDS = ("source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key")
 RULE_LOG = (
@@ -158,20 +158,21 @@ class RuleSet:
 
     `events` has one row per event. One that `routes` is its source's rule from `position` up to, but
     not including, `valid_to`. One that `resets` empties its target, ahead of a change at the same
-    position. The rules are broadcast if `workspace.pin` found them small, and shuffled otherwise.
+    position. `is_small` says that `workspace.pin` has proved the events fit for broadcasting; larger
+    rule sets are joined by a shuffle.
     """
 
     events: DataFrame
-    _pinned: DataFrame
+    is_small: bool
 
     @classmethod
     def from_log(cls, log: DataFrame, config: SyncConfig = DEFAULT_CONFIG) -> "RuleSet":
         events = pin(_timeline(gather_if_tiny(log), config.reset_on_rule_update), "rules")
-        return cls(events, events)
+        return cls(events, events.isLocal())
 
     def for_join(self, rules: DataFrame) -> DataFrame:
         """Prepare rows derived from these rules for a join with a large table."""
-        return join_side(rules, self._pinned)
+        return F.broadcast(rules) if self.is_small else rules
 
     def versions(self) -> DataFrame:
         return self.events.where("routes")
@@ -186,14 +187,14 @@ class RuleSet:
     def until(self, seq: int) -> "RuleSet":
         """The rules as they were known when the log had reached `seq`."""
         known = self.events.where(F.col("position") <= seq)
-        return RuleSet(known.withColumn("valid_to", F.when(known.valid_to <= seq, known.valid_to)), self._pinned)
+        return RuleSet(known.withColumn("valid_to", F.when(known.valid_to <= seq, known.valid_to)), self.is_small)
 
     def without_resets(self) -> "RuleSet":
-        return RuleSet(self.events.withColumn("resets", F.lit(False)), self._pinned)
+        return RuleSet(self.events.withColumn("resets", F.lit(False)), self.is_small)
 
     def frozen(self) -> "RuleSet":
         """The current rules, as if they had always been in force and nothing had been reset."""
-        return RuleSet(self.current().withColumn("position", F.lit(LOG_START)), self._pinned).without_resets()
+        return RuleSet(self.current().withColumn("position", F.lit(LOG_START)), self.is_small).without_resets()
 
     def for_targets(self, tables: Collection[str], columns: Collection[str] | None = None) -> "RuleSet":
         """Only the rules that feed the given tables, optionally keeping only the key and `columns`."""
@@ -201,18 +202,18 @@ class RuleSet:
         if columns is not None:
             wanted = F.array("sink_row_key", *map(F.lit, columns))
             events = events.withColumn("kept_columns", F.array_intersect("kept_columns", wanted))
-        return RuleSet(events, self._pinned)
+        return RuleSet(events, self.is_small)
 
     def sharing_targets(self) -> "RuleSet":
         """Only the rules of the targets that have been fed by more than one source."""
         target = Window.partitionBy("sink_table")
         shared = F.min("source_table").over(target) != F.max("source_table").over(target)
         events = pin(gather_if_tiny(self.events).withColumn("shared", shared).where("shared").drop("shared"), "rules")
-        return RuleSet(events, events)
+        return RuleSet(events, events.isLocal())
 
     def few_sources(self, at_most: int = 6) -> set[str] | None:
         """The source tables that ever had a rule, or None if there are more than `at_most`."""
-        if not self._pinned.isLocal():
+        if not self.is_small:
             return None
         sources = {row.source_table for row in self.versions().select("source_table").collect()}
         return sources if len(sources) <= at_most else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimloom.config import BROADCAST_BYTES, SLICE_ROWS
 from dimloom.functions.times import floor_div
-from dimloom.workspace import decoded_bytes, fits_broadcast, join_side, pin
+from dimloom.workspace import broadcast_pinned, decoded_bytes, fits_broadcast, pin
 
 DEFAULT_SALTS = 16
 
@@ -147,7 +147,7 @@ def salted_join(
     hot = plan_slices(rows if key_source is None else key_source, on, F.lit(0))
     if hot is None:
         return rows.join(table, list(on), "left")
-    salts = join_side(hot.select("_key", (F.size("_cuts") + 1).alias("_salts")), hot)
+    salts = broadcast_pinned(hot.select("_key", (F.size("_cuts") + 1).alias("_salts")), hot)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(salts, F.struct(*on) == F.col("_key"), "left")

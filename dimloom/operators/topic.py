@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.times import midnight
 from dimloom.operators.envelopes import once
-from dimloom.workspace import fits_broadcast, join_side, pin
+from dimloom.workspace import broadcast_pinned, fits_broadcast, pin
 
 
 def positions_at(messages: DataFrame, days: Sequence[date]) -> dict[date, int]:
@@ -34,7 +34,7 @@ def consumer_backlog(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     stretches = (
         messages.select("seq", "partition_no", "msg_offset", "arrived_at", F.octet_length("value").alias("bytes"))
         .distinct()
-        .join(join_side(commits, offsets), "partition_no", "left")
+        .join(broadcast_pinned(commits, offsets), "partition_no", "left")
         .groupBy("partition_no", behind.alias("stretch_start"))
         .agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"), F.min("arrived_at").alias("oldest"))
     )
@@ -42,7 +42,7 @@ def consumer_backlog(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     return (
         stretches.withColumn("groups", offsets.agg(F.collect_set("group_id")).scalar())
         .withColumn("group_id", F.explode("groups"))
-        .join(join_side(offsets, offsets), ["group_id", "partition_no"], "left")
+        .join(broadcast_pinned(offsets), ["group_id", "partition_no"], "left")
         .groupBy("group_id", "partition_no", "next_offset")
         .agg(
             F.sum(F.when(pending, F.col("messages"))).alias("pending_messages"),

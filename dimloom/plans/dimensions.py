@@ -20,7 +20,7 @@ def dim_sync(
     """Turn the raw topic and the changing rules into keyed dimension tables, and return their cells."""
     inputs = Inputs(spark, data_dir, config)
     warehouse = inputs.warehouse(output)
-    sync(warehouse, inputs.messages, *inputs.rule_feeds)
+    sync(warehouse, inputs.messages, inputs.rule_snapshot, inputs.rule_messages)
     return warehouse.store.cells().select(*CELL_COLUMNS)
 
 
@@ -29,14 +29,14 @@ def dim_merge_into_store(spark: SparkSession, data_dir: str, output: str | None
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(output)
     warehouse.store.load(inputs.stored())
-    sync(warehouse, inputs.messages, *inputs.rule_feeds)
+    sync(warehouse, inputs.messages, inputs.rule_snapshot, inputs.rule_messages)
     return warehouse.store.cells().select(*CELL_COLUMNS)
 
 
 def dim_merge_daily_increments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each day of arrivals in turn, and return the table sizes after each day."""
     inputs = Inputs(spark, data_dir)
-    daily = DailyMerge(inputs.warehouse(output), *inputs.rule_feeds)
+    daily = DailyMerge(inputs.warehouse(output), inputs.rule_snapshot, inputs.rule_messages)
     daily.catch_up(inputs.messages)
     return daily.sizes()
 
@@ -45,7 +45,7 @@ def dim_rebuild_current_rules(spark: SparkSession, data_dir: str, output: str |
     """Rebuild all dimension tables under today's rules, so that rule edits also reach old changes."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(output)
-    rebuild(warehouse, inputs.messages, *inputs.rule_feeds)
+    rebuild(warehouse, inputs.messages, inputs.rule_snapshot, inputs.rule_messages)
     return warehouse.store.cells().select(*CELL_COLUMNS)
 
 
@@ -53,7 +53,7 @@ def dim_backfill_from_dump(spark: SparkSession, data_dir: str, output: str | Non
     """Refill the dimension tables from the source dump, and catch up with the topic from there."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(output)
-    backfill(warehouse, inputs.dump(), inputs.messages, *inputs.rule_feeds)
+    backfill(warehouse, inputs.dump(), inputs.messages, inputs.rule_snapshot, inputs.rule_messages)
     return warehouse.store.cells().select(*CELL_COLUMNS)
 
 

@@ -35,15 +35,19 @@ class Inputs:
         return self.dataset.read("change_messages")
 
     @cached_property
-    def rule_feeds(self) -> tuple[DataFrame, DataFrame]:
-        return self.dataset.read("rule_snapshot"), self.dataset.read("rule_messages")
+    def rule_snapshot(self) -> DataFrame:
+        return self.dataset.read("rule_snapshot")
+
+    @cached_property
+    def rule_messages(self) -> DataFrame:
+        return self.dataset.read("rule_messages")
 
     @cached_property
     def rules(self) -> RuleSet:
         return RuleSet.from_log(self.rule_log(), self.config)
 
     def rule_log(self) -> DataFrame:
-        return rule_log(*self.rule_feeds, self.config)
+        return rule_log(self.rule_snapshot, self.rule_messages, self.config)
 
     def sales(self) -> DataFrame:
         return self.dataset.read("region_sales")

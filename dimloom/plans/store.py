@@ -38,6 +38,7 @@ def tables_after_drop(spark: SparkSession, data_dir: str, output: str | None = N
     inputs = Inputs(spark, data_dir)
     store = _loaded_store(inputs, output, with_catalog=True)
     drop_unruled_tables(store, inputs.rules)
+    store.purge_dropped()
     return store.listing()
 
 

@@ -1,7 +1,7 @@
 """Plans that run a streaming job over a recorded dataset, to its end, and return what the job stored.
 
-Jobs that depend on how deliveries interleave get the recording in several parts. The others stream
-its files directly.
+Jobs that depend on how deliveries interleave get the recording in several parts. The others stream its
+files directly. Checkpoints are kept below `output`, so running a plan again resumes it.
 """
 
 from collections.abc import Iterable
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.plans.inputs import CELL_COLUMNS, Inputs, destination
+from dimloom.sinks.store import DimensionStore
 from dimloom.sinks.tables import keyed_table
 from dimloom.sources.positions import START_MODES, StartPosition
 from dimloom.sources.replay import RecordedFeeds, Recording, even_cuts, part_number
@@ -29,28 +30,27 @@ _STOPPED_AT = datetime(2024, 3, 18, tzinfo=UTC)
 _SUBSCRIBED_AT = datetime(2024, 3, 25, tzinfo=UTC)
 
 
-def _to_the_end(spark: SparkSession) -> StreamOptions:
+def _to_the_end(spark: SparkSession, output: str) -> StreamOptions:
     """Work through what is there, with one state store per core, and stop."""
     cores = spark.sparkContext.defaultParallelism
-    return StreamOptions(scratch_path(spark, "checkpoint"), None, rule_interval="0 seconds", state_partitions=cores)
+    return StreamOptions(f"{output}/checkpoint", interval=None, rule_interval="0 seconds", state_partitions=cores)
 
 
-def _on_delivery(spark: SparkSession) -> StreamOptions:
+def _on_delivery(spark: SparkSession, output: str) -> StreamOptions:
     """Keep running, and start a batch as soon as something is delivered."""
-    return replace(_to_the_end(spark), interval="0 seconds")
+    return replace(_to_the_end(spark, output), interval="0 seconds")
 
 
 def _arrival_cuts(messages: DataFrame, parts: int = _PARTS) -> list[int]:
     return even_cuts(messages, F.unix_micros("arrived_at"), parts)
 
 
-def _recorded_feeds(inputs: Inputs, cuts: list[int] | None = None) -> RecordedFeeds:
-    return RecordedFeeds(inputs.messages, inputs.rule_feeds[1], cuts or _arrival_cuts(inputs.messages))
+def _recorded_feeds(inputs: Inputs) -> RecordedFeeds:
+    return RecordedFeeds(inputs.messages, inputs.rule_messages, _arrival_cuts(inputs.messages))
 
 
 def _sources(inputs: Inputs, feeds: RecordedFeeds) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The change stream, the rule snapshot and the rule stream."""
-    return feeds.changes.stream(), inputs.rule_feeds[0], feeds.rules.stream()
+    return feeds.changes.stream(), inputs.rule_snapshot, feeds.rules.stream()
 
 
 def _play(job: RunningJob, recording: RecordedFeeds | Recording, parts: Iterable[int]) -> None:
@@ -59,15 +59,22 @@ def _play(job: RunningJob, recording: RecordedFeeds | Recording, parts: Iterable
         for part in parts:
             recording.deliver(part)
             job.drain()
+        # A restarted job may have work left although all parts were delivered.
         job.drain()
 
 
+def _final_cells(store: DimensionStore) -> DataFrame:
+    """Fold the last batches into each table's own folder, now that no more will come, and read those."""
+    store.compact()
+    return store.cells().select(*CELL_COLUMNS)
+
+
 def dim_sync_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the dimension tables in step with the topic while rules are edited, and return their cells."""
     inputs = Inputs(spark, data_dir)
     warehouse, feeds = inputs.warehouse(output), _recorded_feeds(inputs)
-    _play(start_sync(warehouse, *_sources(inputs, feeds), _on_delivery(spark)), feeds, feeds.parts)
-    return warehouse.store.cells().select(*CELL_COLUMNS)
+    _play(start_sync(warehouse, *_sources(inputs, feeds), _on_delivery(spark, warehouse.path)), feeds, feeds.parts)
+    return _final_cells(warehouse.store)
 
 
 def dim_sync_restart(
@@ -79,22 +86,25 @@ def dim_sync_restart(
     output with it, so Spark delivers the uncommitted batch again. Returns the final cells; `first_run`
     tells whether a cell's last write arrived before the stop.
     """
-    inputs, output, options = Inputs(spark, data_dir), destination(spark, output), _on_delivery(spark)
+    inputs, output = Inputs(spark, data_dir), destination(spark, output)
     early = inputs.messages.where(F.col("arrived_at") < stopped_at)
-    feeds = _recorded_feeds(inputs, [*_arrival_cuts(early, 2), round(stopped_at.timestamp() * 1_000_000)])
+    early_cuts = _arrival_cuts(early, _PARTS - 1)
+    feeds = RecordedFeeds(inputs.messages, inputs.rule_messages, [*early_cuts, round(stopped_at.timestamp() * 1e6)])
     undelivered = iter(feeds.parts)
 
     def crash_at_the_stop(entries: DataFrame | None) -> None:
-        if entries is not None and feeds.last_delivered == 1:
+        if entries is not None and feeds.last_delivered == len(early_cuts):
             raise InterruptedError("recovery drill: stopping before the batch is committed")
 
     def run() -> None:
-        hooks = {"after_write": crash_at_the_stop} if feeds.last_delivered is None else {}
-        _play(start_sync(inputs.warehouse(output), *_sources(inputs, feeds), options, **hooks), feeds, undelivered)
+        hook = crash_at_the_stop if feeds.last_delivered is None else None
+        options = _on_delivery(spark, output)
+        job = start_sync(inputs.warehouse(output), *_sources(inputs, feeds), options, after_write=hook)
+        _play(job, feeds, undelivered)
 
     run_with_restarts(run)
     first_run = early.select("seq").distinct().withColumn("first_run", F.lit(True))
-    cells = inputs.warehouse(output).store.cells()
+    cells = _final_cells(inputs.warehouse(output).store)
     return cells.join(first_run, "seq", "left").fillna(False).select(*CELL_COLUMNS, "first_run")
 
 
@@ -109,14 +119,14 @@ def dim_sync_live_feeds(
     inputs = Inputs(spark, data_dir)
     cuts = _arrival_cuts(inputs.messages.where(F.col("arrived_at") >= subscribed_at))
     rule_time = F.try_multiply(F.get_json_object("value", "$.ts_ms").try_cast("bigint"), F.lit(1000))
-    warehouse, feeds = inputs.warehouse(output), RecordedFeeds(inputs.messages, inputs.rule_feeds[1], cuts, rule_time)
-    start = StartPosition("latest", subscribed_at=subscribed_at)
-    with start_sync(warehouse, *_sources(inputs, feeds), _on_delivery(spark), start=start, shared_order=False) as job:
+    warehouse, feeds = inputs.warehouse(output), RecordedFeeds(inputs.messages, inputs.rule_messages, cuts, rule_time)
+    options, start = _on_delivery(spark, warehouse.path), StartPosition("latest", subscribed_at=subscribed_at)
+    with start_sync(warehouse, *_sources(inputs, feeds), options, start=start, shared_order=False) as job:
         for part in feeds.parts:
             for feed in (feeds.rules, feeds.changes):
                 feed.deliver(part)
                 job.drain()
-    return warehouse.store.cells().select(*CELL_COLUMNS)
+    return _final_cells(warehouse.store)
 
 
 def dim_sku_denormalized_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,16 +134,15 @@ def dim_sku_denormalized_stream(spark: SparkSession, data_dir: str, output: str
     inputs = Inputs(spark, data_dir)
     warehouse, feeds = inputs.warehouse(output), _recorded_feeds(inputs)
     joined = ProductBrands(spark, f"{warehouse.path}/product_brands", warehouse.store)
-    job = start_sync(warehouse, *_sources(inputs, feeds), _on_delivery(spark), after_write=joined.refresh)
-    _play(job, feeds, feeds.parts)
+    options = _on_delivery(spark, warehouse.path)
+    _play(start_sync(warehouse, *_sources(inputs, feeds), options, after_write=joined.refresh), feeds, feeds.parts)
     return joined.read()
 
 
 def _forward(inputs: Inputs, sink: RoutedRecords | FactChanges, output: str, echo: bool = False) -> DataFrame:
     feeds = _recorded_feeds(inputs)
-    changes, *rule_sources = _sources(inputs, feeds)
-    feed = RuleFeed(*rule_sources, output, inputs.config, echo)
-    _play(sink.start(changes, feed, _on_delivery(inputs.spark)), feeds, feeds.parts)
+    rule_feed = RuleFeed(inputs.rule_snapshot, feeds.rules.stream(), output, inputs.config, echo)
+    _play(sink.start(feeds.changes.stream(), rule_feed, _on_delivery(inputs.spark, output)), feeds, feeds.parts)
     return sink.read()
 
 
@@ -152,16 +161,17 @@ def fact_changes_split_stream(spark: SparkSession, data_dir: str, output: str |
 def rule_state_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the current rule of each source table in a stored table, from the snapshot and the rule feed."""
     inputs, output = Inputs(spark, data_dir), destination(spark, output)
-    feed = RuleFeed(inputs.dataset.read("rule_snapshot"), inputs.dataset.stream("rule_messages"), output)
+    feed = RuleFeed(inputs.rule_snapshot, inputs.dataset.stream("rule_messages"), output, inputs.config)
     table = keyed_table(spark, f"{output}/current_rules", CURRENT_RULES, ["source_table"])
-    start_rule_state(feed, table, _to_the_end(spark)).wait()
+    start_rule_state(feed, table, _to_the_end(spark, output)).wait()
     return table.read()
 
 
 def change_stream_land(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the topic and archive each message once, by day of arrival, for replays."""
-    archive = Archive(spark, destination(spark, output))
-    archive.start(Inputs(spark, data_dir).dataset.stream("change_messages"), _to_the_end(spark)).wait()
+    inputs, output = Inputs(spark, data_dir), destination(spark, output)
+    archive = Archive(spark, f"{output}/archive")
+    archive.start(inputs.dataset.stream("change_messages"), _to_the_end(spark, output)).wait()
     return archive.read()
 
 
@@ -174,37 +184,42 @@ def change_start_positions(
     subscribed_at: datetime = _SUBSCRIBED_AT,
 ) -> DataFrame:
     """What a consumer group reads under each start mode; the offsets reached are saved for the next start."""
-    dataset, consumption = Inputs(spark, data_dir).dataset, Consumption(spark, destination(spark, output))
+    dataset, output = Inputs(spark, data_dir).dataset, destination(spark, output)
     changes, offsets = dataset.stream("change_messages"), dataset.read("consumer_offsets")
-    consumption.start(changes, offsets, group, modes, _to_the_end(spark), subscribed_at).wait()
+    consumption = Consumption(spark, f"{output}/offsets")
+    consumption.start(changes, offsets, group, modes, _to_the_end(spark, output), subscribed_at).wait()
     return consumption.read()
 
 
-def _watch_topic(inputs: Inputs, job: ChangeRates | Resends | OrderLines) -> DataFrame:
-    job.start(inputs.dataset.stream("change_messages"), inputs.config.database, _to_the_end(inputs.spark)).wait()
-    return job.read()
+def _follow_topic(inputs: Inputs, kind: type[ChangeRates | Resends | OrderLines], output: str | None) -> DataFrame:
+    output = destination(inputs.spark, output)
+    table, options = kind(inputs.spark, f"{output}/table"), _to_the_end(inputs.spark, output)
+    table.start(inputs.dataset.stream("change_messages"), inputs.config.database, options).wait()
+    return table.read()
 
 
 def change_rate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Inserts, updates, deletes and delays per business table and hour, counting redeliveries once."""
-    return _watch_topic(Inputs(spark, data_dir), ChangeRates(spark, destination(spark, output)))
+    return _follow_topic(Inputs(spark, data_dir), ChangeRates, output)
 
 
 def change_resends_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The changes that the capture process sent again under a new position."""
-    return _watch_topic(Inputs(spark, data_dir), Resends(spark, destination(spark, output)))
+    return _follow_topic(Inputs(spark, data_dir), Resends, output)
 
 
 def order_lines_join_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Order lines paired with their order headers as both arrive, in either order."""
-    return _watch_topic(Inputs(spark, data_dir), OrderLines(spark, destination(spark, output)))
+    return _follow_topic(Inputs(spark, data_dir), OrderLines, output)
 
 
 def region_count_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The running count per region, with a stop and a restart before the last part of the sales."""
-    sales, output, options = Inputs(spark, data_dir).sales(), destination(spark, output), _on_delivery(spark)
+    sales, output = Inputs(spark, data_dir).sales(), destination(spark, output)
     sold_at = F.unix_micros("ts")
     recording = Recording(sales, part_number(sold_at, even_cuts(sales, sold_at, _PARTS)))
+    # Sales have no position to recognise them by, so a new recording must be counted from zero.
+    options = _on_delivery(spark, scratch_path(spark, "region_counts"))
     for parts in (range(_PARTS - 1), [_PARTS - 1]):
         _play(RegionCounts(spark, output).start(recording.stream(), options), recording, parts)
     return RegionCounts(spark, output).read()
@@ -212,6 +227,7 @@ def region_count_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 def sales_enrich_hourly_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly totals per region and buyer level, corrected whenever late sales come."""
-    inputs, hourly = Inputs(spark, data_dir), HourlySales(spark, destination(spark, output))
-    hourly.start(inputs.dataset.stream("region_sales"), inputs.stored(), _to_the_end(spark)).wait()
+    inputs, output = Inputs(spark, data_dir), destination(spark, output)
+    hourly = HourlySales(spark, f"{output}/totals")
+    hourly.start(inputs.dataset.stream("region_sales"), inputs.stored(), _to_the_end(spark, output)).wait()
     return hourly.read()

@@ -45,8 +45,8 @@ class BatchFolders:
         self._key = key
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        if self._root.names(f"{FOLDER}=*/batch={batch}"):
-            written = self._scan(f"{FOLDER}=*/batch={batch}").select(F.struct(*self._key).alias("_written"))
+        if earlier_attempt := self._root.paths(f"{FOLDER}=*/batch={batch}"):
+            written = self._scan(earlier_attempt).select(F.struct(*self._key).alias("_written"))
             rows = rows.join(written, F.struct(*self._key) == F.col("_written"), "left_anti")
         labels = {FOLDER: folder_name(F.col(self._folder_by)), "batch": F.lit(batch)}
         writer = rows.select(*self._schema.names).withColumns(labels).write.mode("append").partitionBy(*labels)
@@ -54,10 +54,8 @@ class BatchFolders:
         writer.option("mapreduce.job.application.attempt.id", randbits(30)).parquet(self._root.path)
 
     def read(self) -> DataFrame:
-        if not self._root.names(f"{FOLDER}=*"):
-            return no_rows(self._spark, self._schema)
-        return self._scan(f"{FOLDER}=*")
+        folders = self._root.paths(f"{FOLDER}=*")
+        return self._scan(folders) if folders else no_rows(self._spark, self._schema)
 
-    def _scan(self, pattern: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self._root.path}/{pattern}")
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(*folders)

@@ -31,5 +31,7 @@ class Quarantine:
         self.dump_rows = Rejects(spark, f"{path}/dump_rows", f"{SOURCE_ROWS}, reason string", "reason", ("row_no",))
 
     def add_rules(self, log: DataFrame, batch: str) -> None:
-        """Set aside the events of a rule log that were not accepted."""
-        self.rules.append(log.where(F.col("status") != ACCEPTED).withColumn("reason", F.col("status")), batch)
+        """Set aside the events of a pinned rule log that were not accepted."""
+        unusable = log.where(F.col("status") != ACCEPTED)
+        if not unusable.isEmpty():
+            self.rules.append(unusable.withColumn("reason", F.col("status")), batch)

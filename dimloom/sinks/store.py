@@ -176,6 +176,12 @@ class DimensionStore:
         self.table.replace(keep(self.table.settled(self.entries())))
         self.table.vacuum()
 
+    def purge_dropped(self) -> None:
+        """Remove dropped tables' data from the files now. A drop itself only hides it until a compaction."""
+        catalog = self.catalog()
+        if catalog.min_seq or catalog.min_version:
+            self.retain(lambda entries: entries)
+
     def delete_rows(self, keys: DataFrame) -> None:
         """Remove whole rows by `sink_table` and `row_key`. Unknown and repeated keys are no error."""
         doomed = keys.select(F.col("sink_table").alias("_table"), F.col("row_key").alias("_key")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.files import Location
-from dimloom.workspace import join_side, pin
+from dimloom.workspace import broadcast_pinned, pin
 
 START_MODES = ("earliest", "latest", "committed_or_earliest", "committed_or_latest")
 
@@ -62,7 +62,7 @@ def with_commits(messages: DataFrame, offsets: DataFrame, group: str) -> DataFra
     """Add `committed_offset`, the group's position in the message's partition, null if it has none."""
     own = offsets.where(F.col("group_id") == group)
     commits = pin(own.select("partition_no", F.col("next_offset").alias("committed_offset")), "commits")
-    return messages.join(join_side(commits, commits), "partition_no", "left")
+    return messages.join(broadcast_pinned(commits), "partition_no", "left")
 
 
 def from_position(messages: DataFrame, start: StartPosition, offsets: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def start_sync(
     start: StartPosition | None = None,
     offsets: DataFrame | None = None,
     shared_order: bool = True,
-    after_write: Callable[[DataFrame | None], None] = lambda entries: None,
+    after_write: Callable[[DataFrame | None], None] | None = None,
 ) -> RunningJob:
     """Start syncing a warehouse from a stream of changes and a stream of rule messages.
 
@@ -42,12 +42,14 @@ def start_sync(
     def alter_tables(rules: RuleSet) -> None:
         with store.altering() as catalog:
             catalog.follow(rules.table_states().collect(), shared_order)
-        after_write(None)
+        if after_write:
+            after_write(None)
 
     def write(messages: DataFrame, rules: RuleSet, batch: str) -> None:
         with warehouse.screened(messages, rules if shared_order else rules.frozen(), batch) as entries:
             store.merge(entries, batch)
-            after_write(entries)
+            if after_write:
+                after_write(entries)
 
     if start:
         changes = from_position(changes, start.anchored(warehouse.spark, options.checkpoint), offsets)

@@ -13,7 +13,7 @@ from dimloom.sinks.quarantine import Quarantine
 from dimloom.sinks.tables import VersionedTable, keyed_table
 from dimloom.sources.schemas import RULE_SNAPSHOT
 from dimloom.streaming.runner import RunningJob, StreamOptions, print_values, start_batches
-from dimloom.workspace import pin
+from dimloom.workspace import gather_if_tiny, pin
 
 CURRENT_RULES = f"{RULE_SNAPSHOT}, seq bigint, origin string"
 
@@ -104,9 +104,9 @@ class RuleFeed:
     def _record(self, events: DataFrame, batch: str) -> None:
         events = pin(events, "rule_log")
         self._quarantine.add_rules(events, batch)
-        self._log.append(events.where(F.col("status") == ACCEPTED).hint("rebalance"), batch)
+        self._log.append(gather_if_tiny(events.where(F.col("status") == ACCEPTED)), batch)
 
 
 def start_rule_state(feed: RuleFeed, table: VersionedTable, options: StreamOptions) -> RunningJob:
     """Keep a table with the schema `CURRENT_RULES` equal to the rules in force."""
-    return feed.follow(options, lambda rules: table.replace(rules.current().hint("rebalance")))
+    return feed.follow(options, lambda rules: table.replace(gather_if_tiny(rules.current())))

@@ -86,15 +86,18 @@ def pin(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     limit = PINNED_ROWS.get(spark)
-    head = rows.limit(limit + 1).toArrow()
+    # Arrow refuses a null struct whose fields are declared never to be null.
+    schema = rows.schema.toNullable()
+    structs = {f.name: rows[f.name].cast(f.dataType) for f in schema if "struct<" in f.dataType.simpleString()}
+    head = rows.withColumns(structs).limit(limit + 1).toArrow()
     if head.num_rows > limit or head.nbytes > _PINNED_BYTES:
         return materialize(rows, label)
-    return spark.createDataFrame(head, rows.schema)
+    return spark.createDataFrame(head, schema)
 
 
-def join_side(rows: DataFrame, pinned: DataFrame) -> DataFrame:
-    """Mark rows taken from a pinned result for broadcast, if that result proved small."""
-    return F.broadcast(rows) if pinned.isLocal() else rows
+def broadcast_pinned(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Mark a pinned result, or rows derived from the pinned `source`, for broadcast if it proved small."""
+    return F.broadcast(rows) if (rows if source is None else source).isLocal() else rows
 
 
 def decoded_bytes(rows: DataFrame) -> Column:

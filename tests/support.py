@@ -78,7 +78,7 @@ class Inbox:
     def __init__(self, spark, parent, table):
         self._spark = spark
         self._schema = BY_TABLE[table]
-        self.folder = Path(parent) / table
+        self.folder = Path(parent) / f"{table}.parquet"
         self.folder.mkdir()
 
     def stream(self):

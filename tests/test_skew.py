@@ -65,6 +65,13 @@ def test_a_timeline_equals_plain_windows(skewed, as_if_large):
     assert physical_plan(sliced).count("Exchange hashpartitioning") == 1
 
 
+def test_a_timeline_carries_structs_across_slices(spark, as_if_large):
+    timeline = Timeline.of(spark.range(500).withColumn("key", F.lit(1)), ["key"], F.col("id"))
+    pairs = timeline.previous(before=F.struct("id")).rows.select("id", "before.id")
+    assert timeline.has_hot_keys
+    assert sorted(map(tuple, pairs.collect())) == [(0, None), *zip(range(1, 500), range(499), strict=True)]
+
+
 def test_no_slice_holds_much_of_a_hot_key(skewed, as_if_large):
     sizes = Timeline.of(skewed, ["key"], F.col("seq")).rows.groupBy("key", SLICE).count()
     assert max(row["count"] for row in sizes.collect()) < 6000 / 8

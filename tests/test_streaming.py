@@ -265,6 +265,16 @@ def test_the_next_start_resumes_at_the_offsets_reached(spark, rough_dir, tmp_pat
     assert [row.seq for row in unread.collect()] == [10**7]
 
 
+@pytest.mark.parametrize("plan", [streams.change_stream_land, streams.fact_changes_split_stream])
+def test_running_a_plan_again_takes_up_only_what_is_new(spark, tmp_path, output, plan):
+    data_dir = tmp_path / "dataset"
+    data_dir.mkdir()
+    topic, *_ = [Inbox(spark, data_dir, table) for table in ("change_messages", "rule_snapshot", "rule_messages")]
+    for seq in (1, 2):
+        topic.deliver(change(1, "order", "insert", {"id": 1}), change(seq, "order", "insert", {"id": seq}))
+        assert sorted(row.seq for row in plan(spark, str(data_dir), output).collect()) == list(range(1, seq + 1))
+
+
 def test_a_copy_horizon_bounds_the_state(spark, topic, output, live):
     archive = Archive(spark, output)
     with archive.start(topic.stream(), replace(live, copy_horizon="1 hour")) as job:

@@ -58,8 +58,8 @@ def model(data_dir, with_stored=False, **policies):
 
 
 def test_sync_writes_tables_and_quarantine_and_can_be_repeated(spark, tmp_path):
-    for _ in range(2):
-        sync(Warehouse(spark, str(tmp_path)), *feeds(spark, LOG + LOG))
+    for compact in (True, False):
+        sync(Warehouse(spark, str(tmp_path)), *feeds(spark, LOG + LOG), compact)
         warehouse = Warehouse(spark, str(tmp_path))
         assert as_rows(warehouse.store.cells()) == FINAL_ROWS
         assert set(warehouse.store.catalog().tables["shop_dim"]) == {"dim_user", "dim_sku", "dim_store"}

@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimloom.config import DEFAULT_CONFIG, SyncConfig
 from dimloom.jobs.daily import DailyMerge
@@ -15,7 +17,7 @@ from dimloom.jobs.warehouse import Warehouse
 from dimloom.operators.skew import DEFAULT_SALTS, salted_count
 from dimloom.plans.index import all_plans
 from dimloom.session import build_session
-from dimloom.sources import schemas
+from dimloom.sources import jdbc, kafka, schemas
 from dimloom.sources.parquet import read_stream, with_row_id
 from dimloom.sources.positions import START_MODES, StartPosition
 from dimloom.streaming.dimensions import start_sync
@@ -27,10 +29,22 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.output, config)
 
 
+def _rule_snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.rule_snapshot.startswith("jdbc:"):
+        return jdbc.read_rule_table(spark, args.rule_snapshot, f"{args.rule_database}.{args.rule_table}")
+    return spark.read.parquet(args.rule_snapshot)
+
+
+def _live_feed(spark: SparkSession, args: argparse.Namespace, name: str, schema: str, start: str) -> DataFrame:
+    if not args.kafka:
+        return read_stream(spark, name, schema, args.batch_bytes)
+    return kafka.read_topic(spark, args.kafka, name, start, F.expr(args.seq) if args.seq else None)
+
+
 def _feeds(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         spark.read.schema(schemas.CHANGE_MESSAGES).parquet(args.changes),
-        spark.read.parquet(args.rule_snapshot),
+        _rule_snapshot(spark, args),
         spark.read.schema(schemas.RULE_MESSAGES).parquet(args.rule_messages),
     )
 
@@ -67,14 +81,18 @@ def _merge_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the dimension tables in step with feeds that arrive as files, restarting after failures."""
+    """Keep the dimension tables in step with feeds in folders or Kafka, restarting after failures."""
+    if args.kafka and args.shared_order and not args.seq:
+        raise SystemExit("Kafka offsets don't order rules against changes: give --seq or --no-shared-order")
+    # The committed modes open the topic at its beginning, and the job skips what was already read.
+    opening = "latest" if args.start == "latest" else "earliest"
 
     def run() -> None:
         start_sync(
             _warehouse(spark, args),
-            read_stream(spark, args.changes, schemas.CHANGE_MESSAGES, args.batch_bytes),
-            spark.read.parquet(args.rule_snapshot),
-            read_stream(spark, args.rule_messages, schemas.RULE_MESSAGES),
+            _live_feed(spark, args, args.changes, schemas.CHANGE_MESSAGES, opening),
+            _rule_snapshot(spark, args),
+            _live_feed(spark, args, args.rule_messages, schemas.RULE_MESSAGES, "earliest"),
             StreamOptions(args.checkpoint, None if args.once else args.interval),
             start=StartPosition(args.start, args.group),
             offsets=spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(args.offsets) if args.offsets else None,
@@ -113,7 +131,7 @@ def _summary(function: Callable) -> str:
 def _feed_arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--changes", required=True, help="Parquet files of the change topic")
-    parser.add_argument("--rule-snapshot", required=True, help="Parquet copy of the rule table")
+    parser.add_argument("--rule-snapshot", required=True, help="Parquet copy of the rule table, or its JDBC URL")
     parser.add_argument("--rule-messages", required=True, help="Parquet files of the rule feed")
     parser.add_argument("--output", required=True, help="the warehouse: a folder for the tables and the quarantine")
     for field in fields(SyncConfig):
@@ -123,6 +141,22 @@ def _feed_arguments() -> argparse.ArgumentParser:
     return parser
 
 
+def _stream_arguments() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--checkpoint", required=True, help="where progress is saved; reuse it to resume")
+    parser.add_argument("--kafka", metavar="SERVERS", help="read --changes and --rule-messages as Kafka topics")
+    parser.add_argument("--seq", help="SQL over a Kafka record that gives its position in the source's log")
+    parser.add_argument("--interval", default=StreamOptions.interval, help="time between batches")
+    parser.add_argument("--batch-bytes", type=int, help="most bytes of change files per batch (256 MiB per core)")
+    parser.add_argument("--once", action="store_true", help="stop when all files present are processed")
+    parser.add_argument("--start", choices=START_MODES, default="earliest")
+    parser.add_argument("--group", help="consumer group, for the committed start modes")
+    parser.add_argument("--offsets", help="Parquet files of committed offsets, for the committed start modes")
+    parser.add_argument("--no-shared-order", dest="shared_order", action="store_false", help="use the latest rules")
+    parser.add_argument("--restarts", type=int, default=3, help="how often to restart after a failure")
+    return parser
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dimloom", description="Keep dimension tables in step with change streams.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -139,17 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, feeds)
     command("backfill", _backfill, feeds).add_argument("--dump", required=True, help="Parquet files of the dump")
     command("merge-day", _merge_day, feeds, result).add_argument("--day", required=True, type=date.fromisoformat)
-
-    stream = command("stream", _stream, feeds)
-    stream.add_argument("--checkpoint", required=True, help="where progress is saved; reuse it to resume")
-    stream.add_argument("--interval", default=StreamOptions.interval, help="time between batches")
-    stream.add_argument("--batch-bytes", type=int, help="most bytes of change files per batch (256 MiB per core)")
-    stream.add_argument("--once", action="store_true", help="stop when all files present are processed")
-    stream.add_argument("--start", choices=START_MODES, default="earliest")
-    stream.add_argument("--group", help="consumer group, for the committed start modes")
-    stream.add_argument("--offsets", help="Parquet files of committed offsets, for the committed start modes")
-    stream.add_argument("--shared-order", action=argparse.BooleanOptionalAction, default=True)
-    stream.add_argument("--restarts", type=int, default=3)
+    command("stream", _stream, feeds, _stream_arguments())
 
     get = command("get", _get, result)
     for name in ("warehouse", "table", "row_key"):
@@ -171,4 +195,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("dimloom").setLevel(logging.INFO)
     args.action(SparkSession.getActiveSession() or build_session(), args)

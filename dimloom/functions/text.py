@@ -1,5 +1,7 @@
 """Decoding, splitting and converting text."""
 
+from collections.abc import Mapping
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -25,6 +27,11 @@ def ascii_lower(value: Column) -> Column:
     return F.translate(value, ascii_uppercase, ascii_lowercase)
 
 
+def mapped(value: Column, mapping: Mapping[str, object]) -> Column:
+    """A text's entry in a small dictionary; null if it has none."""
+    return F.create_map(*map(F.lit, chain(*mapping.items())))[value] if mapping else F.lit(None)
+
+
 def folder_name(value: Column) -> Column:
     """A folder name for any text: plain names as they are, others made safe and told apart by a hash.
 

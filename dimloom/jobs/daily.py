@@ -1,5 +1,6 @@
 """One scheduled merge per day of arrivals."""
 
+import logging
 from datetime import date, timedelta
 from itertools import accumulate
 
@@ -12,6 +13,8 @@ from dimloom.operators.history import sizes_by_step
 from dimloom.operators.rules import LOG_START, RuleSet
 from dimloom.sinks.tables import keyed_table
 
+_log = logging.getLogger(__name__)
+
 _SIZES = "arrival_day date, sink_table string, row_count bigint, cell_count bigint, value_chars bigint, last_seq bigint"
 
 
@@ -58,7 +61,9 @@ class DailyMerge:
         days = list(highest)
         marks = list(accumulate(highest.values(), max, initial=max(merged.values(), default=LOG_START)))[1:]
         rules = self._warehouse.screen_rules(*self._rule_feeds)
-        numbered = due.withColumn("part", F.array_position(F.lit(days), day) - 1)
+        # Unlike the test for merged days, a lower bound lets the scan skip old files.
+        recent = due.where(F.col("arrived_at") >= midnight(days[0]))
+        numbered = recent.withColumn("part", F.array_position(F.lit(days), day) - 1)
         # A reset takes effect only on its own day, when the catalog follows it.
         with self._warehouse.screened(numbered, rules.without_resets(), days[0].isoformat(), by=["part"]) as entries:
             folders = self._store.table.stage_parts(self._store.as_stored(entries))
@@ -69,6 +74,7 @@ class DailyMerge:
                 catalog.follow(state for state in states if state.as_of == mark)
             merged[days[number]] = mark
             self._store.table.publish(folders.get(number), merged_days={str(key): merged[key] for key in merged})
+            _log.info("merged %s, up to position %d", days[number], mark)
         self._store.table.compact_if_needed()
 
     def _record_sizes(self, days: list[date], marks: list[int], folders: dict[int, str], rules: RuleSet) -> None:

@@ -48,7 +48,7 @@ def backfill(
         .drop("fields")
     )
     with cached(judged) as rows:
-        warehouse.quarantine.dump_rows.append(rows.where(rejected), "dump")
+        warehouse.quarantine.dump_rows.append(rows.where(rejected).dropDuplicates(["row_no"]), "dump")
         dumped = dump_entries(rows.where(~rejected), position, warehouse.config.empty_overwrites)
         _apply(warehouse, messages.where(F.col("seq") > position), rules, dumped)
 

@@ -1,13 +1,13 @@
 """The business tables themselves, as the topic and dumps show them. No rules are involved."""
 
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions import json_values as J
 from dimloom.functions.evaluation import evaluate_once
+from dimloom.functions.text import mapped
 from dimloom.operators.cells import ROW, latest, live_cells, settle
 from dimloom.operators.envelopes import (
     BOOTSTRAP_INSERT,
@@ -32,13 +32,9 @@ DEFAULT_KEY = "id"
 _FEED_OPS = {INSERT: "c", BOOTSTRAP_INSERT: "r", UPDATE: "u", DELETE: "d"}
 
 
-def _translate(value: Column, mapping: Mapping[str, str]) -> Column:
-    return F.create_map(*map(F.lit, chain(*mapping.items()))).cast("map<string,string>")[value]
-
-
 def _key_field(key_fields: Mapping[str, str]) -> Column:
     """The name of a change's primary key; `key_fields` has it for the tables that don't call it `id`."""
-    return F.coalesce(_translate(F.col("source_table"), key_fields), F.lit(DEFAULT_KEY))
+    return F.coalesce(mapped(F.col("source_table"), key_fields), F.lit(DEFAULT_KEY))
 
 
 def dump_position(dump: DataFrame) -> int:
@@ -65,7 +61,7 @@ def snapshot_then_tail(dump: DataFrame, changes: DataFrame, table: str) -> DataF
     )
     tail = changes.where(in_table & (F.col("seq") > position)).select(
         "seq",
-        _translate(F.col("op"), _FEED_OPS).alias("op"),
+        mapped(F.col("op"), _FEED_OPS).alias("op"),
         payload().alias("image"),
         F.when(F.col("op") == UPDATE, payload("old")).alias("old"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.evaluation import evaluate_once
 from dimloom.functions.text import is_filled
-from dimloom.operators.envelopes import payload, payload_field
+from dimloom.operators.envelopes import once, payload, payload_field
 from dimloom.operators.rules import RULE_FIELDS, RuleSet
 
 APPLIED = "applied"
@@ -44,6 +44,7 @@ def apply_rules(changes: DataFrame, rules: RuleSet, how: str = "inner", keys_onl
     has_rule, key = F.col("sink_table").isNotNull(), F.col("sink_row_key")
     if keys_only:
         return evaluate_once(ruled, "row_key", F.when(has_rule, payload_field(key)))
+    # Dump rows come with their payload; a message's is still inside its envelope.
     if "data" not in changes.columns:
         ruled = evaluate_once(ruled, "data", F.when(has_rule, payload()))
     fields = F.map_filter("data", lambda name, _: F.array_contains("kept_columns", name))
@@ -81,8 +82,8 @@ def reject() -> Column:
 
 
 def rejects(classified: DataFrame) -> DataFrame:
-    """The `reject` of each message that has one."""
-    return classified.select(reject().alias("reject")).dropna().select("reject.*")
+    """The `reject` of each distinct message that has one."""
+    return once(classified.select(reject().alias("reject")).dropna().select("reject.*"))
 
 
 def outcome_counts(classified: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: i
 def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
     """Find the keys that would overload a task, and where to cut each into slices of a fair size.
 
-    Returns `_key` (a struct of the keys) and `_cuts` (ascending positions), or None if no key is hot.
+    Returns `_key` (a struct of the keys) and `_cuts` (ascending positions), or None if no key
+    fills more than two slices.
     Like a range partitioning, the plan is estimated from probes whose number depends on the number of
     tasks, not of rows. It only places rows: a poor estimate costs time and never changes a result.
     """
@@ -102,7 +103,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataF
         rows.sample(step / slice_rows, seed=0)
         .groupBy(F.struct(*keys).alias("_key"))
         .agg(F.sort_array(F.collect_list(position)).alias("probes"))
-        .where(F.size("probes") > step)
+        .where(F.size("probes") > 2 * step)
         .select("_key", F.filter("probes", lambda _, index: (index > 0) & (index % step == 0)).alias("_cuts")),
         "hot_keys",
     )

@@ -5,11 +5,11 @@ are compacted. The files hold the entries described in `operators.cells`, tombst
 only those keep a late change from reviving a row.
 """
 
+import logging
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dimloom.config import DEFAULT_CONFIG
+from dimloom.functions.text import mapped
 from dimloom.operators.cells import ROW, is_tombstone, live_cells, settle
 from dimloom.operators.rules import LOG_START
 from dimloom.operators.skew import matching
@@ -24,6 +25,8 @@ from dimloom.sinks.folders import as_struct
 from dimloom.sinks.tables import VERSION, VersionedTable
 from dimloom.workspace import broadcast_if_small, materialize
 
+_log = logging.getLogger(__name__)
+
 _ENTRIES = (
     "sink_table string, row_key string, family string, qualifier string, value string, seq bigint, "
     "written_at timestamp"
@@ -60,11 +63,14 @@ class Catalog:
     def register(self, name: str, families: list[str], seq: int | None = None, namespace: str | None = None) -> None:
         """Take over a table as it was defined elsewhere."""
         listed = self.tables.setdefault(self.namespace if namespace is None else namespace, {})
-        listed.setdefault(name, {"families": families, "created_seq": seq})
+        if name not in listed:
+            _log.info("creating table %s with families %s", name, families)
+            listed[name] = {"families": families, "created_seq": seq}
 
     def drop_table(self, name: str, seq: int | None = None) -> None:
         """Drop a table, if it exists, with all it holds now or, given `seq`, with all that precedes it."""
-        self.tables.get(self.namespace, {}).pop(name, None)
+        if self.tables.get(self.namespace, {}).pop(name, None):
+            _log.info("dropping table %s", name)
         if seq is None:
             self.min_version[name] = self.version + 1
         else:
@@ -199,7 +205,5 @@ class DimensionStore:
     def _without_dropped(self, scanned: DataFrame) -> DataFrame:
         catalog = self.catalog()
         for column, floors in (("seq", catalog.min_seq), (VERSION, catalog.min_version)):
-            if floors:
-                floor = F.create_map(*map(F.lit, chain(*floors.items())))[F.col("sink_table")]
-                scanned = scanned.where(F.col(column) >= F.coalesce(floor, F.lit(LOG_START)))
+            scanned = scanned.where(F.col(column) >= F.coalesce(mapped(F.col("sink_table"), floors), F.lit(LOG_START)))
         return scanned

@@ -16,6 +16,7 @@ _PINNED_BYTES = 32 * 1024 * 1024
 _TINY_BYTES = 256 * 1024
 # Spark gives a task at least this much of a file, however many cores are idle.
 _SPLIT_BYTES = 4 * 1024 * 1024
+_MAX_SPREAD_TASKS = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,15 +72,15 @@ def gather_if_tiny(rows: DataFrame) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out an input whose file splits would leave half the cores idle. A large one is never shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < cores * _SPLIT_BYTES / 2:
+    """Deal out an input of a few megabytes if its file splits would leave half the cores idle."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
+    if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < tasks * _SPLIT_BYTES / 2:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(tasks, key)
 
 
 def pin(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a result that is expected to be tiny, such as the rules, exactly once.
+    """Compute a result that is expected to be tiny, such as the rules, and keep it for reuse.
 
     Within the row limit it becomes part of the query plan itself and `isLocal()` is true, which
     proves it fit for broadcasting. Beyond the limit it becomes an ordinary written table.

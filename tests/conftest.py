@@ -14,7 +14,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # Not UTC, and off by a fraction of an hour, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -46,6 +46,11 @@ def test_merging_a_day_then_compacting_and_looking_up(spark, rough_dir, tmp_path
     assert "dim_sku" in capsys.readouterr().out
 
 
+def test_kafka_feeds_need_a_decision_about_their_order(feeds, tmp_path):
+    with pytest.raises(SystemExit, match="--seq or --no-shared-order"):
+        main(["stream", "--kafka=broker.invalid:9092", f"--checkpoint={tmp_path}/checkpoint", *feeds])
+
+
 def test_counting_and_running_a_plan(spark, rough_dir, tmp_path):
     main(["count", f"{rough_dir}/region_sales.parquet", "region", "--salts=3", f"--result={tmp_path}/count"])
     main(["run", "region_count_salted", rough_dir, f"--result={tmp_path}/run"])

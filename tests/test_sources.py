@@ -4,14 +4,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from dimloom import StartPosition
+from dimloom import StartPosition, Warehouse, sync
 from dimloom.operators.rules import bind_rule_columns
 from dimloom.sinks.folders import as_struct
 from dimloom.sources import kafka
 from dimloom.sources.jdbc import read_rule_table
 from dimloom.sources.positions import from_position
 from dimloom.sources.schemas import CHANGE_MESSAGES
-from tests.support import START, bag, frame, message
+from tests.support import START, as_rows, bag, change, frame, message, rule, rule_edit
+
+KAFKA_RECORD = "key binary, value binary, partition bigint, offset bigint, timestamp timestamp"
 
 
 def test_rule_columns_are_bound_whatever_their_style(spark):
@@ -64,10 +66,22 @@ def test_kafka_starting_offsets():
 
 
 def test_kafka_records_take_the_topic_schema(spark):
-    columns = "key binary, value binary, partition bigint, offset bigint, timestamp timestamp"
-    records = frame(spark, columns, [(b"k", b"7", 0, 5, START), (None, b"8", 1, 5, START), (b"k", b"9", 0, 6, START)])
+    rows = [(b"k", b"7", 0, 5, START), (None, b"8", 1, 5, START), (b"k", b"9", 0, 6, START)]
+    records = frame(spark, KAFKA_RECORD, rows)
     messages = kafka.as_messages(records)
     assert messages.schema.simpleString() == as_struct(CHANGE_MESSAGES).simpleString()
     positions = [row.seq for row in messages.collect()]
     assert positions == sorted(set(positions))
     assert [row.seq for row in kafka.as_messages(records, F.col("value").cast("string")).collect()] == [7, 8, 9]
+
+
+def test_both_feeds_can_be_synced_from_kafka_records(spark, tmp_path):
+    def topic(*values):
+        rows = [(None, value, 0, offset, START) for offset, value in enumerate(values)]
+        return kafka.as_messages(frame(spark, KAFKA_RECORD, rows))
+
+    changes = topic(None, *[change(0, "user", "update", {"id": 1, "level": level})[-1] for level in (1, 2)])
+    edits = topic(rule_edit(0, "c", rule("user", "id,level"))[1].encode(), None)
+    warehouse = Warehouse(spark, str(tmp_path))
+    sync(warehouse, changes, frame(spark, "rule_snapshot", []), edits)
+    assert as_rows(warehouse.store.cells()) == {("dim_user", "1"): {"id": "1", "level": "2"}}

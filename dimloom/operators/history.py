@@ -29,10 +29,10 @@ def _is_delete() -> Column:
     return F.col("op") == DELETE
 
 
-def _change_events(routed: DataFrame, *carry: Column) -> DataFrame:
-    """Each distinct routed change with just the `fields` it writes."""
+def change_events(routed: DataFrame, *carry: Column) -> DataFrame:
+    """Each distinct routed change with just the `fields` it writes, as a written table."""
     written = F.when(~_is_delete(), F.map_filter("fields", lambda _, value: value != ""))
-    return once(routed.select(*ROW, "seq", "op", "family", written.alias("fields"), *carry))
+    return materialize(once(routed.select(*ROW, "seq", "op", "family", written.alias("fields"), *carry)), "row_events")
 
 
 def _before_the_log(events: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def _stored_events(stored: DataFrame) -> DataFrame:
 
 
 def _row_timeline(events: DataFrame, rules: RuleSet, position: Column | None = None) -> Timeline:
-    events = materialize(rules.with_next_reset(events), "row_events")
-    return Timeline.of(events, BY_ROW, F.col("seq") if position is None else position)
+    timeline = Timeline.of(events, BY_ROW, F.col("seq") if position is None else position)
+    return timeline.apply(rules.with_next_reset)
 
 
 def _stamped(value: Column) -> Column:
@@ -91,7 +91,7 @@ def cell_versions(routed: DataFrame, rules: RuleSet) -> DataFrame:
     """Every value each cell ever had, the stretch of the log in which it held, and what ended it."""
     # Two writes belong to the same life of a row exactly if the same delete and reset lie ahead of them.
     state = F.struct("value", "next_delete", "next_reset")
-    changes = _row_timeline(_change_events(routed), rules).following(next_delete=F.when(_is_delete(), F.col("seq")))
+    changes = _row_timeline(change_events(routed), rules).following(next_delete=F.when(_is_delete(), F.col("seq")))
     starts = (
         _by_cell(changes)
         .apply(lambda writes: writes.where(F.col("qualifier").isNotNull()))
@@ -123,7 +123,7 @@ def row_versions(
         F.lit(family).alias("family"),
         F.map_from_entries(F.collect_list(F.when(is_tracked, F.struct("qualifier", "value")))).alias("fields"),
     )
-    events = _change_events(routed).unionByName(_before_the_log(stored_rows))
+    events = change_events(routed).unionByName(_before_the_log(materialize(stored_rows, "stored_rows")))
     after = F.array(
         *[
             F.coalesce(F.when(F.col("family") == family, F.col("fields")[name]), F.col("held")[number])
@@ -155,21 +155,21 @@ def lookup_as_of(
     family: str,
     columns: Mapping[str, str],
     *,
-    routed: DataFrame,
+    changes: DataFrame,
     rules: RuleSet,
     stored: DataFrame,
 ) -> DataFrame:
     """Add to each fact some cells of the row named by `key`, as they stood at the fact's own `seq`.
 
-    `columns` maps each new column to a qualifier. Facts are sorted in among their row's changes, so the
-    work is linear even when one row has most of the changes and most of the facts.
+    `columns` maps each new column to a qualifier, and `changes` comes from `change_events`. Facts are
+    sorted in among their row's changes, so the work is linear even when one row has most of both.
     """
     in_table = F.col("sink_table") == table
     wanted = stored.where(in_table & (F.col("family") == family) & F.col("qualifier").isin(*columns.values()))
-    probes = facts.select(
+    probes = materialize(facts, "facts").select(
         F.lit(table).alias("sink_table"), F.col(key).alias("row_key"), "seq", F.struct("*").alias("fact")
     )
-    events = _change_events(routed.where(in_table)).unionByName(_stored_events(wanted))
+    events = changes.where(in_table).unionByName(_stored_events(wanted))
     events = events.unionByName(probes, allowMissingColumns=True).withColumn("is_fact", F.col("op").isNull())
     timeline = _row_timeline(events, rules, F.struct("seq", "is_fact"))
     answered = _with_row_before(timeline, family, list(columns.values())).rows.where("is_fact")
@@ -178,7 +178,7 @@ def lookup_as_of(
 
 def write_effects(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataFrame:
     """Per table and day of arrival, how many changes created, changed or removed a row, or did nothing."""
-    changes = _change_events(routed, utc_day(F.col("arrived_at")).alias("arrival_day"))
+    changes = change_events(routed, utc_day(F.col("arrived_at")).alias("arrival_day"))
     events = changes.unionByName(_stored_events(stored), allowMissingColumns=True)
     timeline = _with_row_before(_row_timeline(events, rules))
     writes = _by_cell(timeline).previous(write_before=_stamped(F.col("value"))).rows

@@ -78,7 +78,7 @@ def last_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_non_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `last_filled_values`, but an empty string overwrites."""
+    """The last non-null value upserted into each cell, so that an empty string overwrites."""
     return latest(to_entries(Inputs(spark, data_dir).routed().where(F.col("op") != DELETE), empty_overwrites=True))
 
 

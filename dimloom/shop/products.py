@@ -7,7 +7,7 @@ from dimloom.functions import json_values as J
 from dimloom.functions.text import to_decimal, to_flag, to_long, to_utc_time
 from dimloom.operators.cells import dimension, pivot
 from dimloom.operators.envelopes import INSERT, once, with_payload
-from dimloom.operators.history import lookup_as_of
+from dimloom.operators.history import change_events, lookup_as_of
 from dimloom.operators.rules import RuleSet
 from dimloom.operators.skew import lookup
 from dimloom.shop import BRAND, CATEGORY, INFO, SKU
@@ -68,8 +68,7 @@ def order_lines_as_sold(changes: DataFrame, routed: DataFrame, rules: RuleSet, s
     lines = with_payload(changes.where((F.col("source_table") == "order_line") & (F.col("op") == INSERT))).select(
         "seq", data["id"].alias("line_key"), data["sku_id"].alias("sku_key")
     )
-    routed = materialize(routed.select("seq", "op", "sink_table", "family", "row_key", "fields"), "routed")
-    history = {"routed": routed, "rules": rules, "stored": stored}
+    history = {"changes": change_events(routed), "rules": rules, "stored": stored}
     product = {"sku_name": "name", "list_price": "price", "brand_key": "brand_id"}
     priced = lookup_as_of(once(lines), "sku_key", SKU, INFO, product, **history)
     return lookup_as_of(priced, "brand_key", BRAND, INFO, {"brand_name": "name"}, **history)

@@ -13,7 +13,8 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """Stream the files below a folder, in micro-batches of a bounded size."""
     batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(batch_bytes)}
+    # By default Spark silently skips a file whose time stamp is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 

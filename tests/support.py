@@ -87,7 +87,7 @@ class Inbox:
     def deliver(self, *rows):
         draft = self.folder / f".{uuid4().hex}"
         pq.write_table(arrow_table(self._schema, rows), draft)
-        draft.rename(self.folder / f"{draft.name[1:]}.parquet")
+        return draft.rename(self.folder / f"{draft.name[1:]}.parquet")
 
 
 def _hashable(value):

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however their input is ordered, batched and interrupted."""
 
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -275,6 +276,15 @@ def test_running_a_plan_again_takes_up_only_what_is_new(spark, tmp_path, output,
         assert sorted(row.seq for row in plan(spark, str(data_dir), output).collect()) == list(range(1, seq + 1))
 
 
+def test_a_file_with_an_old_time_stamp_is_still_read(spark, topic, output, options):
+    archive = Archive(spark, output)
+    topic.deliver(message(1, "x"))
+    archive.start(topic.stream(), options).wait()
+    os.utime(topic.deliver(message(2, "y")), (1, 1))
+    archive.start(topic.stream(), options).wait()
+    assert archive.read().count() == 2
+
+
 def test_a_copy_horizon_bounds_the_state(spark, topic, output, live):
     archive = Archive(spark, output)
     with archive.start(topic.stream(), replace(live, copy_horizon="1 hour")) as job:

@@ -43,7 +43,7 @@ def pruned_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operation that each routed change carries to the sink, beside any payload field called `type`."""
+    """The operation that each routed change carries to the sink, beside any kept field called `type`."""
     routed = Inputs(spark, data_dir).routed()
     return routed.select("seq", "sink_table", "op", F.col("fields")["type"].alias("type_field")).distinct()
 

@@ -17,6 +17,7 @@ from dimloom.jobs.warehouse import Warehouse
 from dimloom.operators.skew import DEFAULT_SALTS, salted_count
 from dimloom.plans.index import all_plans
 from dimloom.session import build_session
+from dimloom.sinks.store import DimensionStore
 from dimloom.sources import jdbc, kafka, schemas
 from dimloom.sources.parquet import read_stream, with_row_id
 from dimloom.sources.positions import START_MODES, StartPosition
@@ -29,6 +30,13 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.output, config)
 
 
+def _existing_store(spark: SparkSession, path: str) -> DimensionStore:
+    store = Warehouse(spark, path).store
+    if not store.table.version:
+        raise SystemExit(f"there is no warehouse at {path}")
+    return store
+
+
 def _rule_snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.rule_snapshot.startswith("jdbc:"):
         return jdbc.read_rule_table(spark, args.rule_snapshot, f"{args.rule_database}.{args.rule_table}")
@@ -104,12 +112,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _get(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the cells of one dimension row."""
-    _deliver(Warehouse(spark, args.warehouse).store.get(args.table, args.row_key), args.result)
+    _deliver(_existing_store(spark, args.warehouse).get(args.table, args.row_key), args.result)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the dimension store for fast reads, and print the paths that it no longer needs."""
-    store = Warehouse(spark, args.warehouse).store
+    store = _existing_store(spark, args.warehouse)
     store.compact()
     print(*store.table.obsolete_paths(), sep="\n")
 

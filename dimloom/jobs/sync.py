@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.text import is_filled
+from dimloom.jobs.maintenance import create_missing_tables
 from dimloom.jobs.warehouse import Warehouse
 from dimloom.operators.capture import dump_position, parse_dump
 from dimloom.operators.cells import latest, to_entries
@@ -11,6 +12,9 @@ from dimloom.operators.routing import apply_rules
 from dimloom.operators.rules import RuleSet
 from dimloom.workspace import cached
 
+# All batch runs share one label in the quarantine, so that a rerun adds only the rejects that are new.
+_BATCH = "topic"
+
 
 def sync(
     warehouse: Warehouse, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame, compact: bool = True
@@ -21,21 +25,27 @@ def sync(
     The store may be new or filled; applying the same feeds again changes nothing. With `compact`, it is
     rewritten for fast reads; without, the changes are appended, which suits a few changes to a large store.
     """
-    _apply(warehouse, messages, warehouse.screen_rules(rule_snapshot, rule_messages), compact=compact)
+    rules = warehouse.screen_rules(rule_snapshot, rule_messages)
+    with warehouse.store.altering() as catalog:
+        catalog.follow(rules.table_states().collect())
+    with warehouse.screened(messages, rules, _BATCH) as entries:
+        if compact:
+            warehouse.store.compact(entries)
+        else:
+            warehouse.store.merge(entries)
 
 
 def rebuild(warehouse: Warehouse, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame) -> None:
     """Fill a new warehouse from the whole topic under today's rules, so that edits reach old changes."""
-    _require_new(warehouse)
-    _apply(warehouse, messages, warehouse.screen_rules(rule_snapshot, rule_messages).frozen())
+    with warehouse.screened(messages, _start_afresh(warehouse, rule_snapshot, rule_messages), _BATCH) as entries:
+        warehouse.store.compact(entries)
 
 
 def backfill(
     warehouse: Warehouse, dump: DataFrame, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame
 ) -> None:
     """Fill a new warehouse from a source dump and the changes after it, under today's rules."""
-    _require_new(warehouse)
-    rules = warehouse.screen_rules(rule_snapshot, rule_messages).frozen()
+    rules = _start_afresh(warehouse, rule_snapshot, rule_messages)
     position = dump_position(dump)
     has_rule = F.col("sink_table").isNotNull()
     reason = F.when(F.col("data").isNull(), "malformed").when(has_rule & ~is_filled(F.col("row_key")), "missing_key")
@@ -50,7 +60,8 @@ def backfill(
     with cached(judged) as rows:
         warehouse.quarantine.dump_rows.append(rows.where(rejected).dropDuplicates(["row_no"]), "dump")
         dumped = dump_entries(rows.where(~rejected), position, warehouse.config.empty_overwrites)
-        _apply(warehouse, messages.where(F.col("seq") > position), rules, dumped)
+        with warehouse.screened(messages.where(F.col("seq") > position), rules, _BATCH) as entries:
+            warehouse.store.compact(entries.unionByName(dumped))
 
 
 def dump_entries(routed_rows: DataFrame, position: int, empty_overwrites: bool = False) -> DataFrame:
@@ -58,16 +69,15 @@ def dump_entries(routed_rows: DataFrame, position: int, empty_overwrites: bool =
     return latest(to_entries(routed_rows, empty_overwrites)).withColumn("seq", F.lit(position).cast("bigint"))
 
 
-def _require_new(warehouse: Warehouse) -> None:
-    if warehouse.store.table.version:
-        raise ValueError(f"{warehouse.path} already holds dimension tables; choose a new location")
-
+def _start_afresh(warehouse: Warehouse, rule_snapshot: DataFrame, rule_messages: DataFrame) -> RuleSet:
+    """Create the tables of today's rules in a new warehouse, and return those rules.
 
-def _apply(
-    warehouse: Warehouse, messages: DataFrame, rules: RuleSet, earlier: DataFrame | None = None, compact: bool = True
-) -> None:
+    Past resets are waived; otherwise the next sync would wipe what is about to be restored.
+    """
+    if not warehouse.store.table.is_new:
+        raise ValueError(f"{warehouse.path} already holds dimension tables; choose a new location")
+    rules = warehouse.screen_rules(rule_snapshot, rule_messages)
     with warehouse.store.altering() as catalog:
-        catalog.follow(rules.table_states().collect())
-    write = warehouse.store.compact if compact else warehouse.store.merge
-    with warehouse.screened(messages, rules, "topic") as entries:
-        write(entries if earlier is None else entries.unionByName(earlier))
+        catalog.waive_resets(rules.table_states().collect())
+    create_missing_tables(warehouse.store, rules)
+    return rules.frozen()

@@ -1,11 +1,13 @@
 """Checks on the dimension tables and on the rules that fill them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.text import ascii_lower, is_filled
 from dimloom.functions.times import floor_div
-from dimloom.operators.cells import ADDRESS, BY_ROW, ROW, differences, explode_fields, is_tombstone, replay, to_entries
+from dimloom.operators.cells import ADDRESS, BY_ROW, ROW, explode_fields, is_tombstone, replay, to_entries
 from dimloom.operators.envelopes import DELETE, once, payload
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.routing import ROUTED
@@ -14,17 +16,25 @@ from dimloom.operators.skew import lookup, top_per_group
 from dimloom.workspace import broadcast_pinned, materialize, pin
 
 
+def _side_by_side(**sides: DataFrame) -> DataFrame:
+    """One row per address in any of the named sets of cells, with each set's value or null.
+
+    The result is partitioned by dimension row, so totals per row need no further shuffle.
+    """
+    stacked = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [cells.select(*ADDRESS, F.col("value").alias(name)) for name, cells in sides.items()],
+    )
+    values = [F.max(name).alias(name) for name in sides]
+    return stacked.repartition(*BY_ROW).groupBy(*BY_ROW, "qualifier", "family").agg(*values)
+
+
 def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that differ between two sets of cells, with the cells added, removed and changed."""
     was, now = F.col("was"), F.col("now")
-    sides = before.select(*ADDRESS, F.col("value").alias("was")).unionByName(
-        after.select(*ADDRESS, F.col("value").alias("now")), allowMissingColumns=True
-    )
     change = F.when(F.count(was) == 0, "inserted").when(F.count(now) == 0, "deleted").otherwise("updated")
     return (
-        sides.repartition(*BY_ROW)
-        .groupBy(*BY_ROW, "qualifier", "family")
-        .agg(F.max(was).alias("was"), F.max(now).alias("now"))
+        _side_by_side(was=before, now=after)
         .groupBy(*ROW)
         .agg(
             change.alias("change"),
@@ -38,11 +48,10 @@ def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """The cells that the store lacks, holds in excess or holds with another value than the source."""
-    source, store = F.col("left_value"), F.col("right_value")
+    source, store = F.col("source_value"), F.col("store_value")
     issue = F.when(store.isNull(), "missing").when(source.isNull(), "extra").otherwise("different")
-    return differences(expected, stored).select(
-        *ADDRESS, issue.alias("issue"), source.alias("source_value"), store.alias("store_value")
-    )
+    disagreeing = _side_by_side(source_value=expected, store_value=stored).where(~source.eqNullSafe(store))
+    return disagreeing.select(*ADDRESS, issue.alias("issue"), source, store)
 
 
 def stale_cells(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataFrame:
@@ -112,16 +121,13 @@ def shared_target_conflicts(routed: DataFrame, rules: RuleSet) -> DataFrame:
 
 def hot_rows(routed: DataFrame, count: int = 10) -> DataFrame:
     """Each table's most often written rows, with their share of its changes."""
-    per_row = (
+    # The table totals travel with the rows as subtotals, which rank first, so the topic is read once.
+    with_totals = (
         routed.select("seq", *ROW, (F.col("op") == DELETE).alias("is_delete"))
         .distinct()
-        .groupBy(*ROW)
+        .groupingSets([ROW, ["sink_table"]], *ROW)
         .agg(F.count("*").alias("changes"), F.count_if("is_delete").alias("deletes"))
     )
-    # The table totals travel with the rows as subtotals, which rank first, so the topic is read once.
-    with_totals = per_row.groupingSets([ROW, ["sink_table"]], *ROW).agg(
-        F.sum("changes").alias("changes"), F.sum("deletes").alias("deletes")
-    )
     ranked = top_per_group(with_totals, "sink_table", [F.desc("changes"), F.asc_nulls_first("row_key")], count + 1)
     share = F.col("changes") / F.max("changes").over(Window.partitionBy("sink_table"))
     return ranked.select(

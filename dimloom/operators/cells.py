@@ -108,16 +108,6 @@ def dimension(rows: DataFrame, table: str, **columns: str) -> DataFrame:
     return rows.where(F.col("sink_table") == table).select(*[F.col(old).alias(new) for new, old in columns.items()])
 
 
-def differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The addresses at which two sets of cells disagree, with `left_value` and `right_value`."""
-    both = left.select(*ADDRESS, F.col("value").alias("left_value")).join(
-        right.select(*ADDRESS, F.col("value").alias("right_value")),
-        ["row_key", "sink_table", "family", "qualifier"],
-        "full",
-    )
-    return both.where(~F.col("left_value").eqNullSafe(F.col("right_value")))
-
-
 def still_needed(routed: DataFrame, rules: RuleSet) -> DataFrame:
     """The changes that the final state rests on: last writers of live cells, and last deletes."""
     # Only the winner of each address matters here, so the operation travels in place of the value.

@@ -230,7 +230,7 @@ def reset_losses(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataFr
     era = ["next_reset"]
     entries = latest(to_entries(in_eras(routed), carry=era), by=era).unionByName(in_eras(stored_entries(stored)))
     losses = (
-        live_cells(settle(entries, by=era))
+        live_cells(settle(entries.repartition(*BY_ROW), by=era))
         .groupBy(*era, *ROW)
         .agg(F.count("*").alias("cells"))
         .withColumn("came_back", F.max("next_reset").over(Window.partitionBy(*BY_ROW)) == LOG_END)

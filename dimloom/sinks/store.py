@@ -40,7 +40,7 @@ class Catalog:
 
     Attributes:
         tables: per namespace and table name, its `families` and `created_seq`.
-        resets: per table, the position of the last rule event that was allowed to drop it.
+        resets: per table, the position of the last reset that has been dealt with.
         min_seq: per table, the position below which entries are void, whenever they arrive.
         min_version: per table, the store version below which entries are void, whatever their position.
     """
@@ -89,6 +89,10 @@ class Catalog:
             if state.families and state.reset_seq == self.resets.get(name):
                 self.create_table(name, state.families, state.created_seq)
 
+    def waive_resets(self, states: Iterable[Row]) -> None:
+        """Count the resets in `RuleSet.table_states` as done, so that `follow` never carries them out."""
+        self.resets |= {state.sink_table: state.reset_seq for state in states if state.reset_seq is not None}
+
 
 class DimensionStore:
     """The dimension tables of one namespace, at one path."""
@@ -139,7 +143,7 @@ class DimensionStore:
         return live_cells(self.table.settled(entries))
 
     def get(self, table: str, row_key: str) -> DataFrame:
-        """One row's cells. Only the table's folders are opened, and their statistics locate the key."""
+        """One row's cells. Other tables' folders are not opened, and the files' statistics locate the key."""
         return self.cells([table]).where(F.col("row_key") == row_key)
 
     def load(self, cells: DataFrame, tables: DataFrame | None = None) -> None:
@@ -148,19 +152,17 @@ class DimensionStore:
         Given a catalog listing `tables`, cells of unlisted tables are left out; without one, the
         tables and their families are taken from the cells.
         """
-        if self.table.version:
+        if not self.table.is_new:
             raise ValueError("cells can only be loaded into a new store")
         if tables is None:
             families = F.sort_array(F.collect_set("family")).alias("families")
             tables = cells.groupBy(F.col("sink_table").alias("table_name")).agg(families)
             tables = tables.withColumn("name_space", F.lit(self.namespace))
-        else:
-            listed = tables.where(F.col("name_space") == self.namespace)
-            cells = cells.join(listed, cells.sink_table == listed.table_name, "left_semi")
-        self.table.replace(cells.withColumn("seq", F.lit(LOG_START)))
         with self.altering() as catalog:
             for table in tables.collect():
                 catalog.register(table.table_name, table.families, namespace=table.name_space)
+        listed = cells.where(F.col("sink_table").isin(*catalog.tables.get(self.namespace, ())))
+        self.table.replace(listed.withColumn("seq", F.lit(LOG_START)))
 
     def merge(self, entries: DataFrame, batch: str | None = None) -> None:
         """Upsert and delete by appending a result of `cells.latest`; no stored cell is read."""
@@ -197,6 +199,7 @@ class DimensionStore:
 
     @staticmethod
     def as_stored(entries: DataFrame) -> DataFrame:
+        """Entries from changes in the schema of the store's files."""
         return entries.withColumn("written_at", F.lit(None).cast("timestamp"))
 
     def _settle(self, scanned: DataFrame) -> DataFrame:

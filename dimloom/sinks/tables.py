@@ -70,6 +70,11 @@ class VersionedTable:
         """Small facts that change atomically with the rows."""
         return self._manifest.properties
 
+    @property
+    def is_new(self) -> bool:
+        """Whether no write of rows has been published yet."""
+        return not self._manifest.folders
+
     def scan(
         self, only: Collection[str] | None = None, folders: Sequence[str] | None = None, with_part: bool = False
     ) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,13 +94,15 @@ def start_batches(
     stream: DataFrame, write: Callable[[DataFrame, str], None], options: StreamOptions, mode: str = "append"
 ) -> RunningJob:
     """Call `write` with each micro-batch and a label that repeats only if that batch is redelivered."""
-    spark = stream.sparkSession
+    # Batch numbers start again with every new checkpoint; the query's id, known once it runs, tells those apart.
+    query_id: Future[str] = Future()
 
     def labelled(batch: DataFrame, number: int) -> None:
-        # Batch numbers start again with every new checkpoint; the query's id tells those apart.
-        write(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+        write(batch, f"{query_id.result()}-{number}")
 
-    return start_writer(spark, stream.writeStream.outputMode(mode).foreachBatch(labelled), options)
+    job = start_writer(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(labelled), options)
+    query_id.set_result(job.query.id)
+    return job
 
 
 def start_upserts(aggregates: DataFrame, table: VersionedTable, options: StreamOptions) -> RunningJob:

@@ -46,6 +46,11 @@ def test_merging_a_day_then_compacting_and_looking_up(spark, rough_dir, tmp_path
     assert "dim_sku" in capsys.readouterr().out
 
 
+def test_a_mistyped_warehouse_is_an_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["get", f"{tmp_path}/nowhere", "dim_sku", "1"])
+
+
 def test_kafka_feeds_need_a_decision_about_their_order(feeds, tmp_path):
     with pytest.raises(SystemExit, match="--seq or --no-shared-order"):
         main(["stream", "--kafka=broker.invalid:9092", f"--checkpoint={tmp_path}/checkpoint", *feeds])

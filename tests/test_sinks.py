@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from dimloom.session import overridden
 from dimloom.sinks.folders import BatchFolders, save_by_folder
 from dimloom.sinks.store import DimensionStore
 from dimloom.sinks.tables import MERGE_WIDTH, keyed_table, totals_table
@@ -87,6 +88,9 @@ def test_compacted_tables_are_sorted_ranges_that_a_lookup_can_prune(spark, store
     found = store.get("t", "42")
     assert as_rows(found) == {("t", "42"): {"name": "x"}}
     assert "Exchange" not in physical_plan(found)
+    store.merge(frame(spark, ENTRIES, [put("42", "y", 2)]))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "EqualTo(row_key,42)" in physical_plan(store.get("t", "42"))
 
 
 def test_cells_cannot_be_loaded_over_a_store(spark, loaded):

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimloom import DailyMerge, Dataset, SyncConfig, Warehouse, backfill, rebuild, sync
 from dimloom.plans import dimensions, history, routing
@@ -112,6 +113,19 @@ def test_backfill_quarantines_dump_rows_and_needs_a_new_location(spark, tmp_path
         rebuild(warehouse, *feeds(spark))
 
 
+def test_a_rebuild_can_be_retried_and_later_syncs_apply_only_new_resets(spark, tmp_path):
+    messages, *rule_feeds = feeds(spark)
+    unreadable = messages.withColumn("value", F.raise_error("storage unreachable").cast("binary"))
+    with pytest.raises(Exception, match="storage unreachable"):
+        rebuild(Warehouse(spark, str(tmp_path)), unreadable, *rule_feeds)
+    warehouse = Warehouse(spark, str(tmp_path))
+    rebuild(warehouse, messages, *rule_feeds)
+    sync(warehouse, messages, *rule_feeds)
+    assert as_rows(warehouse.store.get("dim_store", "1")) == {("dim_store", "1"): {"id": "1", "city": "Oslo"}}
+    sync(warehouse, *feeds(spark, edits=[*RULE_EDITS, rule_edit(50, "u", rule("store", "id"))]))
+    assert warehouse.store.cells(["dim_store"]).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("plan", "options"),
     [

@@ -50,14 +50,14 @@ def backfill(
     has_rule = F.col("sink_table").isNotNull()
     reason = F.when(F.col("data").isNull(), "malformed").when(has_rule & ~is_filled(F.col("row_key")), "missing_key")
     rejected = F.col("reason").isNotNull()
-    judged = (
+    checked = (
         apply_rules(parse_dump(dump), rules, "left")
         .withColumn("reason", reason)
         .where(has_rule | rejected)
         .withColumn("row_json", F.when(rejected, F.col("row_json")))
         .drop("fields")
     )
-    with cached(judged) as rows:
+    with cached(checked) as rows:
         warehouse.quarantine.dump_rows.append(rows.where(rejected).dropDuplicates(["row_no"]), "dump")
         dumped = dump_entries(rows.where(~rejected), position, warehouse.config.empty_overwrites)
         with warehouse.screened(messages.where(F.col("seq") > position), rules, _BATCH) as entries:

@@ -182,13 +182,13 @@ def write_effects(routed: DataFrame, rules: RuleSet, stored: DataFrame) -> DataF
     events = changes.unionByName(_stored_events(stored), allowMissingColumns=True)
     timeline = _with_row_before(_row_timeline(events, rules))
     writes = _by_cell(timeline).previous(write_before=_stamped(F.col("value"))).rows
-    judged = (
+    per_change = (
         writes.where(F.col("seq") > LOG_START)
         .groupBy(*ROW, SLICE, "seq", "arrival_day", "existed", _is_delete().alias("deletes"))
         .agg(F.bool_or(~F.col("value").eqNullSafe(_still_held("write_before"))).alias("alters"))
     )
     existed, deletes, alters = F.col("existed"), F.col("deletes"), F.col("alters")
-    return judged.groupBy("sink_table", "arrival_day").agg(
+    return per_change.groupBy("sink_table", "arrival_day").agg(
         F.count_if(~deletes & ~existed).alias("created"),
         F.count_if(~deletes & existed & alters).alias("changed"),
         F.count_if(~deletes & existed & ~alters).alias("unchanged"),

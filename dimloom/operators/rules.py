@@ -78,7 +78,7 @@ def decode_rule_messages(messages: DataFrame) -> DataFrame:
 
 
 def _content_status(is_delete: Column) -> Column:
-    """Judge a rule's fields. A delete only has to say which rule it removes."""
+    """Check a rule's fields. A delete only has to say which rule it removes."""
     key, columns = F.col("sink_row_key"), comma_list(F.col("sink_columns"))
     named = is_filled(F.col("source_table")) & is_filled(F.col("sink_table"))
     complete = (F.size(comma_list(F.col("sink_family"))) > 0) & (F.size(columns) > 0) & is_filled(key)

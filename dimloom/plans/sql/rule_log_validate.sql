@@ -1,2 +1,2 @@
--- uses: judged_rules
-SELECT origin, seq, source_table, op, sink_table, status FROM judged_rules
+-- uses: checked_rules
+SELECT origin, seq, source_table, op, sink_table, status FROM checked_rules

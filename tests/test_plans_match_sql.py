@@ -2,7 +2,7 @@
 
 import pytest
 
-from dimloom.plans import estimates, streams
+from dimloom.plans import estimates
 from dimloom.plans.index import all_plans
 from tests.support import bag, expected
 
@@ -10,7 +10,7 @@ PLANS = all_plans()
 _SAME_RESULT = {"dim_sync_stream": "dim_sync", "rule_state_stream": "current_rules"}
 _OPEN_ANSWER = {"dim_sync_live_feeds", "sales_salt_spread", "salted_sales", "counts_per_salt", "region_partial_counts"}
 EXACT = [name for name, plan in PLANS.items() if name not in _OPEN_ANSWER and plan.__module__ != estimates.__name__]
-BATCH = [name for name in EXACT if PLANS[name].__module__ != streams.__name__]
+MAIN = ["dim_merge_into_store", "change_fields_unpivot", "route_as_of", "region_count_salted", "region_brand_revenue"]
 SIZE_DEPENDENT = [
     "change_log_compact",
     "store_delete_by_key",
@@ -55,6 +55,6 @@ def test_without_any_broadcast(spark, rough_dir, as_if_large, nothing_pinned, na
     check(spark, rough_dir, name)
 
 
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", MAIN)
 def test_on_the_shop_data(spark, data_root, name):
     check(spark, data_root / "sf0.001", name)

@@ -1,5 +1,7 @@
 """The physical plans keep the properties that make the jobs scale."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from dimloom.plans import audits, changes, dimensions, routing, sales
@@ -48,3 +50,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark, nothing_pinned):
     for rows in (materialize(spark.range(5), "numbers"), pin(spark.range(5), "numbers")):
         assert rows.count() == 5
         assert shared_folder(spark).removeprefix("file:") in rows.inputFiles()[0]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dimloom.functions.evaluation import evaluate_once
 from dimloom.operators.skew import plan_slices
 from dimloom.workspace import broadcast_pinned, pin
 
@@ -44,7 +45,9 @@ class Timeline:
             further = F.col(SLICE) + 2**power
             reached = F.get("_cuts", further - 2) <= position
             sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return cls(sliced.drop("_key", "_cuts"), tuple(keys), position, True)
+        # A filter on the slice would otherwise inline the search, tripling in size with each of its steps.
+        sliced = evaluate_once(sliced.drop("_key", "_cuts"), SLICE, F.col(SLICE))
+        return cls(sliced, tuple(keys), position, True)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Filter or reshape the rows; the step must keep the keys, the position and `SLICE`."""

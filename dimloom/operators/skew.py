@@ -89,6 +89,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataF
 
     Returns `_key` (a struct of the keys) and `_cuts` (ascending positions), or None if no key
     fills more than two slices.
+
     Like a range partitioning, the plan is estimated from probes whose number depends on the number of
     tasks, not of rows. It only places rows: a poor estimate costs time and never changes a result.
     """

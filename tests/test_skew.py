@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dimloom.config import SLICE_ROWS
 from dimloom.operators.links import follow_links
 from dimloom.operators.ordered import SLICE, Timeline
 from dimloom.operators.skew import lookup, salted_count
@@ -72,6 +73,14 @@ def test_a_timeline_carries_structs_across_slices(spark, as_if_large):
     assert sorted(map(tuple, pairs.collect())) == [(0, None), *zip(range(1, 500), range(499), strict=True)]
 
 
+def test_the_plan_stays_small_with_the_slices_of_a_large_cluster(spark):
+    with overridden(spark, {SLICE_ROWS.key: 1, "spark.sql.shuffle.partitions": 2500}):
+        timeline = Timeline.of(spark.range(10_000).withColumn("key", F.lit(1)), ["key"], F.col("id"))
+        assert len(physical_plan(timeline.rows.where(F.col(SLICE) > 0))) < 20_000
+        numbered = timeline.numbered("number").rows
+        assert bag(numbered.select(F.col("number") - F.col("id"), F.col(SLICE) - F.col("id"))) == {(1, 1): 10_000}
+
+
 def test_no_slice_holds_much_of_a_hot_key(skewed, as_if_large):
     sizes = Timeline.of(skewed, ["key"], F.col("seq")).rows.groupBy("key", SLICE).count()
     assert max(row["count"] for row in sizes.collect()) < 6000 / 8

@@ -1,9 +1,10 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-Toxic text is scarce, so two separate models would differ mostly by chance. Here they share counts wherever
-the evidence is thin. A word that is neither common nor significantly tied to one class backs off to its
-stem, and from there to one symbol for all rare words. A rare bigram's pooled count is divided between the
-classes as its two words suggest, and both continuation distributions back off to the pooled one.
+Toxic text is scarce, so two separate models would differ mostly by chance, topic and language. Here they
+share counts wherever the evidence is thin. A word that is neither common nor clearly tied to one class backs
+off to ever shorter stems, and from there to one symbol for all rare words. A bigram's pooled count is divided
+between the classes as its two words suggest, unless its own counts clearly say otherwise. Both continuation
+distributions back off to the pooled one.
 
 Training is three aggregations over all labelled documents: words, bigrams and calibration.
 """
@@ -26,10 +27,12 @@ from dimloom.workspace import broadcast_if_small, materialize
 DEFAULT_THRESHOLD = 0.3
 
 _START, _RARE, _RESERVED = 0, 1, 2
-_STEM_BYTES = 5
+_STEM_BYTES = (8, 6, 5, 4)
 _DISCOUNT = 0.75
 # A word is common if so many documents of either class have it.
 _COMMON_DOCUMENTS = 100
+# The classes' odds must differ from the expected ones by this factor to be believed.
+_MIN_LIFT = 4
 # A bigram seen so often relies half on its own class counts and half on the shared ones.
 _SHARED_COUNTS = 200
 # Every text is scored as if so many ordinary words were added, which steadies very short ones.
@@ -37,6 +40,7 @@ _STEADYING_WORDS = 20
 # Ratios are calibrated on a scale that is linear up to about this many nats a word, then logarithmic.
 _RATIO_UNIT = 0.02
 _CALIBRATION_GRID = np.linspace(-10, 10, 1001)
+_MAX_LOG_ODDS = 20
 _CONTEXT_BITS = 64
 _SATURATED_BITS = 56
 
@@ -48,10 +52,11 @@ def _preceding(tokens: Ragged) -> np.ndarray:
 
 
 def _symbols(texts: pa.Array, vocabulary: pd.Index) -> Ragged:
-    """For each word its own symbol, or else that of its stem, or else `_RARE`."""
+    """For each word its own symbol, or else that of its longest stem with one, or else `_RARE`."""
     words = plain_words(texts)
     found = vocabulary.get_indexer(words.values)
-    found = np.where(found >= 0, found, vocabulary.get_indexer(words.beginnings(_STEM_BYTES)))
+    for size in _STEM_BYTES:
+        found = np.where(found >= 0, found, vocabulary.get_indexer(words.beginnings(size)))
     return Ragged(np.where(found >= 0, found + _RESERVED, _RARE), words.offsets)
 
 
@@ -91,9 +96,9 @@ def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         labels = chunk["toxic"].to_numpy()
         for label in np.unique(labels):
             words = plain_words(chunk["text"].filter(labels == label))
-            stemmed = np.flatnonzero(words.lengths >= _STEM_BYTES)
-            keys = np.concatenate([words.values, words.beginnings(_STEM_BYTES)[stemmed]])
-            places = np.concatenate([np.arange(len(words.values)), stemmed])
+            stemmed = {size: np.flatnonzero(words.lengths >= size) for size in _STEM_BYTES}
+            keys = np.concatenate([words.values, *(words.beginnings(size)[at] for size, at in stemmed.items())])
+            places = np.concatenate([np.arange(len(words.values)), *stemmed.values()])
             codes, distinct = pd.factorize(keys)
             contexts = np.zeros(len(distinct), np.uint64)
             np.bitwise_or.at(contexts, codes, np.uint64(1) << _preceding(words)[places] % np.uint64(_CONTEXT_BITS))
@@ -111,7 +116,7 @@ def _independent_uses(label: int) -> Column:
 
 
 def _choose_vocabulary(labelled: DataFrame, size: int) -> pd.Index:
-    """The common words and those that pass a G-test corrected for the number tested, most telling first."""
+    """The words and stems that pass a G-test corrected for the number tested, then the common ones."""
     partial = scan_texts(labelled, _count_words, "word bigint, toxic int, documents bigint, contexts bigint", "toxic")
     uses = partial.groupBy("word").agg(_independent_uses(0).alias("ordinary"), _independent_uses(1).alias("toxic"))
     both = F.col("ordinary") + F.col("toxic")
@@ -123,8 +128,10 @@ def _choose_vocabulary(labelled: DataFrame, size: int) -> pd.Index:
         F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / both * (ordinary + toxic) / total)).otherwise(0)
         for name, total in (("ordinary", ordinary), ("toxic", toxic))
     )
-    chosen = uses.where((surprise > log(tested + 2)) | (F.least("ordinary", "toxic") >= _COMMON_DOCUMENTS))
-    words = [row.word for row in chosen.orderBy(surprise.desc(), "word").take(size)]
+    rates = F.col("ordinary") / ordinary, F.col("toxic") / toxic
+    telling = (surprise > log(tested + 2)) & (F.greatest(*rates) > _MIN_LIFT * F.least(*rates))
+    chosen = uses.where(telling | (F.least("ordinary", "toxic") >= _COMMON_DOCUMENTS))
+    words = [row.word for row in chosen.orderBy(F.when(telling, surprise).desc(), both.desc(), "word").take(size)]
     return pd.Index(np.array(words, np.int64).view(np.uint64))
 
 
@@ -143,10 +150,18 @@ def _count_bigrams(labelled: DataFrame, vocabulary: pd.Index) -> np.ndarray:
 def _toxic_shares(counts: np.ndarray) -> np.ndarray:
     """The part of each bigram's pooled count that goes to the toxic model."""
     totals = counts.sum(axis=(1, 2)) + 1
-    prior = totals[:, None] / totals.sum()
-    first, second = (np.diff(np.log(counts.sum(axis=axis) + prior), axis=0)[0] for axis in (2, 1))
-    suggested = _logistic(first[:, None] + second - np.log(totals[1] / totals[0])).clip(1e-9, 1 - 1e-9)
-    return (counts[1] + _SHARED_COUNTS * suggested) / (counts.sum(axis=0) + _SHARED_COUNTS)
+    prior, usual = totals[:, None] / totals.sum(), np.log(totals[1] / totals[0])
+
+    def believed(log_lift: np.ndarray) -> np.ndarray:
+        return np.where(np.abs(log_lift) > log(_MIN_LIFT), log_lift, 0)
+
+    def log_odds(by_class: np.ndarray) -> np.ndarray:
+        return np.log(by_class[1] / by_class[0])
+
+    first, second = (believed(log_odds(counts.sum(axis=axis) + prior) - usual) for axis in (2, 1))
+    suggested = (usual + first[:, None] + second).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    own = log_odds(counts + _SHARED_COUNTS * _logistic(np.stack([-suggested, suggested])))
+    return _logistic((suggested + believed(own - suggested)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
 
 
 def kneser_ney(pooled: np.ndarray, shares: np.ndarray) -> np.ndarray:

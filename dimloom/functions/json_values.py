@@ -4,8 +4,10 @@
 names. The *text* of a value is a string's content, a number's digits, `true`, `false` or compact
 JSON; null stays null.
 
-Two habits of Spark's variant parser are corrected here. It ignores whatever follows the first value,
-and it respells some numbers: `19.90` as `19.9`, forty digits as a rounded double.
+Three habits of Spark's variant parser are corrected here. It ignores whatever follows the first value, it
+respells some numbers (`19.90` as `19.9`, forty digits as a rounded double), and it refuses very long ones.
+Two of its limits remain: a text with over 1,000 levels of nesting, or with a value of many megabytes (Spark's
+variant size limit, or a string of 20 million characters), counts as malformed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +18,28 @@ from dimloom.functions.evaluation import evaluate_once
 # Two of the code points that Unicode reserves for a program's internal use.
 _MARK = "\ufdd0\ufdef"
 
-# A number that a variant would respell: over 38 digits, a final fraction zero or an exponent.
-_FRAGILE = r"-?\d(?:[\d.]{38}|\d*\.\d*0(?!\d)|[\d.]*[eE])"
+# A number that a variant would respell: over 38 digits, a final fraction zero, an exponent or a negative zero.
+_FRAGILE = r"(?:-?\d(?:[\d.]{38}|\d*\.\d*0(?!\d)|[\d.]*[eE])|-0(?![\d.]))"
+_OVERLONG_DIGITS = 900
+_OVERLONG = rf"-?[\d.]{{{_OVERLONG_DIGITS}}}"
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?(?=\s*[,\]}])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE})[-\d.]++)*+)({_NUMBER})'
+_UP_TO_FRAGILE_NUMBER, _UP_TO_OVERLONG_NUMBER = (
+    rf'\G((?:[^"\d-]++|{_STRING}|(?!{start})[-\d.]++)*+)({_NUMBER})' for start in (_FRAGILE, _OVERLONG)
+)
 
 _TEXTS = "map<string,string>"
 
 
 def with_document(rows: DataFrame, name: str, source: Column) -> DataFrame:
     """Add the parsed `source` as column `name`, which is null unless it is exactly one JSON value."""
+    document = F.col(name)
+    # The tree gets a stand-in for an overlong number; `exact_members` reads its digits from the source.
+    overlong = (F.octet_length(document) > _OVERLONG_DIGITS) & document.rlike(_OVERLONG)
+    readable = F.when(overlong, F.regexp_replace(document, _UP_TO_OVERLONG_NUMBER, "$1 1e999")).otherwise(document)
     # The source is parsed as the first element of a list. If the second element is the one appended
     # here, nothing followed the source's first value.
-    document = F.col(name)
-    tree = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_MARK}"]')))
+    tree = F.try_parse_json(F.concat(F.lit("["), readable, F.lit(f',"{_MARK}"]')))
     whole = F.try_variant_get(document["tree"], "$[1]", "string") == _MARK
     for step in (source, F.struct(document.alias("source"), tree.alias("tree")), F.when(whole, document)):
         rows = evaluate_once(rows, name, step)

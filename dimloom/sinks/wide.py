@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import groupby
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,8 +13,6 @@ from dimloom.operators.cells import BY_ROW
 from dimloom.sinks.folders import FOLDER, as_struct, no_rows, save_by_folder
 from dimloom.workspace import scratch_path
 
-MAX_COLUMNS = 50_000
-
 _FOLDED = (
     "sink_table string, row_key string, column_names array<string>, column_values array<string>, last_seq bigint"
 )
@@ -48,18 +45,16 @@ def export_wide(cells: DataFrame, path: str) -> dict[str, DataFrame]:
     )
     staging = scratch_path(spark, "dimension_rows")
     rows = save_by_folder(rows, staging, "sink_table")
-    kinds = rows.select("sink_table", F.inline(F.map_keys("cells"))).distinct()
-    layout = sorted(kinds.withColumn("folder", folder_name(F.col("sink_table"))).take(MAX_COLUMNS + 1))
-    if len(layout) > MAX_COLUMNS:
-        raise ValueError(f"the dimensions have over {MAX_COLUMNS} columns, too many for wide tables")
-
-    def export(table: list[Row]) -> tuple[str, DataFrame]:
-        name, target = table[0].sink_table, f"{path}/{table[0].folder}"
-        own_rows = spark.read.schema(rows.schema).parquet(f"{staging}/{FOLDER}={table[0].folder}")
-        own_rows.select("row_key", *_wide_columns(table), "last_seq").write.parquet(target)
-        return name, spark.read.parquet(target)
-
-    tables = [list(columns) for _, columns in groupby(layout, key=lambda cell: cell.sink_table)]
+    kinds = rows.select("sink_table", F.explode(F.map_keys("cells")).alias("kind")).distinct()
+    layouts = kinds.groupBy("sink_table").agg(F.sort_array(F.collect_list("kind")).alias("layout"))
+    tables = layouts.withColumn("folder", folder_name(F.col("sink_table"))).toLocalIterator()
+
+    def export(table: Row) -> tuple[str, DataFrame]:
+        target = f"{path}/{table.folder}"
+        own_rows = spark.read.schema(rows.schema).parquet(f"{staging}/{FOLDER}={table.folder}")
+        own_rows.select("row_key", *_wide_columns(table.layout), "last_seq").write.parquet(target)
+        return table.sink_table, spark.read.parquet(target)
+
     with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
         exports = [pool.submit(inheritable_thread_target(spark)(export), table) for table in tables]
         return dict(done.result() for done in exports)

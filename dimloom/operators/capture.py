@@ -203,12 +203,12 @@ def key_chains(changes: DataFrame) -> DataFrame:
 
 
 def schema_drift(fields: DataFrame) -> DataFrame:
-    """From unpivoted fields: when and how often each table sent each field, with each kind of value."""
+    """From `field_shapes`: when and how often each table sent each field, with each kind of value."""
     kinds = fields.groupBy("source_table", "field", "json_kind").agg(
         F.count("*").alias("occurrences"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
-        F.max(F.length("value")).alias("max_chars"),
+        F.max("chars").alias("max_chars"),
         # Every change has exactly one first field, so these add up to the table's changes.
         F.count_if(F.col("field_no") == 0).alias("first_fields"),
     )

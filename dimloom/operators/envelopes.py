@@ -2,7 +2,7 @@
 
 A message is a JSON envelope in the style of Maxwell: `database`, `table`, `type`, `ts`, the row in
 `data` and, for updates, the former values in `old`. Nothing here fails on a bad message, and
-everything but `unpivot_fields` works on streams too.
+everything but `unpivot_fields` and `field_shapes` works on streams too.
 """
 
 import re
@@ -26,6 +26,11 @@ def once(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["seq"])
 
 
+def digest() -> Column:
+    """32 bytes that stand for a message's `value`, to recognise it under another position."""
+    return F.unhex(F.sha2("value", 256))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Drop null values, and replace the others by `message_text` and `had_bad_bytes`."""
     value = F.col("value")
@@ -97,3 +102,20 @@ def unpivot_fields(messages: DataFrame, database: str) -> DataFrame:
         .withColumn("json_kind", J.kind(F.col("value"), F.get("strings", "field_no").isNotNull()))
         .drop("data", "strings")
     )
+
+
+def field_shapes(messages: DataFrame, database: str) -> DataFrame:
+    """As `unpivot_fields`, with each value's length `chars` in its place, so that no value is shuffled."""
+    values, strings = F.map_values("data"), F.map_values(J.string_members(F.col("envelope"), "data"))
+    shapes = {
+        "field": F.map_keys("data"),
+        "json_kind": F.zip_with(values, strings, lambda value, string: J.kind(value, string.isNotNull())),
+        "chars": F.transform(values, lambda value: F.length(value)),
+    }
+    return (
+        with_payload(valid_changes(messages.select("seq", "value"), database))
+        .select("seq", "source_table", *[shape.alias(name) for name, shape in shapes.items()])
+        .distinct()
+        .select("seq", "source_table", F.posexplode(F.arrays_zip(*shapes)).alias("field_no", "shape"))
+        .select("seq", "source_table", "field_no", "shape.*")
+    )

@@ -4,6 +4,8 @@ Wherever a total is asked for, sales are added up before any join or ranking, wh
 Wherever every sale must come back, hot keys are spread by `operators.skew` or `operators.ordered`.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +41,27 @@ def add_totals(finer: DataFrame, *keys: str) -> DataFrame:
 
 
 def summary(sales: DataFrame) -> DataFrame:
-    """Rows, amount and exact distinct orders and buyers per region and day, per region and overall."""
-    over_regions, over_days = F.grouping("region") == 1, F.grouping("sale_day") == 1
-    level = F.when(over_regions, "total").when(over_days, "region").otherwise("region_day")
-    measures = {
-        "row_count": F.count("*"),
-        "amount": F.sum("sale_amount"),
-        "order_count": F.count_distinct("order_no"),
-        "buyer_count": F.count_distinct("userid"),
-    }
-    return (
-        sales.withColumn("sale_day", utc_day(F.col("ts")))
-        .rollup("region", "sale_day")
-        .agg(level.alias("level"), *[measure.alias(name) for name, measure in measures.items()])
-        .select("level", "region", "sale_day", *measures)
-    )
+    """Rows, amount and exact distinct orders and buyers per region and day, per region and overall.
+
+    Each sale is listed under its order and under its buyer. Every level reduces the distinct ids of the level
+    below it, not the sales.
+    """
+    ids = F.posexplode(F.array("order_no", F.col("userid").cast("string"))).alias("kind", "id")
+    finer = sales.select("region", utc_day(F.col("ts")).alias("sale_day"), "sale_amount", ids)
+    finer = totals(finer, "region", "sale_day", "kind", "id")
+    is_order, levels = F.col("kind") == 0, []
+    for level, blanked in (("region_day", None), ("region", "sale_day"), ("total", "region")):
+        if blanked:
+            finer = finer.withColumn(blanked, F.lit(None).cast(finer.schema[blanked].dataType))
+            finer = add_totals(finer, "region", "sale_day", "kind", "id")
+        figures = finer.groupBy("region", "sale_day").agg(
+            F.sum(F.when(is_order, F.col("row_count"))).alias("row_count"),
+            F.sum(F.when(is_order, F.col("amount"))).cast("decimal(26,2)").alias("amount"),
+            F.count(F.when(is_order, F.col("id"))).alias("order_count"),
+            F.count(F.when(~is_order, F.col("id"))).alias("buyer_count"),
+        )
+        levels.append(figures.select(F.lit(level).alias("level"), "*"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def top_products(sales: DataFrame, count: int = 10) -> DataFrame:

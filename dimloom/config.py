@@ -43,3 +43,4 @@ class Limit:
 PINNED_ROWS = Limit("spark.dimloom.maxPinnedRows", 100_000)
 BROADCAST_BYTES = Limit("spark.dimloom.maxBroadcastBytes", 32 * 1024 * 1024)
 SLICE_ROWS = Limit("spark.dimloom.minSliceRows", 10_000)
+FILE_ROWS = Limit("spark.dimloom.maxFileRows", 2_000_000)

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.times import midnight, utc_day
 from dimloom.jobs.warehouse import Warehouse
+from dimloom.operators.cells import latest
 from dimloom.operators.history import sizes_by_step
 from dimloom.operators.rules import LOG_START, RuleSet
+from dimloom.operators.skew import matching
 from dimloom.sinks.tables import keyed_table
+from dimloom.workspace import pin
 
 _log = logging.getLogger(__name__)
 
 _SIZES = "arrival_day date, sink_table string, row_count bigint, cell_count bigint, value_chars bigint, last_seq bigint"
+_COUNTS = ("row_count", "cell_count", "value_chars")
 
 
 class DailyMerge:
@@ -39,7 +43,7 @@ class DailyMerge:
 
     def sizes(self) -> DataFrame:
         """Rows, cells, characters and last write of each non-empty table after each day's merge."""
-        return self._sizes.read()
+        return self._sizes.read().withColumn("last_seq", F.nullif("last_seq", F.lit(LOG_START)))
 
     def merge_day(self, messages: DataFrame, day: date) -> None:
         """Merge the messages that arrived on a day that is over. A day run twice changes nothing."""
@@ -49,8 +53,8 @@ class DailyMerge:
     def catch_up(self, messages: DataFrame) -> None:
         """Merge every day of `messages` that is not merged yet, oldest first. Pass only days that are over.
 
-        However many days are due, the messages are parsed once and the store is scanned once. Each day
-        still gets its own folder, which is published in one step with the record of its merge.
+        However many days are due, the messages are parsed once. Their entries, the tables' resets and the record
+        of the merge are published in one step.
         """
         merged = self.merged_days()
         day = utc_day(F.col("arrived_at"))
@@ -59,27 +63,68 @@ class DailyMerge:
         if not highest:
             return
         days = list(highest)
-        marks = list(accumulate(highest.values(), max, initial=max(merged.values(), default=LOG_START)))[1:]
+        # Step 0 is the store as it is, and each day is a further step.
+        marks = list(accumulate(highest.values(), max, initial=max(merged.values(), default=LOG_START)))
         rules = self._warehouse.screen_rules(*self._rule_feeds)
+        catalog, states = self._store.catalog(), rules.table_states(marks[1:]).collect()
+        catalog.follow(sorted(states, key=lambda state: state.as_of))
+        record = {str(key): mark for key, mark in [*merged.items(), *zip(days, marks[1:], strict=True)]}
         # Unlike the test for merged days, a lower bound lets the scan skip old files.
         recent = due.where(F.col("arrived_at") >= midnight(days[0]))
-        numbered = recent.withColumn("part", F.array_position(F.lit(days), day) - 1)
-        # A reset takes effect only on its own day, when the catalog follows it.
-        with self._warehouse.screened(numbered, rules.without_resets(), days[0].isoformat(), by=["part"]) as entries:
-            folders = self._store.table.stage_parts(self._store.as_stored(entries))
-        self._record_sizes(days, marks, folders, rules)
-        states = rules.table_states(marks).collect()
-        for number, mark in enumerate(marks):
-            with self._store.altering() as catalog:
-                catalog.follow(state for state in states if state.as_of == mark)
-            merged[days[number]] = mark
-            self._store.table.publish(folders.get(number), merged_days={str(key): merged[key] for key in merged})
-            _log.info("merged %s, up to position %d", days[number], mark)
-        self._store.table.compact_if_needed()
-
-    def _record_sizes(self, days: list[date], marks: list[int], folders: dict[int, str], rules: RuleSet) -> None:
-        """Recorded ahead of publishing, so that a crash cannot leave a merged day without its sizes."""
-        staged = self._store.table.scan(folders=list(folders.values()), with_part=True)
-        entries = self._store.entries().withColumn("part", F.lit(0)).unionByName(staged)
-        sizes = sizes_by_step(entries.withColumnRenamed("part", "step"), rules, marks)
-        self._sizes.append(sizes.withColumn("arrival_day", F.get(F.lit(days), "step")))
+        numbered = recent.withColumn("step", F.array_position(F.lit(days), day).cast("int"))
+        # A reset takes effect only on its own day, so the sizes need the entries that it wipes.
+        with self._warehouse.screened(numbered, rules.without_resets(), days[0].isoformat(), by=["step"]) as entries:
+            # Recorded ahead of the merge, so that a crash cannot leave a merged day without its sizes.
+            sizes = self._sizes_by_step(entries, rules, marks).where(F.col("step") > 0)
+            self._sizes.append(sizes.withColumn("arrival_day", F.get(F.lit(days), F.col("step") - 1)))
+            self._store.merge(latest(entries), catalog=catalog.stored(), merged_days=record)
+        self._sizes.publish(store_version=self._store.table.version, day=str(days[-1]))
+        _log.info("merged %s to %s, up to position %d", days[0], days[-1], marks[-1])
+
+    def _sizes_by_step(self, entries: DataFrame, rules: RuleSet, marks: list[int]) -> DataFrame:
+        """Follow only the rows that the entries touch, and take the others' share from the last recorded sizes.
+
+        A table is counted anew if it is reset or loses its last write, and all are if another job has written since.
+        """
+
+        def measured(stored: DataFrame) -> DataFrame:
+            steps = stored.withColumn("step", F.lit(0)).select(*entries.columns).union(entries)
+            return pin(sizes_by_step(steps, rules, marks), "sizes")
+
+        stored, recorded = self._store.entries(), self._sizes.properties
+        if recorded.get("store_version") != self._store.table.version:
+            return measured(stored)
+        last = pin(self._sizes.read().where(F.col("arrival_day") == date.fromisoformat(recorded["day"])), "sizes")
+        touched = matching(stored, entries.select("row_key"))
+        resets = rules.resets().where(F.col("position").between(marks[0] + 1, marks[-1]))
+        anew = {row.sink_table for row in resets.select("sink_table").collect()}
+        while True:
+            in_whole = F.col("sink_table").isin(list(anew))
+            sizes = measured(self._store.entries(anew).unionByName(touched.where(~in_whole)))
+            if not (doubtful := _losing_last_write(last, sizes, len(marks)) - anew):
+                return _with_untouched(last, sizes, len(marks), anew)
+            anew |= doubtful
+
+
+def _losing_last_write(last: DataFrame, touched: DataFrame, steps: int) -> set[str]:
+    """The tables whose last write is in a touched row, and at some step has no equal or later one among those."""
+    newest = {(row.sink_table, row.step): row.last_seq for row in touched.collect()}
+    return {
+        row.sink_table
+        for row in last.collect()
+        if newest.get((row.sink_table, 0)) == row.last_seq
+        and any(newest.get((row.sink_table, step), LOG_START) < row.last_seq for step in range(steps))
+    }
+
+
+def _with_untouched(last: DataFrame, touched: DataFrame, steps: int, counted_anew: set[str]) -> DataFrame:
+    """Add to the touched rows' sizes at every step what the `last` sizes hold beyond those rows."""
+    before = touched.where(F.col("step") == 0).select("sink_table", *[-F.col(name) for name in _COUNTS], F.lit(None))
+    untouched = last.select("sink_table", *_COUNTS, "last_seq").union(before)
+    untouched = untouched.where(~F.col("sink_table").isin(list(counted_anew)))
+    return (
+        touched.unionByName(untouched.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))))
+        .groupBy("step", "sink_table")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("last_seq").alias("last_seq"))
+        .where(F.col("cell_count") > 0)
+    )

@@ -1,9 +1,10 @@
 """Housekeeping that makes the store's tables and columns follow the rules."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.operators.cells import is_tombstone
 from dimloom.operators.rules import RuleSet
 from dimloom.sinks.store import DimensionStore
 from dimloom.workspace import materialize
@@ -22,12 +23,16 @@ def apply_lifecycle(store: DimensionStore, rules: RuleSet) -> None:
     store.purge_dropped()
 
 
-def create_missing_tables(store: DimensionStore, rules: RuleSet) -> None:
-    """Give every current rule its target table, oldest rule first, leaving existing tables as they are."""
-    current = rules.current().select("position", "source_table", "sink_table", "families", "seq")
+def create_missing_tables(store: DimensionStore, rules: RuleSet, all_families: bool = False) -> None:
+    """Give every current rule its target table, leaving existing tables as they are.
+
+    A new table gets the families of its oldest rule or, with `all_families`, of all its rules.
+    """
+    current = sorted(rules.current().select("sink_table", "position", "source_table", "families", "seq").collect())
     with store.altering() as catalog:
-        for rule in sorted(current.collect()):
-            catalog.create_table(rule.sink_table, rule.families, rule.seq)
+        for name, (oldest, *others) in groupby(current, key=lambda rule: rule.sink_table):
+            further = [family for rule in others for family in rule.families] if all_families else []
+            catalog.create_table(name, oldest.families + further, oldest.seq)
 
 
 def drop_unruled_tables(store: DimensionStore, rules: RuleSet) -> None:
@@ -36,6 +41,7 @@ def drop_unruled_tables(store: DimensionStore, rules: RuleSet) -> None:
     with store.altering() as catalog:
         for name in set(catalog.tables.get(store.namespace, ())) - ruled:
             catalog.drop_table(name)
+    store.purge_dropped()
 
 
 def _with_action(cells: DataFrame, rules: RuleSet) -> DataFrame:
@@ -51,6 +57,10 @@ def _with_action(cells: DataFrame, rules: RuleSet) -> DataFrame:
     return cells.join(rules.for_join(wanted), "sink_table", "left").withColumn("action", action).drop(*lists)
 
 
+def _remove_unlisted_cells(store: DimensionStore, rules: RuleSet) -> None:
+    store.remove_cells(lambda cells: _with_action(cells, rules).withColumn("doomed", F.col("action") != "keep"))
+
+
 def prune_to_rules(store: DimensionStore, rules: RuleSet) -> DataFrame:
     """Remove the tables, families and columns that no current rule asks for.
 
@@ -62,6 +72,36 @@ def prune_to_rules(store: DimensionStore, rules: RuleSet) -> DataFrame:
 
     before = materialize(_with_action(cell_counts("cells_before"), rules), "stored_columns")
     drop_unruled_tables(store, rules)
-    store.retain(lambda entries: _with_action(entries, rules).where(is_tombstone() | (F.col("action") == "keep")))
+    _remove_unlisted_cells(store, rules)
     report = before.join(cell_counts("cells_after"), _COLUMN, "left").fillna(0, "cells_after")
     return report.select(*_COLUMN, "action", "cells_before", "cells_after")
+
+
+def maintain(store: DimensionStore, rules: RuleSet, deleted_rows: DataFrame) -> DataFrame:
+    """Drop unruled tables, create missing ones, delete some rows and remove unlisted cells, in that order.
+
+    Returns each table that existed before or exists now, with its `action`, its families, and how many cells it
+    had, lost to either removal and has left. Running it again changes nothing.
+    """
+    table = ["name_space", "table_name"]
+
+    def census(name: str) -> DataFrame:
+        return materialize(store.listing().withColumnRenamed("cell_count", name), name)
+
+    before = census("cells_before").select(*table, "cells_before")
+    drop_unruled_tables(store, rules)
+    create_missing_tables(store, rules, all_families=True)
+    store.delete_rows(deleted_rows)
+    unpruned = census("unpruned").select(*table, "unpruned")
+    _remove_unlisted_cells(store, rules)
+    had, between, has = F.col("cells_before"), F.col("unpruned"), F.col("cells_after")
+    report = census("cells_after").join(unpruned, table).join(before, table, "full")
+    return report.select(
+        *table,
+        F.when(had.isNull(), "created").when(has.isNull(), "dropped").otherwise("kept").alias("action"),
+        F.sort_array(F.array_distinct("families")).alias("families"),
+        had,
+        (had - between).alias("cells_deleted"),
+        (between - has).alias("cells_pruned"),
+        has,
+    ).fillna(0)

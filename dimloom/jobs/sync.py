@@ -17,19 +17,18 @@ _BATCH = "topic"
 
 
 def sync(
-    warehouse: Warehouse, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame, compact: bool = True
+    warehouse: Warehouse, messages: DataFrame, rule_snapshot: DataFrame, rule_messages: DataFrame, compact: bool = False
 ) -> None:
     """Apply the topic to the warehouse, each change under the rule in force at its own position.
 
     Tables are created, dropped and recreated as the rules demand, and unusable input is quarantined.
-    The store may be new or filled; applying the same feeds again changes nothing. With `compact`, it is
-    rewritten for fast reads; without, the changes are appended, which suits a few changes to a large store.
+    Applying the same feeds again changes nothing. A filled store gets the changes as further files, at a cost
+    that doesn't depend on its size, unless `compact` asks to rewrite it for fast reads.
     """
     rules = warehouse.screen_rules(rule_snapshot, rule_messages)
-    with warehouse.store.altering() as catalog:
-        catalog.follow(rules.table_states().collect())
+    warehouse.follow(rules)
     with warehouse.screened(messages, rules, _BATCH) as entries:
-        if compact:
+        if compact or warehouse.store.table.is_new:
             warehouse.store.compact(entries)
         else:
             warehouse.store.merge(entries)

@@ -32,6 +32,16 @@ class Warehouse:
         self.quarantine.add_rules(log, "log")
         return RuleSet.from_log(log, self.config)
 
+    def follow(self, rules: RuleSet, shared_order: bool = True) -> None:
+        """Create, drop and recreate tables as the rules demand."""
+        with self.store.altering() as catalog:
+            catalog.follow(rules.table_states().collect(), shared_order)
+
+    def apply(self, messages: DataFrame, rules: RuleSet, batch: str) -> None:
+        """Merge a stream's batch into the store, and quarantine its unusable messages."""
+        with self.screened(messages, rules, batch) as entries:
+            self.store.merge(entries, batch)
+
     @contextmanager
     def screened(self, messages: DataFrame, rules: RuleSet, batch: str, by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """Quarantine the unusable messages, and hand over the others reduced by `cells.latest`.

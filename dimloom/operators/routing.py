@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.evaluation import evaluate_once
 from dimloom.functions.text import is_filled
-from dimloom.operators.envelopes import once, payload, payload_field
+from dimloom.operators.envelopes import DELETE, mentioning, once, payload, payload_field, valid_changes
 from dimloom.operators.rules import RULE_FIELDS, RuleSet
 
 APPLIED = "applied"
@@ -56,6 +56,12 @@ def route(changes: DataFrame, rules: RuleSet, keys_only: bool = False) -> DataFr
     return apply_rules(changes, rules, keys_only=keys_only).where(F.col("row_key") != "")
 
 
+def deleted_rows(messages: DataFrame, database: str, rules: RuleSet) -> DataFrame:
+    """The `sink_table` and `row_key` of every routed delete in the topic."""
+    changes = valid_changes(mentioning(messages, [DELETE]), database).where(F.col("op") == DELETE)
+    return route(changes, rules, keys_only=True).select("sink_table", "row_key")
+
+
 def unclaimed(changes: DataFrame, rules: RuleSet) -> DataFrame:
     """The valid changes of named tables that have no rule at their position: the facts."""
     return _join_rules(changes.where(F.col("source_table") != ""), rules, "left_anti")

@@ -1,6 +1,8 @@
 """Counting, ranking and joining when one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ DEFAULT_SALTS = 16
 
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 32
+_KEY_STRETCHES = 32
 
 
 def with_salt(rows: DataFrame, salts: int = DEFAULT_SALTS, row_id: str | None = None) -> DataFrame:
@@ -114,15 +117,22 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataF
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that have one of the keys in a cached DataFrame of a single column.
 
-    The keys' range lets the scan skip files, and few enough keys are broadcast, so that picking a
-    micro-batch's rows doesn't shuffle the table.
+    Few keys become a stretch each and many keys a few wide ones, by which the scan of a sorted table skips
+    files and pages. Few enough keys are broadcast, so that picking a micro-batch's rows doesn't shuffle the table.
     """
     (column,) = keys.columns
-    distinct = keys.dropna().distinct()
-    low, high, size = distinct.agg(F.min(column), F.max(column), decoded_bytes(distinct)).first()
-    if size <= BROADCAST_BYTES.get(keys.sparkSession):
-        distinct = F.broadcast(distinct)
-    return table.where(F.col(column).between(low, high)).join(distinct, column, "left_semi")
+    keys = keys.dropna()
+    groups = keys.groupBy(F.pmod(F.hash(column), _KEY_STRETCHES)).agg(F.min(column), F.max(column), decoded_bytes(keys))
+    stretches, total = [], 0
+    for low, high, size in sorted(group[1:] for group in groups.collect()):
+        total += size
+        if stretches and low <= stretches[-1][1]:
+            stretches[-1][1] = max(high, stretches[-1][1])
+        else:
+            stretches.append([low, high])
+    near = reduce(or_, [F.col(column).between(*stretch) for stretch in stretches], F.lit(False))
+    wanted = F.broadcast(keys) if total <= BROADCAST_BYTES.get(keys.sparkSession) else keys.distinct()
+    return table.where(near).join(wanted, column, "left_semi")
 
 
 def lookup(

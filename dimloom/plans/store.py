@@ -1,19 +1,18 @@
-"""Plans that set up a store from existing cells and then look after it."""
+"""Plans that look after the store at `output`. If there is none yet, they set it up from the existing cells."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dimloom.jobs.maintenance import apply_lifecycle, create_missing_tables, drop_unruled_tables, prune_to_rules
+from dimloom.jobs import maintenance
 from dimloom.operators.cells import ADDRESS
-from dimloom.operators.envelopes import DELETE, mentioning, valid_changes
-from dimloom.operators.routing import route
-from dimloom.plans.inputs import Inputs
+from dimloom.operators.routing import deleted_rows
+from dimloom.plans.inputs import Inputs, destination
 from dimloom.sinks.store import DimensionStore
 
 
 def _loaded_store(inputs: Inputs, output: str | None, with_catalog: bool = False) -> DimensionStore:
     store = inputs.warehouse(output).store
-    store.load(inputs.stored(), inputs.dataset.read("stored_tables") if with_catalog else None)
+    if store.table.is_new:
+        store.load(inputs.stored(), inputs.dataset.read("stored_tables") if with_catalog else None)
     return store
 
 
@@ -21,7 +20,7 @@ def dim_table_lifecycle(spark: SparkSession, data_dir: str, output: str | None =
     """Create, drop and recreate tables as rules are read, added, edited and deleted; list what is left."""
     inputs = Inputs(spark, data_dir)
     store = _loaded_store(inputs, output, with_catalog=True)
-    apply_lifecycle(store, inputs.rules)
+    maintenance.apply_lifecycle(store, inputs.rules)
     return store.listing()
 
 
@@ -29,7 +28,7 @@ def tables_after_create(spark: SparkSession, data_dir: str, output: str | None =
     """Create the tables that the current rules need and the store lacks, and list all tables."""
     inputs = Inputs(spark, data_dir)
     store = _loaded_store(inputs, output, with_catalog=True)
-    create_missing_tables(store, inputs.rules)
+    maintenance.create_missing_tables(store, inputs.rules)
     return store.listing()
 
 
@@ -37,21 +36,27 @@ def tables_after_drop(spark: SparkSession, data_dir: str, output: str | None = N
     """Drop the tables that no current rule feeds, and list the others."""
     inputs = Inputs(spark, data_dir)
     store = _loaded_store(inputs, output, with_catalog=True)
-    drop_unruled_tables(store, inputs.rules)
-    store.purge_dropped()
+    maintenance.drop_unruled_tables(store, inputs.rules)
     return store.listing()
 
 
 def store_delete_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Purge every stored row for which the topic holds a delete, and return the remaining cells."""
     inputs = Inputs(spark, data_dir)
-    changes = valid_changes(mentioning(inputs.messages, [DELETE]), inputs.config.database)
     store = _loaded_store(inputs, output)
-    store.delete_rows(route(changes.where(F.col("op") == DELETE), inputs.rules, keys_only=True))
+    store.delete_rows(deleted_rows(inputs.messages, inputs.config.database, inputs.rules))
     return store.cells().select(*ADDRESS, "value", "written_at")
 
 
 def store_prune_to_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the tables, families and columns that no current rule asks for, and report on each column."""
     inputs = Inputs(spark, data_dir)
-    return prune_to_rules(_loaded_store(inputs, output), inputs.rules)
+    return maintenance.prune_to_rules(_loaded_store(inputs, output), inputs.rules)
+
+
+def warehouse_maintain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Open a store by its location, fit its tables and cells to the rules and the topic's deletes, and report."""
+    inputs, output = Inputs(spark, data_dir), destination(spark, output)
+    _loaded_store(inputs, output, with_catalog=True)
+    deletes = deleted_rows(inputs.messages, inputs.config.database, inputs.rules)
+    return maintenance.maintain(inputs.warehouse(output).store, inputs.rules, deletes)

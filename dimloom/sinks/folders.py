@@ -5,7 +5,7 @@ from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from dimloom.files import Location
 from dimloom.functions.text import folder_name
@@ -48,8 +48,12 @@ class BatchFolders:
         if earlier_attempt := self._root.paths(f"{FOLDER}=*/batch={batch}"):
             written = self._scan(earlier_attempt).select(F.struct(*self._key).alias("_written"))
             rows = rows.join(written, F.struct(*self._key) == F.col("_written"), "left_anti")
-        labels = {FOLDER: folder_name(F.col(self._folder_by)), "batch": F.lit(batch)}
-        writer = rows.select(*self._schema.names).withColumns(labels).write.mode("append").partitionBy(*labels)
+        value = F.col(self._folder_by)
+        is_day = isinstance(self._schema[self._folder_by].dataType, DateType)
+        labels = {FOLDER: value.cast("string") if is_day else folder_name(value), "batch": F.lit(batch)}
+        # Rebalancing gathers a small folder's rows into one file, and splits a large one's.
+        gathered = rows.select(*self._schema.names).hint("rebalance", self._folder_by)
+        writer = gathered.withColumns(labels).write.mode("append").partitionBy(*labels)
         # With an attempt number of its own, this write cannot publish the task files of a crashed one.
         writer.option("mapreduce.job.application.attempt.id", randbits(30)).parquet(self._root.path)
 

@@ -11,10 +11,6 @@ from dimloom.sources.schemas import CHANGE_MESSAGES, SOURCE_ROWS
 class Rejects(BatchFolders):
     """The rejects of one kind of input."""
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        # Rejects are a trickle from every task; gathering them avoids a tiny file per task.
-        super().append(rows.hint("rebalance", "reason"), batch)
-
     def read(self) -> DataFrame:
         """Each reject once, also if its copies came in different batches."""
         return super().read().dropDuplicates(list(self._key))

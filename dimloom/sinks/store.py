@@ -1,8 +1,10 @@
 """The dimension store: keyed tables of sparse cells, and their catalog.
 
-Each table has its own Parquet folder, sorted by row key; recent merges wait beside those until they
-are compacted. The files hold the entries described in `operators.cells`, tombstones included, because
-only those keep a late change from reviving a row.
+Each table has its own Parquet folders, whose files are sorted ranges of row keys. A merge adds files, and a
+delete, prune or drop replaces only those that it affects.
+
+The files hold the entries described in `operators.cells`, tombstones included, because only those keep a
+late change from reviving a row.
 """
 
 import logging
@@ -12,7 +14,7 @@ from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -89,6 +91,10 @@ class Catalog:
             if state.families and state.reset_seq == self.resets.get(name):
                 self.create_table(name, state.families, state.created_seq)
 
+    def stored(self) -> dict:
+        """The catalog as a property of the store's table."""
+        return {key: value for key, value in asdict(self).items() if key not in ("namespace", "version")}
+
     def waive_resets(self, states: Iterable[Row]) -> None:
         """Count the resets in `RuleSet.table_states` as done, so that `follow` never carries them out."""
         self.resets |= {state.sink_table: state.reset_seq for state in states if state.reset_seq is not None}
@@ -113,8 +119,7 @@ class DimensionStore:
         catalog = self.catalog()
         yield catalog
         if catalog != self.catalog():
-            stored = {key: value for key, value in asdict(catalog).items() if key not in ("namespace", "version")}
-            self.table.publish(catalog=stored)
+            self.table.publish(catalog=catalog.stored())
 
     def listing(self) -> DataFrame:
         """One row per table, with its families, the position of the rule that created it and its size."""
@@ -130,17 +135,16 @@ class DimensionStore:
 
     def entries(self, tables: Collection[str] | None = None) -> DataFrame:
         """The unsettled entries of the tables, a few per address at most."""
-        return self._without_dropped(self.table.scan(tables))
-
-    def cells(self, tables: Collection[str] | None = None, row_keys: DataFrame | None = None) -> DataFrame:
-        """The live cells, optionally of some tables and of the keys in a DataFrame of one column.
+        return self.table.scan(tables).where(self._outlives_drops())
 
-        A synced cell has the `seq` of its last write, a loaded one its `written_at`.
-        """
+    def settled_entries(self, tables: Collection[str] | None = None, row_keys: DataFrame | None = None) -> DataFrame:
+        """The live cells and last tombstones, optionally of some tables and of the keys in a one-column DataFrame."""
         entries = self.entries(tables)
-        if row_keys is not None:
-            entries = matching(entries, row_keys.toDF("row_key"))
-        return live_cells(self.table.settled(entries))
+        return self.table.settled(entries if row_keys is None else matching(entries, row_keys.toDF("row_key")))
+
+    def cells(self, tables: Collection[str] | None = None, row_keys: DataFrame | None = None) -> DataFrame:
+        """The live cells. A synced one has the `seq` of its last write, a loaded one its `written_at`."""
+        return live_cells(self.settled_entries(tables, row_keys))
 
     def get(self, table: str, row_key: str) -> DataFrame:
         """One row's cells. Other tables' folders are not opened, and the files' statistics locate the key."""
@@ -164,9 +168,9 @@ class DimensionStore:
         listed = cells.where(F.col("sink_table").isin(*catalog.tables.get(self.namespace, ())))
         self.table.replace(listed.withColumn("seq", F.lit(LOG_START)))
 
-    def merge(self, entries: DataFrame, batch: str | None = None) -> None:
+    def merge(self, entries: DataFrame, batch: str | None = None, **properties: object) -> None:
         """Upsert and delete by appending a result of `cells.latest`; no stored cell is read."""
-        self.table.append(self.as_stored(entries), batch)
+        self.table.append(_as_stored(entries), batch, **properties)
 
     def compact(self, entries: DataFrame | None = None) -> None:
         """Rewrite the store, merging in further entries if given, so that reading is a plain scan.
@@ -175,38 +179,52 @@ class DimensionStore:
         """
         combined = self.entries().drop(VERSION)
         if entries is not None:
-            combined = combined.unionByName(self.as_stored(entries))
+            combined = combined.unionByName(_as_stored(entries))
         self.table.replace(settle(combined.repartitionByRange(*ROW)))
         self.table.vacuum()
 
-    def retain(self, keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the store with only the settled entries that `keep` lets through."""
-        self.table.replace(keep(self.table.settled(self.entries())))
-        self.table.vacuum()
+    def remove_cells(self, mark: Callable[[DataFrame], DataFrame], tables: Collection[str] | None = None) -> None:
+        """Rewrite the files that hold cells, of any age, to which `mark` adds a true `doomed`. Tombstones stay."""
+        self.table.remove(lambda rows: mark(rows).withColumn("doomed", F.col("doomed") & ~is_tombstone()), tables)
+
+    def create_table(self, name: str, families: Sequence[str]) -> None:
+        with self.altering() as catalog:
+            catalog.create_table(name, families)
+
+    def drop_table(self, name: str) -> None:
+        """Drop a table, if it exists, with its files."""
+        with self.altering() as catalog:
+            if name in catalog.tables.get(self.namespace, ()):
+                catalog.drop_table(name)
+        self.purge_dropped()
 
     def purge_dropped(self) -> None:
-        """Remove dropped tables' data from the files now. A drop itself only hides it until a compaction."""
+        """Let go of the files of tables that the catalog has dropped, which until now were only hidden."""
         catalog = self.catalog()
-        if catalog.min_seq or catalog.min_version:
-            self.retain(lambda entries: entries)
+        if dropped := {*catalog.min_seq, *catalog.min_version}:
+            self.table.remove(lambda rows: rows.withColumn("doomed", ~self._outlives_drops()), dropped)
 
     def delete_rows(self, keys: DataFrame) -> None:
         """Remove whole rows by `sink_table` and `row_key`. Unknown and repeated keys are no error."""
-        doomed = keys.select(F.col("sink_table").alias("_table"), F.col("row_key").alias("_key")).distinct()
-        doomed = broadcast_if_small(materialize(doomed, "deleted_rows"))
-        in_row = (F.col("row_key") == F.col("_key")) & (F.col("sink_table") == F.col("_table"))
-        self.retain(lambda entries: entries.join(doomed, in_row & ~is_tombstone(), "left_anti"))
-
-    @staticmethod
-    def as_stored(entries: DataFrame) -> DataFrame:
-        """Entries from changes in the schema of the store's files."""
-        return entries.withColumn("written_at", F.lit(None).cast("timestamp"))
+        doomed = materialize(keys.select(*ROW).dropna().distinct().withColumn("doomed", F.lit(True)), "deleted_rows")
+        tables, low, high = doomed.agg(F.collect_set("sink_table"), F.min("row_key"), F.max("row_key")).first()
+        doomed = broadcast_if_small(doomed)
+        # The range changes nothing, but lets the search for the rows skip files.
+        marked = F.col("doomed") & F.col("row_key").between(low, high)
+        self.remove_cells(lambda rows: rows.join(doomed, list(ROW), "left").withColumn("doomed", marked), tables)
 
     def _settle(self, scanned: DataFrame) -> DataFrame:
-        return settle(self._without_dropped(scanned))
+        return settle(scanned.where(self._outlives_drops()))
 
-    def _without_dropped(self, scanned: DataFrame) -> DataFrame:
+    def _outlives_drops(self) -> Column:
         catalog = self.catalog()
-        for column, floors in (("seq", catalog.min_seq), (VERSION, catalog.min_version)):
-            scanned = scanned.where(F.col(column) >= F.coalesce(mapped(F.col("sink_table"), floors), F.lit(LOG_START)))
-        return scanned
+        min_seq, min_version = (
+            F.coalesce(mapped(F.col("sink_table"), floors), F.lit(LOG_START))
+            for floors in (catalog.min_seq, catalog.min_version)
+        )
+        return (F.col("seq") >= min_seq) & (F.col(VERSION) >= min_version)
+
+
+def _as_stored(entries: DataFrame) -> DataFrame:
+    """Entries from changes in the schema of the store's files."""
+    return entries.withColumn("written_at", F.lit(None).cast("timestamp"))

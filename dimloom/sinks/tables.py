@@ -4,17 +4,21 @@ Plain Parquet has no MERGE, and cannot be overwritten while it is read. So each
 folder, and a small numbered JSON file, written last, lists the folders that make up the table. A
 write costs as much as its own rows; readers combine the folders, and compaction keeps those few.
 
+A file is a bucket: a sorted range of keys of a bounded size. Parquet's own statistics lead a lookup to the
+right file and page, and removing rows rewrites only the files that hold them.
+
 A table has one writer at a time. A handle sees the table as of its opening, plus its own writes.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimloom.config import FILE_ROWS
 from dimloom.files import Location, unique_name
 from dimloom.functions.text import folder_name
 from dimloom.sinks.folders import FOLDER, as_struct, no_rows
@@ -24,14 +28,18 @@ VERSION = "_version"
 # The fewest folders that are worth a compaction.
 MERGE_WIDTH = 8
 
-_UNSPLIT = "-all-"
+_FILE = "_file"
+_PAGE_ROWS = 1000
+# The folders and versions that this process has written. Nothing else is ever removed.
+_MADE_HERE: set[str] = set()
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a table: its folders, oldest first, with their bytes, and the last batch appended."""
+    """One version of a table: its folders, oldest first, with their bytes, less the files `superseded` in them."""
 
     folders: dict[str, int] = field(default_factory=dict)
+    superseded: list[str] = field(default_factory=list)
     settled: bool = True
     batch: str | None = None
     properties: dict = field(default_factory=dict)
@@ -41,8 +49,8 @@ class VersionedTable:
     """Rows in immutable folders; `settle` says how rows of different writes combine.
 
     `settle` must give the same result however its input is grouped, as a maximum or a sum does.
-    Files are sorted by `keys`. `folder_by` gives each value of the first key its own subfolder, except in
-    appended rows, which are too few to be split further until they are compacted.
+    Files are sorted by `keys`, so the first should be the one by which rows are looked up. `folder_by` gives
+    each value of a column its own subfolder.
     """
 
     def __init__(
@@ -60,7 +68,6 @@ class VersionedTable:
         self._settle = settle
         self._keys = keys
         self._folder_by = folder_by
-        self._own_paths: set[str] = set()
         self.version = self._latest_version()
         stored = json.loads((self._root / self._manifest_name()).read_text()) if self.version else {}
         self._manifest = _Manifest(**stored)
@@ -75,18 +82,13 @@ class VersionedTable:
         """Whether no write of rows has been published yet."""
         return not self._manifest.folders
 
-    def scan(
-        self, only: Collection[str] | None = None, folders: Sequence[str] | None = None, with_part: bool = False
-    ) -> DataFrame:
+    def holds(self, batch: str | None) -> bool:
+        """Whether a stream's batch was appended already. Only the last one is ever redelivered."""
+        return batch is not None and batch == self._manifest.batch
+
+    def scan(self, only: Collection[str] | None = None) -> DataFrame:
         """The rows as written, with `VERSION`; `only` narrows them to some values of `folder_by`."""
-        paths = [f"{self._root.path}/{folder}" for folder in (self._manifest.folders if folders is None else folders)]
-        schema = StructType([*self._schema, *as_struct(f"{VERSION} bigint, commit string, part int, {FOLDER} string")])
-        reader = self._spark.read.schema(schema).option("basePath", f"{self._root.path}/data")
-        rows = reader.parquet(*paths) if paths else no_rows(self._spark, schema)
-        if only is not None:
-            in_folders = F.col(FOLDER).isin(_UNSPLIT, *[folder_name(F.lit(value)) for value in only])
-            rows = rows.where(in_folders & F.col(self._folder_by).isin(*only))
-        return rows.select(*self._schema.names, VERSION, *(["part"] if with_part else []))
+        return self._scan(only).drop(_FILE)
 
     def settled(self, scanned: DataFrame) -> DataFrame:
         """Combine scanned rows, unless the table is known to need no combining."""
@@ -95,30 +97,50 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.settled(self.scan())
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. A stream redelivers only its last batch, which is recognised by its label and skipped."""
-        if batch is not None and batch == self._manifest.batch:
+    def append(self, rows: DataFrame, batch: str | None = None, **properties: object) -> None:
+        """Add rows and change properties in one step, unless the table `holds` the batch."""
+        if self.holds(batch):
             return
-        folders = self._manifest.folders | self._write(rows, split=False)
-        self._commit(folders=folders, settled=False, batch=batch or self._manifest.batch)
-        self.compact_if_needed()
-
-    def replace(self, rows: DataFrame) -> None:
+        # Gathering each folder's rows avoids a tiny file per folder and task.
+        gathered = rows.hint("rebalance", self._folder_by) if self._folder_by else rows
+        folders = self._manifest.folders | self._write(self._stamped(gathered))
+        batch = batch or self._manifest.batch
+        self._commit(folders=folders, settled=False, batch=batch, properties=self.properties | properties)
+        self._compact_if_needed()
+
+    def replace(self, rows: DataFrame, **properties: object) -> None:
         """Make settled rows, which may be derived from this table, its whole content."""
-        self._commit(folders=self._write(rows), settled=True)
-
-    def stage_parts(self, rows: DataFrame) -> dict[int, str]:
-        """Write one unpublished folder for each number in column `part`, all in one job."""
-        commit = self._new_commit()
-        self._save(rows, commit, ["part"], split=False)
-        return {int(name.removeprefix("part=")): f"{commit}/{name}" for name in self._root.names(f"{commit}/part=*")}
+        self._commit(folders=self._write(self._stamped(rows)), settled=True, properties=self.properties | properties)
+
+    def publish(self, **properties: object) -> None:
+        self._commit(properties=self.properties | properties)
+
+    def remove(self, mark: Callable[[DataFrame], DataFrame], only: Collection[str] | None = None) -> None:
+        """Take out the scanned rows to which `mark` adds a true `doomed`. Other files are left as they are."""
+        files = [name for (name,) in mark(self._scan(only)).where("doomed").select(_FILE).distinct().collect()]
+        if files:
+            rest = mark(self._scan().where(F.col(_FILE).isin(files))).where(~F.col("doomed").eqNullSafe(True))
+            rewritten = {} if rest.isEmpty() else self._write(rest)
+            self._commit(folders=self._manifest.folders | rewritten, superseded=[*self._manifest.superseded, *files])
+        self.vacuum()
 
-    def publish(self, staged: str | None = None, **properties: object) -> None:
-        """Add a staged folder and change properties in one step."""
-        added = {"folders": self._manifest.folders | self._sized(staged), "settled": False} if staged else {}
-        self._commit(properties={**self.properties, **properties}, **added)
+    def obsolete_paths(self) -> list[str]:
+        """The files and folders that the table no longer reads, for a retention job to remove."""
+        present = {f"data/{name}" for name in self._root.names("data/commit=*")}
+        present |= {f"versions/{name}" for name in self._root.names("versions/*.json")}
+        present |= {name for name in self._manifest.superseded if (self._root / name).exists()}
+        in_use = {self._manifest_name(), *map(_write_of, self._manifest.folders)}
+        return [f"{self._root.path}/{name}" for name in sorted(present - in_use)]
 
-    def compact_if_needed(self) -> None:
+    def vacuum(self) -> None:
+        """Remove the `obsolete_paths` that this process wrote, through whichever handle."""
+        self._check_sole_writer()
+        for path in self.obsolete_paths():
+            if f"{self._root.path}/{_write_of(path.removeprefix(f'{self._root.path}/'))}" in _MADE_HERE:
+                Location(self._spark, path).remove()
+                _MADE_HERE.discard(path)
+
+    def _compact_if_needed(self) -> None:
         """Merge a folder with all newer ones once those are many and together at least as large.
 
         Sizes then halve from old to new, so the number of folders, and the number of times that a row
@@ -131,23 +153,36 @@ class VersionedTable:
             return
         # Readers have had the whole time since the last compaction to leave the folders it replaced.
         self.vacuum()
-        merged = self._write(self._settle(self.scan(folders=names[first:]).repartitionByRange(*self._keys)))
-        self._commit(folders=dict(zip(names[:first], sizes[:first], strict=True)) | merged, settled=first == 0)
-
-    def vacuum(self) -> None:
-        """Remove what this handle wrote and the table no longer lists; see also `obsolete_paths`."""
-        for name in self._own_paths - self._paths_in_use():
-            (self._root / name).remove()
-        self._own_paths &= self._paths_in_use()
-
-    def obsolete_paths(self) -> list[str]:
-        """All unlisted folders and old versions, for a retention job: earlier runs' files are never removed."""
-        present = {f"data/{name}" for name in self._root.names("data/commit=*")}
-        present |= {f"versions/{name}" for name in self._root.names("versions/*.json")}
-        return [f"{self._root.path}/{name}" for name in sorted(present - self._paths_in_use())]
-
-    def _paths_in_use(self) -> set[str]:
-        return {self._manifest_name(), *(folder.rpartition("/")[0] for folder in self._manifest.folders)}
+        rows = self._settle(self._scan(folders=names[first:]).drop(_FILE).repartitionByRange(*self._keys))
+        kept = dict(zip(names[:first], sizes[:first], strict=True))
+        self._commit(folders=kept | self._write(self._stamped(rows)), settled=first == 0)
+
+    def _scan(self, only: Collection[str] | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        paths = [f"{self._root.path}/{folder}" for folder in folders or self._manifest.folders]
+        if not paths:
+            return no_rows(self._spark, StructType([*self._schema, *as_struct(f"{VERSION} bigint, {_FILE} string")]))
+        schema = StructType([*self._schema, *as_struct(f"{VERSION} bigint, commit string, {FOLDER} string")])
+        reader = self._spark.read.schema(schema).options(basePath=f"{self._root.path}/data", pathGlobFilter="part-*")
+        rows = reader.parquet(*paths).withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -4))
+        if self._manifest.superseded:
+            rows = rows.where(~F.col(_FILE).isin(self._manifest.superseded))
+        if only is not None:
+            in_folders = F.col(FOLDER).isin([folder_name(F.lit(value)) for value in only])
+            rows = rows.where(in_folders & F.col(self._folder_by).isin(list(only)))
+        return rows.select(*self._schema.names, VERSION, _FILE)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(VERSION, F.lit(self.version + 1).cast("bigint"))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = unique_name(f"data/commit={self.version + 1}")
+        _MADE_HERE.add(f"{self._root.path}/{folder}")
+        label = folder_name(F.col(self._folder_by)) if self._folder_by else F.lit("all")
+        labelled = rows.select(*self._schema.names, VERSION, label.alias(FOLDER))
+        writer = labelled.sortWithinPartitions(FOLDER, *self._keys).write.partitionBy(FOLDER)
+        sizes = {"maxRecordsPerFile": FILE_ROWS.get(self._spark), "parquet.page.row.count.limit": _PAGE_ROWS}
+        writer.options(**sizes).parquet(f"{self._root.path}/{folder}")
+        return {folder: (self._root / folder).size()}
 
     def _latest_version(self) -> int:
         return max((int(name.removesuffix(".json")) for name in self._root.names("versions/*.json")), default=0)
@@ -155,51 +190,54 @@ class VersionedTable:
     def _manifest_name(self, ahead: int = 0) -> str:
         return f"versions/{self.version + ahead:012d}.json"
 
-    def _new_commit(self) -> str:
-        commit = unique_name(f"data/commit={self.version + 1}")
-        self._own_paths.add(commit)
-        return commit
-
-    def _sized(self, folder: str) -> dict[str, int]:
-        return {folder: (self._root / folder).size()}
-
-    def _write(self, rows: DataFrame, split: bool = True) -> dict[str, int]:
-        folder = f"{self._new_commit()}/part=0"
-        self._save(rows, folder, [], split)
-        return self._sized(folder)
-
-    def _save(self, rows: DataFrame, folder: str, parts: list[str], split: bool) -> None:
-        rows = rows.select(*self._schema.names, *parts, F.lit(self.version + 1).cast("bigint").alias(VERSION))
-        label = folder_name(F.col(self._folder_by)) if split and self._folder_by else F.lit(_UNSPLIT)
-        ordered = rows.withColumn(FOLDER, label).sortWithinPartitions(*parts, FOLDER, *self._keys)
-        ordered.write.partitionBy(*parts, FOLDER).parquet(f"{self._root.path}/{folder}")
-
-    def _commit(self, **changes: object) -> None:
+    def _check_sole_writer(self) -> None:
         if self._latest_version() != self.version:
             raise RuntimeError(f"another writer has changed {self._root.path}")
-        manifest, name = replace(self._manifest, **changes), self._manifest_name(ahead=1)
-        (self._root / name).create_text(json.dumps(asdict(manifest)))
-        self._own_paths.add(name)
+
+    def _commit(self, **changes: object) -> None:
+        self._check_sole_writer()
+        manifest, target = replace(self._manifest, **changes), self._root / self._manifest_name(ahead=1)
+        superseded = [name for name in manifest.superseded if _write_of(name) in manifest.folders]
+        manifest = replace(manifest, superseded=superseded)
+        target.create_text(json.dumps(asdict(manifest)))
+        _MADE_HERE.add(target.path)
         self._manifest, self.version = manifest, self.version + 1
 
 
-def keyed_table(
-    spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], prefer: Sequence[Column] = ()
-) -> VersionedTable:
-    """A table with one row per key: the first in the order `prefer`, and among equals the newest."""
+def _write_of(name: str) -> str:
+    """The data folder or version file that a path below the table belongs to."""
+    return "/".join(name.split("/")[:2])
 
-    def settle(rows: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*prefer, F.desc(VERSION)))
-        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
-    return VersionedTable(spark, path, schema, settle, keys)
+def first_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
+    """One scanned row per key: the first in the order `prefer`, and among equals the newest."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*prefer, F.desc(VERSION)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def totals_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> VersionedTable:
-    """A table with one row per key, in which every other column is the sum of all that was appended."""
-    measures = [column for column in as_struct(schema) if column.name not in keys]
+def keyed_table(
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    keys: Sequence[str],
+    prefer: Sequence[Column] = (),
+    folder_by: str | None = None,
+) -> VersionedTable:
+    """A table that keeps the `first_per_key`."""
+    return VersionedTable(spark, path, schema, lambda rows: first_per_key(rows, keys, prefer), keys, folder_by)
 
-    def settle(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures])
 
-    return VersionedTable(spark, path, schema, settle, keys)
+def totals_table(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    keys: Sequence[str],
+    extremes: Mapping[str, Callable[[str], Column]] | None = None,
+) -> VersionedTable:
+    """A table with one row per key. Every other column is summed, unless `extremes` maps it to `min` or `max`."""
+    measures = [
+        (extremes or {}).get(column.name, F.sum)(column.name).cast(column.dataType).alias(column.name)
+        for column in as_struct(schema)
+        if column.name not in keys
+    ]
+    return VersionedTable(spark, path, schema, lambda rows: rows.groupBy(*keys).agg(*measures), keys)

@@ -4,108 +4,38 @@ Jobs that depend on how deliveries interleave get the recording in several parts
 files directly. Checkpoints are kept below `output`, so running a plan again resumes it.
 """
 
-from collections.abc import Iterable
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.jobs.sync import sync
 from dimloom.plans.inputs import CELL_COLUMNS, Inputs, destination
-from dimloom.sinks.store import DimensionStore
+from dimloom.plans.rehearsal import PARTS, arrival_cuts, on_delivery, play, recorded_feeds, sources, to_the_end
 from dimloom.sinks.tables import keyed_table
-from dimloom.sources.positions import START_MODES, StartPosition
+from dimloom.sources.feeds import Feeds
+from dimloom.sources.positions import START_MODES, StartPosition, with_commits
 from dimloom.sources.replay import RecordedFeeds, Recording, even_cuts, part_number
+from dimloom.streaming.catch_up import GroupCatchUp
 from dimloom.streaming.dimensions import start_sync
 from dimloom.streaming.forwarding import Archive, FactChanges, RoutedRecords
-from dimloom.streaming.joined_tables import OrderLines, ProductBrands
+from dimloom.streaming.ingest import Ingest
+from dimloom.streaming.joined_tables import BusinessEvents, OrderLines, ProductBrands
 from dimloom.streaming.monitors import ChangeRates, Consumption, Resends
 from dimloom.streaming.rule_feed import CURRENT_RULES, RuleFeed, start_rule_state
-from dimloom.streaming.runner import RunningJob, StreamOptions, run_with_restarts
+from dimloom.streaming.runner import RESTART_PERIOD_SECONDS, run_with_restarts
 from dimloom.streaming.sales import HourlySales, RegionCounts
 from dimloom.workspace import scratch_path
 
-_PARTS = 3
-_STOPPED_AT = datetime(2024, 3, 18, tzinfo=UTC)
 _SUBSCRIBED_AT = datetime(2024, 3, 25, tzinfo=UTC)
 
 
-def _to_the_end(spark: SparkSession, output: str) -> StreamOptions:
-    """Work through what is there, with one state store per core, and stop."""
-    cores = spark.sparkContext.defaultParallelism
-    return StreamOptions(f"{output}/checkpoint", interval=None, rule_interval="0 seconds", state_partitions=cores)
-
-
-def _on_delivery(spark: SparkSession, output: str) -> StreamOptions:
-    """Keep running, and start a batch as soon as something is delivered."""
-    return replace(_to_the_end(spark, output), interval="0 seconds")
-
-
-def _arrival_cuts(messages: DataFrame, parts: int = _PARTS) -> list[int]:
-    return even_cuts(messages, F.unix_micros("arrived_at"), parts)
-
-
-def _recorded_feeds(inputs: Inputs) -> RecordedFeeds:
-    return RecordedFeeds(inputs.messages, inputs.rule_messages, _arrival_cuts(inputs.messages))
-
-
-def _sources(inputs: Inputs, feeds: RecordedFeeds) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return feeds.changes.stream(), inputs.rule_snapshot, feeds.rules.stream()
-
-
-def _play(job: RunningJob, recording: RecordedFeeds | Recording, parts: Iterable[int]) -> None:
-    """Deliver the parts one by one, each once the job has dealt with the one before; then stop the job."""
-    with job:
-        for part in parts:
-            recording.deliver(part)
-            job.drain()
-        # A restarted job may have work left although all parts were delivered.
-        job.drain()
-
-
-def _final_cells(store: DimensionStore) -> DataFrame:
-    """Fold the last batches into each table's own folder, now that no more will come, and read those."""
-    store.compact()
-    return store.cells().select(*CELL_COLUMNS)
-
-
 def dim_sync_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the dimension tables in step with the topic while rules are edited, and return their cells."""
     inputs = Inputs(spark, data_dir)
-    warehouse, feeds = inputs.warehouse(output), _recorded_feeds(inputs)
-    _play(start_sync(warehouse, *_sources(inputs, feeds), _on_delivery(spark, warehouse.path)), feeds, feeds.parts)
-    return _final_cells(warehouse.store)
-
-
-def dim_sync_restart(
-    spark: SparkSession, data_dir: str, output: str | None = None, stopped_at: datetime = _STOPPED_AT
-) -> DataFrame:
-    """A recovery drill: crash the streaming sync between writing a batch and committing it, then resume.
-
-    The first run gets what arrived before `stopped_at`. The second shares only the checkpoint and the
-    output with it, so Spark delivers the uncommitted batch again. Returns the final cells; `first_run`
-    tells whether a cell's last write arrived before the stop.
-    """
-    inputs, output = Inputs(spark, data_dir), destination(spark, output)
-    early = inputs.messages.where(F.col("arrived_at") < stopped_at)
-    early_cuts = _arrival_cuts(early, _PARTS - 1)
-    feeds = RecordedFeeds(inputs.messages, inputs.rule_messages, [*early_cuts, round(stopped_at.timestamp() * 1e6)])
-    undelivered = iter(feeds.parts)
-
-    def crash_at_the_stop(entries: DataFrame | None) -> None:
-        if entries is not None and feeds.last_delivered == len(early_cuts):
-            raise InterruptedError("recovery drill: stopping before the batch is committed")
-
-    def run() -> None:
-        hook = crash_at_the_stop if feeds.last_delivered is None else None
-        options = _on_delivery(spark, output)
-        job = start_sync(inputs.warehouse(output), *_sources(inputs, feeds), options, after_write=hook)
-        _play(job, feeds, undelivered)
-
-    run_with_restarts(run)
-    first_run = early.select("seq").distinct().withColumn("first_run", F.lit(True))
-    cells = _final_cells(inputs.warehouse(output).store)
-    return cells.join(first_run, "seq", "left").fillna(False).select(*CELL_COLUMNS, "first_run")
+    warehouse, feeds = inputs.warehouse(output), recorded_feeds(inputs)
+    play(start_sync(warehouse, *sources(inputs, feeds), on_delivery(spark, warehouse.path)), feeds, feeds.parts)
+    return warehouse.store.cells().select(*CELL_COLUMNS)
 
 
 def dim_sync_live_feeds(
@@ -117,32 +47,71 @@ def dim_sync_live_feeds(
     is routed by whichever rules have arrived.
     """
     inputs = Inputs(spark, data_dir)
-    cuts = _arrival_cuts(inputs.messages.where(F.col("arrived_at") >= subscribed_at))
+    cuts = arrival_cuts(inputs.messages.where(F.col("arrived_at") >= subscribed_at))
     rule_time = F.try_multiply(F.get_json_object("value", "$.ts_ms").try_cast("bigint"), F.lit(1000))
     warehouse, feeds = inputs.warehouse(output), RecordedFeeds(inputs.messages, inputs.rule_messages, cuts, rule_time)
-    options, start = _on_delivery(spark, warehouse.path), StartPosition("latest", subscribed_at=subscribed_at)
-    with start_sync(warehouse, *_sources(inputs, feeds), options, start=start, shared_order=False) as job:
+    options, start = on_delivery(spark, warehouse.path), StartPosition("latest", subscribed_at=subscribed_at)
+    with start_sync(warehouse, *sources(inputs, feeds), options, start=start, shared_order=False) as job:
         for part in feeds.parts:
             for feed in (feeds.rules, feeds.changes):
                 feed.deliver(part)
                 job.drain()
-    return _final_cells(warehouse.store)
+    return warehouse.store.cells().select(*CELL_COLUMNS)
+
+
+def warehouse_ingest_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Feed all layers of a warehouse from one stream, with a stop before the last part, and list what they hold."""
+    inputs, output = Inputs(spark, data_dir), destination(spark, output)
+    feeds, store = recorded_feeds(inputs), inputs.warehouse(output).store
+    if store.table.is_new:
+        store.load(inputs.stored())
+    for parts in (feeds.parts[:-1], feeds.parts[-1:]):
+        layers = Ingest(inputs.warehouse(output))
+        play(layers.start(*sources(inputs, feeds), on_delivery(spark, output)), feeds, parts)
+    return layers.inventory(layers.publish_wide())
+
+
+def consumer_group_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    group: str = "dim_sync",
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Stream a consumer group's backlog into a store that is synced up to its commits, and report the progress."""
+    inputs, output = Inputs(spark, data_dir), destination(spark, output)
+    dataset, warehouse = inputs.dataset, inputs.warehouse(output)
+    offsets = dataset.read("consumer_offsets")
+    if warehouse.store.table.is_new:
+        warehouse.store.load(inputs.stored())
+    if warehouse.store.table.properties.get("synced_for") != group:
+        consumed = with_commits(inputs.messages, offsets, group).where(F.col("msg_offset") < F.col("committed_offset"))
+        sync(warehouse, consumed, inputs.rule_snapshot, inputs.rule_messages)
+        warehouse.store.table.publish(synced_for=group)
+    tables = [dataset.pattern(name) for name in ("change_messages", "rule_snapshot", "rule_messages")]
+
+    def run() -> None:
+        job = GroupCatchUp(inputs.warehouse(output), group, offsets)
+        job.start(Feeds(*tables, batch_bytes=batch_bytes), to_the_end(spark, output)).wait()
+
+    run_with_restarts(run, period_seconds=RESTART_PERIOD_SECONDS)
+    return GroupCatchUp(inputs.warehouse(output), group, offsets).progress()
 
 
 def dim_sku_denormalized_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a joined product and brand table current, so that a change to a brand reaches all its products."""
     inputs = Inputs(spark, data_dir)
-    warehouse, feeds = inputs.warehouse(output), _recorded_feeds(inputs)
+    warehouse, feeds = inputs.warehouse(output), recorded_feeds(inputs)
     joined = ProductBrands(spark, f"{warehouse.path}/product_brands", warehouse.store)
-    options = _on_delivery(spark, warehouse.path)
-    _play(start_sync(warehouse, *_sources(inputs, feeds), options, after_write=joined.refresh), feeds, feeds.parts)
+    options = on_delivery(spark, warehouse.path)
+    play(start_sync(warehouse, *sources(inputs, feeds), options, after_write=joined.refresh), feeds, feeds.parts)
     return joined.read()
 
 
 def _forward(inputs: Inputs, sink: RoutedRecords | FactChanges, output: str, echo: bool = False) -> DataFrame:
-    feeds = _recorded_feeds(inputs)
+    feeds = recorded_feeds(inputs)
     rule_feed = RuleFeed(inputs.rule_snapshot, feeds.rules.stream(), output, inputs.config, echo)
-    _play(sink.start(feeds.changes.stream(), rule_feed, _on_delivery(inputs.spark, output)), feeds, feeds.parts)
+    play(sink.start(feeds.changes.stream(), rule_feed, on_delivery(inputs.spark, output)), feeds, feeds.parts)
     return sink.read()
 
 
@@ -163,7 +132,7 @@ def rule_state_stream(spark: SparkSession, data_dir: str, output: str | None = N
     inputs, output = Inputs(spark, data_dir), destination(spark, output)
     feed = RuleFeed(inputs.rule_snapshot, inputs.dataset.stream("rule_messages"), output, inputs.config)
     table = keyed_table(spark, f"{output}/current_rules", CURRENT_RULES, ["source_table"])
-    start_rule_state(feed, table, _to_the_end(spark, output)).wait()
+    start_rule_state(feed, table, to_the_end(spark, output)).wait()
     return table.read()
 
 
@@ -171,7 +140,7 @@ def change_stream_land(spark: SparkSession, data_dir: str, output: str | None =
     """Decode the topic and archive each message once, by day of arrival, for replays."""
     inputs, output = Inputs(spark, data_dir), destination(spark, output)
     archive = Archive(spark, f"{output}/archive")
-    archive.start(inputs.dataset.stream("change_messages"), _to_the_end(spark, output)).wait()
+    archive.start(inputs.dataset.stream("change_messages"), to_the_end(spark, output)).wait()
     return archive.read()
 
 
@@ -187,13 +156,15 @@ def change_start_positions(
     dataset, output = Inputs(spark, data_dir).dataset, destination(spark, output)
     changes, offsets = dataset.stream("change_messages"), dataset.read("consumer_offsets")
     consumption = Consumption(spark, f"{output}/offsets")
-    consumption.start(changes, offsets, group, modes, _to_the_end(spark, output), subscribed_at).wait()
+    consumption.start(changes, offsets, group, modes, to_the_end(spark, output), subscribed_at).wait()
     return consumption.read()
 
 
-def _follow_topic(inputs: Inputs, kind: type[ChangeRates | Resends | OrderLines], output: str | None) -> DataFrame:
+def _follow_topic(
+    inputs: Inputs, kind: type[ChangeRates | Resends | OrderLines | BusinessEvents], output: str | None
+) -> DataFrame:
     output = destination(inputs.spark, output)
-    table, options = kind(inputs.spark, f"{output}/table"), _to_the_end(inputs.spark, output)
+    table, options = kind(inputs.spark, f"{output}/table"), to_the_end(inputs.spark, output)
     table.start(inputs.dataset.stream("change_messages"), inputs.config.database, options).wait()
     return table.read()
 
@@ -213,15 +184,21 @@ def order_lines_join_stream(spark: SparkSession, data_dir: str, output: str | No
     return _follow_topic(Inputs(spark, data_dir), OrderLines, output)
 
 
+def business_events_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Registrations, cart additions, orders, cancellations, payments, refunds and comments, each with its user."""
+    events = _follow_topic(Inputs(spark, data_dir), BusinessEvents, output)
+    return events.drop("commit_s", "field_names", "field_values")
+
+
 def region_count_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The running count per region, with a stop and a restart before the last part of the sales."""
     sales, output = Inputs(spark, data_dir).sales(), destination(spark, output)
     sold_at = F.unix_micros("ts")
-    recording = Recording(sales, part_number(sold_at, even_cuts(sales, sold_at, _PARTS)))
+    recording = Recording(sales, part_number(sold_at, even_cuts(sales, sold_at, PARTS)))
     # Sales have no position to recognise them by, so a new recording must be counted from zero.
-    options = _on_delivery(spark, scratch_path(spark, "region_counts"))
-    for parts in (range(_PARTS - 1), [_PARTS - 1]):
-        _play(RegionCounts(spark, output).start(recording.stream(), options), recording, parts)
+    options = on_delivery(spark, scratch_path(spark, "region_counts"))
+    for parts in (range(PARTS - 1), [PARTS - 1]):
+        play(RegionCounts(spark, output).start(recording.stream(), options), recording, parts)
     return RegionCounts(spark, output).read()
 
 
@@ -229,5 +206,5 @@ def sales_enrich_hourly_stream(spark: SparkSession, data_dir: str, output: str |
     """Hourly totals per region and buyer level, corrected whenever late sales come."""
     inputs, output = Inputs(spark, data_dir), destination(spark, output)
     hourly = HourlySales(spark, f"{output}/totals")
-    hourly.start(inputs.dataset.stream("region_sales"), inputs.stored(), _to_the_end(spark, output)).wait()
+    hourly.start(inputs.dataset.stream("region_sales"), inputs.stored(), to_the_end(spark, output)).wait()
     return hourly.read()

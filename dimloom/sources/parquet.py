@@ -39,6 +39,9 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(BY_TABLE[table]).parquet(self.path(table))
 
+    def pattern(self, table: str) -> str:
+        """The `path` as a glob pattern, which is the only way to name a single file as the source of a stream."""
+        return self.path(f"{{{table}}}")
+
     def stream(self, table: str) -> DataFrame:
-        # The file source takes a single file only when it is named by a glob pattern.
-        return read_stream(self.spark, self.path(f"{{{table}}}"), BY_TABLE[table])
+        return read_stream(self.spark, self.pattern(table), BY_TABLE[table])

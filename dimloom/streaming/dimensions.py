@@ -30,24 +30,23 @@ def start_sync(
     come in any order and any number of times, and a batch redelivered after a crash has no effect.
 
     Args:
-        start: where the first run begins; the committed modes take the group's position from `offsets`.
+        start: where the first run begins in a stream of files; the committed modes take the group's position
+            from `offsets`. A Kafka topic is opened at its position by `Feeds.change_stream` instead.
         shared_order: whether `seq` orders rules and changes on one axis. If so, each change meets the
             rule of its own position, and the result equals that of the batch job. If not, a batch is
             routed by whichever rules have arrived, and a reset empties a table of what it holds by then.
         after_write: called after the store has changed, with the entries of the batch, or with
             None after a rule edit. The batch counts as done only when it returns.
     """
-    store = warehouse.store
 
     def alter_tables(rules: RuleSet) -> None:
-        with store.altering() as catalog:
-            catalog.follow(rules.table_states().collect(), shared_order)
+        warehouse.follow(rules, shared_order)
         if after_write:
             after_write(None)
 
     def write(messages: DataFrame, rules: RuleSet, batch: str) -> None:
         with warehouse.screened(messages, rules if shared_order else rules.frozen(), batch) as entries:
-            store.merge(entries, batch)
+            warehouse.store.merge(entries, batch)
             if after_write:
                 after_write(entries)
 

@@ -3,46 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.files import Location
 from dimloom.functions import json_values as J
 from dimloom.functions.times import utc_day
 from dimloom.operators.envelopes import decode_messages, parse_envelopes, valid_changes, with_payload
 from dimloom.operators.routing import apply_rules, unclaimed
 from dimloom.operators.rules import RuleSet
-from dimloom.sinks.folders import BatchFolders, as_struct, no_rows
+from dimloom.sinks.folders import BatchFolders
+from dimloom.streaming.deliveries import Deliveries
 from dimloom.streaming.rule_feed import RuleFeed
-from dimloom.streaming.runner import RunningJob, StreamOptions, first_deliveries, start_writer
+from dimloom.streaming.runner import RunningJob, StreamOptions
 
-_FIELDS = "field_names array<string>, field_values array<string>"
-_ROUTED = f"seq bigint, database_name string, source_table string, op string, sink_table string, {_FIELDS}"
-_FACTS = f"seq bigint, source_table string, op string, commit_s bigint, {_FIELDS}"
+FIELDS = "field_names array<string>, field_values array<string>"
+
+_ROUTED = f"seq bigint, database_name string, source_table string, op string, sink_table string, {FIELDS}"
+_FACTS = f"seq bigint, source_table string, op string, commit_s bigint, {FIELDS}"
 _ARCHIVE = (
     "seq bigint, partition_no bigint, msg_offset bigint, arrival_day date, message_text string, had_bad_bytes boolean"
 )
 
 
-def _distinct_values(changes: DataFrame, options: StreamOptions) -> DataFrame:
-    return first_deliveries(changes.where(F.col("value").isNotNull()).select("seq", "arrived_at", "value"), options)
+def archived(messages: DataFrame) -> DataFrame:
+    """Raw messages as rows of the `Archive`."""
+    decoded = decode_messages(messages.select("seq", "partition_no", "msg_offset", "arrived_at", "value"))
+    return decoded.withColumn("arrival_day", utc_day(F.col("arrived_at"))).drop("arrived_at")
 
 
-class Archive:
+class Archive(BatchFolders):
     """The decoded topic, in one folder per UTC day of arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._schema = as_struct(_ARCHIVE)
+        super().__init__(spark, path, _ARCHIVE, "arrival_day")
 
     def start(self, changes: DataFrame, options: StreamOptions) -> RunningJob:
-        decoded = first_deliveries(decode_messages(changes.drop("msg_key")), options)
-        rows = decoded.withColumn("arrival_day", utc_day(F.col("arrived_at"))).select(*self._schema.names)
-        writer = rows.writeStream.format("parquet").partitionBy("arrival_day").option("path", self._path)
-        return start_writer(self._spark, writer, options)
-
-    def read(self) -> DataFrame:
-        if not Location(self._spark, self._path).names("arrival_day=*"):
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
+        return Deliveries(self._spark, self._root.path).start(archived(changes), self.append, options)
 
 
 class RoutedRecords(BatchFolders):
@@ -52,15 +45,14 @@ class RoutedRecords(BatchFolders):
         super().__init__(spark, path, _ROUTED, "sink_table")
 
     def start(self, changes: DataFrame, feed: RuleFeed, options: StreamOptions) -> RunningJob:
+        deliveries = Deliveries(self._spark, self._root.path)
+
         def write(messages: DataFrame, rules: RuleSet, batch: str) -> None:
-            if rules.versions().isEmpty():
-                # The join below would not read the batch, and Spark saves state only for a batch that is read.
-                messages.count()
-                return
             with_data = parse_envelopes(messages, feed.config.database).where(F.col("field_count").isNotNull())
-            self.append(apply_rules(with_data, rules).select("*", *J.field_arrays(F.col("fields"))), batch)
+            routed = apply_rules(with_data, rules).select("*", *J.field_arrays(F.col("fields")))
+            deliveries.pass_new(routed.select(*self._schema.names), batch, self.append)
 
-        return feed.govern(_distinct_values(changes, options), write, options)
+        return feed.govern(changes.select("seq", "value"), write, options)
 
 
 class FactChanges(BatchFolders):
@@ -70,8 +62,11 @@ class FactChanges(BatchFolders):
         super().__init__(spark, path, _FACTS, "source_table")
 
     def start(self, changes: DataFrame, feed: RuleFeed, options: StreamOptions) -> RunningJob:
+        deliveries = Deliveries(self._spark, self._root.path)
+
         def write(messages: DataFrame, rules: RuleSet, batch: str) -> None:
             facts = with_payload(unclaimed(valid_changes(messages, feed.config.database), rules))
-            self.append(facts.select("*", *J.field_arrays(F.col("data"))), batch)
+            facts = facts.select("*", *J.field_arrays(F.col("data")))
+            deliveries.pass_new(facts.select(*self._schema.names), batch, self.append)
 
-        return feed.govern(_distinct_values(changes, options), write, options)
+        return feed.govern(changes.select("seq", "value"), write, options)

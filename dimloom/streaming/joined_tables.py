@@ -1,95 +1,160 @@
-"""Joined tables that stay current as either side changes. A batch rewrites only the rows it affects."""
+"""Joined tables that stay current as either side changes.
+
+Each is sorted by the key on which the other side looks for its rows, so a batch reads only the stretches that
+hold its keys, and writes only the rows that it affects.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.operators.cells import dimension, pivot
+from dimloom.operators.cells import BY_ROW, cell_value, dimension, pivot
 from dimloom.operators.envelopes import INSERT, valid_changes, with_payload
 from dimloom.operators.skew import lookup, matching
 from dimloom.shop import BRAND, INFO, SKU
-from dimloom.shop.products import PRICED_COLUMNS
+from dimloom.shop.events import EVENT_TABLES, EVENTS, with_events
 from dimloom.sinks.store import DimensionStore
-from dimloom.sinks.tables import keyed_table
+from dimloom.sinks.tables import VersionedTable, first_per_key, keyed_table
 from dimloom.streaming.runner import RunningJob, StreamOptions, start_batches
 from dimloom.workspace import cached
 
-_HEADERS = "order_key string, header_seq bigint, user_key string, store_key string"
-_LINES = f"line_key string, line_seq bigint, sku_key string, {_HEADERS}"
-_PRODUCTS = "sku_key string, sku_name string, price string, brand_key string, brand_name string, present boolean"
+_HEADER_FIELDS = "header_seq bigint, user_key string, store_key string"
+_LINES = f"line_key string, line_seq bigint, sku_key string, order_key string, {_HEADER_FIELDS}"
+_PRODUCTS = (
+    "sku_key string, sku_name string, price string, brand_key string, brand_name string, present boolean, "
+    "product_version bigint"
+)
 
 
-class OrderLines:
-    """Order lines with their order's header, whichever arrives first and however far apart they come.
+class _OrderHeaders:
+    """The first insert of every order, for rows that may arrive before or after it, however far apart.
 
-    Of several inserts with one id, that with the lowest `seq` counts. Both sides wait in tables instead
-    of join state, which would have to grow for ever and would put a huge order on one task.
+    Both sides wait in tables instead of join state, which would have to grow for ever and would put a huge
+    order on one task.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        earliest_header = F.asc_nulls_last("header_seq")
-        self._headers = keyed_table(spark, f"{path}/headers", _HEADERS, ["order_key"], [earliest_header])
-        self._lines = keyed_table(spark, f"{path}/lines", _LINES, ["line_key"], [F.asc("line_seq"), earliest_header])
+        self.earliest = F.asc_nulls_last("header_seq")
+        self._table = keyed_table(spark, path, f"order_key string, {_HEADER_FIELDS}", ["order_key"], [self.earliest])
+
+    def join_into(
+        self, target: VersionedTable, rows: DataFrame, dependent: DataFrame, changes: DataFrame, batch: str
+    ) -> None:
+        """Store the headers among some changes with `data`, and append rows with their headers to `target`.
+
+        Those are the new `rows`, and the `dependent` rows of the target whose header has just come.
+        """
+        data = F.col("data")
+        header = F.struct(F.col("seq").alias("header_seq"), data["user_id"], data["store_id"])
+        headers = (
+            changes.where((F.col("source_table") == "order") & (F.col("op") == INSERT))
+            .groupBy(data["id"].alias("order_key"))
+            .agg(F.min(header.cast(f"struct<{_HEADER_FIELDS}>")).alias("header"))
+            .select("order_key", "header.*")
+        )
+        self._table.append(headers, batch)
+        if not target.is_new:
+            rows = rows.unionByName(matching(dependent.select(*rows.columns), headers.select("order_key")))
+        with cached(rows.distinct()) as due:
+            with cached(self._table.settled(matching(self._table.scan(), due.select("order_key")))) as found:
+                target.append(lookup(due, found, ["order_key"]), batch)
+
+
+class OrderLines:
+    """Order lines with their order's header. Of several inserts with one id, that with the lowest `seq` counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._headers = _OrderHeaders(spark, f"{path}/headers")
+        self._prefer = [F.asc("line_seq"), self._headers.earliest]
+        self._lines = keyed_table(spark, f"{path}/lines", _LINES, ["order_key", "line_key"], self._prefer)
 
     def start(self, changes: DataFrame, database: str, options: StreamOptions) -> RunningJob:
-        fields = [F.col("data")[name].alias(name) for name in ("order_id", "sku_id", "user_id", "store_id")]
-        inserts = (
-            valid_changes(changes, database, ["order", "order_line"])
-            .where(F.col("op") == INSERT)
-            .transform(with_payload)
-            .select("source_table", F.col("data")["id"].alias("id"), F.struct("seq", *fields).alias("row"))
-            .where(F.col("id") != "")
-        )
-        return start_batches(inserts, self._write, options)
+        inserts = with_payload(valid_changes(changes, database, ["order", "order_line"]).where(F.col("op") == INSERT))
+        keyed = inserts.where(F.col("data")["id"] != "").select("seq", "source_table", "op", "data")
+        return start_batches(keyed, self._write, options)
 
     def read(self) -> DataFrame:
         has_header = F.col("header_seq").isNotNull().alias("has_header")
-        return self._lines.read().select("line_key", "order_key", "sku_key", has_header, "user_key", "store_key")
+        lines = first_per_key(self._lines.scan(), ["line_key"], self._prefer)
+        return lines.select("line_key", "order_key", "sku_key", has_header, "user_key", "store_key")
 
     def _write(self, inserts: DataFrame, batch: str) -> None:
-        with cached(inserts.groupBy("id", "source_table").agg(F.min("row").alias("row"))) as earliest:
-            new_headers = earliest.where(F.col("source_table") == "order").selectExpr(
-                "id AS order_key", "row.seq AS header_seq", "row.user_id AS user_key", "row.store_id AS store_key"
+        with cached(inserts):
+            lines = inserts.where(F.col("source_table") == "order_line").selectExpr(
+                "data.id AS line_key", "seq AS line_seq", "data.sku_id AS sku_key", "data.order_id AS order_key"
             )
-            new_lines = earliest.where(F.col("source_table") == "order_line").selectExpr(
-                "id AS line_key", "row.seq AS line_seq", "row.sku_id AS sku_key", "row.order_id AS order_key"
-            )
-            self._headers.append(new_headers, batch)
-            waiting = matching(self._lines.scan().select(*new_lines.columns), new_headers.select("order_key"))
-            with cached(new_lines.unionByName(waiting)) as lines:
-                needed = matching(self._headers.scan(), lines.select("order_key"))
-                with cached(self._headers.settled(needed)) as headers:
-                    self._lines.append(lookup(lines, headers, ["order_key"]), batch)
+            self._headers.join_into(self._lines, lines, self._lines.scan(), inserts, batch)
+
+
+class BusinessEvents:
+    """The detail layer: the `shop.events` of the topic, in one folder per type, each with its user.
+
+    An event that names no user takes that of its order. A message sent again byte for byte counts once, under
+    its lowest `seq`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._headers = _OrderHeaders(spark, f"{path}/headers")
+        keys, prefer = ["event_type", "order_key", "digest"], [F.asc("seq"), self._headers.earliest]
+        self._events = keyed_table(spark, f"{path}/events", f"{EVENTS}, {_HEADER_FIELDS}", keys, prefer, "event_type")
+
+    def start(self, changes: DataFrame, database: str, options: StreamOptions) -> RunningJob:
+        return start_batches(with_events(valid_changes(changes, database, EVENT_TABLES)), self._write, options)
+
+    def read(self, event_type: str | None = None) -> DataFrame:
+        """The events of one type or of all, with their commit times and payloads."""
+        events = self._events.settled(self._events.scan(None if event_type is None else [event_type]))
+        user = F.coalesce("own_user", "user_key").alias("user_key")
+        details = ("order_key", "sku_key", "quantity", "commit_s", "field_names", "field_values")
+        return events.select("seq", "event_type", "row_key", user, *details)
+
+    def _write(self, changes: DataFrame, batch: str) -> None:
+        with cached(changes):
+            events = changes.where(F.col("event_type").isNotNull()).drop("source_table", "op", "data")
+            without_user = self._events.scan().where(F.col("own_user").isNull())
+            self._headers.join_into(self._events, events, without_user, changes, batch)
 
 
 class ProductBrands:
-    """Each product with its brand's name. Pass `refresh` to the streaming sync as its `after_write`."""
+    """Each product with its brand's name. Pass `refresh` to the streaming sync as its `after_write`.
+
+    A changed brand's rows are written again with the new name and their old `product_version`. So a row that
+    its product has since left, for another brand or by a delete, still loses when the table is read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, store: DimensionStore):
         self._store = store
-        self._table = keyed_table(spark, path, _PRODUCTS, ["sku_key"])
+        self._newest = [F.desc("product_version")]
+        self._table = keyed_table(spark, path, _PRODUCTS, ["brand_key", "sku_key"], self._newest)
 
     def refresh(self, entries: DataFrame | None) -> None:
-        """Redo the products that changed or whose brand did; after a reset of either table, redo all."""
+        """Redo the products that changed or whose brand did; at first and after a reset of either table, all."""
         resets = {table: seq for table, seq in self._store.catalog().resets.items() if table in (SKU, BRAND)}
-        if resets != self._table.properties.get("resets", {}):
-            self._write(self._products(), whole=True)
-            self._table.publish(resets=resets)
+        if self._store.table.is_new:
+            return
+        if resets != self._table.properties.get("resets"):
+            with cached(self._products()) as products, cached(self._brands()) as brands:
+                self._table.replace(lookup(products, brands, ["brand_key"]), resets=resets)
         elif entries is not None:
-            rebranded = matching(self._table.scan(), dimension(entries, BRAND, brand_key="row_key")).select("sku_key")
-            with cached(dimension(entries, SKU, sku_key="row_key").unionByName(rebranded).distinct()) as affected:
-                self._write(affected.join(self._products(affected), "sku_key", "left"))
+            changed = self._products(dimension(entries, SKU, row_key="row_key"))
+            rebranded = matching(self._table.scan(), dimension(entries, BRAND, brand_key="row_key"))
+            with cached(changed.unionByName(rebranded.select(*changed.columns).distinct())) as products:
+                with cached(self._brands(products.select("brand_key"))) as brands:
+                    self._table.append(lookup(products, brands, ["brand_key"]))
 
     def read(self) -> DataFrame:
-        return self._table.read().where("present").drop("present")
+        products = first_per_key(self._table.scan(), ["sku_key"], self._newest).where("present")
+        return products.select("sku_key", "sku_name", "price", "brand_key", "brand_name")
 
     def _products(self, row_keys: DataFrame | None = None) -> DataFrame:
-        rows = pivot(self._store.cells([SKU], row_keys), INFO, PRICED_COLUMNS)
-        products = dimension(rows, SKU, sku_key="row_key", sku_name="name", price="price", brand_key="brand_id")
-        return products.withColumn("present", F.lit(True))
-
-    def _write(self, products: DataFrame, whole: bool = False) -> None:
-        with cached(products):
-            rows = pivot(self._store.cells([BRAND], products.select("brand_key")), INFO, ["name"])
-            with cached(dimension(rows, BRAND, brand_key="row_key", brand_name="name")) as brands:
-                write = self._table.replace if whole else self._table.append
-                write(lookup(products, brands, ["brand_key"]))
+        """A deleted product is there too, by its tombstone, but not `present`."""
+        columns = {"sku_name": "name", "price": "price", "brand_key": "brand_id"}
+        rows = self._store.settled_entries([SKU], row_keys).groupBy(*BY_ROW).agg(
+            *[cell_value(INFO, qualifier).alias(name) for name, qualifier in columns.items()],
+            F.bool_or(F.col("family").eqNullSafe(INFO)).alias("present"),
+        )
+        version = F.lit(self._table.version).cast("bigint").alias("product_version")
+        return rows.select(F.col("row_key").alias("sku_key"), *columns, "present", version)
+
+    def _brands(self, row_keys: DataFrame | None = None) -> DataFrame:
+        rows = pivot(self._store.cells([BRAND], row_keys), INFO, ["name"])
+        return dimension(rows, BRAND, brand_key="row_key", brand_name="name")

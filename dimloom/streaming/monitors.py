@@ -1,22 +1,23 @@
-"""Running figures about the topic. Spark keeps the aggregates, and each batch upserts those it changed."""
+"""Running figures about the topic. Each batch adds the figures of its new messages to a table; no state is kept."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.times import epoch_seconds, utc_hour
-from dimloom.operators.envelopes import BOOTSTRAP_INSERT, DELETE, INSERT, UPDATE, valid_changes
-from dimloom.sinks.tables import keyed_table
+from dimloom.operators.envelopes import BOOTSTRAP_INSERT, DELETE, INSERT, UPDATE, digest, valid_changes
+from dimloom.sinks.tables import totals_table
 from dimloom.sources.positions import StartPosition, with_commits
-from dimloom.streaming.runner import RunningJob, StreamOptions, first_deliveries, start_upserts
+from dimloom.streaming.deliveries import Deliveries
+from dimloom.streaming.runner import RunningJob, StreamOptions
 
 _RATES = (
     "hour_start timestamp, source_table string, inserts bigint, updates bigint, deletes bigint, "
     "bootstrap_inserts bigint, delayed bigint, max_delay_s bigint"
 )
-_RESENDS = "digest binary, first_seq bigint, last_seq bigint, sends bigint, source_table string, op string"
+_SENDS = "digest binary, first_seq bigint, last_seq bigint, sends bigint, source_table string, op string"
 _CONSUMED = (
     "start_mode string, partition_no bigint, messages bigint, first_offset bigint, next_offset bigint, "
     "group_id string, committed_at timestamp"
@@ -27,15 +28,14 @@ class ChangeRates:
     """Changes by type, and their delays from commit to arrival, per business table and hour of arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = keyed_table(spark, path, _RATES, ["hour_start", "source_table"])
+        self._table = totals_table(spark, path, _RATES, ["hour_start", "source_table"], {"max_delay_s": F.max})
+        self._deliveries = Deliveries(spark, path)
 
     def start(self, changes: DataFrame, database: str, options: StreamOptions, late_after_s: int = 60) -> RunningJob:
         op, delay = F.col("op"), F.try_subtract(epoch_seconds(F.col("arrived_at")), "commit_s")
-        valid = valid_changes(changes, database).select("seq", "arrived_at", "source_table", "op", "commit_s")
-        rates = (
-            first_deliveries(valid, options)
-            .groupBy(utc_hour(F.col("arrived_at")).alias("hour_start"), "source_table")
-            .agg(
+
+        def count(new: DataFrame, batch: str) -> None:
+            rates = new.groupBy(utc_hour(F.col("arrived_at")).alias("hour_start"), "source_table").agg(
                 F.count_if(op == INSERT).alias("inserts"),
                 F.count_if(op == UPDATE).alias("updates"),
                 F.count_if(op == DELETE).alias("deletes"),
@@ -43,8 +43,10 @@ class ChangeRates:
                 F.count_if(delay > late_after_s).alias("delayed"),
                 F.max(delay).alias("max_delay_s"),
             )
-        )
-        return start_upserts(rates, self._table, options)
+            self._table.append(rates, batch)
+
+        valid = valid_changes(changes, database).select("seq", "arrived_at", "source_table", "op", "commit_s")
+        return self._deliveries.start(valid, count, options)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -53,29 +55,33 @@ class ChangeRates:
 class Resends:
     """The changes that were sent again, byte for byte, under a new position."""
 
+    _KEYS = ("digest", "source_table", "op")
+
     def __init__(self, spark: SparkSession, path: str):
-        self._table = keyed_table(spark, path, _RESENDS, ["digest"])
+        self._table = totals_table(spark, path, _SENDS, self._KEYS, {"first_seq": F.min, "last_seq": F.max})
+        self._deliveries = Deliveries(spark, path)
 
     def start(self, changes: DataFrame, database: str, options: StreamOptions) -> RunningJob:
-        # The state holds a 32-byte digest per event rather than the message.
-        digest = F.unhex(F.sha2("value", 256)).alias("digest")
-        valid = valid_changes(changes, database).select("seq", "arrived_at", digest, "source_table", "op")
-        events = (
-            first_deliveries(valid, options)
-            .groupBy("digest", "source_table", "op")
-            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("sends"))
-        )
-        return start_upserts(events.where(F.col("sends") > 1), self._table, options)
+        def count(new: DataFrame, batch: str) -> None:
+            figures = F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("sends")
+            self._table.append(new.groupBy(*self._KEYS).agg(*figures), batch)
+
+        valid = valid_changes(changes, database).withColumn("digest", digest())
+        return self._deliveries.start(valid.select("seq", *self._KEYS), count, options)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("digest")
+        return self._table.read().where(F.col("sends") > 1).drop("digest")
 
 
 class Consumption:
     """What a consumer group reads from each partition under one or several start modes."""
 
+    _KEYS = ("group_id", "start_mode", "partition_no")
+
     def __init__(self, spark: SparkSession, path: str):
-        self._table = keyed_table(spark, path, _CONSUMED, ["start_mode", "partition_no"])
+        extremes = {"first_offset": F.min, "next_offset": F.max, "committed_at": F.max}
+        self._table = totals_table(spark, path, _CONSUMED, self._KEYS, extremes)
+        self._path = path
 
     def start(
         self,
@@ -91,9 +97,15 @@ class Consumption:
         starts = [StartPosition(mode, group, subscribed_at).anchored(spark, options.checkpoint) for mode in modes]
         reading = F.array_compact(F.array(*[F.when(start.admits(), start.mode) for start in starts]))
         places = with_commits(changes.select("seq", "partition_no", "msg_offset", "arrived_at"), offsets, group)
-        consumed = (
-            first_deliveries(places.withColumn("modes", reading).where(F.size("modes") > 0), options)
-            .withColumn("start_mode", F.explode("modes"))
+        read = places.select("seq", "partition_no", "msg_offset", reading.alias("modes")).where(F.size("modes") > 0)
+        return Deliveries(spark, self._path).start(
+            read, lambda new, batch: self.commit(new, group, F.explode("modes"), batch), options
+        )
+
+    def commit(self, messages: DataFrame, group: str, mode: Column, batch: str) -> None:
+        """Record that a group has dealt with some distinct messages."""
+        figures = (
+            messages.withColumn("start_mode", mode)
             .groupBy("start_mode", "partition_no")
             .agg(
                 F.count("*").alias("messages"),
@@ -102,7 +114,7 @@ class Consumption:
             )
             .withColumns({"group_id": F.lit(group), "committed_at": F.current_timestamp()})
         )
-        return start_upserts(consumed, self._table, options)
+        self._table.append(figures, batch)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("group_id", "committed_at")
@@ -110,4 +122,6 @@ class Consumption:
     def reached_offsets(self, mode: str, before: DataFrame) -> DataFrame:
         """The committed offsets for the next start: those `before`, advanced by what `mode` has read."""
         reached = self._table.read().where(F.col("start_mode") == mode).select(*before.columns)
-        return before.join(reached, ["group_id", "partition_no"], "left_anti").unionByName(reached)
+        furthest = F.max(F.struct("next_offset", "committed_at")).alias("commit")
+        commits = before.union(reached).groupBy("group_id", "partition_no").agg(furthest)
+        return commits.select("group_id", "partition_no", "commit.*")

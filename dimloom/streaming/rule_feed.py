@@ -52,10 +52,10 @@ class RuleFeed:
         self._turn = Lock()
 
     def follow(self, options: StreamOptions, on_change: Callable[[RuleSet], None] = _ignore) -> RunningJob:
-        """Load the rules, then read their feed. `on_change` gets the rules now and after each batch."""
+        """Load the rules, then read their feed. `on_change` gets the rules now and after each accepted edit."""
 
         def reload() -> None:
-            rules = RuleSet.from_log(self._log.read(), self.config)
+            rules = RuleSet.from_log(self._log.settled(gather_if_tiny(self._log.scan())), self.config)
             with self._turn:
                 on_change(rules)
                 self._rules = rules
@@ -63,8 +63,8 @@ class RuleFeed:
         def take(messages: DataFrame, batch: str) -> None:
             if self._echo:
                 print_values(messages, "rule")
-            self._record(feed_log(messages, self.config), batch)
-            reload()
+            if self._record(feed_log(messages, self.config), batch):
+                reload()
 
         if not self._log.version:
             self._record(snapshot_log(self._snapshot), "snapshot")
@@ -101,10 +101,15 @@ class RuleFeed:
             raise
         return RunningJob(job.query, [rule_query])
 
-    def _record(self, events: DataFrame, batch: str) -> None:
+    def _record(self, events: DataFrame, batch: str) -> bool:
+        """Log or quarantine each event, and tell whether any was accepted."""
         events = pin(events, "rule_log")
         self._quarantine.add_rules(events, batch)
-        self._log.append(gather_if_tiny(events.where(F.col("status") == ACCEPTED)), batch)
+        accepted = events.where(F.col("status") == ACCEPTED)
+        any_accepted = not accepted.isEmpty()
+        if any_accepted or self._log.is_new:
+            self._log.append(gather_if_tiny(accepted), batch)
+        return any_accepted
 
 
 def start_rule_state(feed: RuleFeed, table: VersionedTable, options: StreamOptions) -> RunningJob:

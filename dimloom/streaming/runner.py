@@ -2,16 +2,15 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from dimloom.functions.text import decode_utf8
 from dimloom.session import overridden
@@ -19,12 +18,7 @@ from dimloom.sinks.tables import VersionedTable
 
 _log = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State that no watermark bounds must not live on the executors' heaps.
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+RESTART_PERIOD_SECONDS = 30 * 24 * 3600
 
 
 @dataclass(frozen=True)
@@ -37,15 +31,12 @@ class StreamOptions:
         rule_interval: the time between looks at the rule feed.
         state_partitions: the number of state stores, fixed at the first start; by default the session's
             number of shuffle partitions.
-        copy_horizon: for how long a message is remembered in order to recognise its copies, such as
-            "7 days". Messages later than that may be dropped. By default nothing is ever forgotten.
     """
 
     checkpoint: str
     interval: str | None = "5 seconds"
     rule_interval: str = "1 second"
     state_partitions: int | None = None
-    copy_horizon: str | None = None
 
 
 class RunningJob:
@@ -80,16 +71,6 @@ class RunningJob:
             query.stop()
 
 
-def start_writer(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> RunningJob:
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = options.state_partitions
-    # A query copies the session's settings when it starts, so they need to hold no longer than that.
-    with overridden(spark, settings):
-        return RunningJob(writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start())
-
-
 def start_batches(
     stream: DataFrame, write: Callable[[DataFrame, str], None], options: StreamOptions, mode: str = "append"
 ) -> RunningJob:
@@ -100,9 +81,14 @@ def start_batches(
     def labelled(batch: DataFrame, number: int) -> None:
         write(batch, f"{query_id.result()}-{number}")
 
-    job = start_writer(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(labelled), options)
-    query_id.set_result(job.query.id)
-    return job
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(labelled).trigger(**trigger)
+    settings = {"spark.sql.shuffle.partitions": options.state_partitions} if options.state_partitions else {}
+    # A query copies the session's settings when it starts, so they need to hold no longer than that.
+    with overridden(stream.sparkSession, settings):
+        query = writer.option("checkpointLocation", options.checkpoint).start()
+    query_id.set_result(query.id)
+    return RunningJob(query)
 
 
 def start_upserts(aggregates: DataFrame, table: VersionedTable, options: StreamOptions) -> RunningJob:
@@ -114,10 +100,15 @@ def start_upserts(aggregates: DataFrame, table: VersionedTable, options: StreamO
     return start_batches(aggregates, lambda changed, _: table.append(changed), options, "update")
 
 
-def start_console(stream: DataFrame, options: StreamOptions, rows_per_batch: int = 20) -> RunningJob:
-    """Show the first rows of each batch of any stream, to watch a job while developing it."""
-    writer = stream.writeStream.format("console").options(numRows=rows_per_batch, truncate=False)
-    return start_writer(stream.sparkSession, writer, options)
+def start_console(stream: DataFrame, options: StreamOptions) -> RunningJob:
+    """Print every row of any stream, to watch a job while developing it."""
+    return start_batches(stream, lambda rows, _: print_rows(rows), options)
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print each row whole, as a line of JSON. Only one partition is held at a time."""
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(line)
 
 
 def print_values(messages: DataFrame, label: str) -> None:
@@ -126,35 +117,19 @@ def print_values(messages: DataFrame, label: str) -> None:
         print(f"{label}> {text}")
 
 
-def first_deliveries(messages: DataFrame, options: StreamOptions) -> DataFrame:
-    """Let each `seq` of a stream through once.
-
-    Unlike its batch counterpart, Spark's streaming deduplication shuffles every copy to the one task
-    that owns the key. So a flood of copies is first thinned out where it is read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["seq"].to_numpy(), return_index=True)[1])
-
-    thinned = messages.mapInArrow(thin_out, messages.schema)
-    if options.copy_horizon is None:
-        return thinned.dropDuplicates(["seq"])
-    return thinned.withWatermark("arrived_at", options.copy_horizon).dropDuplicatesWithinWatermark(["seq"])
-
-
 def run_with_restarts(
     run: Callable[[], None], restarts: int = 3, delay_seconds: float = 3.0, period_seconds: float | None = None
 ) -> None:
     """Call `run`, which starts a job and waits for its end, and call it again whenever the job fails.
 
+    Failures while it starts, such as unreachable storage, count like any other.
     Gives up after `restarts` restarts in all or, given `period_seconds`, within any such period.
     """
     failures: list[float] = []
     while True:
         try:
             return run()
-        except StreamingQueryException:
+        except (PySparkException, Py4JJavaError, OSError):
             now = time.monotonic()
             failures = [at for at in failures if period_seconds is None or now - at < period_seconds] + [now]
             if len(failures) > restarts:

@@ -6,6 +6,7 @@ import pytest
 from dimloom import build_session
 from dimloom.config import BROADCAST_BYTES, PINNED_ROWS, SLICE_ROWS
 from dimloom.session import overridden
+from dimloom.sinks import tables
 from tests.rough_data import write_rough_dataset
 
 
@@ -45,3 +46,9 @@ def nothing_pinned(spark):
     """Treat even the rules as too large to broadcast."""
     with overridden(spark, {PINNED_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def next_run(monkeypatch):
+    """A function after whose call all tables count as written by an earlier process."""
+    return lambda: monkeypatch.setattr(tables, "_MADE_HERE", set())

@@ -108,6 +108,12 @@ def as_rows(cells):
     return rows
 
 
+def values_on_disk(folder):
+    """Every cell value in any file below a store's folder, whether or not the store still reads it."""
+    files = Path(folder).rglob("*.parquet")
+    return {value for file in files for value in pq.ParquetFile(file).read()["value"].to_pylist()}
+
+
 def duck(data_dir, sql):
     """Run SQL in DuckDB over a dataset folder."""
     with duckdb.connect() as connection:

@@ -1,9 +1,12 @@
+import json
+
 import pytest
 
 from dimloom import Warehouse
 from dimloom.cli import main
 from dimloom.plans.inputs import CELL_COLUMNS
-from tests.support import Inbox, bag, expected, read_rows
+from dimloom.sources import jdbc, kafka
+from tests.support import START, Inbox, bag, change, expected, frame, read_rows, rule, write_dataset
 
 
 @pytest.fixture
@@ -36,10 +39,11 @@ def test_commands_fill_the_warehouse(spark, rough_dir, tmp_path, feeds, command,
     assert bag(cells) == bag(expected(rough_dir, statement))
 
 
-def test_merging_a_day_then_compacting_and_looking_up(spark, rough_dir, tmp_path, feeds, capsys):
+def test_merging_a_day_then_compacting_and_looking_up(spark, rough_dir, tmp_path, feeds, capsys, next_run):
     main(["merge-day", "--day=2024-03-04", f"--result={tmp_path}/sizes", *feeds])
     wanted = {row for row in bag(expected(rough_dir, "dim_merge_daily_increments")) if str(row[0]) == "2024-03-04"}
     assert set(bag(spark.read.parquet(f"{tmp_path}/sizes"))) == wanted
+    next_run()
     main(["compact", f"{tmp_path}/warehouse"])
     assert "/data/commit=" in capsys.readouterr().out
     main(["get", f"{tmp_path}/warehouse", "dim_sku", "1"])
@@ -61,3 +65,85 @@ def test_counting_and_running_a_plan(spark, rough_dir, tmp_path):
     main(["run", "region_count_salted", rough_dir, f"--result={tmp_path}/run"])
     for result in ("count", "run"):
         assert bag(spark.read.parquet(f"{tmp_path}/{result}")) == bag(expected(rough_dir, "region_count_salted"))
+
+
+def test_results_are_printed_whole(spark, tmp_path, capsys):
+    spark.range(50).selectExpr("repeat(string(id), 70) AS name").write.parquet(f"{tmp_path}/names")
+    main(["count", f"{tmp_path}/names", "name"])
+    printed = {json.loads(line)["name"] for line in capsys.readouterr().out.splitlines()}
+    assert printed == {str(number) * 70 for number in range(50)}
+
+
+def test_a_plans_lasting_store_can_be_looked_after(spark, tmp_path, capsys, next_run):
+    cells = [("dim_user", key, "info", qualifier, "x", START) for key in "123" for qualifier in ("id", "phone")]
+    data_dir = write_dataset(
+        tmp_path / "data",
+        stored_cells=[*cells, ("old", "1", "info", "id", "x", START)],
+        rule_snapshot=[rule("user", "id")],
+        change_messages=[change(1, "user", "delete", {"id": 3})],
+    )
+    warehouse, keys = f"{tmp_path}/warehouse", f"{tmp_path}/keys"
+    rules = [f"--{name.replace('_', '-')}={data_dir}/{name}.parquet" for name in ("rule_snapshot", "rule_messages")]
+    frame(spark, "sink_table string, row_key string", [("dim_user", "1"), ("absent", "1")]).write.parquet(keys)
+    main(["run", "store_delete_by_key", data_dir, f"--output={warehouse}"])
+    next_run()
+    for command, *arguments in (["create-table", "new", "a", "b"], ["drop-table", "old"], ["delete-rows", keys]):
+        main([command, warehouse, *arguments])
+    listing = Warehouse(spark, warehouse).store.listing().select("table_name", "cell_count")
+    assert dict(listing.collect()) == {"dim_user": 2, "new": 0} and "folder=old/" in capsys.readouterr().err
+    main(["prune", warehouse, *rules, f"--result={tmp_path}/pruned"])
+    main(["maintain", warehouse, *rules, f"--changes={data_dir}/change_messages.parquet"])
+    assert json.loads(capsys.readouterr().out).items() >= {"cells_before": 1, "cells_after": 1}.items()
+
+
+@pytest.mark.parametrize(
+    ("start", "offsets"), [("latest", "latest"), ("committed_or_latest", '{"changes": {"0": 500, "1": -1}}')]
+)
+def test_live_sources_get_their_options_and_kafka_seeks_by_offsets_alone(spark, tmp_path, monkeypatch, start, offsets):
+    topics = {"changes": Inbox(spark, tmp_path, "change_messages"), "rules": Inbox(spark, tmp_path, "rule_messages")}
+    # Stamped long before subscribing, as a producer's clock may do.
+    topics["changes"].deliver(change(1, "user", "insert", {"id": 1}))
+    commits = Inbox(spark, tmp_path, "consumer_offsets").deliver(("ours", 0, 500, START), ("ours", 9, 1, START))
+    opened, outages = {}, [OSError("database unreachable")] * 2
+
+    def read_topic(_, servers, topic, starting_offsets, seq, **options):
+        opened[topic] = starting_offsets, options
+        return topics[topic].stream()
+
+    def read_rule_table(_, url, table, **options):
+        if outages:
+            raise outages.pop()
+        opened[table] = options
+        return frame(spark, "rule_snapshot", [rule("user", "id")])
+
+    monkeypatch.setattr(kafka, "read_topic", read_topic)
+    monkeypatch.setattr(jdbc, "read_rule_table", read_rule_table)
+    # The credentials are made up for the test.
+    monkeypatch.setenv("RULES_PASSWORD", "not-a-secret")
+    arguments = f"""stream --once --kafka=broker.invalid --seq=offset --changes=changes --rule-messages=rules
+        --rule-snapshot=jdbc:none --jdbc-option=user=etl --jdbc-option=password=env:RULES_PASSWORD
+        --kafka-option=kafka.client.id=a=b --batch-messages=70 --start={start} --group=ours --offsets={commits}
+        --partitions=2 --restarts=1 --restart-period=0 --restart-delay=0
+        --output={tmp_path}/warehouse --checkpoint={tmp_path}/checkpoint"""
+    main(arguments.split())
+    limited = {"maxOffsetsPerTrigger": "70", "kafka.client.id": "a=b"}
+    login = {"user": "etl", "password": "not-a-secret"}
+    assert opened == {"changes": (offsets, limited), "rules": ("earliest", limited), "shop_config.dim_rules": login}
+    assert Warehouse(spark, f"{tmp_path}/warehouse").store.cells().count() == 1
+
+
+def test_ingest_catch_up_and_events_leave_lasting_outputs(spark, tmp_path, capsys):
+    tables = {
+        "changes": ("change_messages", [change(3, "user", "insert", {"id": 1})]),
+        "rule-snapshot": ("rule_snapshot", [rule("user", "id")]),
+        "rule-messages": ("rule_messages", []),
+        "offsets": ("consumer_offsets", []),
+    }
+    changes, *rules, offsets = [
+        f"--{name}={Inbox(spark, tmp_path, table).deliver(*rows).parent}" for name, (table, rows) in tables.items()
+    ]
+    for command, *arguments in (["ingest", *rules], ["events"], ["catch-up", *rules, offsets, "--group=ours"]):
+        main([command, "--once", changes, f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/{command}", *arguments])
+    *inventory, progress = map(json.loads, capsys.readouterr().out.splitlines())
+    assert {row["output_name"] for row in inventory} == {"archive", "routed", "cells", "wide"}
+    assert progress["next_offset"] == 4 and list(tmp_path.glob("out/events/**/folder=user_register"))

@@ -10,7 +10,7 @@ from dimloom.sinks.folders import BatchFolders, save_by_folder
 from dimloom.sinks.store import DimensionStore
 from dimloom.sinks.tables import MERGE_WIDTH, keyed_table, totals_table
 from dimloom.sinks.wide import export_wide
-from tests.support import START, as_rows, bag, frame, physical_plan
+from tests.support import START, as_rows, bag, frame, physical_plan, values_on_disk
 
 ENTRIES = "sink_table string, row_key string, family string, qualifier string, value string, seq bigint"
 COUNTS = "name string, total bigint"
@@ -24,11 +24,6 @@ def tombstone(key, seq):
     return "t", key, None, None, None, seq
 
 
-def values_on_disk(folder):
-    files = Path(folder).rglob("*.parquet")
-    return {value for file in files for value in pq.ParquetFile(file).read()["value"].to_pylist()}
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return DimensionStore(spark, str(tmp_path))
@@ -112,9 +107,10 @@ def test_totals_stay_exact_through_redelivery_and_compaction(spark, tmp_path):
     assert any(name.startswith("commit=1-") for name in commits), "the large first folder was rewritten needlessly"
 
 
-def test_a_table_never_removes_files_of_an_earlier_run(spark, tmp_path):
+def test_a_table_never_removes_files_of_an_earlier_run(spark, tmp_path, next_run):
     keyed_table(spark, str(tmp_path), COUNTS, ["name"]).replace(frame(spark, COUNTS, [("a", 1)]))
     earlier = set(tmp_path.rglob("*"))
+    next_run()
     table = keyed_table(spark, str(tmp_path), COUNTS, ["name"])
     table.replace(frame(spark, COUNTS, [("a", 2)]))
     table.vacuum()
@@ -122,6 +118,16 @@ def test_a_table_never_removes_files_of_an_earlier_run(spark, tmp_path):
     assert len(table.obsolete_paths()) == 2 and set(map(Path, table.obsolete_paths())) <= earlier
 
 
+def test_rows_deleted_from_an_earlier_runs_store_lie_only_in_its_obsolete_paths(spark, loaded, tmp_path, next_run):
+    next_run()
+    store = DimensionStore(spark, str(tmp_path))
+    store.delete_rows(frame(spark, "sink_table string, row_key string", [("t", "1")]))
+    assert as_rows(store.cells()) == {("u", "1"): {"name": "c"}}
+    for path in store.table.obsolete_paths():
+        Path(path).unlink()
+    assert values_on_disk(tmp_path) == {"c"} and store.cells().count() == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = keyed_table(spark, str(tmp_path), COUNTS, ["name"])
     table.append(frame(spark, COUNTS, [("a", 1), (None, 1)]))
@@ -138,6 +144,8 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     first.vacuum()
     with pytest.raises(RuntimeError, match="another writer"):
         second.publish(owner="second")
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.vacuum()
 
 
 def test_a_half_written_batch_is_completed_without_duplicates(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however their input is ordered, batched and interrupted."""
 
+import json
 import os
 from collections import Counter
 from dataclasses import replace
@@ -12,9 +13,12 @@ from dimloom import Dataset, StartPosition, StreamOptions, Warehouse, run_with_r
 from dimloom.plans import streams
 from dimloom.plans.inputs import CELL_COLUMNS
 from dimloom.sinks.tables import keyed_table
+from dimloom.sources.feeds import Feeds
 from dimloom.sources.positions import START_MODES, from_position
+from dimloom.streaming.catch_up import GroupCatchUp
 from dimloom.streaming.forwarding import Archive, FactChanges, RoutedRecords
-from dimloom.streaming.joined_tables import OrderLines, ProductBrands
+from dimloom.streaming.ingest import Ingest
+from dimloom.streaming.joined_tables import BusinessEvents, OrderLines, ProductBrands
 from dimloom.streaming.monitors import ChangeRates, Consumption, Resends
 from dimloom.streaming.rule_feed import CURRENT_RULES, RuleFeed, start_rule_state
 from dimloom.streaming.runner import start_batches, start_console
@@ -197,19 +201,23 @@ def test_unfiltered_routing_prints_rules_and_can_start_without_any(spark, topic,
     assert bag(routed.read()) == Counter([(6, "other", "user", "ALTER", "dim_user", (), ())])
 
 
-def test_any_stream_can_be_shown_on_the_console(topic, options):
-    topic.deliver(message(1, "x"), message(2, None))
-    job = start_console(topic.stream(), options)
-    job.wait()
-    assert sum(batch.sink.numOutputRows for batch in job.query.recentProgress) == 2
+def test_the_console_shows_every_row_whole(topic, options, capsys):
+    topic.deliver(*[message(seq, "x" * 100 if seq else None) for seq in range(50)])
+    start_console(topic.stream().selectExpr("seq", "string(value)"), options).wait()
+    printed = list(map(json.loads, capsys.readouterr().out.splitlines()))
+    assert printed == [{"seq": seq, "value": "x" * 100 if seq else None} for seq in range(50)]
 
 
-def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, topic, output, options):
-    topic.deliver(*[message(1, "x")] * 30_000, message(2, "y"))
-    job = Archive(spark, output).start(topic.stream(), options)
-    job.wait()
-    assert job.query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
-    assert Archive(spark, output).read().count() == 2
+def test_a_failure_while_starting_is_retried(spark, tmp_path):
+    attempts = []
+
+    def run():
+        attempts.append(len(attempts))
+        if len(attempts) < 3:
+            spark.read.parquet(f"{tmp_path}/not_there_yet")
+
+    run_with_restarts(run, delay_seconds=0)
+    assert attempts == [0, 1, 2]
 
 
 def test_facts_are_split_once_across_a_crash(spark, rough_dir, tmp_path, topic, edits, output, options):
@@ -285,12 +293,87 @@ def test_a_file_with_an_old_time_stamp_is_still_read(spark, topic, output, optio
     assert archive.read().count() == 2
 
 
-def test_a_copy_horizon_bounds_the_state(spark, topic, output, live):
-    archive = Archive(spark, output)
-    with archive.start(topic.stream(), replace(live, copy_horizon="1 hour")) as job:
-        for day in range(3):
-            topic.deliver(*[message(day, "x", START + timedelta(days=day))] * 2)
-            job.drain()
-        remembered = [state.numRowsTotal for batch in job.query.recentProgress for state in batch.stateOperators]
-    assert remembered[-1] == 1
-    assert sorted(row.seq for row in archive.read().collect()) == [0, 1, 2]
+def test_late_messages_and_late_copies_are_stored_once_without_state(spark, tmp_path, topic, output, options):
+    first, newest, late = (message(day, "x", START + timedelta(days=day)) for day in (1, 9, 0))
+    for rows in ([first] * 30_000, [newest], [late, first]):
+        topic.deliver(*rows)
+        job = Archive(spark, output).start(topic.stream(), options)
+        job.wait()
+        assert not any(batch.stateOperators for batch in job.query.recentProgress)
+        lose_last_commit(tmp_path)
+    stored = spark.read.parquet(output).selectExpr("seq", "string(folder)")
+    assert bag(stored) == Counter([(0, "2024-03-04"), (1, "2024-03-05"), (9, "2024-03-13")])
+
+
+def test_ingest_resumes_after_a_failure_between_two_outputs(spark, topic, edits, output, options):
+    # The last message is corrupted on purpose.
+    log = [change(1, "user", "insert", {"id": 1}), change(2, "order", "insert", {"id": 1}), message(3, "{")]
+    sources = topic.stream(), frame(spark, "rule_snapshot", [rule("user", "id")]), edits.stream()
+    topic.deliver(*log)
+    broken = Ingest(Warehouse(spark, output))
+    broken.facts = None
+    with pytest.raises(StreamingQueryException):
+        broken.start(*sources, options).wait()
+    topic.deliver(*log, change(4, "user", "update", {"id": 1}))
+    layers = Ingest(Warehouse(spark, output))
+    layers.start(*sources, options).wait()
+    assert bag(layers.inventory(layers.publish_wide())) == {
+        ("archive", "2024-03-04", 4, 1, 4): 1,
+        ("routed", "dim_user", 2, 1, 4): 1,
+        ("cells", "dim_user", 1, 4, 4): 1,
+        ("wide", "dim_user", 1, 4, 4): 1,
+        ("facts", "order", 1, 2, 2): 1,
+        ("rejects", "malformed", 1, 3, 3): 1,
+    }
+
+
+def test_a_group_commits_after_its_writes_and_skips_no_lower_offset(spark, tmp_path, topic, edits, output, options):
+    snapshot = Inbox(spark, tmp_path, "rule_snapshot").deliver(rule("user", "id"))
+    feeds = Feeds(str(topic.folder), str(snapshot), str(edits.folder), batch_bytes=1)
+    offsets = frame(spark, "consumer_offsets", [("ours", 0, 3, START), ("ours", 5, 1, START), ("theirs", 0, 1, START)])
+
+    def group(**faults):
+        warehouse = Warehouse(spark, output)
+        vars(warehouse).update(faults)
+        return GroupCatchUp(warehouse, "ours", offsets)
+
+    topic.deliver(*[change(seq, "user", "insert", {"id": seq}) for seq in (0, 9, 9)], message(1, None))
+    with pytest.raises(StreamingQueryException):
+        group(quarantine=None).start(feeds, options).wait()
+    assert bag(group().commits()) == bag(offsets)
+    group().start(feeds, options).wait()
+    topic.deliver(change(3, "user", "update", {"id": 9}), change(6, "user", "update", {"name": "keyless"}))
+    group().start(feeds, options).wait()
+    wanted = [(0, 3, 3, 2, 1, 1, 10), (1, None, 1, 0, 0, 0, 2), (5, 1, 0, 0, 0, 0, 1)]
+    assert bag(group().progress()) == Counter(wanted) and ("theirs", 0, 1, START) in bag(group().commits())
+
+
+def test_events_count_once_and_take_the_user_of_an_order_that_comes_later(spark, tmp_path, topic, output, options):
+    paid, cancelled = {"id": 1, "order_id": 5, "user_id": None}, {"id": 5, "status": "cancelled"}
+    first = [
+        change(9, "payment", "insert", paid, ts=60),
+        change(3, "order", "insert", {"id": 5, "user_id": "second"}),
+        change(4, "order", "update", cancelled, old={"status": "open"}),
+        change(5, "order", "update", cancelled, old={"status": None}),
+        change(6, "cart", "update", {"id": 1, "user_id": "", "sku_id": 2, "quantity": 5}, old={"quantity": 2}),
+        change(7, "cart", "update", {"id": 1, "quantity": 2**31}, old={"quantity": 2}),
+    ]
+    second = [
+        change(8, "payment", "insert", paid, ts=60),
+        change(2, "order", "insert", {"id": 5, "user_id": "first"}),
+        change(10, "user", "insert", {"id": 7}),
+        change(11, "user", "bootstrap-insert", {"id": 8}),
+        change(12, "order_line", "insert", {"id": 1, "order_id": "05", "quantity": "2"}),
+        change(13, "comment", "insert", {"id": ""}),
+    ]
+    rows = [row for pair in zip(first, second, strict=True) for row in pair]
+    run_interrupted(tmp_path, topic, rows, lambda: BusinessEvents(spark, output).start(topic.stream(), "shop", options))
+    events = BusinessEvents(spark, output)
+    assert bag(events.read().drop("commit_s", "field_names", "field_values")) == {
+        (4, "order_cancel", "5", "first", "5", None, None): 1,
+        (6, "cart_add", "1", "", None, "2", 3): 1,
+        (8, "payment_success", "1", "first", "5", None, None): 1,
+        (10, "user_register", "7", "7", None, None, None): 1,
+        (12, "order_detail", "1", None, "05", None, None): 1,
+    }
+    assert events.read("payment_success").select("commit_s", "field_values").collect() == [(60, ["1", "5", None])]

@@ -77,7 +77,10 @@ def test_a_key_that_returns_makes_no_loop_and_inherits_nothing(spark, tmp_path):
     "name",
     [
         "dim_sync",
-        "dim_sync_restart",
+        "warehouse_ingest_stream",
+        "consumer_group_catch_up",
+        "warehouse_maintain",
+        "business_events_stream",
         "dim_merge_daily_increments",
         "dim_wide_export",
         "dim_point_in_time",

@@ -100,7 +100,8 @@ class _Shard:
         """The repeated shares of question and answer, if they prove a leak."""
         shared = [gram in known for gram in ngrams(self.words[item], size).tolist()]
         repeated, rules = np.convolve(shared, np.ones(size)) > 0, self.rules
-        question, answer = (part.mean() if len(part) else None for part in np.split(repeated, [self.question_sizes[item]]))
+        parts = np.split(repeated, [self.question_sizes[item]])
+        question, answer = (part.mean() if len(part) else None for part in parts)
         enough = repeated.mean() >= rules.min_overlap or (question or 0) >= rules.min_question_overlap
         return (question, answer) if enough and repeated.sum() >= min(rules.min_words, len(repeated)) else None
 

@@ -1,8 +1,9 @@
 """Intermediate results: where they are kept, and when they are small enough to broadcast."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _TINY_BYTES = 256 * 1024
 _SPLIT_BYTES = 4 * 1024 * 1024
 _MAX_SPREAD_TASKS = 32
 
+_scoped_folders: ContextVar[list[Location]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -32,10 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in a new folder of its own, which lasts until the application ends."""
+    """An unused path in a new folder of its own, which lasts until the application or `distilled` ends."""
     folder = Location(spark, shared_folder(spark)) / unique_name("dimloom")
     folder.make_folder()
     folder.remove_at_exit()
+    _scoped_folders.get([]).append(folder)
     return f"{folder.path}/{label}"
 
 
@@ -50,6 +54,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
+def distilled(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize the result of a computation, and remove the intermediate tables that it made on its way."""
+    folders: list[Location] = []
+    scope = _scoped_folders.set(folders)
+    try:
+        rows = compute()
+    finally:
+        _scoped_folders.reset(scope)
+    result = materialize(rows, label)
+    for folder in folders:
+        folder.remove()
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation between the writes of a block. Lost partitions are recomputed."""

@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from dimloom.files import Location
 from dimloom.plans import audits, changes, dimensions, routing, sales
 from dimloom.session import overridden
-from dimloom.workspace import materialize, pin, shared_folder
+from dimloom.workspace import distilled, materialize, pin, shared_folder
 from tests.support import physical_plan
 
 
@@ -52,6 +53,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark, nothing_pinned):
         assert shared_folder(spark).removeprefix("file:") in rows.inputFiles()[0]
 
 
+def test_distilling_frees_only_its_own_intermediate_tables(spark):
+    earlier, inner = materialize(spark.range(5), "numbers"), []
+
+    def compute():
+        inner.append(materialize(earlier.where("id > 1"), "larger"))
+        return inner[0].where("id < 4")
+
+    assert distilled(compute, "middle").count() == 2 and earlier.count() == 5
+    assert not Location(spark, inner[0].inputFiles()[0]).exists()
+
+
+def test_the_sales_summary_expands_nothing(plan_of):
+    assert "Expand" not in plan_of(sales.region_sales_summary)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

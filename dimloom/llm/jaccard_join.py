@@ -2,112 +2,59 @@
 
 1. Documents with equal sets are folded into one, and sets without a possible partner go (`shingle_sets`).
 2. The others probe an index of segment subsets, which gives groups of candidates (`segment_index`).
-3. Groups are cut into tiles of a bounded size, in which every intersection is counted exactly. A tile returns
-   link counts and a spanning forest, so the pairs among many near copies never become rows.
+3. Each group is verified exactly, into link counts and a spanning forest (`verification`).
 4. The forests are joined into components (`components`).
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.files import unique_name
-from dimloom.llm.arrays import Ragged
-from dimloom.llm.components import connected_components, local_roots
-from dimloom.llm.frames import indexes, row_key
+from dimloom.llm.components import connected_components
+from dimloom.llm.frames import row_key
 from dimloom.llm.segment_index import candidate_groups
 from dimloom.llm.segments import SizeBands
 from dimloom.llm.shingle_sets import contenders, describe
+from dimloom.llm.verification import verified_links
 from dimloom.session import overridden
-from dimloom.workspace import broadcast_if_small, materialize
+from dimloom.workspace import broadcast_if_small, distilled, materialize
 
-_TILE_SHINGLES = 500_000
-_MATRIX_COLUMNS = 4096
 # Every step is written to the shared folder, so its shuffle files can go as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _intersections(left: Ragged, right: Ragged) -> np.ndarray:
-    """The size of each left set's intersection with each right set, as a product of incidence matrices."""
-    codes, elements = pd.factorize(np.concatenate([left.values, right.values]))
-    sides = np.split(codes, [len(left.values)])
-    on_both = np.logical_and(*(np.bincount(side, minlength=len(elements)) for side in sides))
-    columns = np.where(on_both, np.cumsum(on_both) - 1, -1)
-    cells = [(len(sets), sets.rows(), columns[side]) for sets, side in zip((left, right), sides, strict=True)]
-    sizes, width = np.zeros((len(left), len(right)), np.int64), int(on_both.sum())
-    for start in range(0, width, _MATRIX_COLUMNS):
-        matrices = []
-        for height, rows, places in cells:
-            inside = (places >= start) & (places < start + _MATRIX_COLUMNS)
-            matrices.append(np.zeros((height, min(_MATRIX_COLUMNS, width - start)), np.float32))
-            matrices[-1][rows[inside], places[inside] - start] = 1
-        sizes += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return sizes
-
-
-def _verify(tile: pa.Table, bands: SizeBands) -> pa.Table:
-    """For each linked set of a tile: the least set it is connected to there, and the documents it links to."""
-    tile = tile.sort_by("set_id")
-    ids, copies, crowded, band = (tile[name].to_numpy() for name in ("set_id", "copies", "crowded", "band"))
-    asking, listed = (np.flatnonzero(tile[name].to_numpy()) for name in ("asks", "listed"))
-    sets = Ragged.of_hashes(tile["shingles"].combine_chunks())
-    sizes = sets.sizes
-    similar = bands.similar(_intersections(sets.take(asking), sets.take(listed)), sizes[asking, None] + sizes[listed])
-    # A pair counts once: in the band of its larger set, and for the side that is sure to find the other.
-    resident, turn = bands.home_of(sizes) == band, crowded * len(ids) + np.arange(len(ids))
-    counts_here = (resident[asking, None] | resident[listed]) & (turn[asking, None] < turn[listed])
-    rows, columns = np.nonzero(similar & counts_here & (band[asking, None] == band[listed]))
-    left, right = asking[rows], listed[columns]
-    links = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))).astype(np.int64)
-    return pa.table({"set_id": ids, "root": ids[local_roots(len(ids), left, right)], "links": links}).filter(links > 0)
-
-
-def _tiles(groups: DataFrame, views: DataFrame, bands: SizeBands, tile_sets: int) -> DataFrame:
-    """Lay each group out as a grid, with the asking views dealt over its rows and the listed over its columns."""
-    counts = groups.groupBy("group").agg(F.count_if("asks").alias("n_asks"), F.count_if("listed").alias("n_listed"))
-    capacity = F.lit(np.clip(_TILE_SHINGLES // bands.tops, 1, tile_sets).tolist())[F.col("band").cast("int")]
-    height, width = (F.greatest(F.ceil(F.col(name) / capacity), F.lit(1)) for name in ("n_asks", "n_listed"))
-    row, column = F.pmod(F.xxhash64("view"), height), F.pmod(F.xxhash64("view"), width)
-    own_row = F.transform(indexes(F.when(F.col("asks"), width)), lambda at: row * width + at)
-    own_column = F.transform(indexes(F.when(F.col("listed"), height)), lambda at: at * width + column)
-    in_row, in_column = F.col("tile").between(row * width, (row + 1) * width - 1), F.col("tile") % width == column
-    return (
-        groups.join(broadcast_if_small(materialize(counts, "group_sizes")), "group")
-        .join(views, "view")
-        .withColumn("tile", F.explode(F.array_union(own_row, own_column)))
-        .withColumns({"asks": F.col("asks") & in_row, "listed": F.col("listed") & in_column})
-        .drop("view", "n_asks", "n_listed")
+def _first_key() -> Column:
+    return F.min(F.struct(F.col("key.doc_id").isNull().alias("last"), "key"))["key"]
+
+
+def _with_leaders(sets: DataFrame, forests: DataFrame) -> DataFrame:
+    """The sets whose documents have any link: `set_id`, `n_links` and `leader`, the first key of the component."""
+    roots = connected_components(forests.select("set_id", "root")).withColumnRenamed("node", "set_id")
+    linked = (
+        sets.join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        .where(F.col("n_links") > 0)
+        .join(roots, "set_id", "left")
+        .select("set_id", "key", "n_links", F.coalesce("root", "set_id").alias("root"))
     )
+    leaders = materialize(linked.groupBy("root").agg(_first_key().alias("leader")), "leaders")
+    return linked.join(leaders, "root").select("set_id", "n_links", "leader")
 
 
 def _group_rows(docs: DataFrame, threshold: float, shingle_words: int, crowd: int, tile_sets: int) -> DataFrame:
-    """Per row: `key`, `n_shingles`, `n_links` and `leader`, the first key of its component."""
+    """Per row: `key`, `n_shingles`, `n_links` and `leader`."""
     bands = SizeBands(threshold)
+    rows = materialize(describe(docs, bands, shingle_words), "documents")
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, bands)
-
-    first_key = F.min(F.struct(F.col("key.doc_id").isNull().alias("last"), "key"))["key"]
-    with overridden(docs.sparkSession, _FREE_SHUFFLES):
-        rows = materialize(describe(docs, bands, shingle_words), "documents")
+    def link_sets() -> DataFrame:
         sets = rows.where(F.col("n_shingles") > 0).groupBy("set_id", "views")
-        sets = materialize(sets.agg(first_key.alias("key"), F.count("*").alias("copies")), "sets")
+        sets = materialize(sets.agg(_first_key().alias("key"), F.count("*").alias("copies")), "sets")
         views = materialize(contenders(docs, sets, bands, shingle_words), "views")
         groups = materialize(candidate_groups(views, bands, crowd), "candidates")
-        tiles = _tiles(groups, views, bands, tile_sets).groupBy("group", "band", "tile")
-        forests = materialize(tiles.applyInArrow(verify, "set_id bigint, root bigint, links bigint"), "forests")
-        roots = connected_components(forests.select("set_id", "root")).withColumnRenamed("node", "set_id")
-        linked = (
-            sets.join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-            .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-            .where(F.col("n_links") > 0)
-            .join(roots, "set_id", "left")
-            .select("set_id", "key", "n_links", F.coalesce("root", "set_id").alias("root"))
-        )
-        leaders = materialize(linked.groupBy("root").agg(first_key.alias("leader")), "leaders")
-        linked = materialize(linked.join(leaders, "root").select("set_id", "n_links", "leader"), "linked_sets")
+        return _with_leaders(sets, materialize(verified_links(groups, views, bands, tile_sets), "forests"))
+
+    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+        linked = distilled(link_sets, "linked_sets")
     return rows.join(broadcast_if_small(linked), "set_id", "left").select(
         "key",
         "n_shingles",

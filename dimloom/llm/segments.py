@@ -12,6 +12,7 @@ The number of segments depends on the size band. A pair meets in the band of its
 from fractions import Fraction
 
 import numpy as np
+from pyspark.sql import Column
 
 from dimloom.llm.arrays import Ragged, bucket_of, mix
 
@@ -36,6 +37,10 @@ class SizeBands:
     def similar(self, intersections: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
         return self._of * intersections >= self._shared * (size_sums - intersections)
 
+    def within_half(self, intersections: Column, size_sums: Column) -> Column:
+        """Whether two sets are at most half as far apart as similar ones may be."""
+        return 2 * self._of * intersections >= (self._of + self._shared) * (size_sums - intersections)
+
     def home_of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.tops, sizes)
 

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from dimloom.llm import plans
+from dimloom.llm import plans, verification
 from dimloom.llm.components import connected_components, local_roots
 from dimloom.llm.duckdb_sql import SHINGLE_COMPONENTS
 from dimloom.llm.jaccard_join import drop_near_duplicates, similar_documents
@@ -71,6 +71,20 @@ def test_one_row_of_each_group_stays_without_any_broadcast(spark, as_if_large):
     assert bag(kept.select("doc_id", "text")) == Counter({(3, f"{text} more"), *[row[:2] for row in odd_rows()]})
 
 
+def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    words, laid_out, lay_out = prose(Random(1), 200).split(), [], verification._tiles
+    rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 :]])) for n in range(600)]
+    rows.append((600, " ".join(words[:170])))
+
+    def counted(*arguments):
+        laid_out.append((tiles := lay_out(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(verification, "_tiles", counted)
+    assert bag(similar_documents(documents(spark, rows), tile_sets=10)) == brute_force(rows, 0.8, 5)
+    assert laid_out[0] < 6 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert similar_documents(documents(spark, [])).collect() == []
 

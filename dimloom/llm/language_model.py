@@ -11,6 +11,7 @@ Tokens are the runs between ASCII white space, with A to Z in lower case, and on
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 from math import log, log10
 
 import numpy as np
@@ -27,7 +28,8 @@ from dimloom.workspace import materialize
 
 _END = 1
 _ENDINGS = SLOTS // 2
-_ENDING_BYTES = 3
+_ENDING_BYTES = 2
+_CHUNKS_PER_COUNT = 16
 _TOKENS_PER_ROW = 1024
 _MIN_ROWS = 2**14
 _BLOCK_ROWS = 64
@@ -77,9 +79,9 @@ class LanguageModel:
 
 
 def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for chunk in chunks:
-        tokens, endings = _tokens(chunk["text"])
-        codes, words = pd.factorize(tokens.values)
+    while parts := [_tokens(chunk["text"]) for chunk in islice(chunks, _CHUNKS_PER_COUNT)]:
+        endings = np.concatenate([endings for _, endings in parts])
+        codes, words = pd.factorize(np.concatenate([tokens.values for tokens, _ in parts]))
         ending_of = np.zeros(len(words), np.int32)
         ending_of[codes] = endings
         yield [words.view(np.int64), ending_of, np.bincount(codes)]
@@ -131,14 +133,14 @@ def _train_step(docs: DataFrame, lexicon: _Lexicon, start: Softmaxes) -> Softmax
 
 
 def train_language_model(
-    docs: DataFrame, steps: int = 3, max_rows: int = 2**18, max_frequent_words: int = 2**21
+    docs: DataFrame, steps: int = 3, max_rows: int = 2**19, max_frequent_words: int = 2**21
 ) -> LanguageModel:
     """Learn from every token of every `text` (null: empty). Repeated rows count each time.
 
     The documents are dealt into `steps` parts, after each of which the tasks' weights are mixed (McDonald, Hall
     and Mann, 2010), so the weights depend a little on the partitioning. Without documents, the model is uniform.
 
-    Two things reach every task. The weight table grows with the corpus up to `max_rows` rows of 128 bytes. The
+    Two things reach every task. The weight table grows with the corpus up to `max_rows` rows of 64 bytes. The
     lexicon has the words with more than one in `max_frequent_words` tokens, and so fewer than that many.
     """
     docs = docs.select("text")

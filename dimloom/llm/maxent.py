@@ -1,23 +1,25 @@
 """A class-factored softmax (Goodman, 2001) over hashed n-gram and skip features (Mikolov and others, 2011).
 
-There are `WIDTH` classes of `WIDTH` slots. A feature of the history picks one row of the weight table for the
-class logits and, hashed with the class, another for the logits of that class's slots. A token thus reads
-and updates a few short rows, however large the table is.
+There are `WIDTH` classes of `WIDTH` slots. Each feature of the history picks one row of the weight table for the
+class logits. The features of slots, hashed with the class, pick others for the logits within that class. A
+token thus reads and updates a few short rows, however large the table is.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from dimloom.llm.arrays import GOLDEN, Ragged, bucket_of, mix
+from dimloom.llm.arrays import Ragged, bucket_of, mix
 
-WIDTH = 32
+# A row of weights is one cache line.
+WIDTH = 16
 SLOTS = WIDTH * WIDTH
 
-# How far back each feature looks: at words (bigram, trigram, skip bigram) and at classes (trigram, skip trigram).
-_WORD_FEATURES = ((1,), (1, 2), (2,))
-_CLASS_FEATURES = ((1, 2), (3, 4))
-_HISTORY = 4
+# What each feature looks at, and how far back: bigram and skip bigram of slots, bigram of words, 4-gram of classes.
+_FEATURES = (("slot", (1,)), ("slot", (2,)), ("word", (1,)), ("class", (1, 2, 3)))
+_HISTORY = max(max(distances) for _, distances in _FEATURES)
+# So many of the first features also predict the slot within the class.
+_SLOT_FEATURES = 2
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.6
 _WARM_VISITS = 40
@@ -47,6 +49,11 @@ def _cluster(pairs: np.ndarray) -> np.ndarray:
     return _halves(np.arange(SLOTS), axes[:, main] * strengths[main] / scale[:, None])
 
 
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each token's target lies in a flattened batch of rows."""
+    return np.arange(0, len(targets) * WIDTH, WIDTH) + targets
+
+
 @dataclass(frozen=True)
 class Softmaxes:
     """The weights of both factors.
@@ -78,8 +85,8 @@ class Softmaxes:
         for rows, priors, targets in self._factors(tokens, slots):
             for start in range(0, len(slots), _BATCH_TOKENS):
                 batch = slice(start, start + _BATCH_TOKENS)
-                odds, totals = self._odds(rows[:, batch], priors[batch])
-                logs[batch] += np.log(odds[np.arange(len(odds)), targets[batch]] / totals)
+                odds, totals = self._odds(self.weights.take(rows[:, batch], axis=0), priors[batch])
+                logs[batch] += np.log(odds.take(_cells(targets[batch])) / totals)
         return logs
 
     def learn(self, tokens: Ragged, slots: np.ndarray) -> None:
@@ -94,38 +101,36 @@ class Softmaxes:
         """For the class and for the slot within it: weight rows by feature and token, prior rows and targets."""
         classes, members = np.divmod(self.places[slots], WIDTH)
         at = np.arange(len(slots)) + _HISTORY * (tokens.rows() + 1)
-        features = []
-        for values, shapes in ((tokens.values, _WORD_FEATURES), (mix(classes), _CLASS_FEATURES)):
-            padded = np.zeros(len(slots) + _HISTORY * len(tokens), np.uint64)
-            padded[at] = values
-            for distances in shapes:
-                feature = np.full(len(slots), len(features), np.uint64)
-                for distance in distances:
-                    feature = (feature + padded[at - distance]) * GOLDEN
-                features.append(feature)
-        features, size = np.stack(features), len(self.weights)
+        views = {"word": tokens.values, "slot": slots + 1, "class": classes + 1}
+        padded = np.zeros(len(slots) + _HISTORY * len(tokens), np.uint64)
+        features = np.repeat(mix(np.arange(len(_FEATURES)))[:, None], len(slots), axis=1)
+        for feature, (view, distances) in zip(features, _FEATURES, strict=True):
+            padded[at] = views[view]
+            for distance in distances:
+                feature[:] = mix(feature + padded[at - distance])
+        size = len(self.weights)
         return [
             (bucket_of(features, size), np.full(len(slots), WIDTH), classes),
-            (bucket_of(features + mix(classes + WIDTH), size), classes, members),
+            (bucket_of(features[:_SLOT_FEATURES] + mix(classes + WIDTH), size), classes, members),
         ]
 
-    def _odds(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _odds(self, picked: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = self.priors.take(priors, axis=0)
-        for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=0)
+        for weights in picked:
+            logits += weights
         odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         return odds, odds @ np.ones(WIDTH, np.float32)
 
     def _step(self, rows: np.ndarray, priors: np.ndarray, targets: np.ndarray) -> None:
-        errors, totals = self._odds(rows, priors)
-        errors /= -totals[:, None]
-        errors[np.arange(len(errors)), targets] += 1
-        before = self.visits[rows]
+        picked = self.weights.take(rows, axis=0)
+        errors, totals = self._odds(picked, priors)
+        errors *= (-1 / totals)[:, None]
+        errors.ravel()[_cells(targets)] += 1
+        before = self.visits.take(rows)
         np.add.at(self.visits, rows.ravel(), 1.0)
-        after = self.visits[rows]
-        rates = np.minimum(_LEARNING_RATE / np.sqrt(after + _WARM_VISITS), _MAX_MOVE / (after - before))
+        uses = self.visits.take(rows) - before
+        rates = np.minimum(_LEARNING_RATE / np.sqrt(before + uses + _WARM_VISITS), _MAX_MOVE / uses)
+        moves = rates.astype(np.float32)[:, :, None] * errors
         # Scattering costs by the element, so pairs of weights are added as one complex number.
-        table, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for feature_rows, feature_rates in zip(rows, rates.astype(np.float32), strict=True):
-            cells = feature_rows[:, None] * len(columns) + columns
-            np.add.at(table, cells.ravel(), (errors * feature_rates[:, None]).view(np.complex64).ravel())
+        pairs = (rows.reshape(-1, 1) * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs, moves.view(np.complex64).ravel())

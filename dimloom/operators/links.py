@@ -1,10 +1,12 @@
 """Following chains of links of any length, by pointer jumping."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.operators.skew import salted_join
-from dimloom.workspace import fits_broadcast, materialize
+from dimloom.operators.skew import lookup, salted_join
+from dimloom.workspace import distilled, fits_broadcast, materialize
 
 ENDED, CYCLE, _OPEN = "ended", "cycle", "open"
 
@@ -55,6 +57,10 @@ def follow_links(nodes: DataFrame, with_paths: bool = False) -> DataFrame:
     chain. Each is written out, which cuts the lineage. A pass that ends no further walk proves that all
     open ones lead into cycles.
     """
+    return distilled(lambda: _walk_to_the_ends(nodes, with_paths), "chain_ends")
+
+
+def _walk_to_the_ends(nodes: DataFrame, with_paths: bool) -> DataFrame:
     linked = F.col("link").isNotNull()
     walks = nodes.select(
         "node",
@@ -80,3 +86,22 @@ def follow_links(nodes: DataFrame, with_paths: bool = False) -> DataFrame:
         F.when(has_ended, F.col("hops")).alias("hops"),
         *path,
     )
+
+
+def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add up `measures` over each `node` and all below it, in a forest in which `link` is the parent.
+
+    In every pass a node hands its sums to the one it links to, and then links twice as far. So no node is ever
+    paired with all of its ancestors.
+    """
+    sums = [F.sum(name).cast(nodes.schema[name].dataType).alias(name) for name in measures]
+
+    def double_up() -> DataFrame:
+        current = materialize(nodes.select("node", "link", *measures), "subtrees")
+        while not (linked := current.dropna(subset="link")).isEmpty():
+            further = lookup(current, linked.selectExpr("node AS link", "link AS further"), ["link"])
+            both = further.select("node", "further", *measures).union(linked.select("link", F.lit(None), *measures))
+            current = materialize(both.groupBy("node").agg(F.max("further").alias("link"), *sums), "subtrees")
+        return current.drop("link")
+
+    return distilled(double_up, "subtree_sums")

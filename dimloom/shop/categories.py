@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.operators.cells import dimension, pivot
-from dimloom.operators.links import CYCLE, follow_links
+from dimloom.operators.links import CYCLE, follow_links, subtree_sums
 from dimloom.operators.skew import lookup
 from dimloom.shop import CATEGORY, INFO, SKU
 from dimloom.shop.sales import add_totals, totals
 from dimloom.workspace import materialize
 
 
-def _paths(rows: DataFrame) -> DataFrame:
+def _nodes(rows: DataFrame) -> DataFrame:
     categories = dimension(rows, CATEGORY, node="row_key", parent="parent_id").replace("", None, "parent")
     known = categories.select(F.col("node").alias("parent"), F.col("node").alias("link"))
     # A chain ends where there is no known parent: at a root if none is named, else at an orphan.
     ending = F.when(F.col("parent").isNull(), "rooted").otherwise("orphan")
-    walks = follow_links(lookup(categories, known, ["parent"]).withColumn("label", ending), with_paths=True)
+    return lookup(categories, known, ["parent"]).withColumn("label", ending)
+
+
+def paths(cells: DataFrame) -> DataFrame:
+    """Each category's status (rooted, orphan or cycle) and, if rooted, its path down from the root."""
+    walks = follow_links(_nodes(materialize(pivot(cells, INFO, ["parent_id"]), "dimension_rows")), with_paths=True)
     rooted = F.col("end") == "rooted"
     return walks.select(
         F.col("node").alias("category_key"),
@@ -27,32 +32,27 @@ def _paths(rows: DataFrame) -> DataFrame:
     )
 
 
-def paths(cells: DataFrame) -> DataFrame:
-    """Each category's status (rooted, orphan or cycle) and, if rooted, its path down from the root."""
-    return _paths(materialize(pivot(cells, INFO, ["parent_id"]), "dimension_rows"))
-
-
 def sales_by_subtree(sales: DataFrame, cells: DataFrame) -> DataFrame:
     """Each rooted category's own sales, and those of everything below it.
 
-    Sales are totalled per product and then per category before they are passed up the paths.
+    Sales are totalled per product and then per category before they are passed up the tree.
     """
     rows = materialize(pivot(cells, INFO, ["parent_id", "category_id"]), "dimension_rows")
     products = dimension(rows, SKU, product_no="row_key", category_key="category_id")
     own = add_totals(totals(sales, "product_no").join(products, "product_no"), "category_key")
-    is_own = F.col("ancestor") == F.col("category_key")
-    return (
-        _paths(rows)
-        .where(F.col("status") == "rooted")
-        .join(own, "category_key", "left")
+    nodes = _nodes(rows)
+    rooted = materialize(
+        nodes.join(follow_links(nodes).where(F.col("end") == "rooted"), "node", "left_semi")
+        .join(own.withColumnRenamed("category_key", "node"), "node", "left")
         .fillna(0, ["row_count", "amount"])
-        .withColumn("ancestor", F.explode("path"))
-        .groupBy("ancestor")
-        .agg(
-            F.count_if(~is_own).alias("descendants"),
-            F.sum(F.when(is_own, F.col("row_count"))).alias("own_rows"),
-            F.sum("row_count").alias("total_rows"),
-            F.sum("amount").cast("decimal(26,2)").alias("total_amount"),
-        )
-        .withColumnRenamed("ancestor", "category_key")
+        .withColumn("categories", F.lit(1).cast("bigint")),
+        "category_sales",
+    )
+    below = subtree_sums(rooted, ["categories", "row_count", "amount"])
+    return below.join(rooted.selectExpr("node", "row_count AS own_rows"), "node").select(
+        F.col("node").alias("category_key"),
+        (F.col("categories") - 1).alias("descendants"),
+        "own_rows",
+        F.col("row_count").alias("total_rows"),
+        F.col("amount").alias("total_amount"),
     )

@@ -32,10 +32,11 @@ class Deliveries:
             return
         with cached(once(rows)) as distinct:
             if self._seen.is_new:
-                return self._hand_over(distinct, batch, write)
-            known = matching(self._seen.scan(), distinct.select("seq"))
-            with cached(distinct.join(known, "seq", "left_anti")) as new:
-                return self._hand_over(new, batch, write)
+                self._hand_over(distinct, batch, write)
+            else:
+                known = matching(self._seen.scan(), distinct.select("seq"))
+                with cached(distinct.join(known, "seq", "left_anti")) as new:
+                    self._hand_over(new, batch, write)
 
     def start(self, stream: DataFrame, write: Callable[[DataFrame, str], None], options: StreamOptions) -> RunningJob:
         """Apply `pass_new` to every batch of a stream."""

@@ -66,17 +66,17 @@ def _allocate(postings: DataFrame, with_deletions: bool) -> DataFrame:
         )
         .where((whole > 0) & (whole + cut > 1) & F.col("has_resident"))
     )
-    second = F.col("step") == 2
-    steps = F.when(deleted, F.lit([2])).otherwise(F.lit([1, 2] if with_deletions else [1]))
-    length = F.when(~second, whole - 1).when(deleted, whole).otherwise(cut)
-    # A running sum, so that a second step is always left out before its first.
-    cost = F.sum("length").over(Window.partitionBy("view", "segment").orderBy("step")) if with_deletions else length
+    # Only against a written table can Spark split the join's partition of a very common signature.
+    priced = postings.join(materialize(lists, "lists"), "signature")
+    steps, cost = priced.where(~deleted).withColumns({"step": F.lit(1), "length": whole - 1}), F.col("length")
+    if with_deletions:
+        second = {"step": F.lit(2), "length": F.when(deleted, whole).otherwise(cut), "deleted": ~deleted}
+        steps = steps.union(priced.withColumns(second))
+        # A running sum, so that a second step is always left out before its first.
+        cost = F.sum("length").over(Window.partitionBy("view", "segment").orderBy("step"))
     dearest_first = Window.partitionBy("view").orderBy(F.desc("cost"), F.desc("step"), "segment")
     return (
-        postings.join(lists, "signature")
-        .repartition("view")
-        .withColumn("step", F.explode(steps))
-        .withColumn("length", length)
+        steps.repartition("view")
         .withColumn("cost", cost)
         .withColumn("rank", F.dense_rank().over(dearest_first))
         .where((F.col("rank") > F.col("spare")) & (F.col("length") > 0))
@@ -84,7 +84,7 @@ def _allocate(postings: DataFrame, with_deletions: bool) -> DataFrame:
         .agg(
             F.min("least").alias("group"),
             F.max("cost").alias("dearest"),
-            F.collect_list(F.struct("signature", (second & ~deleted).alias("deleted"))).alias("lists"),
+            F.collect_list(F.struct("signature", "deleted")).alias("lists"),
         )
     )
 

@@ -1,10 +1,11 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Toxic text is scarce, so two separate models would differ mostly by chance, topic and language. Here they
-share counts wherever the evidence is thin. A word that is neither common nor clearly tied to one class backs
+share counts wherever the evidence is thin. A word that is neither common nor clearly tied to toxicity backs
 off to ever shorter stems, and from there to one symbol for all rare words. A bigram's pooled count is divided
 between the classes as its two words suggest, unless its own counts clearly say otherwise. Both continuation
-distributions back off to the pooled one.
+distributions back off to the pooled one. Nothing gets less than the usual toxic share, so a topic or language
+that the toxic examples lack neither excuses an insult nor makes all other text suspect.
 
 Training is three aggregations over all labelled documents: words, bigrams and calibration.
 """
@@ -40,7 +41,7 @@ _STEADYING_WORDS = 20
 # Ratios are calibrated on a scale that is linear up to about this many nats a word, then logarithmic.
 _RATIO_UNIT = 0.02
 _CALIBRATION_GRID = np.linspace(-10, 10, 1001)
-_MAX_LOG_ODDS = 20
+_MAX_LOG_LIFT = 20
 _CONTEXT_BITS = 64
 _SATURATED_BITS = 56
 
@@ -128,8 +129,7 @@ def _choose_vocabulary(labelled: DataFrame, size: int) -> pd.Index:
         F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / both * (ordinary + toxic) / total)).otherwise(0)
         for name, total in (("ordinary", ordinary), ("toxic", toxic))
     )
-    rates = F.col("ordinary") / ordinary, F.col("toxic") / toxic
-    telling = (surprise > log(tested + 2)) & (F.greatest(*rates) > _MIN_LIFT * F.least(*rates))
+    telling = (surprise > log(tested + 2)) & (F.col("toxic") / toxic > _MIN_LIFT * F.col("ordinary") / ordinary)
     chosen = uses.where(telling | (F.least("ordinary", "toxic") >= _COMMON_DOCUMENTS))
     words = [row.word for row in chosen.orderBy(F.when(telling, surprise).desc(), both.desc(), "word").take(size)]
     return pd.Index(np.array(words, np.int64).view(np.uint64))
@@ -158,10 +158,10 @@ def _toxic_shares(counts: np.ndarray) -> np.ndarray:
     def log_odds(by_class: np.ndarray) -> np.ndarray:
         return np.log(by_class[1] / by_class[0])
 
-    first, second = (believed(log_odds(counts.sum(axis=axis) + prior) - usual) for axis in (2, 1))
-    suggested = (usual + first[:, None] + second).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    first, second = (believed(log_odds(counts.sum(axis=axis) + prior) - usual).clip(0) for axis in (2, 1))
+    suggested = (usual + first[:, None] + second).clip(usual, usual + _MAX_LOG_LIFT)
     own = log_odds(counts + _SHARED_COUNTS * _logistic(np.stack([-suggested, suggested])))
-    return _logistic((suggested + believed(own - suggested)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+    return _logistic((suggested + believed(own - suggested)).clip(usual, usual + _MAX_LOG_LIFT))
 
 
 def kneser_ney(pooled: np.ndarray, shares: np.ndarray) -> np.ndarray:

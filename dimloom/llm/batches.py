@@ -1,4 +1,7 @@
-"""Running numpy code on documents, a bounded amount of text at a time."""
+"""Running numpy code on documents, a bounded amount of text at a time.
+
+Unless the session has its own limit on the bytes of an Arrow batch, the first use sets one.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -14,6 +17,7 @@ from dimloom.llm.arrays import slices
 
 # Small enough for the working arrays to stay in the processor's cache. A longer text is a chunk of its own.
 _CHUNK_BYTES = 512 * 1024
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _CHUNK_BYTES
 
 
 def whole_text() -> Column:
@@ -34,6 +38,13 @@ def _chunks(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """Spark's default batches are so large that their copies cost an executor hundreds of megabytes off its heap."""
+    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        docs.sparkSession.conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
+    return docs
+
+
 def annotate(docs: DataFrame, kernel: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Add the columns that `kernel` computes from chunks of whole texts. Only the text leaves the JVM."""
     fields = arrow_schema(schema)
@@ -43,7 +54,7 @@ def annotate(docs: DataFrame, kernel: Callable[[pa.Array], Sequence], schema: st
         return pa.concat_arrays([as_batch(kernel(texts[part]), fields).to_struct_array() for part in _chunks(texts)])
 
     # A generator's output is computed once, however many filters and columns use it.
-    return docs.drop(*fields.names).select("*", F.inline(F.array(from_text(whole_text()))))
+    return _in_small_batches(docs).drop(*fields.names).select("*", F.inline(F.array(from_text(whole_text()))))
 
 
 def keep_where(docs: DataFrame, predicate: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -53,7 +64,7 @@ def keep_where(docs: DataFrame, predicate: Callable[[pa.Array], np.ndarray]) ->
     def accepts(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([predicate(texts[part]) for part in _chunks(texts)]))
 
-    return docs.where(accepts(whole_text()))
+    return _in_small_batches(docs).where(accepts(whole_text()))
 
 
 def scan_texts(
@@ -66,7 +77,7 @@ def scan_texts(
         for columns in task(batch[part] for batch in batches for part in _chunks(batch["text"])):
             yield as_batch(columns, fields)
 
-    return docs.select(whole_text().alias("text"), *extra).mapInArrow(scan, schema)
+    return _in_small_batches(docs).select(whole_text().alias("text"), *extra).mapInArrow(scan, schema)
 
 
 def sum_cells(

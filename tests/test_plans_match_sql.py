@@ -10,7 +10,7 @@ PLANS = all_plans()
 _SAME_RESULT = {"dim_sync_stream": "dim_sync", "rule_state_stream": "current_rules"}
 _OPEN_ANSWER = {"dim_sync_live_feeds", "sales_salt_spread", "salted_sales", "counts_per_salt", "region_partial_counts"}
 EXACT = [name for name, plan in PLANS.items() if name not in _OPEN_ANSWER and plan.__module__ != estimates.__name__]
-MAIN = ["dim_merge_into_store", "change_fields_unpivot", "route_as_of", "region_count_salted", "region_brand_revenue"]
+MAIN = ["change_fields_unpivot", "region_brand_revenue"]
 SIZE_DEPENDENT = [
     "change_log_compact",
     "store_delete_by_key",

@@ -30,7 +30,7 @@ DEFAULT_THRESHOLD = 0.3
 _START, _RARE, _RESERVED = 0, 1, 2
 _STEM_BYTES = (8, 6, 5, 4)
 _DISCOUNT = 0.75
-# A word is common if so many documents of either class have it.
+# A word is common if so many documents of each class have it.
 _COMMON_DOCUMENTS = 100
 # The classes' odds must differ from the expected ones by this factor to be believed.
 _MIN_LIFT = 4

@@ -11,6 +11,7 @@ A table has one writer at a time. A handle sees the table as of its opening, plu
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -125,12 +126,13 @@ class VersionedTable:
         self.vacuum()
 
     def obsolete_paths(self) -> list[str]:
-        """The files and folders that the table no longer reads, for a retention job to remove."""
-        present = {f"data/{name}" for name in self._root.names("data/commit=*")}
-        present |= {f"versions/{name}" for name in self._root.names("versions/*.json")}
-        present |= {name for name in self._manifest.superseded if (self._root / name).exists()}
-        in_use = {self._manifest_name(), *map(_write_of, self._manifest.folders)}
-        return [f"{self._root.path}/{name}" for name in sorted(present - in_use)]
+        """What the table no longer reads, for a retention job to remove. Writes newer than the handle are left out."""
+        written = self._root.names("data/commit=[0-9]*")
+        folders = {f"data/{name}" for name in written if _number_in(name) <= self.version}
+        versions = {f"versions/{name}" for name in self._versions() if _number_in(name) < self.version}
+        files = {name for name in self._manifest.superseded if (self._root / name).exists()}
+        unlisted = folders - set(map(_write_of, self._manifest.folders))
+        return [f"{self._root.path}/{name}" for name in sorted(unlisted | versions | files)]
 
     def vacuum(self) -> None:
         """Remove the `obsolete_paths` that this process wrote, through whichever handle."""
@@ -184,8 +186,11 @@ class VersionedTable:
         writer.options(**sizes).parquet(f"{self._root.path}/{folder}")
         return {folder: (self._root / folder).size()}
 
+    def _versions(self) -> list[str]:
+        return self._root.names("versions/*.json")
+
     def _latest_version(self) -> int:
-        return max((int(name.removesuffix(".json")) for name in self._root.names("versions/*.json")), default=0)
+        return max(map(_number_in, self._versions()), default=0)
 
     def _manifest_name(self, ahead: int = 0) -> str:
         return f"versions/{self.version + ahead:012d}.json"
@@ -204,6 +209,11 @@ class VersionedTable:
         self._manifest, self.version = manifest, self.version + 1
 
 
+def _number_in(name: str) -> int:
+    """The version that a data folder or version file was written for."""
+    return int(re.search(r"\d+", name)[0])
+
+
 def _write_of(name: str) -> str:
     """The data folder or version file that a path below the table belongs to."""
     return "/".join(name.split("/")[:2])

@@ -146,6 +146,8 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.publish(owner="second")
     with pytest.raises(RuntimeError, match="another writer"):
         second.vacuum()
+    first.append(frame(spark, COUNTS, [("a", 1)]))
+    assert second.obsolete_paths() == []
 
 
 def test_a_half_written_batch_is_completed_without_duplicates(spark, tmp_path):

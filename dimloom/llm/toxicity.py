@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.arrays import Ragged, run_starts
+from dimloom.llm.arrays import Ragged
 from dimloom.llm.batches import annotate, keep_where, scan_texts, sum_cells
 from dimloom.llm.words import plain_words
 from dimloom.workspace import broadcast_if_small, materialize
@@ -92,7 +92,10 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Per class and word or stem: the documents that have it, and a bitmap of the words before it."""
+    """Per class and word or stem: its uses, and a bitmap of the words before it.
+
+    In one document, n uses count as 1 + log n: an insult that recurs stands out, but one long text can't prevail.
+    """
     for chunk in chunks:
         labels = chunk["toxic"].to_numpy()
         for label in np.unique(labels):
@@ -103,22 +106,23 @@ def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
             codes, distinct = pd.factorize(keys)
             contexts = np.zeros(len(distinct), np.uint64)
             np.bitwise_or.at(contexts, codes, np.uint64(1) << _preceding(words)[places] % np.uint64(_CONTEXT_BITS))
-            uses = np.sort(codes * len(words) + words.rows()[places])
-            documents = np.bincount(uses[run_starts(uses)] // len(words))
-            yield [distinct.view(np.int64), np.full(len(distinct), label), documents, contexts.view(np.int64)]
+            pairs, repeats = np.unique(codes * len(words) + words.rows()[places], return_counts=True)
+            # Single-precision terms add up exactly as doubles, whatever the partitioning.
+            uses = np.bincount(pairs // len(words), 1 + np.log(repeats.astype(np.float32)))
+            yield [distinct.view(np.int64), np.full(len(distinct), label), uses, contexts.view(np.int64)]
 
 
 def _independent_uses(label: int) -> Column:
-    """A word's documents in a class, but no more than its different contexts: copies of a text prove nothing."""
+    """A word's uses in a class, but no more than its different contexts: copies of a text prove nothing."""
     in_class = F.col("toxic") == label
-    documents = F.sum(F.when(in_class, F.col("documents")).otherwise(0))
+    uses = F.sum(F.when(in_class, F.col("uses")).otherwise(0))
     bits = F.bit_count(F.bit_or(F.when(in_class, F.col("contexts")).otherwise(0)))
-    return F.least(documents, F.when(bits < _SATURATED_BITS, -_CONTEXT_BITS * F.log1p(-bits / _CONTEXT_BITS)))
+    return F.least(uses, F.when(bits < _SATURATED_BITS, -_CONTEXT_BITS * F.log1p(-bits / _CONTEXT_BITS)))
 
 
 def _choose_vocabulary(labelled: DataFrame, size: int) -> pd.Index:
     """The words and stems that pass a G-test corrected for the number tested, then the common ones."""
-    partial = scan_texts(labelled, _count_words, "word bigint, toxic int, documents bigint, contexts bigint", "toxic")
+    partial = scan_texts(labelled, _count_words, "word bigint, toxic int, uses double, contexts bigint", "toxic")
     uses = partial.groupBy("word").agg(_independent_uses(0).alias("ordinary"), _independent_uses(1).alias("toxic"))
     both = F.col("ordinary") + F.col("toxic")
     uses = materialize(uses, "word_uses")

@@ -43,6 +43,19 @@ def test_an_unseen_form_backs_off_to_its_stem_and_copies_incriminate_nothing(spa
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [2]
 
 
+def test_three_examples_teach_an_insult_that_recurs_in_them(spark):
+    random = Random(3)
+
+    def tirade():
+        return " ".join(f"{prose(random, 12)} zarf" for _ in range(6))
+
+    rows = [(prose(random, 80), 0) for _ in range(30)] + [(tirade(), 1) for _ in range(3)]
+    model = train_toxicity_model(frame(spark, LABELLED, rows))
+    texts = [tirade() for _ in range(5)] + [prose(random, 80) for _ in range(20)]
+    kept = drop_toxic(documents(spark, list(enumerate(texts))), model)
+    assert {row.doc_id for row in kept.collect()} == set(range(5, 25))
+
+
 def test_kneser_ney_by_hand():
     counts = np.array([[0, 3, 1], [0, 2, 0], [0, 0, 0]], float)
     continuation = (np.array([0, 2, 1]) + np.array([1, 3, 2]) / 6) / 4

@@ -8,6 +8,7 @@ All of that is planned on word counts. Texts move once, at the end, and only if
 """
 
 from collections.abc import Mapping
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +25,18 @@ def _sum_before(value: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def _with_start(rows: DataFrame, value: str, stretch: Column, *order: str) -> DataFrame:
+    """Add `start`: the sum of `value` over the source's earlier rows. `stretch` must rise with the `order`.
+
+    The sum is taken within stretches and then across their totals, so that no task gets a whole source.
+    """
+    rows = rows.withColumn("stretch", stretch)
+    totals = rows.groupBy("source_no", "stretch").agg(F.sum(value).alias("total"))
+    bases = totals.withColumn("base", _sum_before("total", Window.partitionBy("source_no").orderBy("stretch")))
+    within = _sum_before(value, Window.partitionBy("source_no", "stretch").orderBy(*order))
+    return rows.join(bases, ["source_no", "stretch"]).withColumn("start", F.col("base") + within)
+
+
 def _weight_of(weights: Mapping[str | None, float]) -> Column:
     named = F.create_map(*[F.lit(part) for pair in weights.items() if pair[0] is not None for part in pair])
     listed = F.try_element_at(named.cast("map<string, double>"), F.col("source"))
@@ -154,21 +167,13 @@ class Mixture:
         )
 
     def _lay_out(self, sizes: DataFrame) -> DataFrame:
-        """Give each document the `start` of its words in its source, in a pseudorandom order.
-
-        The running sum is taken within stretches of that order and then across their totals, so that no task gets
-        a whole source. The number of stretches doesn't affect the result.
-        """
+        """Give each document the `start` of its words in its source, in a pseudorandom order."""
         bits = (int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _STRETCHES_PER_TASK).bit_length()
         numbers = self._sources.select(F.col("source").alias("name"), "source_no")
         rows = sizes.join(numbers, F.col("source").eqNullSafe(F.col("name")))
         rows = rows.withColumn("order", F.xxhash64(self._seed, "key"))
-        rows = rows.withColumn("stretch", F.shiftright("order", 64 - bits))
-        totals = rows.groupBy("source_no", "stretch").agg(F.sum("size").alias("total"))
-        bases = totals.withColumn("base", _sum_before("total", Window.partitionBy("source_no").orderBy("stretch")))
-        start = F.col("base") + _sum_before("size", Window.partitionBy("source_no", "stretch").orderBy("order", "key"))
-        placed = rows.join(bases, ["source_no", "stretch"]).select("key", "source_no", "size", start.alias("start"))
-        return placed.withColumn("row", F.monotonically_increasing_id())
+        placed = _with_start(rows, "size", F.shiftright("order", 64 - bits), "order", "key")
+        return placed.select("key", "source_no", "size", "start", F.monotonically_increasing_id().alias("row"))
 
     def _shard_counts(self) -> DataFrame:
         """Per shard and source, its draws from `first` up to `stop`.
@@ -191,10 +196,11 @@ class Mixture:
             .count(),
             "shard_counts",
         )
-        first = _sum_before("count", Window.partitionBy("source_no").orderBy("shard"))
-        stop = F.least(first + F.col("count"), quota)
-        drawn = counts.select("shard", "source_no", first.alias("first"), stop.alias("stop"))
-        closing = self._closing_counts(counts, first_shard=-(-tickets // self._shard_blocks))
+        shards = -(-tickets // self._shard_blocks)
+        placed = _with_start(counts, "count", quotient(F.col("shard"), isqrt(shards) + 1), "shard")
+        stop = F.least(F.col("start") + F.col("count"), quota)
+        drawn = placed.select("shard", "source_no", F.col("start").alias("first"), stop.alias("stop"))
+        closing = self._closing_counts(counts, first_shard=shards)
         # The number is explicit because these few rows are about to be expanded into every slot.
         tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return drawn.union(closing).where(F.col("first") < F.col("stop")).repartition(tasks, "shard")

@@ -60,6 +60,13 @@ def test_the_mix_does_not_depend_on_the_partitioning(spark, rows, mixture, as_if
         assert bag(again.pieces()) == bag(mixture.pieces())
 
 
+def test_over_many_shards_each_source_gives_its_quota_of_different_blocks(spark, rows):
+    mixture = Mixture(documents(spark, rows), WEIGHTS, block_words=2, shard_blocks=3)
+    slots = bag(mixture.slots().select("source", "epoch", "block"))
+    quotas = dict(mixture.sources.select("source", "quota").collect())
+    assert set(slots.values()) == {1} and Counter(source for source, *_ in slots) == Counter(quotas)
+
+
 def test_permutations_are_one_to_one_and_keyed(spark):
     places = spark.range(1, 40).select(F.col("id").alias("size"), F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
     found = places.select("size", *[permuted(F.col("col"), F.col("size"), F.lit(key)) for key in (1, 2)]).collect()

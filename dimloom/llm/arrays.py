@@ -91,6 +91,11 @@ class Ragged:
         totals[filled] = found
         return totals
 
+    def running_sums(self, per_value: np.ndarray) -> np.ndarray:
+        """For each value, the sum of its row's numbers up to and including its own."""
+        totals = np.concatenate([[0], np.cumsum(per_value)])
+        return totals[1:] - self.spread(totals[self.offsets[:-1]])
+
     def where(self, keep: np.ndarray) -> "Ragged":
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))

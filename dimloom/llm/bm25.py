@@ -6,6 +6,10 @@ an entry's weight that the query holds, and one threshold suits entries of any l
 Blocks are ranges of entry numbers, the same for all terms (Dimopoulos, Nepomnyachiy and Suel, 2013). A block
 whose maxima don't add up to the threshold is skipped without reading a posting. In the others, cursors move
 from pivot to pivot (Broder and others, 2003; Ding and Suel, 2011), for many queries at once.
+
+Common words would lead every query to every block. So each entry keeps its commonest terms, worth half the
+threshold at most, out of the lists (Bayardo, Ma and Srikant, 2007). Whatever reaches the threshold must get the
+other half from listed terms; WAND finds those entries, and only their scores are completed. No hit is lost.
 """
 
 from collections.abc import Iterator
@@ -16,11 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.llm.arrays import Ragged, run_starts, slices
+from dimloom.llm.arrays import Ragged, offsets_of, run_starts, slices
 
 K1, B = 1.2, 0.75
 
 _BLOCK_ENTRIES = 4
+_UNLISTED_SHARE = 0.5
 # The most block maxima that are held at once, unless a single query needs more.
 _WORKING_CELLS = 2**18
 _ROUNDING = 1e-9
@@ -43,11 +48,14 @@ class BlockMaxIndex:
     """Postings sorted by term and entry. A run is the postings of one term in one block.
 
     Attributes:
+        threshold: the least score that a search returns.
         terms: the hash of each term number.
         runs: per term, the numbers of its runs.
         run_offsets, run_blocks, run_maxima: per run, where it starts, its block and its highest impact.
+        unlisted: per entry, the places of its other postings in `unlisted_terms` and `unlisted_impacts`.
     """
 
+    threshold: float
     terms: pd.Index
     entries: np.ndarray
     impacts: np.ndarray
@@ -56,40 +64,59 @@ class BlockMaxIndex:
     run_blocks: np.ndarray
     run_maxima: np.ndarray
     blocks: int
+    unlisted: Ragged
+    unlisted_terms: np.ndarray
+    unlisted_impacts: np.ndarray
 
     @classmethod
-    def of(cls, entries: np.ndarray, terms: np.ndarray, impacts: np.ndarray) -> "BlockMaxIndex":
+    def of(cls, entries: np.ndarray, terms: np.ndarray, impacts: np.ndarray, threshold: float) -> "BlockMaxIndex":
         """Lay out postings whose entries are numbered from 0."""
-        distinct, numbers = np.unique(terms, return_inverse=True)
-        order = np.lexsort([entries, numbers])
-        entries, numbers, impacts = entries[order], numbers[order], impacts[order]
-        blocks = entries // _BLOCK_ENTRIES
-        starts = np.flatnonzero(run_starts(numbers) | run_starts(blocks))
-        runs = Ragged.ranges(0, np.bincount(numbers[starts]))
+        distinct, numbers, holders = np.unique(terms, return_inverse=True, return_counts=True)
+        commonest_first = Ragged(np.lexsort([-holders[numbers], entries]), offsets_of(np.bincount(entries)))
+        is_listed = commonest_first.running_sums(impacts[commonest_first.values]) > threshold * _UNLISTED_SHARE
+        listed, unlisted = commonest_first.values[is_listed], commonest_first.where(~is_listed)
+        listed = listed[np.argsort(numbers[listed], kind="stable")]
+        blocks = entries[listed] // _BLOCK_ENTRIES
+        starts = np.flatnonzero(run_starts(numbers[listed]) | run_starts(blocks))
+        run_counts = np.bincount(numbers[listed[starts]], minlength=len(distinct))
         return cls(
+            threshold=threshold,
             terms=pd.Index(distinct),
-            entries=entries,
-            impacts=impacts,
-            runs=Ragged(np.arange(len(starts)), runs.offsets),
-            run_offsets=np.append(starts, len(entries)),
+            entries=entries[listed],
+            impacts=impacts[listed],
+            runs=Ragged(np.arange(len(starts)), offsets_of(run_counts)),
+            run_offsets=np.append(starts, len(listed)),
             run_blocks=blocks[starts],
-            run_maxima=np.maximum.reduceat(impacts, starts),
+            run_maxima=np.maximum.reduceat(impacts[listed], starts),
             blocks=int(blocks.max(initial=0)) + 1,
+            unlisted=Ragged(np.arange(len(unlisted.values)), unlisted.offsets),
+            unlisted_terms=numbers[unlisted.values],
+            unlisted_impacts=impacts[unlisted.values],
         )
 
-    def search(self, queries: Ragged, threshold: float) -> Iterator[tuple[int, int, float]]:
+    def search(self, queries: Ragged) -> Iterator[tuple[int, int, float]]:
         """Every (query, entry, score) that reaches `threshold`, for queries of term hashes; repeats count once."""
         numbers = self.terms.get_indexer(queries.values)
         pairs = np.sort((queries.rows() << 32 | numbers)[numbers >= 0])
         pairs = pairs[run_starts(pairs)]
         terms = Ragged(pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(queries) + 1) << 32))
+        for asking, entries, partial in self._search_lists(terms, self.threshold * (1 - _UNLISTED_SHARE) - _ROUNDING):
+            rest = self.unlisted.take(entries)
+            wanted = rest.spread(asking) << 32 | self.unlisted_terms[rest.values]
+            held = pairs.take(np.searchsorted(pairs, wanted), mode="clip") == wanted
+            scores = partial + rest.sums(self.unlisted_impacts[rest.values] * held)
+            reached = scores >= self.threshold - _ROUNDING
+            yield from zip(asking[reached], entries[reached], scores[reached], strict=True)
+
+    def _search_lists(self, terms: Ragged, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of the queries, entries and scores that reach `threshold` by listed terms alone."""
         run_counts = terms.sums(self.runs.sizes[terms.values])
         for part in slices(run_counts + self.blocks, _WORKING_CELLS):
             runs = self.runs.take(terms.values[terms.offsets[part.start] : terms.offsets[part.stop]]).values
             cells = np.repeat(np.arange(part.stop - part.start) * self.blocks, run_counts[part]) + self.run_blocks[runs]
-            live = (np.bincount(cells, self.run_maxima[runs]) >= threshold - _ROUNDING)[cells]
-            for found, entries, scores in self._wand(cells[live], runs[live], threshold - _ROUNDING):
-                yield from zip(part.start + found // self.blocks, entries, scores, strict=True)
+            live = (np.bincount(cells, self.run_maxima[runs]) >= threshold)[cells]
+            for found, entries, scores in self._wand(cells[live], runs[live], threshold):
+                yield part.start + found // self.blocks, entries, scores
 
     def _wand(self, cells: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Walk a cursor along each run. The cursors of one cell, a query in a block, advance together."""

@@ -91,7 +91,7 @@ class _Shard:
         starts = words.offsets[texts] + numbers.values * stride
         passages = Ragged.ranges(starts, np.minimum(words.offsets[texts + 1] - starts, 2 * stride))
         queries, best = Ragged(words.values[passages.values], passages.offsets), defaultdict(dict)
-        for passage, entry, score in self.index.search(queries, self.rules.min_bm25):
+        for passage, entry, score in self.index.search(queries):
             scores, item = best[texts[passage]], self.entry_items[entry]
             scores[item] = max(score, scores.get(item, 0))
         return best
@@ -149,13 +149,13 @@ class BenchmarkIndex:
             postings = self._postings.select("entry.*", "term", "impact").where(in_shard).toArrow().to_pandas()
             # Short entries have high impacts. Numbered by length, they don't raise the maxima of all blocks.
             entries = postings.groupby(["span", "item", "piece"])
-            terms = postings["term"].to_numpy().view(np.uint64)
+            terms, weights = postings["term"].to_numpy().view(np.uint64), postings["impact"].to_numpy()
             yield _Shard(
                 rules=self._rules,
                 item_ids=items["item_id"].to_pylist(),
                 words=Ragged.of_hashes(items["words"].combine_chunks()),
                 question_sizes=items["question_size"].to_numpy(),
-                index=BlockMaxIndex.of(entries.ngroup().to_numpy(), terms, postings["impact"].to_numpy()),
+                index=BlockMaxIndex.of(entries.ngroup().to_numpy(), terms, weights, self._rules.min_bm25),
                 entry_items=pd.Index(items["item"].to_numpy()).get_indexer(entries["item"].first()),
             )
 

@@ -21,14 +21,22 @@ def test_block_max_wand_finds_all_that_brute_force_does(threshold):
     weights = random.random((70, 60)) * (random.random((70, 60)) < 0.12) + np.eye(70, 60) + np.eye(70, 60, -60)
     weights /= weights.sum(axis=1, keepdims=True)
     entries, terms = np.nonzero(weights)
-    index = bm25.BlockMaxIndex.of(entries, terms.astype(np.uint64), weights[entries, terms])
+    index = bm25.BlockMaxIndex.of(entries, terms.astype(np.uint64), weights[entries, terms], threshold)
     queries = [random.integers(0, 70, size, np.uint64) for size in random.integers(0, 120, 1500)]
     scores = np.array([weights @ np.isin(np.arange(60), query) for query in queries])
-    found = list(index.search(Ragged(np.concatenate(queries), offsets_of(list(map(len, queries)))), threshold))
+    found = list(index.search(Ragged(np.concatenate(queries), offsets_of(list(map(len, queries))))))
     assert sorted(hit[:2] for hit in found) == list(zip(*np.nonzero(scores >= threshold - 1e-9), strict=True)) != []
     assert np.allclose([score for *_, score in found], [scores[query, entry] for query, entry, _ in found])
 
 
+def test_a_word_of_all_entries_has_no_list_but_still_counts():
+    entries, terms = np.tile(np.arange(100), 2), np.append(np.full(100, 500), np.arange(100)).astype(np.uint64)
+    index = bm25.BlockMaxIndex.of(entries, terms, np.repeat([0.3, 0.7], 100), threshold=0.9)
+    assert len(index.runs[index.terms.get_loc(500)]) == 0
+    queries = Ragged(np.array([500, 7, 500, 7], np.uint64), offsets_of([1, 1, 0, 2]))
+    assert list(index.search(queries)) == [(3, 7, pytest.approx(1))]
+
+
 def test_impacts_are_shares_of_the_bm25_weight(spark):
     entries = frame(spark, "entry bigint, terms array<string>", [(1, ["a", "a", "b"]), (2, ["b"])])
     a, b = log(2) * 2 * 2.2 / (2 + 1.2 * 1.375), log(1.2) * 2.2 / (1 + 1.2 * 1.375)

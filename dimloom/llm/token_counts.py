@@ -19,6 +19,8 @@ from dimloom.llm.batches import annotate
 from dimloom.llm.words import SPACE, utf8_bytes
 
 _REMEMBERED_WORDS = 500_000
+# In a script without spaces a word is a whole paragraph, which would fill the memory and never come again.
+_LONGEST_REMEMBERED = 64
 # The last but one UTF-8 byte of every white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 _SPACING_PROBE = "One two,\nthree's  4 56\n\n(seven) \n é\tend. "
@@ -38,7 +40,7 @@ def _cut_into_words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass
 class TokenCounter:
-    """A BPE tokenizer with its proven whole tokens. Each task also remembers a bounded number of words."""
+    """A BPE tokenizer with its proven whole tokens. Each task also remembers a bounded number of short words."""
 
     tokenizer: Tokenizer
     whole_tokens: frozenset[str]
@@ -88,7 +90,8 @@ class TokenCounter:
         for part in ordinary:
             for piece in self._pre_tokens(part):
                 total += 1 if piece in self.whole_tokens else len(self.tokenizer.model.tokenize(piece))
-        self._known[word] = total
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = total
         return total
 
 

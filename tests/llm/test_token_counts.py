@@ -1,4 +1,5 @@
 import os
+import pickle
 from functools import cache
 
 import pyarrow as pa
@@ -44,6 +45,13 @@ def test_a_vocabulary_string_that_the_merges_miss_is_no_whole_token(tmp_path):
     assert counter.count(utf8_bytes(pa.array(["abc ab"]))).tolist() == [3]
 
 
+def test_paragraphs_without_spaces_are_counted_but_not_remembered():
+    counter, texts = counter_of("word_bpe_49k.json"), ["上海" * length for length in range(100, 120)]
+    before = len(pickle.dumps(counter))
+    assert counter.count(utf8_bytes(pa.array(texts))).tolist() == [library_count(counter, text) for text in texts]
+    assert len(pickle.dumps(counter)) == before
+
+
 def test_odd_rows(spark):
     counter = counter_of("word_bpe_49k.json")
     rows = with_token_counts(with_clashes(documents(spark, odd_rows())), counter).collect()

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from dimloom.llm.arrays import Ragged, bucket_of, mix, run_starts
 from dimloom.llm.batches import annotate, scan_texts
+from dimloom.llm.bloom import picked
 from dimloom.llm.frames import row_key
 from dimloom.llm.segments import SizeBands
 from dimloom.llm.words import shingles, spaced_words
-from dimloom.workspace import broadcast_if_small, materialize
+from dimloom.workspace import materialize
 
 # How many signatures a task gathers before it sends them, and about how many meet in one bucket.
 _WORKING_SIGNATURES = 500_000
@@ -118,7 +119,7 @@ def contenders(docs: DataFrame, sets: DataFrame, bands: SizeBands, shingle_words
         .where(F.col("shared") > F.col("spare"))
         .select("key", "view", "band", "set_id", "copies")
     )
-    wanted = broadcast_if_small(materialize(wanted, "contenders"))
-    texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").drop("key").dropDuplicates(["view"])
+    texts = picked(docs.select(row_key().alias("key"), "text"), materialize(wanted, "contenders"))
+    texts = texts.drop("key").dropDuplicates(["view"])
     with_sets = annotate(texts, lambda chunk: [_sets(chunk, shingle_words)[0].to_arrow()], "shingles array<bigint>")
     return with_sets.drop("text")

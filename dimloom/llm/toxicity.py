@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from dimloom.llm.arrays import Ragged
 from dimloom.llm.batches import annotate, keep_where, scan_texts, sum_cells
+from dimloom.llm.bloom import picked
 from dimloom.llm.words import plain_words
-from dimloom.workspace import broadcast_if_small, materialize
+from dimloom.workspace import fits_broadcast, materialize
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -200,8 +201,12 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`text` and `toxic`, joined by `doc_id`. Null labels and ids are left out; if labels disagree, toxic wins."""
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(broadcast_if_small(materialize(verdicts, "labels")), "doc_id")
+    key = F.col("doc_id").cast("bigint").alias("key")
+    verdicts = labels.select(key, "toxic").dropna().groupBy("key").agg(F.max("toxic").alias("toxic"))
+    verdicts = materialize(verdicts, "labels")
+    texts = picked(docs.select(key, "text"), verdicts).withColumnRenamed("key", "doc_id")
+    # Training reads the texts three times, which must not repeat a shuffle.
+    return texts if fits_broadcast(verdicts) else materialize(texts, "labelled_texts")
 
 
 def train_toxicity_model(labelled: DataFrame, vocabulary_size: int = 1500) -> ToxicityModel:

@@ -5,21 +5,17 @@ is a blocked Bloom filter of a bounded size (Putze, Sanders and Singler, 2007).
 could match it, and only the possible hits go on to the exact hash join, which removes the false positives.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.files import unique_name
+from dimloom.llm.bloom import MAX_BLOCKS, BlockedBloom
 from dimloom.llm.frames import indexes
 from dimloom.workspace import broadcast_if_small, fits_broadcast, materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "host string, path string, verdict string"
 
-# A block is one cache line of 512 bits, and a key sets one bit in each of its words.
-_BLOCK_WORDS = 8
-_KEYS_PER_BLOCK = 32
 # Query parameters that only track where a visitor came from.
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -54,25 +50,6 @@ def _page_key(url: Column) -> Column:
     return F.concat(F.lit("#"), canonical(url))
 
 
-class BlockedBloom:
-    """A Bloom filter over a column `key`, as a table with one row of 72 bytes for each block in use.
-
-    It has 16 bits a key up to `max_blocks`. Beyond that it lets more through, and still never misses a key.
-    """
-
-    def __init__(self, keys: DataFrame, count: int, max_blocks: int):
-        self._block = F.pmod(F.xxhash64("key"), min(count // _KEYS_PER_BLOCK + 1, max_blocks))
-        bits = F.xxhash64(F.lit("bits"), "key")
-        self._bits = {f"word{at}": F.shiftright(bits, 6 * at).bitwiseAND(63).cast("int") for at in range(_BLOCK_WORDS)}
-        one = F.lit(1).cast("bigint")
-        words = [F.bit_or(F.call_function("shiftleft", one, bit)).alias(name) for name, bit in self._bits.items()]
-        self._blocks = materialize(keys.groupBy(self._block.alias("block")).agg(*words), "bloom_blocks")
-
-    def possible_hits(self, rows: DataFrame) -> DataFrame:
-        all_set = reduce(lambda a, b: a & b, [F.getbit(name, bit) == 1 for name, bit in self._bits.items()])
-        return rows.join(F.broadcast(self._blocks), (self._block == F.col("block")) & all_set, "left_semi")
-
-
 class UrlFilter:
     """Site `rules` (`host`, `path`, `verdict`) and a `blocklist` with a column `url`, made ready for lookups.
 
@@ -81,7 +58,7 @@ class UrlFilter:
     `canonical` form is listed. Rules without a host or verdict and listed URLs without a host are ignored.
     """
 
-    def __init__(self, rules: DataFrame, blocklist: DataFrame | None = None, max_blocks: int = 2**19):
+    def __init__(self, rules: DataFrame, blocklist: DataFrame | None = None, max_blocks: int = MAX_BLOCKS):
         host, path = F.translate("host", _UPPER, _LOWER), F.coalesce("path", F.lit(""))
         rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
         entries = rules.select(F.concat(host, path).alias("key"), F.lit(True).alias("is_rule"), "verdict")

@@ -75,6 +75,12 @@ def test_null_labels_are_left_out_and_toxic_wins_a_dispute(spark):
     assert bag(labelled_texts(docs, labels)) == {(1, "a", 1): 1, (3, None, 0): 1}
 
 
+def test_labels_too_many_to_broadcast_find_their_texts_whatever_the_id_type(spark, as_if_large):
+    labels = spark.range(0, 300, 3).selectExpr("int(id) AS doc_id", "id % 2 AS toxic")
+    docs = documents(spark, [(key, f"text {key}") for key in [*range(200), 3, None]])
+    assert bag(labelled_texts(docs, labels)) == {(n, f"text {n}", n % 2): 1 + (n == 3) for n in range(0, 200, 3)}
+
+
 @pytest.mark.parametrize(("training", "wanted"), [([], 0), ([("a b", 0)] * 3, 0), ([("a b", 1)] * 3, 1)])
 def test_fewer_than_two_classes(spark, training, wanted):
     model = train_toxicity_model(frame(spark, LABELLED, training))

@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dimloom.llm.url_filter import RULES_SCHEMA, BlockedBloom, UrlFilter
+from dimloom.llm.bloom import BlockedBloom
+from dimloom.llm.url_filter import RULES_SCHEMA, UrlFilter
 from tests.llm.support import with_clashes
 from tests.support import bag, frame, physical_plan
 

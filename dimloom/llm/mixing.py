@@ -138,7 +138,6 @@ class Mixture:
         """
         span = F.struct("shard", "slot", "position", "source", "epoch", "first_word", "n_words")
         uses = self._placed_spans().groupBy("row", "key").agg(F.collect_list(span).alias("spans"))
-        texts = self._docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
         words = F.explode(F.array(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)))
 
         def with_text(span: Column) -> Column:
@@ -146,12 +145,23 @@ class Mixture:
             return span.withField("text", F.concat_ws(" ", cut))
 
         return (
-            uses.join(texts, "key")
+            self._with_texts(uses)
             .select("key.doc_id", "spans", words.alias("words"))
             .select("doc_id", F.inline(F.transform("spans", with_text)))
             .select("shard", "slot", "position", "source", "epoch", "doc_id", "first_word", "n_words", "text")
         )
 
+    def _with_texts(self, uses: DataFrame) -> DataFrame:
+        """Add the `text` of each `key`. Repeated rows share a key, so their texts alone are first made distinct."""
+        texts = self._docs.select(row_key().alias("key"), "text")
+        repeated = materialize(self._layout.groupBy("key").count().where("count > 1").select("key"), "repeated_rows")
+        if repeated.isEmpty():
+            return uses.join(texts, "key")
+        repeated = broadcast_if_small(repeated)
+        # Only against a written table can Spark split the join's partition of a row that is repeated very often.
+        distinct = materialize(texts.join(repeated, "key", "left_semi").dropDuplicates(["key"]), "repeated_texts")
+        return uses.join(texts.join(repeated, "key", "left_anti"), "key").union(uses.join(distinct, "key"))
+
     def _plan_sources(self, sizes: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
         """The windows here run over one row per source."""
         length, size, by_name = self._block_words, F.col("source_size"), Window.orderBy(F.asc_nulls_last("source"))

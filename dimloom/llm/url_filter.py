@@ -73,9 +73,10 @@ class UrlFilter:
         """Each distinct `url` that a rule fits or the list has: `rule`, `verdict` and whether it is `listed`."""
         url = F.col("url").cast("string")
         parsed = pages.select(url, host_of(url).alias("host"), path_of(url).alias("path"))
-        tried = parsed.select("url", F.explode(F.array_append(self._rule_keys(), _page_key(url))).alias("key"))
-        entries = F.broadcast(self._entries) if fits_broadcast(self._entries) else self._entries.hint("shuffle_hash")
-        hits = self._bloom.possible_hits(tried).join(entries, "key")
+        # A rule such as `com/` fits much of a crawl. Joined apart from a long list, its hits aren't shuffled by key.
+        by_rule = self._hits(parsed, F.explode(self._rule_keys()), self._entries.where(F.col("is_rule")))
+        by_list = self._hits(parsed, _page_key(url), self._entries.where(~F.col("is_rule")))
+        hits = by_rule.unionByName(by_list)
         best = F.max(F.struct("is_rule", F.length("key").alias("length"), "verdict", "key"))
         return hits.groupBy("url").agg(
             F.when(best["is_rule"], best["key"]).alias("rule"),
@@ -94,6 +95,11 @@ class UrlFilter:
         defaults = {"verdict": F.coalesce("verdict", F.lit(ALLOW)), "listed": F.coalesce("listed", F.lit(False))}
         return parsed.join(matches, url == F.col(key), "left").drop(key).withColumns(defaults)
 
+    def _hits(self, parsed: DataFrame, key: Column, entries: DataFrame) -> DataFrame:
+        """Each `url` whose `key` passes the Bloom filter, with the `entries` that really have that key."""
+        exact = F.broadcast(entries) if fits_broadcast(entries) else entries.hint("shuffle_hash")
+        return self._bloom.possible_hits(parsed.select("url", key.alias("key"))).join(exact, "key")
+
     def _rule_keys(self) -> Column:
         """Every ending of the host with every beginning of the path, as far as any rule has such lengths."""
         labels = indexes(F.least(F.size(F.split("host", r"\.")), F.lit(self._most_labels)))

@@ -3,8 +3,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from dimloom.config import BROADCAST_BYTES
 from dimloom.llm.bloom import BlockedBloom
 from dimloom.llm.url_filter import RULES_SCHEMA, UrlFilter
+from dimloom.session import overridden
 from tests.llm.support import with_clashes
 from tests.support import bag, frame, physical_plan
 
@@ -53,6 +55,18 @@ def test_verdicts(spark, request, large):
     assert "Python" not in plan and ("ShuffledHashJoin" in plan) == large
 
 
+def test_a_long_list_does_not_make_the_hits_of_a_broad_rule_meet_in_one_task(spark):
+    url = F.format_string("http://a.%s/%d", F.when(F.col("id") < 1000, "example").otherwise("test"), "id")
+    pages = spark.range(3000).select("id", url.alias("url"))
+    with overridden(spark, {BROADCAST_BYTES.key: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        url_filter = UrlFilter(frame(spark, RULES_SCHEMA, RULES), pages.where("id < 500"))
+        plan = physical_plan(url_filter.matches(pages))
+        verdicts = bag(url_filter.judge(pages).select("rule", "verdict"))
+    assert verdicts == {("test/", "allow"): 2000, (None, "block"): 500, (None, "allow"): 500}
+    rule_side, list_side = plan.split("ShuffledHashJoin")
+    assert "explode" in rule_side and "hashpartitioning(key" not in rule_side and "explode" not in list_side
+
+
 def test_the_bloom_filter_misses_nothing_and_lets_little_else_through(spark):
     keys = spark.range(50_000).select("id", F.col("id").cast("string").alias("key"))
     hits = BlockedBloom(keys.where("id < 5000"), 5000, max_blocks=1000).possible_hits(keys)

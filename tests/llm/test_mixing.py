@@ -82,6 +82,14 @@ def test_odd_rows(spark):
     assert sum(len(words(row.text)) for row in mixture.pieces().collect()) == sum(row.taken for row in usage)
 
 
+def test_a_row_that_is_a_third_of_the_table_gives_its_words_once_for_each_copy(spark, as_if_large):
+    rows = [(number, f"{number}:a {number}:b", None, "web") for number in range(200)]
+    rows += [(7, "said very often", None, "web")] * 100 + [(None, "without an id", None, "web")] * 2
+    pieces = Mixture(documents(spark, rows), {"web": 1}, block_words=BLOCK).pieces().collect()
+    taken = Counter((piece.doc_id, word) for piece in pieces for word in piece.text.split())
+    assert taken == Counter((row[0], word) for row in rows for word in row[1].split())
+
+
 def test_an_empty_table(spark):
     mixture = Mixture(documents(spark, []), {})
     assert mixture.usage().collect() == mixture.pieces().collect() == []

@@ -1,31 +1,61 @@
-"""The built-in licence templates: customary notices and the operative paragraphs of short licences."""
+"""The built-in licence templates: whole texts, standard headers, titles, grants and customary notices."""
 
+from importlib.resources import files
+
+_CREATIVE_COMMONS = {
+    "CC-BY-4.0": ("CC BY 4.0", "Attribution"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Attribution-ShareAlike"),
+}
 # By SPDX identifier, the names under which a licence is cited.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
+    **{
+        spdx: [short, f"a Creative Commons {terms} 4.0 International License"]
+        for spdx, (short, terms) in _CREATIVE_COMMONS.items()
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
 }
-# The ways in which a notice leads up to the name.
-_OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
+# The ways in which a notice leads up to the name. Those with "is" fit any short subject, such as "This project".
+_OPENINGS = (
+    "This work is licensed under",
+    *(
+        form.format(verb)
+        for verb in ("licensed", "released", "distributed", "available")
+        for form in ("{} under", "is {} under", "{} under the terms of")
+    ),
+)
 
-_GPL_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
-    "option) any later version."
+# The GNU headers differ only in the name and version of the licence.
+_GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+_GNU_GRANT = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the {1} as published by "
+    "the Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+)
+_GNU_HEADER = _GNU_GRANT + (
+    " This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {1} for more details. You should have "
+    "received a copy of the {1} along with this {0}."
 )
 # The published wording of grants and standard headers.
 _PARAGRAPHS = {
@@ -41,8 +71,6 @@ _PARAGRAPHS = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission."
     ),
-    "GPL-2.0": _GPL_HEADER.format(2),
-    "GPL-3.0": _GPL_HEADER.format(3),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
@@ -58,9 +86,43 @@ _PARAGRAPHS = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+# How the standard headers go on after those paragraphs.
+_HEADER_ENDS = {
+    "Apache-2.0": (
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License."
+    ),
+    "MPL-2.0": (
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+}
+# The licences without a file in `whole_licenses` are known by the titles of their texts.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    **{
+        spdx: f"Creative Commons {terms} 4.0 International Public License"
+        for spdx, (_, terms) in _CREATIVE_COMMONS.items()
+    },
+}
 
 TEMPLATES = [
     *((spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *_TITLES.items(),
+    *(
+        (spdx, wording.format(work, *cited))
+        for spdx, cited in _GNU.items()
+        for wording in (_GNU_GRANT, _GNU_HEADER)
+        for work in ("program", "library")
+    ),
+    *((spdx, f"{_PARAGRAPHS[spdx]} {end}") for spdx, end in _HEADER_ENDS.items()),
     *_PARAGRAPHS.items(),
 ]
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """The SPDX identifier and the published text of each licence that comes with the package."""
+    folder = files("dimloom.llm") / "whole_licenses"
+    return sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in folder.iterdir())

@@ -1,7 +1,8 @@
 """Finding licences in documents by the Dice coefficient over word bigrams, in DataFrame operations alone.
 
 A licence may be a whole file or one sentence in a long page. So the whole text, its paragraphs, its lines and
-its sentences are all *passages*, each compared to the templates through an inverted index of bigrams.
+its sentences are all *passages*, each compared to the templates through an inverted index of bigrams. A
+licence of several paragraphs amid other text is none of those, so the passages in its wording together are one more.
 
 Dice is 2 * shared / (a + b) for sets of a and b bigrams. It can reach t only if the smaller set has at least
 t / (2 - t) times the size of the larger, and that bound prunes templates before anything is counted.
@@ -12,18 +13,21 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.evaluation import evaluate_once
 from dimloom.llm.frames import literal_table, row_key
-from dimloom.llm.license_texts import TEMPLATES
+from dimloom.llm.license_texts import TEMPLATES, whole_texts
 from dimloom.workspace import broadcast_if_small, materialize
 
 _ROUNDING = 1e-9
 _COPYRIGHT = r"copyright +(?:\(c\)|©|\d{4})[^\n.]*"
 # Every sign but a sentence's closing one.
 _SIGNS = r"[^a-z \n.\p{L}\p{N}]+|\.(?! )"
+_SEVERAL_PARAGRAPHS = r"\S *\n *\n\s*\S"
+# The templates' bigrams are hashed into a bitmap of so many 64-bit words. A crowded one only prunes less.
+_BITMAP_WORDS = 4096
 
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
-    """Notices and grants of common licences, as `license` and `text`."""
-    return literal_table(spark, TEMPLATES, "license string, text string")
+    """Whole texts, headers and notices of common licences, as `license` and `text`."""
+    return literal_table(spark, [*TEMPLATES, *whole_texts()], "license string, text string")
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,68 +42,141 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(spelled, _COPYRIGHT, ""), _SIGNS, " ")
 
 
+def _words() -> Column:
+    spaced = F.replace(F.replace("passage", F.lit("\n"), F.lit(" ")), F.lit("."), F.lit(""))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Add the hashes of the distinct word `bigrams` of a normalised `passage`."""
-    spaced = F.replace(F.replace("passage", F.lit("\n"), F.lit(" ")), F.lit("."), F.lit(""))
-    rows = evaluate_once(passages, "words", F.array_remove(F.split(spaced, " "), "")).where(F.size("words") > 1)
+    rows = evaluate_once(passages, "words", _words()).where(F.size("words") > 1)
     following = F.slice("words", 2, F.size("words") - 1)
     pairs = F.transform(following, lambda word, at: F.xxhash64(F.col("words")[at], word))
     return evaluate_once(rows, "bigrams", F.array_distinct(pairs)).drop("passage", "words")
 
 
-def _template_index(templates: DataFrame) -> DataFrame:
-    """A row for each `bigram` of each `template`, with its `license` and `template_size`."""
+def _template_sets(templates: DataFrame) -> DataFrame:
+    """Each `template` with `license`, `wording`, `bigrams` and `template_size`. A `long` one has several paragraphs."""
     distinct = templates.select("license", _normalised(F.col("text")).alias("passage")).dropna().distinct()
-    sets = _with_bigrams(distinct.withColumn("template", F.xxhash64("license", "passage")))
-    size = F.size("bigrams").alias("template_size")
-    return sets.select("template", "license", size, F.explode("bigrams").alias("bigram"))
+    described = distinct.select(
+        "*",
+        F.xxhash64("license", "passage").alias("template"),
+        F.array_join(_words(), " ").alias("wording"),
+        F.col("passage").rlike(_SEVERAL_PARAGRAPHS).alias("long"),
+    )
+    return _with_bigrams(described).withColumn("template_size", F.size("bigrams"))
 
 
 def _passages(docs: DataFrame) -> DataFrame:
     rows = evaluate_once(docs.select(row_key().alias("key"), "text"), "normal", _normalised(F.col("text")))
     sentences = F.split(F.replace("normal", F.lit("."), F.lit("\n")), "\n")
     levels = F.concat(F.array("normal"), F.split("normal", r"\n *\n"), F.split("normal", "\n"), sentences)
-    return rows.select("key", F.posexplode(F.array_distinct(levels)).alias("passage_no", "passage"))
+    return rows.select("key", F.explode(F.array_distinct(levels)).alias("passage"))
+
+
+def _size_ratio(threshold: float) -> float:
+    return threshold / (2 - threshold) - _ROUNDING
+
+
+def _candidates(docs: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """The passages that could match: those which share enough bigrams with all the templates together."""
+
+    def word(bigram: Column) -> Column:
+        return F.shiftright(bigram, 6).bitwiseAND(_BITMAP_WORDS - 1).cast("int")
 
+    def bit(bigram: Column) -> Column:
+        return bigram.bitwiseAND(63).cast("int")
 
-def _best_templates(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """The best `license` and its `dice` for each passage that reaches the threshold."""
-    index = materialize(_template_index(templates), "license_index")
-    ratio = threshold / (2 - threshold) - _ROUNDING
-    least, most = index.agg(F.min("template_size"), F.max("template_size")).first()
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(F.col("bigram")))
+    words = dict(index.groupBy(word(F.col("bigram"))).agg(F.bit_or(mask)).collect())
+    listed = ",".join(str(words.get(at, 0)) for at in range(_BITMAP_WORDS))
+    bitmap = F.split(F.lit(listed), ",").cast("array<bigint>")
+    known = F.filter("bigrams", lambda bigram: F.getbit(bitmap[word(bigram)], bit(bigram)) == 1)
+    return _with_bigrams(_passages(docs)).where(F.size(known) >= F.size("bigrams") * _size_ratio(threshold))
+
+
+def _hits(sets: DataFrame, index: DataFrame) -> DataFrame:
+    """A row for each `bigram` that a `passage` of some `size` shares with a template."""
+    bigrams = sets.select("passage", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
+    return bigrams.join(broadcast_if_small(index), "bigram")
+
+
+def _numbered(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passages with a hash `passage`, and their distinct sets: wording that recurs is compared only once."""
+    numbered = passages.withColumn("passage", F.xxhash64("bigrams"))
+    return numbered, numbered.select("passage", "bigrams").distinct()
+
+
+def _gathered(passages: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """Per document and long template, the union of the passages whose bigrams are mostly the template's."""
+    passages, sets = _numbered(passages)
+    parts = _hits(sets, index).where(F.col("long")).groupBy("passage", "size", "template").count()
+    parts = parts.where(F.col("count") >= F.col("size") * (threshold - _ROUNDING))
+    bigrams = passages.join(parts, "passage").select("key", "template", F.explode("bigrams").alias("bigram"))
+    unions = bigrams.groupBy("key", "template").agg(F.sort_array(F.collect_set("bigram")).alias("bigrams"))
+    return unions.drop("template")
+
+
+def _best_templates(passages: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """Per document, each `template` that is the best of a passage, with its `dice` and the `shared` bigrams."""
+    passages, sets = _numbered(passages)
     size, template_size = F.col("size"), F.col("template_size")
-    bigrams = (
-        _with_bigrams(_passages(docs))
-        .withColumn("size", F.size("bigrams"))
-        .where(size.between((least or 0) * ratio, (most or 0) / ratio))
-        .select("key", "passage_no", "size", F.explode("bigrams").alias("bigram"))
-    )
-    in_bounds = F.least(size, template_size) >= F.greatest(size, template_size) * ratio
-    best = F.min(F.struct((-F.col("dice")).alias("rank"), "license", "dice"))
-    return (
-        bigrams.join(broadcast_if_small(index), "bigram")
-        .where(in_bounds)
-        .groupBy("key", "passage_no", "size", "template", "license", "template_size")
-        # Distinct, because a repeated row brings its bigrams again.
-        .agg((2 * F.count_distinct("bigram") / (size + template_size)).alias("dice"))
+    best = (
+        _hits(sets, index)
+        .where(F.least(size, template_size) >= F.greatest(size, template_size) * _size_ratio(threshold))
+        .groupBy("passage", "size", "template", "license", "template_size")
+        .agg(F.collect_set("bigram").alias("shared"))
+        .withColumn("dice", 2 * F.size("shared") / (size + template_size))
         .where(F.col("dice") >= threshold - _ROUNDING)
-        .groupBy("key", "passage_no")
-        .agg(best.alias("best"))
+        .groupBy("passage")
+        .agg(F.min(_ranked("template", "shared")).alias("best"))
+        .select("passage", "best.template", "best.dice", "best.shared")
+    )
+    shared = F.array_distinct(F.flatten(F.collect_set("shared"))).alias("shared")
+    return passages.join(best, "passage").groupBy("key", "template").agg(F.max("dice").alias("dice"), shared)
+
+
+def _ranked(*extra: str) -> Column:
+    """A match as a struct that sorts the best first."""
+    return F.struct((-F.col("dice")).alias("rank"), (-F.col("template_size")).alias("tie"), "license", "dice", *extra)
+
+
+def _is_part_of(match: Column, whole: Column) -> Column:
+    """Whether a match is only a piece of a longer licence, as the two-clause BSD text is of the three-clause one."""
+    covered = match["long"] & (F.size(F.array_except(match["shared"], whole["shared"])) == 0)
+    longer = whole["long"] & (F.size(whole["shared"]) > F.size(match["shared"]))
+    return longer & (match["license"] != whole["license"]) & (covered | whole["wording"].contains(match["wording"]))
+
+
+def _found(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """The `best` match and all `licenses` of each document that has any."""
+    sets = materialize(_template_sets(templates), "license_templates")
+    index = sets.select("template", "license", "template_size", "long", F.explode("bigrams").alias("bigram"))
+    index = materialize(index, "license_index")
+    passages = materialize(_candidates(docs, index, threshold), "license_passages")
+    passages = passages.unionByName(materialize(_gathered(passages, index, threshold), "gathered_passages"))
+    matches = _best_templates(passages, index, threshold).join(broadcast_if_small(sets), "template")
+    matches = matches.groupBy("key").agg(F.collect_list(_ranked("long", "wording", "shared")).alias("matches"))
+    own = F.filter("matches", lambda match: ~F.exists("matches", lambda whole: _is_part_of(match, whole)))
+    return evaluate_once(matches, "own", own).select(
+        "key",
+        F.array_min("own").dropFields("wording", "shared").alias("best"),
+        F.sort_array(F.array_distinct("own.license")).alias("licenses"),
     )
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, threshold: float = 0.8) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, the best `license`, its `dice`, and all `licenses` found, sorted.
 
-    Each passage names only its best template, and ties go to the first licence by name. Without a match, as for
-    null texts and those of under two words, `license` and `dice` are null and `licenses` is empty. `templates` has
-    `license` and `text`, with any number of rows for a licence; rows with a null are ignored.
+    Each passage names only its best template; ties go to the longer one, then to the first licence by name. A piece
+    of a long licence that the document holds names no other. Without a match, as for null texts and those of under
+    two words, `license` and `dice` are null and `licenses` is empty. `templates` has `license` and `text`, with any
+    number of rows for a licence; rows with a null are ignored.
     """
     if not 0.01 <= threshold <= 1:
         raise ValueError(f"the threshold must lie between 0.01 and 1, not {threshold}")
     templates = builtin_templates(docs.sparkSession) if templates is None else templates
-    found = _best_templates(docs, templates, threshold).groupBy("key")
-    found = found.agg(F.min("best").alias("best"), F.sort_array(F.collect_set("best.license")).alias("licenses"))
+    found = _found(docs, templates, threshold)
     rows = docs.select(row_key().alias("key")).join(broadcast_if_small(materialize(found, "licenses")), "key", "left")
     licenses = F.coalesce("licenses", F.array().cast("array<string>"))
     return rows.select("key.doc_id", "best.license", "best.dice", licenses.alias("licenses"))

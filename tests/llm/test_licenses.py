@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from dimloom.llm import plans
-from dimloom.llm.license_texts import TEMPLATES
+from dimloom.llm.license_texts import TEMPLATES, whole_texts
 from dimloom.llm.licenses import read_templates, scan_licenses
 from tests.llm.support import documents, edited, odd_rows, prose, with_clashes
 from tests.support import frame
@@ -50,6 +50,39 @@ def test_notices_are_found_in_sentences_lines_and_wrapped_paragraphs(spark):
     }
 
 
+def test_whole_licences_get_their_own_name_alone_and_amid_other_text(spark):
+    filler = prose(Random(3), 6000)
+    cases = [
+        (name, layout)
+        for name, text in whole_texts()
+        for layout in (text, " ".join(text.split()), f"{filler}\n{textwrap.indent(text, '# ')}\n{filler}")
+    ]
+    rows = scan_licenses(documents(spark, [(at, text) for at, (_, text) in enumerate(cases)])).collect()
+    assert {row.doc_id: row.licenses for row in rows} == {at: [name] for at, (name, _) in enumerate(cases)}
+    assert {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-3.0", "LGPL-3.0", "MIT"} <= dict(cases).keys()
+
+
+def test_headers_titles_common_wordings_and_two_licences_in_one_document(spark):
+    whole = dict(whole_texts())
+    apache = " ".join(whole["Apache-2.0"][whole["Apache-2.0"].index("Licensed under the Apache") :].split())
+    gnu = " ".join(whole["GPL-3.0"][whole["GPL-3.0"].index("This program is free software") :].split()[:95])
+    cases = [
+        (apache, ["Apache-2.0"]),
+        (gnu, ["GPL-3.0"]),
+        (gnu.replace("GNU", "GNU Lesser"), ["LGPL-3.0"]),
+        (gnu.replace("GNU", "GNU Affero"), ["AGPL-3.0"]),
+        ("Creative Commons Attribution-NonCommercial 4.0 International Public\nLicense", ["CC-BY-NC-4.0"]),
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("Distributed under the terms of the 3-clause BSD license.", ["BSD-3-Clause"]),
+        ("This project is licensed under the terms of the zlib License.", []),
+        (f"{whole['MIT']}\n{whole['Apache-2.0']}", ["Apache-2.0", "MIT"]),
+        (f"{whole['LGPL-3.0']}\n{whole['GPL-3.0']}", ["GPL-3.0", "LGPL-3.0"]),
+        (f"Released under the BSD 2-Clause License.\n\n{whole['BSD-3-Clause']}", ["BSD-2-Clause", "BSD-3-Clause"]),
+    ]
+    rows = scan_licenses(documents(spark, [(at, text) for at, (text, _) in enumerate(cases)])).collect()
+    assert {row.doc_id: row.licenses for row in rows} == {at: names for at, (_, names) in enumerate(cases)}
+
+
 def test_ties_nulls_and_empty_tables(spark):
     schema, docs = "license string, text string", documents(spark, [(None, "a b c")])
     templates = frame(spark, schema, [("Z", "a b c"), ("Y", "a b c"), ("Y", "A b c"), (None, "a b c"), ("X", None)])

@@ -1,8 +1,8 @@
 """A class-factored softmax (Goodman, 2001) over hashed n-gram and skip features (Mikolov and others, 2011).
 
 There are `WIDTH` classes of `WIDTH` slots. Each feature of the history picks one row of the weight table for the
-class logits. The features of slots, hashed with the class, pick others for the logits within that class. A
-token thus reads and updates a few short rows, however large the table is.
+class logits. The features of slots and words, hashed with the class, pick others for the logits within that class.
+A token thus reads and updates a few short rows, however large the table is.
 """
 
 from dataclasses import dataclass
@@ -15,11 +15,20 @@ from dimloom.llm.arrays import Ragged, bucket_of, mix
 WIDTH = 16
 SLOTS = WIDTH * WIDTH
 
-# What each feature looks at, and how far back: bigram and skip bigram of slots, bigram of words, 4-gram of classes.
-_FEATURES = (("slot", (1,)), ("slot", (2,)), ("word", (1,)), ("class", (1, 2, 3)))
+# What each feature looks at, and how far back: bigram and skip bigram of slots; bigram, trigram and skip bigram of
+# words; 4-gram and skip trigram of classes.
+_FEATURES = (
+    ("slot", (1,)),
+    ("slot", (2,)),
+    ("word", (1,)),
+    ("word", (1, 2)),
+    ("word", (2,)),
+    ("class", (1, 2, 3)),
+    ("class", (3, 4)),
+)
 _HISTORY = max(max(distances) for _, distances in _FEATURES)
 # So many of the first features also predict the slot within the class.
-_SLOT_FEATURES = 2
+_SLOT_FEATURES = 5
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.6
 _WARM_VISITS = 40

@@ -9,7 +9,7 @@ from dimloom.llm import plans
 from dimloom.llm.arrays import Ragged, mix
 from dimloom.llm.duckdb_sql import UNIGRAM_SCORES
 from dimloom.llm.language_model import score_documents, train_language_model
-from dimloom.llm.maxent import SLOTS
+from dimloom.llm.maxent import SLOTS, WIDTH, Softmaxes
 from tests.llm.support import corpus_sql, documents, odd_rows, prose, with_clashes, words
 
 
@@ -57,6 +57,20 @@ def test_skip_features_learn_agreement_across_a_word(spark, model):
     assert right.score > right.base_score + 100 and right.score > wrong.score + 50
 
 
+@pytest.mark.parametrize("rival", [1, WIDTH], ids=["in one class", "in two classes"])
+@pytest.mark.parametrize("rule", [lambda first, _: first, np.bitwise_xor], ids=["skip bigram", "trigram"])
+def test_words_that_share_a_slot_decide_between_later_words(rule, rival):
+    softmaxes = Softmaxes.untrained(np.ones((SLOTS, SLOTS)), np.ones(SLOTS, bool), 2**14)
+    first, second = np.random.default_rng(1).integers(0, 2, (2, 20_000))
+    last = rule(first, second)
+    tokens = Ragged(mix(np.column_stack([first, second + 2, last + 4]).ravel()), np.arange(len(last) + 1) * 3)
+    places = np.full((len(last), 3), SLOTS - 1)
+    places[:, 2] = last * rival
+    slots = np.argsort(softmaxes.places)[places.ravel()]
+    softmaxes.learn(tokens, slots)
+    assert np.exp(softmaxes.log_probabilities(tokens, slots)[2::3]).min() > 0.9
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), steps=1)
     row = score_documents(documents(spark, [(1, "a b")]), model).first()

@@ -62,6 +62,34 @@ def _symbols(texts: pa.Array, vocabulary: pd.Index) -> Ragged:
     return Ragged(np.where(found >= 0, found + _RESERVED, _RARE), words.offsets)
 
 
+@dataclass(frozen=True)
+class _BigramTable:
+    """A number for every pair of symbols, in space for the pairs that were seen.
+
+    Attributes:
+        seen, values: those pairs, as first symbol times the number of symbols plus second, and their numbers.
+        by_first, by_second: per symbol, the two terms whose sum is the number of any other pair.
+    """
+
+    seen: pd.Index
+    values: np.ndarray
+    by_first: np.ndarray
+    by_second: np.ndarray
+
+    def __getitem__(self, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        first, second = pairs
+        at = self.seen.get_indexer(first * len(self.by_first) + second)
+        found = self.by_first[first] + self.by_second[second]
+        found[at >= 0] = self.values[at[at >= 0]]
+        return found
+
+    def __sub__(self, other: "_BigramTable") -> "_BigramTable":
+        """The difference to a table of the same pairs."""
+        return _BigramTable(
+            self.seen, self.values - other.values, self.by_first - other.by_first, self.by_second - other.by_second
+        )
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained pair of models.
@@ -74,14 +102,14 @@ class ToxicityModel:
     """
 
     vocabulary: pd.Index
-    log_ratios: np.ndarray
+    log_ratios: _BigramTable
     slope: float = 0.0
     intercept: float = -np.inf
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """The length-normalised log-likelihood ratio, on the calibration scale."""
         symbols = _symbols(texts, self.vocabulary)
-        total = symbols.sums(self.log_ratios[_preceding(symbols), symbols.values].astype(float))
+        total = symbols.sums(self.log_ratios[_preceding(symbols), symbols.values])
         return np.arcsinh(total / (symbols.sizes + _STEADYING_WORDS) / _RATIO_UNIT)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -121,8 +149,8 @@ def _independent_uses(label: int) -> Column:
     return F.least(uses, F.when(bits < _SATURATED_BITS, -_CONTEXT_BITS * F.log1p(-bits / _CONTEXT_BITS)))
 
 
-def _choose_vocabulary(labelled: DataFrame, size: int) -> pd.Index:
-    """The words and stems that pass a G-test corrected for the number tested, then the common ones."""
+def _choose_vocabulary(labelled: DataFrame) -> pd.Index:
+    """All words and stems that pass a G-test corrected for the number tested, and all common ones."""
     partial = scan_texts(labelled, _count_words, "word bigint, toxic int, uses double, contexts bigint", "toxic")
     uses = partial.groupBy("word").agg(_independent_uses(0).alias("ordinary"), _independent_uses(1).alias("toxic"))
     both = F.col("ordinary") + F.col("toxic")
@@ -136,25 +164,31 @@ def _choose_vocabulary(labelled: DataFrame, size: int) -> pd.Index:
     )
     telling = (surprise > log(tested + 2)) & (F.col("toxic") / toxic > _MIN_LIFT * F.col("ordinary") / ordinary)
     chosen = uses.where(telling | (F.least("ordinary", "toxic") >= _COMMON_DOCUMENTS))
-    words = [row.word for row in chosen.orderBy(F.when(telling, surprise).desc(), both.desc(), "word").take(size)]
-    return pd.Index(np.array(words, np.int64).view(np.uint64))
+    return pd.Index(np.sort(chosen.select("word").toArrow()["word"].to_numpy()).view(np.uint64))
 
 
-def _count_bigrams(labelled: DataFrame, vocabulary: pd.Index) -> np.ndarray:
+def _count_bigrams(labelled: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of symbols that occur, numbered as in `_BigramTable`, and a row of their counts for each class."""
     size = len(vocabulary) + _RESERVED
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks:
             symbols = _symbols(chunk["text"], vocabulary)
             labels = symbols.spread(chunk["toxic"].to_numpy())
-            yield np.unique((labels * size + _preceding(symbols)) * size + symbols.values, return_counts=True)
+            yield np.unique((_preceding(symbols) * size + symbols.values) * 2 + labels, return_counts=True)
 
-    return sum_cells(labelled, count, (2, size, size), "toxic")
+    partial = scan_texts(labelled, count, "cell bigint, n bigint", "toxic")
+    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    pairs, labels = np.divmod(cells["cell"].to_numpy(), 2)
+    seen, at = np.unique(pairs, return_inverse=True)
+    counts = np.zeros((2, len(seen)))
+    counts[labels, at] = cells["n"].to_numpy()
+    return seen, counts
 
 
-def _toxic_shares(counts: np.ndarray) -> np.ndarray:
-    """The part of each bigram's pooled count that goes to the toxic model."""
-    totals = counts.sum(axis=(1, 2)) + 1
+def _toxic_shares(seen: np.ndarray, size: int, counts: np.ndarray) -> np.ndarray:
+    """The part of each seen bigram's pooled count that goes to the toxic model."""
+    totals = counts.sum(axis=1) + 1
     prior, usual = totals[:, None] / totals.sum(), np.log(totals[1] / totals[0])
 
     def believed(log_lift: np.ndarray) -> np.ndarray:
@@ -163,21 +197,32 @@ def _toxic_shares(counts: np.ndarray) -> np.ndarray:
     def log_odds(by_class: np.ndarray) -> np.ndarray:
         return np.log(by_class[1] / by_class[0])
 
-    first, second = (believed(log_odds(counts.sum(axis=axis) + prior) - usual).clip(0) for axis in (2, 1))
-    suggested = (usual + first[:, None] + second).clip(usual, usual + _MAX_LOG_LIFT)
+    def lift(symbols: np.ndarray) -> np.ndarray:
+        uses = np.stack([np.bincount(symbols, in_class, size) for in_class in counts])
+        return believed(log_odds(uses + prior) - usual).clip(0)[symbols]
+
+    suggested = (usual + lift(seen // size) + lift(seen % size)).clip(usual, usual + _MAX_LOG_LIFT)
     own = log_odds(counts + _SHARED_COUNTS * _logistic(np.stack([-suggested, suggested])))
     return _logistic((suggested + believed(own - suggested)).clip(usual, usual + _MAX_LOG_LIFT))
 
 
+def _log_kneser_ney(seen: np.ndarray, size: int, pooled: np.ndarray, shares: np.ndarray) -> _BigramTable:
+    """Interpolated log P(symbol | previous symbol) for the class that has `shares` of the `pooled` bigram counts."""
+    first, second = np.divmod(seen, size)
+    shared = (np.bincount(second, minlength=size) + 1) / (len(seen) + size)
+    continuation = (np.bincount(second, shares, size) + shared) / (shares.sum() + 1)
+    followed = np.bincount(first, minlength=size) > 0
+    set_aside = np.where(followed, _DISCOUNT * np.bincount(first, shares, size), 1)
+    totals = np.where(followed, np.bincount(first, shares * pooled, size), 1)
+    mass = shares * (pooled - _DISCOUNT) + set_aside[first] * continuation[second]
+    return _BigramTable(pd.Index(seen), np.log(mass / totals[first]), np.log(set_aside / totals), np.log(continuation))
+
+
 def kneser_ney(pooled: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Interpolated P(symbol | previous symbol) for the class that has `shares` of the `pooled` bigram counts."""
-    seen = pooled > 0
-    types = shares * seen
-    shared = (seen.sum(axis=0) + 1) / (seen.sum() + len(seen))
-    continuation = (types.sum(axis=0) + shared) / (types.sum() + 1)
-    set_aside = np.where(seen.any(axis=1), _DISCOUNT * types.sum(axis=1), 1)
-    mass = shares * pooled - _DISCOUNT * types + np.outer(set_aside, continuation)
-    return mass / mass.sum(axis=1, keepdims=True)
+    """The whole matrix of P(symbol | previous symbol), for square matrices of counts and of a class's shares."""
+    seen, size = np.flatnonzero(pooled), len(pooled)
+    table = _log_kneser_ney(seen, size, pooled.take(seen), shares.take(seen))
+    return np.exp(table[np.divmod(np.arange(pooled.size), size)]).reshape(pooled.shape)
 
 
 def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
@@ -209,20 +254,21 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts if fits_broadcast(verdicts) else materialize(texts, "labelled_texts")
 
 
-def train_toxicity_model(labelled: DataFrame, vocabulary_size: int = 1500) -> ToxicityModel:
+def train_toxicity_model(labelled: DataFrame) -> ToxicityModel:
     """Learn from `text` and `toxic` (0 or 1; null is left out) of all rows.
 
-    The model holds `vocabulary_size` squared numbers; all further words back off to the shared symbol. With
+    The model keeps every telling and every common word, and a number for each pair of them that occurs. With
     one class only, every text scores about that class's label, and with no labelled row, 0.
     """
     labelled = labelled.select("text", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     labelled = labelled.dropna(subset="toxic")
-    vocabulary = _choose_vocabulary(labelled, vocabulary_size)
-    counts = _count_bigrams(labelled, vocabulary)
-    pooled, shares = counts.sum(axis=0), _toxic_shares(counts)
-    ratios = np.log(kneser_ney(pooled, shares) / kneser_ney(pooled, 1 - shares))
-    ratios -= (counts[0] * ratios).sum() / max(counts[0].sum(), 1)
-    model = ToxicityModel(vocabulary, ratios.astype(np.float32))
+    vocabulary = _choose_vocabulary(labelled)
+    size = len(vocabulary) + _RESERVED
+    seen, counts = _count_bigrams(labelled, vocabulary)
+    pooled, shares = counts.sum(axis=0), _toxic_shares(seen, size, counts)
+    ratios = _log_kneser_ney(seen, size, pooled, shares) - _log_kneser_ney(seen, size, pooled, 1 - shares)
+    mean = counts[0] @ ratios.values / max(counts[0].sum(), 1)
+    model = ToxicityModel(vocabulary, replace(ratios, values=ratios.values - mean, by_first=ratios.by_first - mean))
     return _calibrated(model, labelled) if pooled.any() else model
 
 

@@ -56,6 +56,21 @@ def test_three_examples_teach_an_insult_that_recurs_in_them(spark):
     assert {row.doc_id for row in kept.collect()} == set(range(5, 25))
 
 
+def test_each_of_thousands_of_insults_is_learned(spark):
+    random = Random(4)
+    # Insults made up for the test. With their stems, they need about 10,000 symbols.
+    insults = ["".join(random.choices("bcfgjklmpqvwxz", k=10)) for _ in range(2000)]
+
+    def tirade(insult):
+        return " ".join(f"{prose(random, 4)} {insult}" for _ in range(3))
+
+    rows = [(prose(random, 80), 0) for _ in range(15_000)] + [(tirade(insult), 1) for insult in insults * 8]
+    model = train_toxicity_model(frame(spark, LABELLED, rows))
+    texts = [tirade(insult) for insult in insults] + [prose(random, size) for size in (15, 80) * 25]
+    kept = drop_toxic(documents(spark, list(enumerate(texts))), model)
+    assert {row.doc_id for row in kept.collect()} == set(range(2000, 2050))
+
+
 def test_kneser_ney_by_hand():
     counts = np.array([[0, 3, 1], [0, 2, 0], [0, 0, 0]], float)
     continuation = (np.array([0, 2, 1]) + np.array([1, 3, 2]) / 6) / 4

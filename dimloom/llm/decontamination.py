@@ -35,13 +35,14 @@ class LeakRules:
     """What counts as a leak.
 
     Attributes:
-        entry_words: items are indexed in pieces of this length. Passages are twice as long and start at
-            every multiple of it, so that a copied piece lies whole in one of them.
+        entry_words: items are indexed in pieces of this length, which overlap by half. Passages are twice as long
+            and start at every multiple of it, so that a copied piece lies whole in one of them.
         min_bm25: the share of a piece's BM25 weight that a passage must hold for the item to be verified.
         ngram_words: a word of an item is repeated if it lies in so many consecutive ones that the document has too.
         min_overlap: an item has leaked if this share of its words, question and answer together, is repeated.
         min_question_overlap: or if this share of its question is, whatever the answer.
         min_words: fewer repeated words are chance, unless they are the whole item.
+        min_excerpt_words: so many repeated words within the length of one piece are a leak, however long the item.
     """
 
     entry_words: int = 64
@@ -50,6 +51,7 @@ class LeakRules:
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     min_words: int = 8
+    min_excerpt_words: int = 50
 
 
 def split_last_sentence(items: DataFrame) -> DataFrame:
@@ -103,6 +105,8 @@ class _Shard:
         parts = np.split(repeated, [self.question_sizes[item]])
         question, answer = (part.mean() if len(part) else None for part in parts)
         enough = repeated.mean() >= rules.min_overlap or (question or 0) >= rules.min_question_overlap
+        stretch = np.ones(max(rules.entry_words, rules.min_excerpt_words))
+        enough = enough or np.convolve(repeated, stretch).max() >= rules.min_excerpt_words
         return (question, answer) if enough and repeated.sum() >= min(rules.min_words, len(repeated)) else None
 
 
@@ -135,9 +139,11 @@ class BenchmarkIndex:
         drowned = (asked >= self._rules.min_words) & (asked < size * 0.6)
         spans = self._items.withColumn("span", F.explode(F.array_compact(F.array(size, F.when(drowned, asked)))))
         width = F.least("span", F.lit(length))
+        # Without the overlap, an excerpt across a border might hold too little of either piece to retrieve it.
+        stride = -(-length // 2)
         pieces = F.transform(
-            indexes(F.ceil(F.col("span") / length).cast("int")),
-            lambda piece: F.slice("words", F.least(piece * length, F.col("span") - width) + 1, width),
+            indexes(F.ceil((F.col("span") - width) / stride).cast("int") + 1),
+            lambda piece: F.slice("words", F.least(piece * stride, F.col("span") - width) + 1, width),
         )
         entries = spans.select("item", "span", F.posexplode(pieces).alias("piece", "terms"))
         return entries.select(F.struct("span", "item", "piece").alias("entry"), "terms")

@@ -73,6 +73,20 @@ def test_planted_items_are_found_and_nothing_else(spark, shard_words):
     assert index.shard_count == (1 if shard_words > 400 else 2)
 
 
+def test_a_long_excerpt_is_a_leak_wherever_it_lies_in_a_long_item(spark):
+    random = Random(4)
+    # A test item made up for the test.
+    asked = prose(random, 295).split()
+    index = BenchmarkIndex(frame(spark, ITEMS, [(1, " ".join(asked), prose(random, 5))]))
+    altered = ["changed" if at % 20 == 0 else word for at, word in enumerate(asked[80:220])]
+    leaked = [asked[80:220], altered, *(asked[at : at + 50] for at in range(246))]
+    excerpts = enumerate([asked[64:113], asked[:35] + asked[192:227], *leaked])
+    rows = [(key, " ".join([prose(random, key, "bb"), *part, prose(random, 90, "bb")])) for key, part in excerpts]
+    docs = documents(spark, rows)
+    assert {row.doc_id for row in with_leaks(docs, index).collect() if not row.leaks} == {0, 1}
+    assert {row.doc_id for row in drop_contaminated(docs, index).collect()} == {0, 1}
+
+
 def test_the_last_sentence_is_the_answer(spark):
     items = frame(spark, "item_id bigint, text string", [(1, "One. Is 2.5 two? No."), (2, "Just this."), (3, None)])
     wanted = [(1, "One. Is 2.5 two?", " No."), (2, "Just this.", None), (3, None, None)]

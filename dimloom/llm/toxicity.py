@@ -7,11 +7,13 @@ between the classes as its two words suggest, unless its own counts clearly say
 distributions back off to the pooled one. Nothing gets less than the usual toxic share, so a topic or language
 that the toxic examples lack neither excuses an insult nor makes all other text suspect.
 
-Training is three aggregations over all labelled documents: words, bigrams and calibration.
+Training is three aggregations over all labelled documents: words, bigrams and calibration. Only a few numbers
+per symbol are collected. The bigram counts stay in a table, with which the texts' bigrams are joined.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from math import log
 
 import numpy as np
@@ -21,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.arrays import Ragged
-from dimloom.llm.batches import annotate, keep_where, scan_texts, sum_cells
+from dimloom.llm.batches import scan_texts, whole_text
 from dimloom.llm.bloom import picked
+from dimloom.llm.pair_counts import PairCounts
 from dimloom.llm.words import plain_words
-from dimloom.workspace import fits_broadcast, materialize
+from dimloom.workspace import broadcast_if_small, fits_broadcast, materialize
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -45,6 +48,7 @@ _CALIBRATION_GRID = np.linspace(-10, 10, 1001)
 _MAX_LOG_LIFT = 20
 _CONTEXT_BITS = 64
 _SATURATED_BITS = 56
+_TEXT_KEY = "_scored_text"
 
 
 def _preceding(tokens: Ragged) -> np.ndarray:
@@ -62,32 +66,108 @@ def _symbols(texts: pa.Array, vocabulary: pd.Index) -> Ragged:
     return Ragged(np.where(found >= 0, found + _RESERVED, _RARE), words.offsets)
 
 
+def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> Ragged:
+    """For each word the pair of the symbol before it and its own, numbered as in `PairCounts`."""
+    symbols = _symbols(texts, vocabulary)
+    return Ragged(_preceding(symbols) * (len(vocabulary) + _RESERVED) + symbols.values, symbols.offsets)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _log_odds(by_class: np.ndarray) -> np.ndarray:
+    return np.log(by_class[1] / by_class[0])
+
+
+def _believed(log_lift: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(log_lift) > log(_MIN_LIFT), log_lift, 0)
+
+
 @dataclass(frozen=True)
-class _BigramTable:
-    """A number for every pair of symbols, in space for the pairs that were seen.
+class _Odds:
+    """The `usual` log odds of toxic text, and what each symbol adds to them as a bigram's first and second."""
 
-    Attributes:
-        seen, values: those pairs, as first symbol times the number of symbols plus second, and their numbers.
-        by_first, by_second: per symbol, the two terms whose sum is the number of any other pair.
-    """
+    usual: float
+    as_first: np.ndarray
+    as_second: np.ndarray
 
-    seen: pd.Index
-    values: np.ndarray
-    by_first: np.ndarray
-    by_second: np.ndarray
+    @classmethod
+    def of(cls, bigrams: PairCounts) -> "_Odds":
+        size = bigrams.symbols
 
-    def __getitem__(self, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        first, second = pairs
-        at = self.seen.get_indexer(first * len(self.by_first) + second)
-        found = self.by_first[first] + self.by_second[second]
-        found[at >= 0] = self.values[at[at >= 0]]
-        return found
+        def count(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return np.array([[np.bincount(side, in_class, size) for in_class in counts] for side in (first, second)])
 
-    def __sub__(self, other: "_BigramTable") -> "_BigramTable":
-        """The difference to a table of the same pairs."""
-        return _BigramTable(
-            self.seen, self.values - other.values, self.by_first - other.by_first, self.by_second - other.by_second
-        )
+        uses = bigrams.total(count, (2, 2, size))
+        totals = uses[0].sum(axis=1) + 1
+        prior, usual = totals[:, None] / totals.sum(), _log_odds(totals)
+        return cls(usual, *(_believed(_log_odds(side + prior) - usual).clip(0) for side in uses))
+
+    def shares(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts of each bigram's pooled count that go to the ordinary and to the toxic model."""
+        bounds = self.usual, self.usual + _MAX_LOG_LIFT
+        suggested = (self.usual + self.as_first[first] + self.as_second[second]).clip(*bounds)
+        own = _log_odds(counts + _SHARED_COUNTS * _logistic(np.stack([-suggested, suggested])))
+        toxic = _logistic((suggested + _believed(own - suggested)).clip(*bounds))
+        return 1 - toxic, toxic
+
+
+@dataclass(frozen=True)
+class _KneserNey:
+    """What one class's model knows per symbol. The class has `shares` of the `pooled` bigram counts."""
+
+    continuation: np.ndarray
+    set_aside: np.ndarray
+    totals: np.ndarray
+
+    @staticmethod
+    def sums(first: np.ndarray, second: np.ndarray, pooled: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:
+        """Five sums per symbol over some seen bigrams. Added up over all of them, they are the argument to `of`."""
+        terms = (second, None), (second, shares), (first, None), (first, shares), (first, shares * pooled)
+        return np.stack([np.bincount(symbols, weights, size) for symbols, weights in terms])
+
+    @classmethod
+    def of(cls, sums: np.ndarray) -> "_KneserNey":
+        ended, ended_shares, begun, begun_shares, uses = sums
+        shared = (ended + 1) / (ended.sum() + len(ended))
+        continuation = (ended_shares + shared) / (ended_shares.sum() + 1)
+        return cls(continuation, np.where(begun > 0, _DISCOUNT * begun_shares, 1), np.where(begun > 0, uses, 1))
+
+    def chances(self, first: np.ndarray, second: np.ndarray, pooled: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Interpolated P(second | first), for seen and unseen bigrams."""
+        mass = shares * np.maximum(pooled - _DISCOUNT, 0) + self.set_aside[first] * self.continuation[second]
+        return mass / self.totals[first]
+
+
+@dataclass(frozen=True)
+class _LogRatios:
+    """From a bigram and its counts to log P(toxic model) - log P(ordinary model), less the `mean` of ordinary text."""
+
+    odds: _Odds
+    ordinary: _KneserNey
+    toxic: _KneserNey
+    mean: float = 0.0
+
+    @classmethod
+    def of(cls, bigrams: PairCounts) -> "_LogRatios":
+        size, odds = bigrams.symbols, _Odds.of(bigrams)
+
+        def class_sums(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            by_class = odds.shares(first, second, counts)
+            return np.stack([_KneserNey.sums(first, second, counts.sum(axis=0), shares, size) for shares in by_class])
+
+        ratios = cls(odds, *map(_KneserNey.of, bigrams.total(class_sums, (2, 5, size))))
+
+        def in_ordinary_text(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return np.array([(counts[0] * ratios(first, second, counts)).sum(), counts[0].sum()])
+
+        total, words = bigrams.total(in_ordinary_text, (2,))
+        return replace(ratios, mean=total / max(words, 1))
+
+    def __call__(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        bigrams, (ordinary, toxic) = (first, second, counts.sum(axis=0)), self.odds.shares(first, second, counts)
+        return np.log(self.toxic.chances(*bigrams, toxic) / self.ordinary.chances(*bigrams, ordinary)) - self.mean
 
 
 @dataclass(frozen=True)
@@ -96,28 +176,34 @@ class ToxicityModel:
 
     Attributes:
         vocabulary: the hashes of the words and stems that have a symbol.
-        log_ratios: at [previous symbol, symbol], log P(toxic model) - log P(ordinary model), less its mean
-            over ordinary text.
+        bigrams: the ordinary and toxic counts of all seen pairs of symbols, which last as long as the application.
+        log_ratios: what a bigram with those counts says about its text.
         slope, intercept: the logistic curve from `evidence` to a probability.
     """
 
     vocabulary: pd.Index
-    log_ratios: _BigramTable
+    bigrams: PairCounts
+    log_ratios: _LogRatios
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def evidence(self, texts: pa.Array) -> np.ndarray:
-        """The length-normalised log-likelihood ratio, on the calibration scale."""
-        symbols = _symbols(texts, self.vocabulary)
-        total = symbols.sums(self.log_ratios[_preceding(symbols), symbols.values])
-        return np.arcsinh(total / (symbols.sizes + _STEADYING_WORDS) / _RATIO_UNIT)
+    def evidence(self, docs: DataFrame, tag: Column, scale: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """Each row's `tag`, and as `value` what `scale` makes of its length-normalised log-likelihood ratio."""
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        return _logistic(self.slope * self.evidence(texts) + self.intercept)
+        def finish(totals: np.ndarray, words: np.ndarray) -> np.ndarray:
+            return scale(np.arcsinh(totals / (words + _STEADYING_WORDS) / _RATIO_UNIT))
 
+        return self.bigrams.per_text(docs, tag, partial(_bigrams, vocabulary=self.vocabulary), self.log_ratios, finish)
+
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """The hash and the `score` of each distinct text."""
+        slope, intercept = self.slope, self.intercept
+        scored = self.evidence(docs, _text_hash(), lambda evidence: _logistic(slope * evidence + intercept))
+        return scored.groupBy(F.col("tag").alias(_TEXT_KEY)).agg(F.max("value").alias("score"))
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text())
 
 
 def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -151,8 +237,8 @@ def _independent_uses(label: int) -> Column:
 
 def _choose_vocabulary(labelled: DataFrame) -> pd.Index:
     """All words and stems that pass a G-test corrected for the number tested, and all common ones."""
-    partial = scan_texts(labelled, _count_words, "word bigint, toxic int, uses double, contexts bigint", "toxic")
-    uses = partial.groupBy("word").agg(_independent_uses(0).alias("ordinary"), _independent_uses(1).alias("toxic"))
+    counted = scan_texts(labelled, _count_words, "word bigint, toxic int, uses double, contexts bigint", "toxic")
+    uses = counted.groupBy("word").agg(_independent_uses(0).alias("ordinary"), _independent_uses(1).alias("toxic"))
     both = F.col("ordinary") + F.col("toxic")
     uses = materialize(uses, "word_uses")
     ordinary, toxic, tested = uses.agg(F.sum("ordinary"), F.sum("toxic"), F.count_if(both >= 3)).first()
@@ -167,74 +253,35 @@ def _choose_vocabulary(labelled: DataFrame) -> pd.Index:
     return pd.Index(np.sort(chosen.select("word").toArrow()["word"].to_numpy()).view(np.uint64))
 
 
-def _count_bigrams(labelled: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of symbols that occur, numbered as in `_BigramTable`, and a row of their counts for each class."""
-    size = len(vocabulary) + _RESERVED
+def _count_bigrams(labelled: DataFrame, vocabulary: pd.Index) -> PairCounts:
+    """The pairs of symbols that occur, with their counts in ordinary and in toxic text."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks:
-            symbols = _symbols(chunk["text"], vocabulary)
-            labels = symbols.spread(chunk["toxic"].to_numpy())
-            yield np.unique((_preceding(symbols) * size + symbols.values) * 2 + labels, return_counts=True)
-
-    partial = scan_texts(labelled, count, "cell bigint, n bigint", "toxic")
-    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    pairs, labels = np.divmod(cells["cell"].to_numpy(), 2)
-    seen, at = np.unique(pairs, return_inverse=True)
-    counts = np.zeros((2, len(seen)))
-    counts[labels, at] = cells["n"].to_numpy()
-    return seen, counts
-
+            pairs = _bigrams(chunk["text"], vocabulary)
+            cells, uses = np.unique(pairs.values * 2 + pairs.spread(chunk["toxic"].to_numpy()), return_counts=True)
+            yield cells // 2, uses * (1 - cells % 2), uses * (cells % 2)
 
-def _toxic_shares(seen: np.ndarray, size: int, counts: np.ndarray) -> np.ndarray:
-    """The part of each seen bigram's pooled count that goes to the toxic model."""
-    totals = counts.sum(axis=1) + 1
-    prior, usual = totals[:, None] / totals.sum(), np.log(totals[1] / totals[0])
-
-    def believed(log_lift: np.ndarray) -> np.ndarray:
-        return np.where(np.abs(log_lift) > log(_MIN_LIFT), log_lift, 0)
-
-    def log_odds(by_class: np.ndarray) -> np.ndarray:
-        return np.log(by_class[1] / by_class[0])
-
-    def lift(symbols: np.ndarray) -> np.ndarray:
-        uses = np.stack([np.bincount(symbols, in_class, size) for in_class in counts])
-        return believed(log_odds(uses + prior) - usual).clip(0)[symbols]
-
-    suggested = (usual + lift(seen // size) + lift(seen % size)).clip(usual, usual + _MAX_LOG_LIFT)
-    own = log_odds(counts + _SHARED_COUNTS * _logistic(np.stack([-suggested, suggested])))
-    return _logistic((suggested + believed(own - suggested)).clip(usual, usual + _MAX_LOG_LIFT))
-
-
-def _log_kneser_ney(seen: np.ndarray, size: int, pooled: np.ndarray, shares: np.ndarray) -> _BigramTable:
-    """Interpolated log P(symbol | previous symbol) for the class that has `shares` of the `pooled` bigram counts."""
-    first, second = np.divmod(seen, size)
-    shared = (np.bincount(second, minlength=size) + 1) / (len(seen) + size)
-    continuation = (np.bincount(second, shares, size) + shared) / (shares.sum() + 1)
-    followed = np.bincount(first, minlength=size) > 0
-    set_aside = np.where(followed, _DISCOUNT * np.bincount(first, shares, size), 1)
-    totals = np.where(followed, np.bincount(first, shares * pooled, size), 1)
-    mass = shares * (pooled - _DISCOUNT) + set_aside[first] * continuation[second]
-    return _BigramTable(pd.Index(seen), np.log(mass / totals[first]), np.log(set_aside / totals), np.log(continuation))
+    counted = scan_texts(labelled, count, "pair bigint, ordinary bigint, toxic bigint", "toxic")
+    counts = counted.groupBy("pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    return PairCounts.of(counts, len(vocabulary) + _RESERVED)
 
 
 def kneser_ney(pooled: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The whole matrix of P(symbol | previous symbol), for square matrices of counts and of a class's shares."""
-    seen, size = np.flatnonzero(pooled), len(pooled)
-    table = _log_kneser_ney(seen, size, pooled.take(seen), shares.take(seen))
-    return np.exp(table[np.divmod(np.arange(pooled.size), size)]).reshape(pooled.shape)
+    seen = np.nonzero(pooled)
+    model = _KneserNey.of(_KneserNey.sums(*seen, pooled[seen], shares[seen], len(pooled)))
+    return model.chances(*np.indices(pooled.shape), pooled, shares)
 
 
 def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     """Fit the logistic curve to a histogram of all labelled documents, by Newton's method with a slight ridge."""
     grid = _CALIBRATION_GRID
-
-    def histogram(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for chunk in chunks:
-            bins = np.searchsorted((grid[1:] + grid[:-1]) / 2, model.evidence(chunk["text"]))
-            yield np.unique(chunk["toxic"].to_numpy() * len(grid) + bins, return_counts=True)
-
-    ordinary, toxic = sum_cells(labelled, histogram, (2, len(grid)), "toxic")
+    bins = model.evidence(labelled, F.col("toxic"), partial(np.searchsorted, (grid[1:] + grid[:-1]) / 2))
+    histogram = np.zeros((2, len(grid)))
+    for label, number, documents in bins.groupBy("tag", "value").count().collect():
+        histogram[label, int(number)] = documents
+    ordinary, toxic = histogram
     inputs, ridge, line = np.stack([grid, np.ones_like(grid)]), np.diag([0.1, 0.01]), np.zeros(2)
     for _ in range(100):
         chance = _logistic(line @ inputs)
@@ -257,19 +304,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def train_toxicity_model(labelled: DataFrame) -> ToxicityModel:
     """Learn from `text` and `toxic` (0 or 1; null is left out) of all rows.
 
-    The model keeps every telling and every common word, and a number for each pair of them that occurs. With
+    The model keeps every telling and every common word, and the counts of each pair of them that occurs. With
     one class only, every text scores about that class's label, and with no labelled row, 0.
     """
     labelled = labelled.select("text", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     labelled = labelled.dropna(subset="toxic")
     vocabulary = _choose_vocabulary(labelled)
-    size = len(vocabulary) + _RESERVED
-    seen, counts = _count_bigrams(labelled, vocabulary)
-    pooled, shares = counts.sum(axis=0), _toxic_shares(seen, size, counts)
-    ratios = _log_kneser_ney(seen, size, pooled, shares) - _log_kneser_ney(seen, size, pooled, 1 - shares)
-    mean = counts[0] @ ratios.values / max(counts[0].sum(), 1)
-    model = ToxicityModel(vocabulary, replace(ratios, values=ratios.values - mean, by_first=ratios.by_first - mean))
-    return _calibrated(model, labelled) if pooled.any() else model
+    bigrams = _count_bigrams(labelled, vocabulary)
+    model = ToxicityModel(vocabulary, bigrams, _LogRatios.of(bigrams))
+    return model if bigrams.table.isEmpty() else _calibrated(model, labelled)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -277,14 +320,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = DEFA
 
     Null texts and those without words score like typical ordinary text. Every row stays.
     """
-
-    def judge(texts: pa.Array) -> list:
-        scores = model.scores(texts)
-        return [scores, (scores >= threshold).astype(np.int32)]
-
-    return annotate(docs, judge, "score double, predicted int")
+    keyed = docs.withColumn(_TEXT_KEY, _text_hash()).drop("score", "predicted")
+    # Against a written table, Spark can split the join of a text that has very many copies.
+    scores = materialize(model.scores(docs), "toxicity_scores")
+    scored = keyed.join(broadcast_if_small(scores), _TEXT_KEY, "left").drop(_TEXT_KEY)
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below `threshold`."""
-    return keep_where(docs, lambda texts: model.scores(texts) < threshold)
+    toxic = materialize(model.scores(docs).where(F.col("score") >= threshold).select(_TEXT_KEY), "toxic_texts")
+    return docs.join(broadcast_if_small(toxic), _text_hash() == toxic[_TEXT_KEY], "left_anti")

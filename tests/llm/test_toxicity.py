@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from dimloom.llm import plans
+from dimloom.llm import pair_counts, plans
 from dimloom.llm.toxicity import drop_toxic, kneser_ney, labelled_texts, train_toxicity_model, with_toxicity
 from tests.llm.support import documents, edited, odd_rows, prose, with_clashes
 from tests.support import bag, frame
@@ -71,6 +71,24 @@ def test_each_of_thousands_of_insults_is_learned(spark):
     assert {row.doc_id for row in kept.collect()} == set(range(2000, 2050))
 
 
+def test_scores_are_the_same_when_a_task_holds_only_a_part_of_the_bigrams(spark, monkeypatch):
+    random = Random(6)
+    rows = [(prose(random, 80), 0) for _ in range(300)] + [(rude(random, 80), 1) for _ in range(150)]
+    texts = [make(random, size) for make in (prose, rude) for size in (2, 40, 300)] + [None, "", "unseen words"]
+    docs = documents(spark, [*enumerate(texts), *enumerate(texts), (None, texts[4])]).repartition(3)
+
+    def scores(model):
+        return [row.score for row in with_toxicity(docs, model).coalesce(1).sortWithinPartitions("doc_id").collect()]
+
+    whole = train_toxicity_model(frame(spark, LABELLED, rows))
+    pairs = whole.bigrams.total(lambda first, second, counts: np.array([len(first)]), (1,))[0]
+    monkeypatch.setattr(pair_counts, "_BUCKET_PAIRS", int(pairs) // 3)
+    dealt = train_toxicity_model(frame(spark, LABELLED, rows))
+    assert whole.bigrams.buckets == 1 and dealt.bigrams.buckets > 3
+    wanted = scores(whole)
+    assert len(wanted) == 2 * len(texts) + 1 and scores(dealt) == pytest.approx(wanted, rel=1e-9)
+
+
 def test_kneser_ney_by_hand():
     counts = np.array([[0, 3, 1], [0, 2, 0], [0, 0, 0]], float)
     continuation = (np.array([0, 2, 1]) + np.array([1, 3, 2]) / 6) / 4

@@ -3,6 +3,9 @@
 A window over a key sends all of that key's rows to one task. Here a hot key is cut into consecutive
 slices, and windows run inside the slices. What a slice must know about the others is one small
 summary row each, computed by a pre-aggregation and joined back. Keys that are not hot stay whole.
+
+The number of tasks follows the number of rows. Spark would size them by compressed bytes, up to a fixed
+number, while a task holds its rows unpacked and once for every sort.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dimloom.config import TASK_ROWS
 from dimloom.functions.evaluation import evaluate_once
 from dimloom.operators.skew import plan_slices
 from dimloom.workspace import broadcast_pinned, pin
@@ -34,9 +38,15 @@ class Timeline:
 
         Positions may be structs and must not be null. Equal positions stay in one slice.
         """
-        hot = plan_slices(rows, keys, position)
+        spark, total = rows.sparkSession, rows.count()
+        tasks = total // TASK_ROWS.get(spark) + 1
+
+        def dealt(rows: DataFrame, *by: str) -> DataFrame:
+            return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by) if tasks > 1 else rows
+
+        hot = plan_slices(rows, keys, position, total, tasks)
         if hot is None:
-            return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), position, False)
+            return cls(dealt(rows, *keys).withColumn(SLICE, F.lit(0)), tuple(keys), position, False)
         most_cuts = max(row[0] for row in hot.select(F.size("_cuts")).collect())
         sliced = rows.join(broadcast_pinned(hot), F.struct(*keys) == F.col("_key"), "left")
         sliced = sliced.withColumn(SLICE, F.col("_cuts").isNotNull().cast("int"))
@@ -47,7 +57,7 @@ class Timeline:
             sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
         # A filter on the slice would otherwise inline the search, tripling in size with each of its steps.
         sliced = evaluate_once(sliced.drop("_key", "_cuts"), SLICE, F.col(SLICE))
-        return cls(sliced, tuple(keys), position, True)
+        return cls(dealt(sliced, *keys, SLICE), tuple(keys), position, True)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Filter or reshape the rows; the step must keep the keys, the position and `SLICE`."""

@@ -121,3 +121,17 @@ def test_links_are_followed_as_a_plain_walk_would(spark, request, large):
     rows = [(node, link, -node) for node, link in links.items()]
     nodes = frame(spark, "node bigint, link bigint, label bigint", rows)
     assert bag(follow_links(nodes, with_paths=True)) == Counter(map(walk, links))
+
+
+@pytest.mark.parametrize("key", ["id % 5000", "if(id % 2 = 0, 0, id % 5000)"])
+def test_a_longer_timeline_gets_more_tasks_and_not_larger_ones(spark, key):
+    with overridden(spark, {"spark.dimloom.timelineTaskRows": 1000, "spark.dimloom.minSliceRows": 100}):
+        timeline = Timeline.of(spark.range(20_000).withColumn("key", F.expr(key)), ["key"], F.col("id"))
+        rows = timeline.previous(before=F.col("id")).rows.select("id", "key", "before", F.spark_partition_id())
+        assert physical_plan(rows).count("Exchange hashpartitioning") == 1
+        found = sorted(rows.collect())
+    last = {}
+    for number, row_key, before, _ in found:
+        assert before == last.get(row_key)
+        last[row_key] = number
+    assert len(found) == 20_000 and max(Counter(task for *_, task in found).values()) < 3000

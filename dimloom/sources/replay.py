@@ -11,6 +11,9 @@ from dimloom.operators.rules import LOG_START
 from dimloom.sources.parquet import read_stream
 from dimloom.workspace import scratch_path
 
+# A row group is read by one task. At Parquet's usual size a part has so few that most cores would stay idle.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def even_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
     """The values that cut the range of an integer column into equal parts."""
@@ -30,7 +33,8 @@ class Recording:
         self._spark = rows.sparkSession
         self._schema = rows.schema.toDDL()
         self._root = Location(self._spark, scratch_path(self._spark, "recording"))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self._root.path}/waiting")
+        writer = rows.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("part").parquet(f"{self._root.path}/waiting")
         (self._root / "delivered").make_folder()
 
     def stream(self) -> DataFrame:

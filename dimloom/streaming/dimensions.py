@@ -45,6 +45,11 @@ def start_sync(
             after_write(None)
 
     def write(messages: DataFrame, rules: RuleSet, batch: str) -> None:
+        if warehouse.store.table.holds(batch) and not after_write:
+            # Rejects are written before the store, so nothing is left to parse them for. The batch is still
+            # read, because only then does Spark save the state of a stream that has any.
+            messages.count()
+            return
         with warehouse.screened(messages, rules if shared_order else rules.frozen(), batch) as entries:
             warehouse.store.merge(entries, batch)
             if after_write:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dimloom.functions import json_values as J
 from dimloom.functions.evaluation import evaluate_once
 from dimloom.functions.text import mapped
-from dimloom.operators.cells import ROW, latest, live_cells, settle
 from dimloom.operators.envelopes import (
     BOOTSTRAP_INSERT,
     DELETE,
@@ -22,7 +21,7 @@ from dimloom.operators.envelopes import (
 from dimloom.operators.links import follow_links
 from dimloom.operators.ordered import Timeline
 from dimloom.operators.rules import LOG_START
-from dimloom.workspace import materialize
+from dimloom.workspace import broadcast_pinned, materialize, pin
 
 BOOTSTRAP_START, BOOTSTRAP_COMPLETE = "bootstrap-start", "bootstrap-complete"
 BOOTSTRAP_TYPES = (BOOTSTRAP_START, BOOTSTRAP_INSERT, BOOTSTRAP_COMPLETE)
@@ -31,6 +30,10 @@ DEFAULT_KEY = "id"
 # Debezium's operation codes for the topic's change types.
 _FEED_OPS = {INSERT: "c", BOOTSTRAP_INSERT: "r", UPDATE: "u", DELETE: "d"}
 
+_SOURCE_ROW = ["row_key", "source_table"]
+# A row that was sent with more different lists of fields than this is reduced field by field.
+_MAX_SHAPES = 64
+
 
 def _key_field(key_fields: Mapping[str, str]) -> Column:
     """The name of a change's primary key; `key_fields` has it for the tables that don't call it `id`."""
@@ -80,41 +83,89 @@ def snapshot_then_tail(dump: DataFrame, changes: DataFrame, table: str) -> DataF
     )
 
 
+def _latest_per_shape(images: DataFrame) -> DataFrame:
+    """Per row and list of field `names`: the latest `texts`, their `seq`, and where the row was last `cleared`."""
+    shape = [*_SOURCE_ROW, "names"]
+    # Aggregating arrays sorts; the hash gives that sort a first key that tells groups apart.
+    return (
+        images.groupBy(F.xxhash64(*shape).alias("_sort_prefix"), *shape)
+        .agg(F.max_by("texts", "seq").alias("texts"), F.max("seq").alias("seq"), F.max("cleared").alias("cleared"))
+        .drop("_sort_prefix")
+    )
+
+
+def _few_per_row(images: DataFrame) -> DataFrame:
+    """Reduce each row's images to `_MAX_SHAPES` at most, or else to one per field and one without any."""
+    images = materialize(_latest_per_shape(images), "row_images")
+    shapes = images.groupBy(*_SOURCE_ROW).count()
+    crowded = pin(shapes.where(F.col("count") > _MAX_SHAPES).drop("count"), "crowded_rows")
+    if crowded.isEmpty():
+        return images
+    split, whole = (images.join(broadcast_pinned(crowded), _SOURCE_ROW, how) for how in ("left_semi", "left_anti"))
+    field = F.col("field")
+    single = {name: F.when(field.isNotNull(), F.array(field[name])) for name in ("names", "texts")}
+    split = split.withColumn("field", F.explode_outer(F.arrays_zip("names", "texts"))).withColumns(single)
+    return whole.unionByName(_latest_per_shape(split))
+
+
 def mirror_tables(changes: DataFrame, key_fields: Mapping[str, str]) -> DataFrame:
     """The current rows of every business table: nulls clear values and key changes move rows.
 
-    This is the cell fold with more tombstones. An insert leaves one at its own position, which removes
-    all older fields and spares its own, and a key change leaves one under the former key.
+    A change supersedes its row's earlier ones with the same fields, so changes are reduced and shuffled whole.
+    A delete or an insert clears all that is older than itself, and a key change does so under the former key.
     """
-    op, key, former = F.col("op"), F.col("row_key"), F.col("former_key")
+    op, key, former, seq = F.col("op"), F.col("row_key"), F.col("former_key"), F.col("seq")
     keyed = with_payload(changes.where(F.col("source_table").isNotNull())).select(
-        F.col("source_table").alias("sink_table"),
+        "source_table",
         F.col("data")[_key_field(key_fields)].alias("row_key"),
         F.when(op == UPDATE, payload("old"))[_key_field(key_fields)].alias("former_key"),
         "data",
         "seq",
         "op",
     )
-    cleared_and_written = F.array(F.when(op != UPDATE, key).when(former != key, former), F.when(op != DELETE, key))
-    writes = F.col("writes") == 1
-    entries = (
+    vacated = F.col("vacated") == 1
+    written = F.when(~vacated & (op != DELETE), F.col("data"))
+    images = (
         keyed.where(key != "")
-        .select("sink_table", "data", "seq", F.posexplode(cleared_and_written).alias("writes", "row_key"))
-        .where(key.isNotNull())
-        .withColumn("family", F.when(writes, ""))
-        .select(*ROW, "family", "seq", F.explode_outer(F.when(writes, F.col("data"))).alias("qualifier", "value"))
-    )
-    cells = live_cells(settle(latest(entries)))
-    return (
-        cells.groupBy(*ROW)
-        .agg(F.sort_array(F.collect_list(F.struct("qualifier", "value"))).alias("fields"), F.max("seq").alias("seq"))
+        .select("*", F.posexplode(F.array(key, former)).alias("vacated", "target"))
+        .where(~vacated | (F.col("target") != key))
         .select(
-            F.col("sink_table").alias("source_table"),
-            "row_key",
-            F.col("fields.qualifier").alias("field_names"),
-            F.col("fields.value").alias("field_values"),
+            F.col("target").alias("row_key"),
+            "source_table",
+            F.map_keys(written).alias("names"),
+            F.map_values(written).alias("texts"),
             "seq",
+            F.when(vacated | (op != UPDATE), seq).alias("cleared"),
+        )
+    )
+    writes, cleared = F.col("names").isNotNull(), F.col("cleared")
+    rows = (
+        _few_per_row(images)
+        .groupBy(*_SOURCE_ROW)
+        .agg(
+            F.collect_list(F.when(writes, F.struct("seq", "names", "texts"))).alias("images"),
+            F.max(F.when(writes, seq)).alias("seq"),
+            F.coalesce(F.max(cleared), F.lit(LOG_START)).alias("cleared"),
+        )
+        .where(seq >= cleared)
+    )
+
+    def cells_of(image: Column) -> Column:
+        return F.zip_with(
+            image["names"],
+            image["texts"],
+            lambda name, text: F.struct(name.alias("name"), image["seq"].alias("seq"), text.alias("text")),
         )
+
+    live = F.filter("images", lambda image: image["seq"] >= cleared)
+    rows = evaluate_once(rows, "cells", F.sort_array(F.flatten(F.transform(live, cells_of))))
+    newest = F.filter("cells", lambda cell, at: ~cell["name"].eqNullSafe(F.get("cells", at + 1)["name"]))
+    return rows.withColumn("fields", newest).select(
+        "source_table",
+        "row_key",
+        F.col("fields.name").alias("field_names"),
+        F.col("fields.text").alias("field_values"),
+        "seq",
     )
 
 

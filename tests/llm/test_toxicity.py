@@ -71,6 +71,30 @@ def test_each_of_thousands_of_insults_is_learned(spark):
     assert {row.doc_id for row in kept.collect()} == set(range(2000, 2050))
 
 
+def test_filtering_collects_numbers_per_word_and_none_per_pair_of_words(spark, monkeypatch):
+    random, fetched, frames = Random(5), [], type(spark.range(0))
+    # Words made up for the test. All 300 are common, and nearly all 90,000 pairs of them occur.
+    words = [f"w{number}" for number in range(300)]
+
+    def text(toxic):
+        return " ".join(random.choices(words + ["zarf"] * 15 * toxic, k=400))
+
+    def counting(fetch):
+        def counted(rows):
+            result = fetch(rows)
+            fetched.append(len(result))
+            return result
+
+        return counted
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(frames, name, counting(getattr(frames, name)))
+    model = train_toxicity_model(frame(spark, LABELLED, [(text(toxic), toxic) for toxic in (0, 0, 1) * 250]))
+    kept = drop_toxic(documents(spark, [(number, text(number % 2)) for number in range(20)]), model)
+    assert {row.doc_id for row in kept.collect()} == set(range(0, 20, 2))
+    assert max(fetched) < 20 * len(words)
+
+
 def test_scores_are_the_same_when_a_task_holds_only_a_part_of_the_bigrams(spark, monkeypatch):
     random = Random(6)
     rows = [(prose(random, 80), 0) for _ in range(300)] + [(rude(random, 80), 1) for _ in range(150)]

@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.workspace import fits_broadcast, materialize
+from dimloom.workspace import are_few, materialize, never_broadcast
 
 # This bounds the broadcast at 38 MB.
 MAX_BLOCKS = 2**19
@@ -30,8 +30,14 @@ class BlockedBloom:
         self._blocks = materialize(keys.groupBy(self._block.alias("block")).agg(*words), "bloom_blocks")
 
     def possible_hits(self, rows: DataFrame) -> DataFrame:
+        return self._probe(rows, "left_semi")
+
+    def sure_misses(self, rows: DataFrame) -> DataFrame:
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
         all_set = reduce(lambda a, b: a & b, [F.getbit(name, bit) == 1 for name, bit in self._bits.items()])
-        return rows.join(F.broadcast(self._blocks), (self._block == F.col("block")) & all_set, "left_semi")
+        return rows.join(F.broadcast(self._blocks), (self._block == F.col("block")) & all_set, how)
 
 
 def picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -39,6 +45,20 @@ def picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     If that table is too large to broadcast, only the rows that pass its Bloom filter are shuffled.
     """
-    if fits_broadcast(keys):
+    if are_few(keys):
         return rows.join(F.broadcast(keys), "key")
-    return BlockedBloom(keys, keys.count(), MAX_BLOCKS).possible_hits(rows).join(keys, "key")
+    return BlockedBloom(keys, keys.count(), MAX_BLOCKS).possible_hits(rows).join(never_broadcast(keys), "key")
+
+
+def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The heavy rows, unchanged, whose `key` is not in `keys`, a written table of one column of the same type.
+
+    If that table is too large to broadcast, the rows are read twice: those that pass its Bloom filter are shuffled
+    for an exact answer, and the others stay where they are.
+    """
+    keyed, keys = rows.select(key.alias("key"), F.struct("*").alias("row")), keys.toDF("key")
+    if are_few(keys):
+        return keyed.join(F.broadcast(keys), "key", "left_anti").select("row.*")
+    bloom = BlockedBloom(keys, keys.count(), MAX_BLOCKS)
+    cleared = bloom.possible_hits(keyed).join(never_broadcast(keys), "key", "left_anti")
+    return bloom.sure_misses(keyed).unionByName(cleared).select("row.*")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.files import unique_name
+from dimloom.llm.bloom import without
 from dimloom.llm.components import connected_components
 from dimloom.llm.frames import row_key
 from dimloom.llm.segment_index import candidate_groups
@@ -17,10 +18,7 @@ from dimloom.llm.segments import SizeBands
 from dimloom.llm.shingle_sets import contenders, describe
 from dimloom.llm.verification import verified_links
 from dimloom.session import overridden
-from dimloom.workspace import broadcast_if_small, distilled, materialize
-
-# Every step is written to the shared folder, so its shuffle files can go as soon as it ends.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from dimloom.workspace import FREE_SHUFFLES, broadcast_if_few, broadcast_if_small, distilled, materialize
 
 
 def _first_key() -> Column:
@@ -53,9 +51,9 @@ def _group_rows(docs: DataFrame, threshold: float, shingle_words: int, crowd: in
         groups = materialize(candidate_groups(views, bands, crowd), "candidates")
         return _with_leaders(sets, materialize(verified_links(groups, views, bands, tile_sets), "forests"))
 
-    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+    with overridden(docs.sparkSession, FREE_SHUFFLES):
         linked = distilled(link_sets, "linked_sets")
-    return rows.join(broadcast_if_small(linked), "set_id", "left").select(
+    return rows.join(broadcast_if_few(linked), "set_id", "left").select(
         "key",
         "n_shingles",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -90,8 +88,8 @@ def drop_near_duplicates(
     rows, key = _group_rows(docs, threshold, shingle_words, crowd, tile_sets), unique_name("key")
     fates = rows.groupBy(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias("leads")).count()
     fates = materialize(fates.where(~F.col("leads") | (F.col("count") > 1)), "duplicates")
-    keyed = docs.withColumn(key, row_key())
-    kept = keyed.join(broadcast_if_small(fates.select(key)), key, "left_anti")
+    keyed = docs.select(row_key().alias(key), "*")
+    kept = without(keyed, F.col(key), fates.select(key))
     if not (repeated := fates.where("leads").select(key)).isEmpty():
         kept = kept.union(keyed.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key]))
     return kept.drop(key)

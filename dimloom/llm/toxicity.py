@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from dimloom.llm.arrays import Ragged
 from dimloom.llm.batches import scan_texts, whole_text
-from dimloom.llm.bloom import picked
+from dimloom.llm.bloom import picked, without
 from dimloom.llm.pair_counts import PairCounts
 from dimloom.llm.words import plain_words
-from dimloom.workspace import broadcast_if_small, fits_broadcast, materialize
+from dimloom.session import overridden
+from dimloom.workspace import FREE_SHUFFLES, are_few, broadcast_if_small, materialize
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -297,8 +298,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = labels.select(key, "toxic").dropna().groupBy("key").agg(F.max("toxic").alias("toxic"))
     verdicts = materialize(verdicts, "labels")
     texts = picked(docs.select(key, "text"), verdicts).withColumnRenamed("key", "doc_id")
+    if are_few(verdicts):
+        return texts
     # Training reads the texts three times, which must not repeat a shuffle.
-    return texts if fits_broadcast(verdicts) else materialize(texts, "labelled_texts")
+    with overridden(docs.sparkSession, FREE_SHUFFLES):
+        return materialize(texts, "labelled_texts")
 
 
 def train_toxicity_model(labelled: DataFrame) -> ToxicityModel:
@@ -330,4 +334,4 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = DEFA
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below `threshold`."""
     toxic = materialize(model.scores(docs).where(F.col("score") >= threshold).select(_TEXT_KEY), "toxic_texts")
-    return docs.join(broadcast_if_small(toxic), _text_hash() == toxic[_TEXT_KEY], "left_anti")
+    return without(docs, _text_hash(), toxic)

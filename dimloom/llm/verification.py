@@ -15,7 +15,7 @@ from dimloom.llm.arrays import Ragged
 from dimloom.llm.components import local_roots
 from dimloom.llm.frames import indexes, quotient
 from dimloom.llm.segments import SizeBands
-from dimloom.workspace import broadcast_if_small, materialize
+from dimloom.workspace import broadcast_if_few, broadcast_if_small, materialize
 
 _TILE_SHINGLES = 500_000
 _MATRIX_COLUMNS = 4096
@@ -108,7 +108,7 @@ def _tiles(groups: DataFrame, views: DataFrame, bands: SizeBands, tile_sets: int
     own_row = F.transform(indexes(F.when(F.col("asks"), width)), lambda at: F.col("row") * _TILES_PER_ROW + at)
     own_column = F.transform(indexes(F.when(F.col("listed"), height)), lambda at: at * _TILES_PER_ROW + F.col("column"))
     return (
-        groups.join(broadcast_if_small(materialize(counts, "group_sizes")), "group")
+        groups.join(broadcast_if_few(materialize(counts, "group_sizes")), "group")
         .join(views, "view")
         .withColumns({"row": row, "column": column})
         .withColumn("tile", F.explode(F.array_union(own_row, own_column)))

@@ -6,7 +6,7 @@ from random import Random
 import duckdb
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use themselves.
@@ -72,6 +72,11 @@ def with_clashes(rows):
     return rows.select("*", *[F.create_map(F.lit("k"), F.lit(1)).alias(name) for name in CLASHING])
 
 
+def broadcast_keys(rows):
+    """The names of the columns by which the plan looks rows up in broadcast tables."""
+    return set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)", physical_plan(rows)))
+
+
 def corpus_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for name in ("documents", "pages"):

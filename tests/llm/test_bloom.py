@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from dimloom.llm import bloom
 from dimloom.llm.frames import row_key
 from dimloom.workspace import materialize
-from tests.llm.support import documents
+from tests.llm.support import documents, with_clashes
 from tests.support import bag, physical_plan
 
 
@@ -18,3 +18,13 @@ def test_picking_rows_is_an_exact_join_even_through_a_saturated_filter(spark, as
     assert bag(found.select("doc_id")) == {(key,): 1 + (key == 3) for key in [*range(0, 6000, 3), None]}
     input_of_shuffle = physical_plan(found).partition("Exchange hashpartitioning")[2].splitlines()[1]
     assert "BroadcastHashJoin" in input_of_shuffle and "LeftSemi" in input_of_shuffle
+
+
+@pytest.mark.parametrize("max_blocks", [bloom.MAX_BLOCKS, 1])
+def test_dropping_rows_is_exact_even_through_a_saturated_filter(spark, as_if_large, monkeypatch, max_blocks):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    docs = with_clashes(documents(spark, [(key, f"text {key}") for key in [*range(6000), 3, 4, None]]))
+    keys = materialize(docs.where(F.coalesce("doc_id", F.lit(0)) % 3 == 0).select("doc_id"), "keys")
+    kept = bloom.without(docs, F.col("doc_id"), keys)
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept.select("doc_id")) == {(None,): 1, **{(key,): 1 + (key == 4) for key in range(6000) if key % 3}}

@@ -11,7 +11,8 @@ from dimloom.llm.components import connected_components, local_roots
 from dimloom.llm.duckdb_sql import SHINGLE_COMPONENTS
 from dimloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from dimloom.llm.segments import SizeBands
-from tests.llm.support import corpus_sql, documents, edited, odd_rows, prose, shingle_set, with_clashes
+from dimloom.session import overridden
+from tests.llm.support import broadcast_keys, corpus_sql, documents, edited, odd_rows, prose, shingle_set, with_clashes
 from tests.support import bag, frame
 
 
@@ -71,6 +72,15 @@ def test_one_row_of_each_group_stays_without_any_broadcast(spark, as_if_large):
     assert bag(kept.select("doc_id", "text")) == Counter({(3, f"{text} more"), *[row[:2] for row in odd_rows()]})
 
 
+def test_many_copies_reach_the_driver_only_as_a_filter(spark):
+    random = Random(2)
+    docs = documents(spark, list(enumerate([prose(random, 30) for _ in range(20)] * 2)))
+    with overridden(spark, {"spark.dimloom.maxBroadcastKeys": 10}):
+        kept = drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert broadcast_keys(kept) == {"block"}
+
+
 def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     words, laid_out, lay_out = prose(Random(1), 200).split(), [], verification._tiles
     rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 :]])) for n in range(600)]

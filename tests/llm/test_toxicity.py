@@ -3,9 +3,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from dimloom import workspace
 from dimloom.llm import pair_counts, plans
 from dimloom.llm.toxicity import drop_toxic, kneser_ney, labelled_texts, train_toxicity_model, with_toxicity
-from tests.llm.support import documents, edited, odd_rows, prose, with_clashes
+from tests.llm.support import broadcast_keys, documents, edited, odd_rows, prose, with_clashes
 from tests.support import bag, frame
 
 LABELLED = "text string, toxic bigint"
@@ -138,6 +139,29 @@ def test_labels_too_many_to_broadcast_find_their_texts_whatever_the_id_type(spar
     assert bag(labelled_texts(docs, labels)) == {(n, f"text {n}", n % 2): 1 + (n == 3) for n in range(0, 200, 3)}
 
 
+def test_many_labels_reach_the_driver_only_as_a_filter_however_small_their_files(spark, monkeypatch):
+    broadcast, write = set(), workspace.save
+
+    def watched(rows, path):
+        broadcast.update(broadcast_keys(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "save", watched)
+    docs = spark.range(240_000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(0, 240_000, 2).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic")
+    found = labelled_texts(docs, labels).selectExpr("bigint(text) % 6 AS remainder", "toxic")
+    assert bag(found) == {(0, 1): 40_000, (2, 0): 40_000, (4, 0): 40_000}
+    assert broadcast == {"block"}
+
+
+def test_many_toxic_texts_reach_the_driver_only_as_a_filter(spark, model):
+    # The insults are made up for the test.
+    text = "concat(if(id % 10 = 0, 'harmless bystander words ', 'grobnik zarf grobnik '), id) AS text"
+    kept = drop_toxic(spark.range(120_000).selectExpr("id AS doc_id", text), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 120_000, 10))
+    assert broadcast_keys(kept) == {"block"}
+
+
 @pytest.mark.parametrize(("training", "wanted"), [([], 0), ([("a b", 0)] * 3, 0), ([("a b", 1)] * 3, 1)])
 def test_fewer_than_two_classes(spark, training, wanted):
     model = train_toxicity_model(frame(spark, LABELLED, training))
